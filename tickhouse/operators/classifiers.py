@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickhouse.functions.columns import computed_once
 from tickhouse.functions.text import tokens
 from tickhouse.operators.profiling import column_value_dictionary
 from tickhouse.operators.skew import use_all_cores
@@ -54,7 +55,7 @@ def _fit_suspicion(training: DataFrame) -> Column:
     features = [*indicators, *map(F.isnull, EVENT_AMOUNTS), *map(F.zeroifnull, EVENT_AMOUNTS)]
     features = [feature.cast("double") for feature in features]
 
-    learner = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4)
+    learner = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-3)
     model = learner.fit(training.withColumn("features", array_to_vector(F.array(*features))))
     terms = (weight * feature for weight, feature in zip(model.coefficients.toArray().tolist(), features))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
@@ -74,7 +75,7 @@ def classify_regulations(docs: DataFrame, test_every: int = 5) -> DataFrame:
     # Upper-casing first gives "straße" and "STRASSE" the same tokens.
     words = tokens(F.upper(F.coalesce("doc_text", F.lit(""))))
     texts = use_all_cores(docs, "doc_id").select(
-        "doc_id", "regulation", role.alias("doc_role"), words.alias("words")
+        "doc_id", "regulation", role.alias("doc_role"), computed_once(words=words)
     )
     training = texts.where(F.col("doc_role") == "train")
 

@@ -48,7 +48,7 @@ def search_documents(
     question_terms = questions.select("scope", "question", F.explode("terms").alias("term"))
     hits = rank_by_bm25(postings, question_terms.withColumn("emphasis", F.lit(1.0)), k)
     answers = _with_excerpts(materialize(hits.join(questions, "question"), "hits"), docs)
-    return salted_join(asked.select("call_id", "question"), answers, ["question"]).drop("question")
+    return answer_calls(asked, answers)
 
 
 def as_questions(requests: DataFrame) -> DataFrame:
@@ -59,15 +59,19 @@ def as_questions(requests: DataFrame) -> DataFrame:
     return reduced.withColumn("question", F.md5(F.to_json(F.struct("scope", "terms"))))
 
 
+def answer_calls(asked: DataFrame, answers: DataFrame) -> DataFrame:
+    """Give each of the calls from :func:`as_questions` the answers to its question."""
+    return salted_join(asked.select("call_id", "question"), answers, ["question"]).drop("question")
+
+
 def rank_by_bm25(postings: DataFrame, question_terms: DataFrame, k: int) -> DataFrame:
     """The ``k`` best documents per question. A term's ``emphasis`` scales its part of the score."""
-    scopes = F.array_compact(F.array(_whole_corpus(), _regulation_scope()))
-    scoped = postings.withColumn("scope", F.explode(scopes))
-    corpus = scoped.groupBy("scope").agg(
+    sizes = postings.groupBy("regulation").agg(
         F.count_distinct("doc_id").alias("documents"), F.sum("term_count").alias("tokens")
     )
-    frequencies = scoped.groupBy("scope", "term").agg(F.count("*").alias("doc_frequency"))
-    known = salted_join(question_terms, salted_join(frequencies, corpus, ["scope"]), ["scope", "term"])
+    holders = postings.groupBy("regulation", "term").agg(F.count("*").alias("doc_frequency"))
+    vocabulary = salted_join(_summed_by_scope(holders, "term"), _summed_by_scope(sizes), ["scope"])
+    known = salted_join(question_terms, vocabulary, ["scope", "term"])
 
     documents, frequency = F.col("documents"), F.col("doc_frequency")
     idf = F.log(1 + (documents - frequency + 0.5) / (frequency + 0.5))
@@ -77,12 +81,24 @@ def rank_by_bm25(postings: DataFrame, question_terms: DataFrame, k: int) -> Data
     count, relative_length = F.col("term_count"), F.col("doc_length") / F.col("mean_length")
     strength = count / (count + K1 * (1 - B + B * relative_length))
     asked_terms = weighted.select("scope", "term", "mean_length").distinct()
-    doc_terms = salted_join(scoped, asked_terms, ["scope", "term"]).select(
+    doc_terms = salted_join(_scoped(postings), asked_terms, ["scope", "term"]).select(
         "scope", "doc_id", "term", strength.alias("strength")
     )
     return top_matches(weighted, doc_terms, k)
 
 
+def _scoped(rows: DataFrame) -> DataFrame:
+    """Repeat rows for each scope that searches them: the whole corpus, and their own regulation."""
+    both = F.array(_whole_corpus(), _regulation_scope())
+    return rows.withColumn("scope", F.explode(both)).where(F.col("scope").isNotNull())
+
+
+def _summed_by_scope(counts: DataFrame, *keys: str) -> DataFrame:
+    """Turn counts per regulation and ``keys`` into counts per scope and ``keys``."""
+    sums = [F.sum(name).alias(name) for name in counts.columns if name not in ("regulation", *keys)]
+    return _scoped(counts).groupBy("scope", *keys).agg(*sums)
+
+
 def _whole_corpus() -> Column:
     return F.lit("all")
 

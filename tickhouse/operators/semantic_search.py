@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickhouse.functions.text import passages, tokens
 from tickhouse.operators.ranking import top_per_group
-from tickhouse.operators.search import as_questions, rank_by_bm25, term_postings
+from tickhouse.operators.search import answer_calls, as_questions, rank_by_bm25, term_postings
 from tickhouse.operators.skew import salted_join, use_all_cores
 from tickhouse.session import materialize
 
@@ -33,22 +33,24 @@ def semantic_search(
     texts = materialize(split_into_passages(docs), "passages")
     postings = materialize(term_postings(texts), "passage-postings")
     asked = as_questions(requests)
-    own_words = asked.select("scope", "question", F.explode("terms").alias("word")).distinct()
+    questions = asked.drop("call_id").distinct()
+    own_words = questions.select("scope", "question", F.explode("terms").alias("word"))
     related = related_terms(postings, own_words.select("word").distinct(), texts.count(), related_words)
     widened = (
         salted_join(own_words, materialize(related, "related-terms"), ["word"])
         .groupBy("scope", "question", "term")
         .agg(F.sum("closeness").alias("emphasis"))
     )
-    hits = materialize(rank_by_bm25(postings, widened, k).join(texts, "doc_id"), "hits")
-    return salted_join(asked, hits, ["question"]).select(
-        "call_id",
+    hits = rank_by_bm25(postings, widened, k).join(texts, "doc_id").join(questions, "question")
+    answers = hits.select(
+        "question",
         "hit_rank",
         "doc_id.*",
         "score",
         F.size(F.array_intersect("terms", tokens("doc_text"))).alias("shared_words"),
         F.col("doc_text").alias("passage"),
     )
+    return answer_calls(asked, materialize(answers, "answers"))
 
 
 def split_into_passages(docs: DataFrame) -> DataFrame:

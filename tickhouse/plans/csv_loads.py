@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from tickhouse.operators import drift
 from tickhouse.schemas import TRADE_RECORD
 from tickhouse.sources.csv_files import csv_headers, csv_records, file_arrivals, scan_csv_files
+from tickhouse.sources.landing import many_small_files
 from tickhouse.sources.warehouse import Warehouse, published_name
 
 # Seed integers stay well short of a bigint's range, which leaves room to add them up.
@@ -20,12 +21,11 @@ def csv_infer_schema(
 
     ``arrivals`` gives each ``file_name`` its ``landed_at``; by default that is its modification time.
     """
-    spark = warehouse.spark
-    described = drift.describe_columns(
-        csv_records(scan_csv_files(spark, landing)),
-        file_arrivals(spark, landing) if arrivals is None else arrivals,
-    )
-    stored = warehouse.materialize_view(described, f"{name}_columns", "The columns of the landed files.")
+    spark, comment = warehouse.spark, "The columns of the landed files."
+    with many_small_files(spark):
+        arrivals = file_arrivals(spark, landing) if arrivals is None else arrivals
+        described = drift.describe_columns(csv_records(scan_csv_files(spark, landing)), arrivals)
+        stored = warehouse.materialize_view(described, f"{name}_columns", comment)
     warehouse.saved_schema(name).save(drift.schema_of(stored))
     return stored
 
@@ -38,23 +38,25 @@ def drift_detect(warehouse: Warehouse, landing: str, name: str) -> DataFrame:
     schema = warehouse.saved_schema(name).load()
     if schema is None:
         raise ValueError(f"{name} has no saved schema to check against")
-    files = scan_csv_files(warehouse.spark, landing)
-    report = warehouse.materialize_view(
-        drift.drift_report(csv_headers(files), schema.names),
-        f"{name}_drift",
-        "The columns that landed files add or lack.",
-    )
-    if report.where("blocks_load").isEmpty():
-        rows = drift.bind_columns(csv_records(files), schema)
-        warehouse.materialize_view(rows, name, "The records of files that fit the saved schema.")
+    with many_small_files(warehouse.spark):
+        files = scan_csv_files(warehouse.spark, landing)
+        report = warehouse.materialize_view(
+            drift.drift_report(csv_headers(files), schema.names),
+            f"{name}_drift",
+            "The columns that landed files add or lack.",
+        )
+        if report.where("blocks_load").isEmpty():
+            rows = drift.bind_columns(csv_records(files), schema)
+            warehouse.materialize_view(rows, name, "The records of files that fit their schema.")
     return report
 
 
 def csv_seed_load(warehouse: Warehouse, folder: str, name: str, schema: StructType) -> DataFrame:
     """Replace the table ``name`` with the records of static files. A misfit value becomes null."""
-    records = csv_records(scan_csv_files(warehouse.spark, folder))
-    rows = drift.bind_columns(records, schema, max_digits=SEED_DIGITS).drop("file_name")
-    return warehouse.materialize_view(rows, name, "Static records loaded from CSV files.")
+    with many_small_files(warehouse.spark):
+        records = csv_records(scan_csv_files(warehouse.spark, folder))
+        rows = drift.bind_columns(records, schema, max_digits=SEED_DIGITS).drop("file_name")
+        return warehouse.materialize_view(rows, name, "Static records loaded from CSV files.")
 
 
 def build_product_totals(

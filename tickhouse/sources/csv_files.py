@@ -9,13 +9,11 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickhouse.functions.columns import computed_once
 from tickhouse.functions.csv_text import first_record, split_fields, split_records
 from tickhouse.session import materialize
-from tickhouse.sources.landing import landed_name, percent_decoded
+from tickhouse.sources.landing import LANDED_CSV, NEW_FILES, landed_name, percent_decoded
 
-LANDED_CSV = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
-# By default a stream would ignore files dated more than a week before the newest it has seen.
-NEW_FILES = {"maxFileAge": "36500d", "maxFilesPerTrigger": 100_000}
 WHOLE_FILE_BYTES = 32 << 20
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
@@ -55,7 +53,7 @@ def csv_records(files: DataFrame) -> DataFrame:
         "file_name", "header", F.posexplode(split_records("text")).alias("place", "record")
     )
     fields = F.when(F.col("place") > 0, split_fields("record"))
-    small = records.select("file_name", "header", fields.alias("fields"))
+    small = records.select("file_name", "header", computed_once(fields=fields))
     large = _large_file_records(files)
     return small if large is None else small.unionByName(large)
 
@@ -75,7 +73,7 @@ def header_rows(records: DataFrame) -> DataFrame:
 def _whole_files(files: DataFrame) -> DataFrame:
     return files.where("NOT is_large").select(
         landed_name(F.col("path")).alias("file_name"),
-        split_fields(first_record("text")).alias("header"),
+        computed_once(header=split_fields(first_record("text"))),
         "text",
     )
 

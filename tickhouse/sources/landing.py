@@ -1,13 +1,16 @@
 """Landing folders: putting files there, and seeing which are there.
 
-Executors do the writing and the listing. Characters that a Hadoop path cannot carry are stored
-percent-encoded, and every reader of a landing folder decodes them again.
+Executors do the writing and the listing. A file appears only when it is complete, and one that is
+there already is left alone, so tasks can be repeated. Characters that a Hadoop path cannot carry
+are stored percent-encoded, and every reader of a landing folder decodes them again.
 """
 
+import itertools
 import uuid
-import zlib
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from functools import partial
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -16,11 +19,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickhouse.operators.skew import use_all_cores
+from tickhouse.session import default_settings
 from tickhouse.sources.files import make_folder, qualified
 
+LANDED_CSV = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
+# By default a stream would ignore files dated more than a week before the newest it has seen.
+NEW_FILES = {"maxFileAge": "36500d", "maxFilesPerTrigger": 100_000}
+
 _DRAFT_PREFIX = ".landing-"
 
 
+def many_small_files(spark: SparkSession) -> AbstractContextManager:
+    """Settings for a block that reads a landing folder, unless the session has its own.
+
+    Spark would otherwise give a task 32 files at most, however small, and look up each file of a
+    micro-batch in a task of its own.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.files.openCostInBytes": "128k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+    }
+    return default_settings(spark, settings)
+
+
 def percent_decoded(text: Column) -> Column:
     """Undo percent-encoding. Text that is not validly encoded stays as it is."""
     decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
@@ -35,17 +57,24 @@ def landed_name(path: Column) -> Column:
 def land_files(files: DataFrame, folder: str, content: str = "file_text", shards: int = 32) -> None:
     """Write each row as a file called ``file_name`` that holds its text or bytes.
 
-    Files are spread by name over ``shards`` sub-folders, which can be listed in parallel. A file
-    appears only when it is complete, and one that is there already is left alone, so tasks and
-    whole runs can be repeated.
+    Files are spread by name over ``shards`` sub-folders, which can be listed in parallel.
     """
-    spark = files.sparkSession
+    shard = F.pmod(F.xxhash64("file_name"), F.lit(shards)).cast("string")
+    write_pieces(use_all_cores(files, "file_name"), folder, shard, F.col("file_name"), F.col(content))
+
+
+def write_pieces(
+    rows: DataFrame, folder: str, shard: Column, name: Column, piece: Column, header: str = ""
+) -> None:
+    """Write each file ``folder/shard/name`` as ``header`` followed by the ``piece`` of its rows.
+
+    The rows of one file must follow each other in one partition.
+    """
+    spark = rows.sparkSession
     make_folder(spark, folder)
-    rows = files.select("file_name", F.col(content).cast("binary").alias("content"))
-    write = partial(_write_files, qualified(spark, folder), shards)
-    use_all_cores(rows, "file_name").mapInArrow(write, "files long").write.save(
-        format="noop", mode="append"
-    )
+    pieces = rows.select(shard, name, piece.cast("binary")).toDF("shard", "name", "piece")
+    write = partial(_write_files, qualified(spark, folder), header.encode())
+    pieces.mapInArrow(write, "files long").write.save(format="noop", mode="append")
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,21 +115,24 @@ def _stored_name(name: str) -> str:
 
 
 def _write_files(
-    location: str, shards: int, batches: Iterator[pa.RecordBatch]
+    location: str, header: bytes, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     file_system, root = _open_folder(location)
-    for batch in batches:
-        for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-            shard = f"{root}/{zlib.crc32(name.encode()) % shards:04d}"
-            target = f"{shard}/{_stored_name(name)}"
-            if file_system.get_file_info(target).is_file:
-                continue
-            file_system.create_dir(shard)
-            draft = f"{shard}/{_DRAFT_PREFIX}{uuid.uuid4().hex}"
-            with file_system.open_output_stream(draft, compression=None) as stream:
-                stream.write(content.as_py() or b"")
-            file_system.move(draft, target)
-        yield pa.record_batch({"files": [batch.num_rows]})
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    written = 0
+    for (shard, name), pieces in itertools.groupby(rows, itemgetter(0, 1)):
+        target = f"{root}/{shard}/{_stored_name(name)}"
+        if file_system.get_file_info(target).is_file:
+            continue
+        file_system.create_dir(f"{root}/{shard}")
+        draft = f"{root}/{shard}/{_DRAFT_PREFIX}{uuid.uuid4().hex}"
+        with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
+            stream.write(header)
+            for *_, piece in pieces:
+                stream.write(piece or b"")
+        file_system.move(draft, target)
+        written += 1
+    yield pa.record_batch({"files": [written]})
 
 
 def _list_entries(

@@ -1,33 +1,45 @@
-"""CSV files that all share one declared schema, through Spark's own reader and writer."""
+"""CSV files that all share one declared schema, through Spark's own CSV support."""
+
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickhouse.sources.csv_files import LANDED_CSV, NEW_FILES
-from tickhouse.sources.landing import percent_decoded
+from tickhouse.sources.landing import (
+    LANDED_CSV,
+    NEW_FILES,
+    landed_name,
+    percent_decoded,
+    write_pieces,
+)
 
 # RFC 4180, with every space kept.
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # The reader nulls an unquoted empty field whatever its null marker is. A marker made of Unicode
 # noncharacters keeps it from doing the same to a quoted empty text.
 _NULL_MARKER = "﷐﷑"
-# How Spark names the partition folder of an empty text.
-_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
+# Given to a source whose own name would not be picked up as CSV, and taken off again on reading.
+_BORROWED_SUFFIX = "~.csv"
 
 
-def land_csv_rows(rows: DataFrame, folder: str, rows_per_part: int = 1_000_000) -> None:
-    """Land rows as one CSV file per ``source_file``, each in a sub-folder that carries that name.
+def land_csv_rows(rows: DataFrame, folder: str) -> None:
+    """Land rows as one CSV file with a header per ``source_file``.
 
-    A very large source file comes in several parts, so that no single task writes or reads it all.
+    Each task writes to a sub-folder of its own. A source too large for one task is split among
+    several, whose files all carry its name.
     """
-    writer = rows.hint("rebalance", "source_file").write.partitionBy("source_file")
-    writer.options(maxRecordsPerFile=rows_per_part, **_DIALECT).csv(folder, mode="append")
+    columns = [name for name in rows.columns if name != "source_file"]
+    source = F.col("source_file")
+    keeps_name = source.endswith(".csv") & ~source.endswith(_BORROWED_SUFFIX)
+    write_pieces(
+        rows.hint("rebalance", "source_file").sortWithinPartitions(source),
+        folder,
+        shard=F.concat_ws("-", F.lit(uuid.uuid4().hex[:12]), F.spark_partition_id()),
+        name=F.when(keeps_name, source).otherwise(F.concat(source, F.lit(_BORROWED_SUFFIX))),
+        piece=F.concat(F.to_csv(F.struct(*columns), _DIALECT), F.lit("\n")),
+        header=",".join(columns) + "\n",
+    )
 
 
 def stream_csv_rows(
@@ -35,20 +47,15 @@ def stream_csv_rows(
 ) -> DataFrame:
     """Stream the rows of the ``*.csv`` files in and below ``folder``, with their ``source_file``.
 
-    That is the file's name, or the name on its folder if :func:`land_csv_rows` wrote it. A header
-    that differs from ``schema`` stops the stream rather than shifting values between columns.
-    Without ``quoted_line_breaks``, Spark can split a large file among several tasks.
+    A header that differs from ``schema`` stops the stream rather than shifting values between
+    columns. Without ``quoted_line_breaks``, Spark can split a large file among several tasks.
     """
-    path = F.col("_metadata.file_path")
-    parent = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
-    in_url = F.when(parent.startswith("source_file="), F.substring_index(parent, "=", -1)).otherwise(
-        F.col("_metadata.file_name")
-    )
-    name = F.when(in_url == _EMPTY_NAME, "").otherwise(percent_decoded(percent_decoded(in_url)))
+    name = landed_name(percent_decoded(F.col("_metadata.file_name")))
+    own_name = F.left(name, F.length(name) - len(_BORROWED_SUFFIX))
     return (
         spark.readStream.schema(schema)
         .options(**_DIALECT, **LANDED_CSV, **NEW_FILES)
-        .options(multiLine=quoted_line_breaks, nullValue=_NULL_MARKER, enforceSchema=False)
-        .csv(folder)
-        .select("*", name.alias("source_file"))
+        .options(header=True, enforceSchema=False, nullValue=_NULL_MARKER)
+        .csv(folder, multiLine=quoted_line_breaks)
+        .withColumn("source_file", F.when(name.endswith(_BORROWED_SUFFIX), own_name).otherwise(name))
     )

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructField, StructType
 from tickhouse.operators.drift import RESCUED_DATA, bind_columns, bound_schema, new_columns
 from tickhouse.schemas import TEXT
 from tickhouse.sources.csv_files import csv_headers, csv_records, scan_csv_files
+from tickhouse.sources.landing import many_small_files
 from tickhouse.sources.typed_csv import stream_csv_rows
 from tickhouse.sources.warehouse import Warehouse
 from tickhouse.streaming.runner import for_each_batch, stream_to_table
@@ -29,7 +30,9 @@ def csv_stream_ingest(
     warehouse: Warehouse, landing: str, name: str, schema: StructType, comment: str
 ) -> DataFrame:
     """Append the rows of new files, which all have ``schema``, unchanged to the table ``name``."""
-    return stream_to_table(stream_csv_rows(warehouse.spark, landing, schema), warehouse, name, comment)
+    with many_small_files(warehouse.spark):
+        rows = stream_csv_rows(warehouse.spark, landing, schema)
+        return stream_to_table(rows, warehouse, name, comment)
 
 
 def drift_add_columns(
@@ -94,6 +97,7 @@ def _load(
         finally:
             files.unpersist()
 
-    files = scan_csv_files(warehouse.spark, landing, streaming=True)
-    for_each_batch(files, warehouse.checkpoint(name), load_batch)
+    with many_small_files(warehouse.spark):
+        files = scan_csv_files(warehouse.spark, landing, streaming=True)
+        for_each_batch(files, warehouse.checkpoint(name), load_batch)
     return table.read_or_empty(bound_schema(schema, rescued_column))

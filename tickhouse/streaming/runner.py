@@ -55,12 +55,8 @@ def for_each_batch(
 def _catch_up(
     rows: DataFrame, checkpoint: str, start: Callable[[DataStreamWriter], StreamingQuery]
 ) -> None:
-    spark = rows.sparkSession
-    # Spark looks up each file of a batch again, by default in a task of its own.
-    listing_tasks = str(spark.sparkContext.defaultParallelism)
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
     writer = rows.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    with default_settings(spark, STATE_SETTINGS | listing):
+    with default_settings(rows.sparkSession, STATE_SETTINGS):
         query = start(writer)
         try:
             query.awaitTermination()
