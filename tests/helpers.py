@@ -80,7 +80,7 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Compare in any order. Doubles may differ by rounding noise, and NaN equals NaN."""
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
-    for left, right in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
+    for left, right in zip(sorted(actual, key=_pairing_key), sorted(expected, key=_pairing_key)):
         assert len(left) == len(right) and all(map(_close, left, right)), f"{left} != {right}"
 
 
@@ -93,18 +93,18 @@ def _tuples(table: pa.Table) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
 
 
-def _sort_key(row: tuple) -> list:
-    """Exact values lead, so that noise in doubles cannot change which rows are paired."""
+def _sort_key(value) -> tuple:
+    """Order any value of a result, with null first and then NaN."""
+    if isinstance(value, (list, tuple)):
+        return 2, [_sort_key(item) for item in value]
+    if isinstance(value, float):
+        return (1, 0) if math.isnan(value) else (2, float(f"{value:.7g}"))
+    return (0, 0) if value is None else (2, value)
 
-    def key(value):
-        if isinstance(value, list):
-            return 2, [key(item) for item in value]
-        if isinstance(value, float):
-            return (1, 0) if math.isnan(value) else (2, float(f"{value:.7g}"))
-        return (0, 0) if value is None else (2, value)
 
-    exact = [key(None if isinstance(value, float) else value) for value in row]
-    return exact + [key(value) for value in row]
+def _pairing_key(row: tuple) -> tuple:
+    """Exact values lead, so that noise in doubles cannot change which rows are compared."""
+    return _sort_key([None if isinstance(value, float) else value for value in row]), _sort_key(row)
 
 
 def _close(left, right) -> bool:

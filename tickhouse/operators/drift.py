@@ -94,6 +94,7 @@ def bound_schema(schema: StructType, rescued_column: str | None = None) -> Struc
     """The columns that :func:`bind_columns` returns.
 
     Spark ignores case in names, so a heading that would clash with another column gets underscores.
+    :func:`column_under` finds it all the same.
     """
     bound = StructType().add("file_name", TEXT)
     used = {"", "file_name", (rescued_column or "").lower()}
@@ -102,7 +103,7 @@ def bound_schema(schema: StructType, rescued_column: str | None = None) -> Struc
         while name.lower() in used:
             name += "_"
         used.add(name.lower())
-        bound.add(name, field.dataType)
+        bound.add(name, field.dataType, metadata={"heading": field.name})
     return bound.add(rescued_column, TEXT) if rescued_column else bound
 
 
@@ -121,8 +122,17 @@ def bind_columns(
             for field, value in zip(schema, values)
         ]
         values.append(_other_fields(F.array(*taken).cast("array<string>")))
-    rows = records.where(F.col("fields").isNotNull()).select("file_name", *values)
-    return rows.toDF(*bound_schema(schema, rescued_column).names)
+    columns = [
+        value.alias(field.name, metadata=field.metadata)
+        for field, value in zip(bound_schema(schema, rescued_column), [F.col("file_name"), *values])
+    ]
+    return records.where(F.col("fields").isNotNull()).select(columns)
+
+
+def column_under(rows: DataFrame, heading: str) -> Column:
+    """The column of bound ``rows`` that files have under exactly ``heading``; null if none has."""
+    names = [field.name for field in rows.schema if field.metadata.get("heading") == heading]
+    return (F.col(quoted(names[0])) if names else F.lit(None).cast(TEXT)).alias(heading)
 
 
 def promote_rescued(

@@ -94,6 +94,8 @@ def _refine(points: DataFrame, centres: np.ndarray, k: int) -> np.ndarray:
             )
             .collect()
         )
+        if not clusters:
+            break
         clusters.sort(key=lambda cluster: cluster.centre)
         means = np.array([cluster.mean for cluster in clusters])
         mixed = next((n for n, cluster in enumerate(clusters) if cluster.low != cluster.high), None)

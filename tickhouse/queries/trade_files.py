@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tickhouse.operators.drift import promote_rescued
+from tickhouse.operators.drift import column_under, promote_rescued
 from tickhouse.plans import csv_loads
 from tickhouse.schemas import TEXT, TRADE_RECORD
 from tickhouse.session import scratch_folder
@@ -116,11 +116,8 @@ WHERE (column_name IN header) <> (column_name IN {_KNOWN_COLUMNS})
 def trade_files_add_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the files in two deliveries, widening the table whenever one brings a new column."""
     trades = _load_in_deliveries(spark, data_dir, file_ingest.drift_add_columns)
-    later_columns = [
-        (F.col(name) if name in trades.columns else F.lit(None).cast(TEXT)).alias(name)
-        for name in ("asset_class", "settle_currency")
-    ]
-    return trades.select("file_name", *TRADES_AS_TEXT.names, *later_columns)
+    headings = [*TRADES_AS_TEXT.names, "asset_class", "settle_currency"]
+    return trades.select("file_name", *(column_under(trades, heading) for heading in headings))
 
 
 TRADE_FILES_ADD_COLUMNS_SQL = f"""

@@ -84,16 +84,22 @@ class Warehouse:
         The name moves to the new rows only when they are complete, so a failed refresh leaves the
         earlier table readable.
         """
+        catalog, identifier = self.spark.catalog, self.identifier(name)
+        registered = catalog.tableExists(identifier)
+        if registered and catalog.getTable(identifier).tableType != "EXTERNAL":
+            raise ValueError(f"{identifier} is taken by a table that belongs to something else")
+
         table = self.stored(name)
         table.replace(df, partition_by=partition_by)
-        commit = table.commit()
-        identifier, folder = self.identifier(name), commit.folders[-1]
-        if not partition_by and self._can_move(identifier, commit.schema):
+        (folder,) = table.commit().folders
+        if registered and not partition_by and self._can_move(identifier, df):
             self.spark.sql(f"ALTER TABLE {identifier} SET LOCATION {_literal(folder)}")
             self.spark.sql(f"COMMENT ON TABLE {identifier} IS {_literal(comment)}")
         else:
-            self._unregister(identifier)
-            self._create(name, commit.schema, comment, folder, partition_by)
+            if registered:
+                # Dropping an external table frees its name and leaves its files alone.
+                self.spark.sql(f"DROP TABLE {identifier}")
+            self._create(name, df.schema, comment, folder, partition_by)
         return self.table_scan(name)
 
     def publish_model(
@@ -119,22 +125,12 @@ class Warehouse:
     def _quoted_schema(self) -> str:
         return ".".join(map(quoted, self.schema.split(".")))
 
-    def _can_move(self, identifier: str, schema: StructType) -> bool:
-        """Whether the catalog entry is right for unpartitioned data in ``schema``."""
-        catalog = self.spark.catalog
-        return (
-            catalog.tableExists(identifier)
-            and self.spark.table(identifier).schema.simpleString() == schema.simpleString()
-            and not any(column.isPartition for column in catalog.listColumns(identifier))
-        )
-
-    def _unregister(self, identifier: str) -> None:
-        """Free a name. Dropping an external table leaves its files alone; others are refused."""
-        if not self.spark.catalog.tableExists(identifier):
-            return
-        if self.spark.catalog.getTable(identifier).tableType != "EXTERNAL":
-            raise ValueError(f"{identifier} is taken by a table that belongs to something else")
-        self.spark.sql(f"DROP TABLE {identifier}")
+    def _can_move(self, identifier: str, df: DataFrame) -> bool:
+        """Whether an existing catalog entry is right for the unpartitioned rows of ``df``."""
+        columns = self.spark.catalog.listColumns(identifier)
+        return [(c.name, c.dataType, c.isPartition) for c in columns] == [
+            (name, data_type, False) for name, data_type in df.dtypes
+        ]
 
     def _create(
         self,

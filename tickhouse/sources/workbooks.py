@@ -52,13 +52,14 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (name, *row)
         for batch in batches
         for name, content in zip(batch["workbook"].to_pylist(), batch["content"])
-        for row in _sheet_rows(name, content.as_py())
+        for row in sheet_rows(name, content.as_py())
     )
     while chunk := list(itertools.islice(rows, _ROWS_PER_BATCH)):
         yield pa.record_batch(list(zip(*chunk)), schema=_SHEET_ROW)
 
 
-def _sheet_rows(name: str, content: bytes) -> Iterator[SheetRow]:
+def sheet_rows(name: str, content: bytes) -> Iterator[SheetRow]:
+    """The sheet name, row number and cells of each row of one workbook."""
     try:
         yield from _open_xml_rows(content) if content.startswith(b"PK") else _legacy_rows(content)
     except Exception as error:

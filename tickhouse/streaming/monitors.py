@@ -125,12 +125,15 @@ def _keep_current(
 ) -> DataFrame:
     """Upsert the groups of a streaming aggregate that each batch changes."""
     rows, table = _by_window_start(windows), warehouse.stored(name)
-    for_each_batch(
-        rows,
-        warehouse.checkpoint(name),
-        lambda changed, batch_id: table.upsert(changed, keys, batch_id),
-        output_mode="update",
-    )
+
+    def update(changed: DataFrame, batch_id: int) -> None:
+        if batch_id == table.next_version() - 1:
+            # The rows of a replayed batch are stored, but Spark saves its state only by running it.
+            changed.write.save(format="noop", mode="append")
+        else:
+            table.upsert(changed, keys, batch_id)
+
+    for_each_batch(rows, warehouse.checkpoint(name), update, output_mode="update")
     return table.read_or_empty(rows.schema)
 
 
