@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tests.helpers import assert_same_rows, make_table, rows
 from tickhouse.plans import csv_loads
-from tickhouse.sources.csv_files import csv_headers, csv_records, scan_csv_files
+from tickhouse.sources.csv_files import scan_csv_files, split_csv_files
 from tickhouse.sources.landing import land_files, list_files
 from tickhouse.sources.tables import read_table
 from tickhouse.streaming import file_ingest
@@ -49,8 +49,9 @@ def test_whole_and_split_files_parse_like_the_standard_reader(
 
     settings({"spark.sql.files.maxPartitionBytes": "256"})
     files = scan_csv_files(spark, str(tmp_path), whole_file_bytes=whole_file_bytes)
-    assert_same_rows(rows(csv_records(files)), expected)
-    assert_same_rows(rows(csv_headers(files)), [row[:2] for row in expected if row[2] is None])
+    content = split_csv_files(files)
+    assert_same_rows(rows(content.records), expected)
+    assert_same_rows(rows(content.headers), [row[:2] for row in expected if row[2] is None])
 
 
 def test_landing_stays_inside_its_folder_and_never_overwrites(spark, tmp_path):

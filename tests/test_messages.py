@@ -68,7 +68,7 @@ def test_exported_events_are_all_accepted_again(spark, awkward_dir, tmp_path):
     events = read_table(spark, awkward_dir, "trading_events")
     write_event_records(events, str(tmp_path / "out"))
     lines = spark.read.text(str(tmp_path / "out")).toDF("payload")
-    replayed = json_record_ingest(lines.withColumn("message_offset", F.lit(0)))
+    replayed = json_record_ingest(lines.withColumn("message_offset", F.lit(0))).accepted
     unchanged = [name for name in EVENT_RECORD.names if name not in ("price", "fill_price")]
     assert rows(replayed, *unchanged) == rows(events, *unchanged)
 

@@ -22,11 +22,12 @@ def test_cleaning_needs_no_shuffle(spark, sample_dir, plan_of):
     assert "Exchange" not in plan_of(reports.report_numbers_typed)
 
 
-@pytest.mark.parametrize("decode", [json_record_ingest, json_array_ingest, ingest_receipts])
-def test_each_payload_is_parsed_once_and_not_shuffled(spark, sample_dir, decode):
-    plan = physical_plan(decode(read_table(spark, sample_dir, "ingest_messages")))
-    assert plan.count("parseJson") == 1
-    assert "Exchange" not in plan
+def test_each_payload_is_parsed_once_and_not_shuffled(spark, sample_dir):
+    messages = read_table(spark, sample_dir, "ingest_messages")
+    results = *json_record_ingest(messages), *json_array_ingest(messages), ingest_receipts(messages)
+    for plan in map(physical_plan, results):
+        assert plan.count("parseJson") == 1
+        assert "Exchange" not in plan
 
 
 @pytest.mark.parametrize(

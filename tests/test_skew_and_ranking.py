@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from tests.helpers import make_frame, physical_plan, rows
 from tickhouse.operators.ranking import largest_first, rank_all, top_per_group, with_previous
-from tickhouse.operators.skew import narrowed_to, salted_join, use_all_cores
+from tickhouse.operators.skew import narrowed_to, salted_join
+from tickhouse.sizing import use_all_cores
 
 
 @pytest.fixture

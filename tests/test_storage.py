@@ -58,6 +58,15 @@ def test_upserts_keep_the_newest_row_per_key_across_compaction(warehouse, pairs,
     assert len(warehouse.stored("t").commit().folders) == 2
 
 
+def test_small_updates_are_merged_without_rewriting_a_large_table(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_UPSERT_FOLDERS", 2)
+    table = warehouse.stored("t")
+    for size in (10_000, 3, 2):
+        table.upsert(spark.range(size).withColumn("size", F.lit(size)), ["id"])
+    assert table.commit().folders[:-1] == table.commit(0).folders
+    assert rows(table.read().groupBy("size").count()) == [(2, 2), (3, 1), (10_000, 9_997)]
+
+
 def test_an_absent_table_reads_as_empty_only_on_request(warehouse, pairs):
     assert rows(warehouse.stored("t").read_or_empty(pairs().schema)) == []
     with pytest.raises(FileNotFoundError):

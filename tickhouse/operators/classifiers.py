@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tickhouse.functions.columns import computed_once
 from tickhouse.functions.text import tokens
 from tickhouse.operators.profiling import column_value_dictionary
-from tickhouse.operators.skew import use_all_cores
 from tickhouse.session import materialize
+from tickhouse.sizing import use_all_cores
 
 # An event is judged by what was done, not by who did it.
 EVENT_CATEGORIES = ("venue", "order_type", "side", "order_status")
@@ -72,8 +72,8 @@ def classify_regulations(docs: DataFrame, test_every: int = 5) -> DataFrame:
         .when(F.col("doc_id") % test_every == 0, "test")
         .otherwise("train")
     )
-    # Upper-casing first gives "straße" and "STRASSE" the same tokens.
-    words = tokens(F.upper(F.coalesce("doc_text", F.lit(""))))
+    # Folding the case both ways gives "straße" and "STRASSE" the same tokens.
+    words = tokens(F.upper(F.lower(F.coalesce("doc_text", F.lit("")))))
     texts = use_all_cores(docs, "doc_id").select(
         "doc_id", "regulation", role.alias("doc_role"), computed_once(words=words)
     )

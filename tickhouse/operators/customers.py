@@ -4,8 +4,6 @@ That table may list an id several times, as a copy or with another address, and
 the sale for each listing. Reports keep that meaning but count the copies instead of producing them.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

@@ -47,6 +47,7 @@ def describe_columns(records: DataFrame, arrivals: DataFrame) -> DataFrame:
         F.max("width").alias("width"),
     )
     type_names = F.lit([kind.simpleString() for kind, _ in _INFERRED_TYPES])
+    # The window sees one row per column of the schema.
     return columns.select(
         "column_name",
         F.row_number().over(Window.orderBy("first")).alias("column_no"),

@@ -121,6 +121,7 @@ def segment_volume_share(trading: DataFrame) -> DataFrame:
         F.sum("traded_contracts").alias("total_contracts"),
         F.sum("volume_eur").alias("total_volume_eur"),
     )
+    # The window sees one row per category.
     market_volume = F.sum("total_volume_eur").over(Window.partitionBy("month_start"))
     return segments.withColumn("volume_share", F.try_divide("total_volume_eur", market_volume))
 

@@ -4,6 +4,8 @@ A message on the ``record`` channel holds one object, and one on the ``batch`` c
 objects. All functions work on streams as well as on tables, and none of them shuffles.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
@@ -21,33 +23,34 @@ from tickhouse.schemas import DEVICE_READING, EVENT_RECORD
 RECORD_CHANNEL, BATCH_CHANNEL = "record", "batch"
 
 
+class Ingested(NamedTuple):
+    """The rows of accepted messages, and the offset and error of each rejected one."""
+
+    accepted: DataFrame
+    rejected: DataFrame
+
+
 def on_channel(messages: DataFrame, channel: str) -> DataFrame:
     """The messages of one channel."""
     return messages.where(F.col("channel") == channel)
 
 
-def json_record_ingest(messages: DataFrame, schema: StructType = EVENT_RECORD) -> DataFrame:
-    """The offset and typed fields of every message whose payload is one object that fits."""
+def json_record_ingest(messages: DataFrame, schema: StructType = EVENT_RECORD) -> Ingested:
+    """Accept, as one typed row, every message whose payload is one object that fits ``schema``."""
     record = F.col("record")
-    return (
-        _parsed(messages, record=object_shape(schema))
-        .where(object_error(record, schema).isNull())
-        .select("message_offset", *typed_fields(record, schema))
-    )
+    parsed = _parsed(messages, record=object_shape(schema))
+    valid, rejected = _sorted_out(parsed, object_error(record, schema))
+    return Ingested(valid.select("message_offset", *typed_fields(record, schema)), rejected)
 
 
-def json_array_ingest(messages: DataFrame, schema: StructType = DEVICE_READING) -> DataFrame:
-    """One typed row per element of every message whose payload is an array of objects that all fit."""
-    return (
-        _parsed(messages, elements=ArrayType(object_shape(schema)))
-        .where(_array_error(F.col("elements"), schema).isNull())
-        .select("message_offset", F.posexplode("elements").alias("place", "element"))
-        .select(
-            "message_offset",
-            (F.col("place") + 1).alias("element_no"),
-            *typed_fields(F.col("element"), schema),
-        )
-    )
+def json_array_ingest(messages: DataFrame, schema: StructType = DEVICE_READING) -> Ingested:
+    """Accept, as a row per element, every message whose payload is an array of fitting objects."""
+    parsed = _parsed(messages, elements=ArrayType(object_shape(schema)))
+    valid, rejected = _sorted_out(parsed, _array_error(F.col("elements"), schema))
+    elements = valid.select("message_offset", F.posexplode("elements").alias("place", "element"))
+    element_no = (F.col("place") + 1).alias("element_no")
+    fields = typed_fields(F.col("element"), schema)
+    return Ingested(elements.select("message_offset", element_no, *fields), rejected)
 
 
 def ingest_receipts(
@@ -75,10 +78,11 @@ def ingest_receipts(
     )
 
 
-def rejections(messages: DataFrame) -> DataFrame:
-    """The offset and error of every message that is not accepted."""
-    receipts = ingest_receipts(messages)
-    return receipts.where(F.col("receipt") == "error").select("message_offset", "error_text")
+def _sorted_out(parsed: DataFrame, error: Column) -> Ingested:
+    checked = parsed.select("*", computed_once(error_text=error))
+    valid = F.col("error_text").isNull()
+    rejected = checked.where(~valid).select("message_offset", "error_text")
+    return Ingested(checked.where(valid), rejected)
 
 
 def _parsed(messages: DataFrame, **shapes: DataType) -> DataFrame:

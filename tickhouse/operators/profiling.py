@@ -1,7 +1,7 @@
 """What a table holds: frequent values, examples, and estimates from fixed-size sketches."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame

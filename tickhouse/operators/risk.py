@@ -16,7 +16,8 @@ from tickhouse.functions import series
 from tickhouse.functions.columns import computed_once
 from tickhouse.functions.dates import utc_date, within_days
 from tickhouse.functions.numbers import is_finite_positive
-from tickhouse.operators.skew import salted_join, use_all_cores
+from tickhouse.operators.skew import salted_join
+from tickhouse.sizing import use_all_cores
 
 TRADING_DAYS = 252
 ANNUALISED = math.sqrt(TRADING_DAYS)

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tickhouse.functions.columns import computed_once
 from tickhouse.functions.text import spaced_words, token_offset, tokens
 from tickhouse.operators.retrieval import top_matches
-from tickhouse.operators.skew import salted_join, use_all_cores
+from tickhouse.operators.skew import salted_join
 from tickhouse.session import materialize
+from tickhouse.sizing import use_all_cores
 
 K1, B = 1.2, 0.75
 EXCERPT_LENGTH, EXCERPT_LEAD = 200, 100

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tickhouse.functions.text import passages, tokens
 from tickhouse.operators.ranking import top_per_group
 from tickhouse.operators.search import answer_calls, as_questions, rank_by_bm25, term_postings
-from tickhouse.operators.skew import salted_join, use_all_cores
+from tickhouse.operators.skew import salted_join
 from tickhouse.session import materialize
+from tickhouse.sizing import use_all_cores
 
 PASSAGE_WORDS = 100
 # A word's meaning is read from this many passages: those that use it most.

@@ -1,4 +1,4 @@
-"""Joins and shuffles that take the size of their inputs, and any hot keys, into account."""
+"""Joins that take the size of their inputs, and any hot keys, into account."""
 
 import math
 from collections.abc import Sequence
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from tickhouse.functions.columns import same_keys
+from tickhouse.sizing import fits_broadcast
 
 # A key with fewer rows than this is harmless in one task, whatever its share.
 MIN_HOT_ROWS = 10_000
@@ -15,28 +16,6 @@ MIN_HOT_ROWS = 10_000
 MAX_HOT_KEYS = 200
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The size that the optimizer assumes for ``df``, from file sizes and without running it."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether ``df`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    settings = df.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(df) <= settings.autoBroadcastJoinThreshold()
-
-
-def use_all_cores(df: DataFrame, key: str, bytes_per_core: int = 32 << 20) -> DataFrame:
-    """Spread a small input over all cores by ``key``, ahead of costly work on each row.
-
-    A large input has enough splits already and is not shuffled.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or estimated_bytes(df) > cores * bytes_per_core:
-        return df
-    return df.repartition(cores, key)
-
-
 def narrowed_to(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At least the rows of ``stored`` whose ``keys`` occur in ``wanted``.
 

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from tickhouse.operators import drift
 from tickhouse.schemas import TRADE_RECORD
-from tickhouse.sources.csv_files import csv_headers, csv_records, file_arrivals, scan_csv_files
+from tickhouse.sources.csv_files import file_arrivals, scan_csv_files, split_csv_files
 from tickhouse.sources.landing import many_small_files
 from tickhouse.sources.warehouse import Warehouse, published_name
 
@@ -24,7 +24,8 @@ def csv_infer_schema(
     spark, comment = warehouse.spark, "The columns of the landed files."
     with many_small_files(spark):
         arrivals = file_arrivals(spark, landing) if arrivals is None else arrivals
-        described = drift.describe_columns(csv_records(scan_csv_files(spark, landing)), arrivals)
+        records = split_csv_files(scan_csv_files(spark, landing)).records
+        described = drift.describe_columns(records, arrivals)
         stored = warehouse.materialize_view(described, f"{name}_columns", comment)
     warehouse.saved_schema(name).save(drift.schema_of(stored))
     return stored
@@ -39,14 +40,14 @@ def drift_detect(warehouse: Warehouse, landing: str, name: str) -> DataFrame:
     if schema is None:
         raise ValueError(f"{name} has no saved schema to check against")
     with many_small_files(warehouse.spark):
-        files = scan_csv_files(warehouse.spark, landing)
+        headers, records = split_csv_files(scan_csv_files(warehouse.spark, landing))
         report = warehouse.materialize_view(
-            drift.drift_report(csv_headers(files), schema.names),
+            drift.drift_report(headers, schema.names),
             f"{name}_drift",
             "The columns that landed files add or lack.",
         )
         if report.where("blocks_load").isEmpty():
-            rows = drift.bind_columns(csv_records(files), schema)
+            rows = drift.bind_columns(records, schema)
             warehouse.materialize_view(rows, name, "The records of files that fit their schema.")
     return report
 
@@ -54,7 +55,7 @@ def drift_detect(warehouse: Warehouse, landing: str, name: str) -> DataFrame:
 def csv_seed_load(warehouse: Warehouse, folder: str, name: str, schema: StructType) -> DataFrame:
     """Replace the table ``name`` with the records of static files. A misfit value becomes null."""
     with many_small_files(warehouse.spark):
-        records = csv_records(scan_csv_files(warehouse.spark, folder))
+        records = split_csv_files(scan_csv_files(warehouse.spark, folder)).records
         rows = drift.bind_columns(records, schema, max_digits=SEED_DIGITS).drop("file_name")
         return warehouse.materialize_view(rows, name, "Static records loaded from CSV files.")
 

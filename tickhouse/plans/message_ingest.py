@@ -23,7 +23,7 @@ def ingest_events(
     """
     warehouse = Warehouse(messages.sparkSession, location, prefix, schema)
     records = decoding.on_channel(messages, decoding.RECORD_CHANNEL)
-    _ingest(warehouse, records, decoding.json_record_ingest(records), EVENTS)
+    _store(warehouse, decoding.json_record_ingest(records), EVENTS)
 
     processed = warehouse.stored(PROCESSED_EVENTS)
 
@@ -44,7 +44,7 @@ def processed_event_feed(warehouse: Warehouse, since_version: int = 0) -> DataFr
 def ingest_device_readings(messages: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append the readings of new, valid batch messages to their table, and return it."""
     batches = decoding.on_channel(messages, decoding.BATCH_CHANNEL)
-    return _ingest(warehouse, batches, decoding.json_array_ingest(batches), DEVICE_READINGS)
+    return _store(warehouse, decoding.json_array_ingest(batches), DEVICE_READINGS)
 
 
 def rejected_messages(warehouse: Warehouse, name: str) -> DataFrame:
@@ -52,8 +52,8 @@ def rejected_messages(warehouse: Warehouse, name: str) -> DataFrame:
     return warehouse.table_scan(f"{name}_rejected")
 
 
-def _ingest(warehouse: Warehouse, messages: DataFrame, accepted: DataFrame, name: str) -> DataFrame:
-    rejected = decoding.rejections(messages)
+def _store(warehouse: Warehouse, ingested: decoding.Ingested, name: str) -> DataFrame:
+    accepted, rejected = ingested
     table, _ = run_together(
         warehouse.spark,
         lambda: stream_to_table(accepted, warehouse, name, "The content of accepted messages."),

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickhouse.operators import messages
-from tickhouse.operators.skew import use_all_cores
 from tickhouse.plans import message_ingest
 from tickhouse.schemas import DEVICE_READING, EVENT_RECORD
 from tickhouse.session import scratch_folder
-from tickhouse.sources.tables import read_table
+from tickhouse.sizing import use_all_cores
+from tickhouse.sources.tables import read_table, stream_table
 from tickhouse.sources.warehouse import Warehouse
 from tickhouse.streaming.replay import replay
 
@@ -45,14 +45,14 @@ _ELEMENTS = f"""(
         FROM (SELECT *, json_extract(item, '$[*]') AS items FROM {_PARSED} WHERE channel = 'batch')))"""
 
 
-def _messages(spark: SparkSession, data_dir: str, channel: str | None = None) -> DataFrame:
-    rows = read_table(spark, data_dir, "ingest_messages")
-    return use_all_cores(messages.on_channel(rows, channel) if channel else rows, "message_offset")
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    received = read_table(spark, data_dir, "ingest_messages")
+    return messages.on_channel(received, messages.RECORD_CHANNEL)
 
 
 def json_record_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid event records as typed rows, without storing anything."""
-    return messages.json_record_ingest(_messages(spark, data_dir, messages.RECORD_CHANNEL))
+    return messages.json_record_ingest(use_all_cores(_records(spark, data_dir))).accepted
 
 
 JSON_RECORD_INGEST_SQL = f"SELECT * EXCLUDE (fits) FROM {_RECORDS} WHERE fits"
@@ -61,8 +61,7 @@ JSON_RECORD_INGEST_SQL = f"SELECT * EXCLUDE (fits) FROM {_RECORDS} WHERE fits"
 def event_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the records through the event job in two runs, and return the processed table."""
     location = scratch_folder(spark, "warehouse")
-    records = _messages(spark, data_dir, messages.RECORD_CHANNEL)
-    for stream in replay(records, "message_offset"):
+    for stream in replay(_records(spark, data_dir), "message_offset"):
         processed = message_ingest.ingest_events(stream, location)
     return processed
 
@@ -71,11 +70,9 @@ EVENT_INGEST_JOB_SQL = JSON_RECORD_INGEST_SQL
 
 
 def device_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the posted arrays into the table of device readings in two runs, and return it."""
-    warehouse = Warehouse.in_scratch(spark)
-    for stream in replay(_messages(spark, data_dir, messages.BATCH_CHANNEL), "message_offset"):
-        readings = message_ingest.ingest_device_readings(stream, warehouse)
-    return readings
+    """Append the posted arrays to the table of device readings, and return that table."""
+    received = stream_table(spark, data_dir, "ingest_messages")
+    return message_ingest.ingest_device_readings(received, Warehouse.in_scratch(spark))
 
 
 DEVICE_BATCH_INGEST_SQL = f"""
@@ -85,4 +82,4 @@ SELECT * EXCLUDE (fits) FROM {_ELEMENTS} QUALIFY bool_and(fits) OVER (PARTITION
 
 def ingest_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An acknowledgement or an error for every message."""
-    return messages.ingest_receipts(_messages(spark, data_dir))
+    return messages.ingest_receipts(use_all_cores(read_table(spark, data_dir, "ingest_messages")))

@@ -5,6 +5,7 @@ the progress and state of the first. Each query returns the job's final table.
 """
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from tickhouse.queries.shared_sql import (
     SALES_WITH_GEOGRAPHY,
     utc_day,
 )
+from tickhouse.sizing import use_all_cores
 from tickhouse.sources.tables import read_table
 from tickhouse.sources.warehouse import Warehouse
 from tickhouse.streaming import corrections, event_tables, monitors, totals
@@ -27,7 +29,7 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "trading_events")
 
 
-def _run_on_events(job, events: DataFrame) -> DataFrame:
+def _run_on_events(job: Callable[[DataFrame, Warehouse], DataFrame], events: DataFrame) -> DataFrame:
     warehouse = Warehouse.in_scratch(events.sparkSession)
     for stream in replay(events, "committed_at"):
         table = job(stream, warehouse)
@@ -40,7 +42,7 @@ def event_stream_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     source = warehouse.create_typed_table("trading_events", events.schema, "Order events as committed.")
     appended = deliveries(events, "committed_at", cut=utc_midnight(dt.date(2026, 2, 16)))
     for run_no, delivery in enumerate(appended, start=1):
-        delivery.write.insertInto(source)
+        use_all_cores(delivery).write.insertInto(source)
         copied = event_tables.stream_table_copy(warehouse, "trading_events", "processed_events", run_no)
     return copied
 

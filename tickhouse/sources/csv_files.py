@@ -5,6 +5,7 @@ one is read as lines by many tasks, and records that span lines are put together
 """
 
 import re
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -44,42 +45,38 @@ def file_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return by_name.agg(F.min("modificationTime").alias("landed_at"))
 
 
-def csv_records(files: DataFrame) -> DataFrame:
-    """Split scanned files into rows of ``file_name``, ``header`` and ``fields``.
+class CsvContent(NamedTuple):
+    """What scanned files hold.
 
-    The header record has a row too, with null ``fields``, so that header-only files are not lost.
+    ``headers`` has the ``file_name`` and ``header`` of every file that is not empty. ``records``
+    has those and the ``fields`` of each record, with null ``fields`` for the header record itself.
     """
-    records = _whole_files(files).select(
-        "file_name", "header", F.posexplode(split_records("text")).alias("place", "record")
-    )
-    fields = F.when(F.col("place") > 0, split_fields("record"))
-    small = records.select("file_name", "header", computed_once(fields=fields))
-    large = _large_file_records(files)
-    return small if large is None else small.unionByName(large)
-
-
-def csv_headers(files: DataFrame) -> DataFrame:
-    """The ``file_name`` and ``header`` of every scanned file that has one."""
-    small = _whole_files(files).select("file_name", "header").where(F.col("header").isNotNull())
-    large = _large_file_records(files)
-    return small if large is None else small.unionByName(header_rows(large))
-
 
-def header_rows(records: DataFrame) -> DataFrame:
-    """The ``file_name`` and ``header`` of every file among :func:`csv_records`."""
-    return records.where(F.col("fields").isNull()).drop("fields")
+    headers: DataFrame
+    records: DataFrame
 
 
-def _whole_files(files: DataFrame) -> DataFrame:
-    return files.where("NOT is_large").select(
+def split_csv_files(files: DataFrame) -> CsvContent:
+    """Split the files of :func:`scan_csv_files`, or one micro-batch of them, into their content."""
+    whole = files.where("NOT is_large").select(
         landed_name(F.col("path")).alias("file_name"),
         computed_once(header=split_fields(first_record("text"))),
         "text",
     )
+    headers = whole.where(F.col("header").isNotNull()).drop("text")
+    lines = whole.select("file_name", "header", F.posexplode(split_records("text")))
+    fields = F.when(F.col("pos") > 0, split_fields("col"))
+    records = lines.select("file_name", "header", computed_once(fields=fields))
+
+    large = _large_file_records(files)
+    if large is None:
+        return CsvContent(headers, records)
+    large_headers = large.where(F.col("fields").isNull()).drop("fields")
+    return CsvContent(headers.unionByName(large_headers), records.unionByName(large))
 
 
 def _large_file_records(files: DataFrame) -> DataFrame | None:
-    """Like :func:`csv_records`, for the large files; None if there are none.
+    """The records of the large files; None if there are none.
 
     Only paths are collected, and Spark's file index holds those already.
     """

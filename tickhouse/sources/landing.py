@@ -18,8 +18,8 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickhouse.operators.skew import use_all_cores
 from tickhouse.session import default_settings
+from tickhouse.sizing import use_all_cores
 from tickhouse.sources.files import make_folder, qualified
 
 LANDED_CSV = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickhouse.functions.columns import same_keys
+from tickhouse.sizing import estimated_bytes
 from tickhouse.sources.files import NumberedDocuments, qualified
 
-# An upsert that would leave more folders than this rewrites the table as one, to keep reads cheap.
+# An upsert that would leave more folders than this merges the updates, to keep reads cheap. The first
+# folder is rewritten with them only once they have outgrown it.
 MAX_UPSERT_FOLDERS = 16
 
 
@@ -94,7 +96,10 @@ class StoredTable:
             return
         kept = self._folders_before(version)
         if len(kept) >= MAX_UPSERT_FOLDERS:
-            rows, kept = _newest_rows([self.read(version - 1), rows], keys), ()
+            base, *updates = layers = [self._scan(rows.schema, folder) for folder in kept]
+            outgrown = sum(map(estimated_bytes, updates)) >= estimated_bytes(base)
+            kept = () if outgrown else kept[:1]
+            rows = _newest_rows([*layers[len(kept) :], rows], keys)
         self._write(rows, version, kept, keys)
 
     def _pending(self, version: int | None) -> int | None:

@@ -15,6 +15,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an append-only input table as a stream."""
+    # A stream accepts the path of a single file only if it is written as a pattern.
+    return spark.readStream.schema(TABLES[name]).parquet(table_path(data_dir, f"{{{name}}}"))
+
+
 def preview_rows(df: DataFrame, n: int = 10) -> DataFrame:
     """Any ``n`` rows. The scan stops as soon as it has them."""
     return df.limit(n)

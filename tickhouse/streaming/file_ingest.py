@@ -11,7 +11,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tickhouse.operators.drift import RESCUED_DATA, bind_columns, bound_schema, new_columns
 from tickhouse.schemas import TEXT
-from tickhouse.sources.csv_files import csv_headers, csv_records, scan_csv_files
+from tickhouse.sources.csv_files import scan_csv_files, split_csv_files
 from tickhouse.sources.landing import many_small_files
 from tickhouse.sources.typed_csv import stream_csv_rows
 from tickhouse.sources.warehouse import Warehouse
@@ -90,10 +90,11 @@ def _load(
     def load_batch(files: DataFrame, batch_id: int) -> None:
         files.persist()
         try:
-            if widen and (added := new_columns(csv_headers(files), schema.names)):
+            headers, records = split_csv_files(files)
+            if widen and (added := new_columns(headers, schema.names)):
                 saved.save(StructType([*schema, *(StructField(column, TEXT) for column in added)]))
                 raise NewColumnsFound(added)
-            table.append(bind_columns(csv_records(files), schema, rescued_column), batch_id)
+            table.append(bind_columns(records, schema, rescued_column), batch_id)
         finally:
             files.unpersist()
 

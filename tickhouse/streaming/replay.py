@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickhouse.session import scratch_folder
+from tickhouse.sizing import use_all_cores
 
 
 def deliveries(rows: DataFrame, arrival: str, cut: dt.datetime | None = None) -> list[DataFrame]:
@@ -26,5 +27,5 @@ def replay(rows: DataFrame, arrival: str) -> Iterator[DataFrame]:
     """Append the :func:`deliveries` to a new folder in turn, yielding a stream over it after each."""
     folder = scratch_folder(rows.sparkSession, "replay")
     for delivery in deliveries(rows, arrival):
-        delivery.write.parquet(folder, mode="append")
+        use_all_cores(delivery).write.parquet(folder, mode="append")
         yield rows.sparkSession.readStream.schema(rows.schema).parquet(folder)

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickhouse.session import default_settings
@@ -11,13 +11,7 @@ from tickhouse.sources.warehouse import Warehouse
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-# Late rows always count, so state never expires. It is kept on disk rather than on the heap.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_SPARK = "org.apache.spark.sql.execution.streaming"
 
 
 def stream_to_table(rows: DataFrame, warehouse: Warehouse, name: str, comment: str) -> DataFrame:
@@ -56,9 +50,25 @@ def _catch_up(
     rows: DataFrame, checkpoint: str, start: Callable[[DataStreamWriter], StreamingQuery]
 ) -> None:
     writer = rows.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    with default_settings(rows.sparkSession, STATE_SETTINGS):
+    with default_settings(rows.sparkSession, _stream_settings(rows.sparkSession, checkpoint)):
         query = start(writer)
         try:
             query.awaitTermination()
         finally:
             query.stop()
+
+
+def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    # Late rows always count, so state never expires. It is kept on disk rather than on the heap.
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": f"{_SPARK}.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if checkpoint.startswith("file:"):
+        # On a mounted file system, the default manager may start several processes per rename.
+        manager = f"{_SPARK}.checkpointing.FileSystemBasedCheckpointFileManager"
+        settings["spark.sql.streaming.checkpointFileManagerClass"] = manager
+    if spark.sparkContext.master.startswith("local"):
+        # State partitions are never coalesced, and one machine has no use for the default 200.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
