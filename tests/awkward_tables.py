@@ -55,7 +55,9 @@ def _with_copies(random: Random, records: list[dict], *identity: str) -> list[di
 
 def _instants(start: str, *minutes: float) -> list[dt.datetime]:
     """Instants so many minutes after ``start``, each also a microsecond earlier and later."""
-    return [at(start) + dt.timedelta(minutes=m, microseconds=e) for m in minutes for e in (-1, 0, 1)]
+    return [
+        at(start) + dt.timedelta(minutes=m, microseconds=e) for m in minutes for e in (-1, 0, 1)
+    ]
 
 
 def _daily_stats(random: Random) -> list[dict]:
@@ -84,7 +86,9 @@ def _daily_stats(random: Random) -> list[dict]:
 
 def _report_rows(random: Random) -> list[dict]:
     labels = [None, "", "  ", "Sum", " Futures ", "Futures", "--", "Product Settle Type", "\tP"]
-    numbers = [None, "", " -- ", "n/a", "1,234", "1 200", "-5", "0", " 7.25 ", "NaN", "1e3", ",", "4\n"]
+    numbers = [
+        None, "", " -- ", "n/a", "1,234", "1 200", "-5", "0", " 7.25 ", "NaN", "1e3", ",", "4\n"
+    ]
     records = _draw(
         random,
         300,
@@ -122,7 +126,9 @@ def _trade_files(random: Random) -> list[dict]:
         writer.writerows([[]] * random.randint(0, 1) + [header])
         for _ in range(random.randint(0, 12)):
             fields = [random.choice(columns[name]) for name in header]
-            writer.writerow(random.choice([fields] * 6 + [fields[:1], [*fields, "extra"], [], [" "]]))
+            writer.writerow(
+                random.choice([fields] * 6 + [fields[:1], [*fields, "extra"], [], [" "]])
+            )
         texts.append(random.choice([text.getvalue(), text.getvalue().removesuffix(line_end)]))
     names = ["f{}.csv"] * 6 + ["_f{}.csv", "d/f {}%41+.csv", "é:[{}].csv", "f{}.CSV", "f{}.csv.tmp"]
     return [
@@ -187,7 +193,9 @@ def _ingest_messages(random: Random) -> list[dict]:
 
     def payload() -> str | None:
         value = random.choice([item(), [item() for _ in range(random.randint(0, 3))]])
-        text = json.dumps(value, ensure_ascii=random.random() < 0.5, indent=random.choice([None, 1]))
+        text = json.dumps(
+            value, ensure_ascii=random.random() < 0.5, indent=random.choice([None, 1])
+        )
         broken = [None, "", "ping", "null", "7", "[null]", "[[]]", "{'temp': 1}", text[:-1]]
         broken += [text + tail for tail in (" x", "]", ",1", text)]
         return random.choice([text, text, f" {text}\n", random.choice(broken)])

@@ -25,7 +25,9 @@ def test_change_feed_treats_null_and_nan_as_values(spark):
     schema = "key string, value double"
     before = [("same", NAN), ("filled", None), ("gone", None), (None, 1.0)]
     after = [("same", NAN), ("filled", 2.0), ("new", None), (None, 1.0)]
-    feed = changes.change_feed(make_frame(spark, schema, before), make_frame(spark, schema, after), ["key"])
+    feed = changes.change_feed(
+        make_frame(spark, schema, before), make_frame(spark, schema, after), ["key"]
+    )
     assert rows(feed) == [
         ("filled", "update_postimage", 2.0),
         ("filled", "update_preimage", None),
@@ -37,13 +39,17 @@ def test_change_feed_treats_null_and_nan_as_values(spark):
 def test_batches_merge_in_any_order_and_any_number_of_times(warehouse, snapshot, corrections):
     event_corrections.start_corrected_events(warehouse, snapshot)
     for remainder in (2, 0, 2, 1):
-        event_corrections.merge_changes(warehouse, corrections.where(f"pmod(change_id, 3) = {remainder}"))
+        event_corrections.merge_changes(
+            warehouse, corrections.where(f"pmod(change_id, 3) = {remainder}")
+        )
     merged = event_corrections.corrected_events(warehouse).drop("last_change_id")
     assert_same_rows(rows(merged), rows(changes.apply_changes(snapshot, corrections)))
     assert warehouse.stored(event_corrections.CORRECTED_EVENTS).appended_by(3).isEmpty()
 
 
-def test_replaying_the_stored_log_reaches_the_final_table(as_if_large, warehouse, snapshot, corrections):
+def test_replaying_the_stored_log_reaches_the_final_table(
+    as_if_large, warehouse, snapshot, corrections
+):
     event_corrections.store_change_log(warehouse, snapshot, corrections)
     order = ("changed_at", "change_id", "_change_type", "event_id")
     log = rows(event_corrections.read_change_log(warehouse), *order, *EVENT_VALUES)

@@ -66,7 +66,9 @@ def test_every_new_event_is_scored_without_its_own_label(spark, awkward_dir):
     scores = rows(score_suspicious_events(events, SCORED_FROM), "event_id", "suspicion")
     assert [row[:1] for row in scores] == rows(events.where(is_new), "event_id")
     assert all(0 <= suspicion <= 1 for _, suspicion in scores)
-    assert_same_rows(rows(score_suspicious_events(unlabelled, SCORED_FROM), "event_id", "suspicion"), scores)
+    assert_same_rows(
+        rows(score_suspicious_events(unlabelled, SCORED_FROM), "event_id", "suspicion"), scores
+    )
 
 
 @pytest.mark.parametrize("labels, expected", [([], 0.0), ([None, False], 0.0), ([True, True], 1.0)])
@@ -78,14 +80,17 @@ def test_without_both_labels_suspicion_is_the_training_share(spark, labels, expe
 
 def test_regulations_of_held_out_documents_are_predicted_well(spark, sample_dir):
     predictions = rows(learning.regulation_classifier(spark, sample_dir))
-    assert np.mean([label == guess for _, label, role, guess in predictions if role == "test"]) >= 0.8
+    held_out = [label == guess for _, label, role, guess in predictions if role == "test"]
+    assert np.mean(held_out) >= 0.8
     trained = {label for _, label, role, _ in predictions if role == "train"}
     assert {row[3] for row in predictions} <= trained
 
     # Neither held-out labels nor the case of the texts may change a prediction.
     label = F.when(F.col("doc_id") % 5 != 0, F.col("regulation")).otherwise("other")
     docs = read_table(spark, sample_dir, "compliance_docs")
-    altered = classify_regulations(docs.withColumns({"regulation": label, "doc_text": F.upper("doc_text")}))
+    altered = classify_regulations(
+        docs.withColumns({"regulation": label, "doc_text": F.upper("doc_text")})
+    )
     assert rows(altered, "doc_id", "predicted_regulation") == [(r[0], r[3]) for r in predictions]
 
 
@@ -101,17 +106,20 @@ def test_without_telling_words_the_commonest_label_is_predicted(spark, labels, e
 
 
 def test_forecasts_cover_every_known_product_and_keep_up_with_its_mean(spark, sample_dir):
-    daily = """SELECT product, date_time::DATE AS sale_day, coalesce(sum(quantity), 0)::BIGINT AS sold
-               FROM sales_transactions WHERE product IS NOT NULL AND date_time IS NOT NULL GROUP BY ALL"""
+    daily = """
+        SELECT product, date_time::DATE AS sale_day, coalesce(sum(quantity), 0)::BIGINT AS sold
+        FROM sales_transactions WHERE product IS NOT NULL AND date_time IS NOT NULL GROUP BY ALL"""
     sold = run_sql(daily, sample_dir).to_pandas()
     training = sold[sold.sale_day < FORECAST_FROM]
-    baseline = training.groupby("product").sold.sum() / (FORECAST_FROM - training.sale_day.min()).days
+    training_days = (FORECAST_FROM - training.sale_day.min()).days
+    baseline = training.groupby("product").sold.sum() / training_days
 
     forecast = pd.merge(learning.product_sales_forecast(spark, sample_dir).toPandas(), sold, "left")
     assert len(forecast) == 14 * len(baseline)
     assert (forecast.actual_quantity == forecast.sold.fillna(0)).all()
     error = ((forecast.actual_quantity - forecast.forecast_quantity) ** 2).sum()
-    assert error <= 1.3 * ((forecast.actual_quantity - forecast["product"].map(baseline)) ** 2).sum()
+    baseline_error = ((forecast.actual_quantity - forecast["product"].map(baseline)) ** 2).sum()
+    assert error <= 1.3 * baseline_error
 
 
 def test_the_forecast_learns_the_week_and_ignores_the_future(spark):

@@ -18,7 +18,7 @@ COUNTS = ("rule_name", "passed_rows", "failed_rows", "unknown_rows")
 
 @pytest.fixture
 def stats(spark):
-    """A function that builds statistics rows, each an ordinary product row unless it says otherwise."""
+    """A function that builds statistics rows, ordinary product rows unless they say otherwise."""
     ordinary = {"report_date": MONDAY, "product_code": "P", "sub_category": "Futures"}
     arrival = {"source_file": "first.csv", "landed_at": at("2026-01-07")}
     return lambda *records: make_table(spark, "daily_stats", list(records), **ordinary, **arrival)
@@ -75,7 +75,9 @@ def test_rules_warn_drop_and_count_nulls_as_unknown(stats):
 
 
 def test_a_failing_rule_fires_even_if_its_column_is_not_read(stats):
-    checked = quality.expect_fail(stats({}, {"report_date": None}), {"dated": "report_date IS NOT NULL"})
+    checked = quality.expect_fail(
+        stats({}, {"report_date": None}), {"dated": "report_date IS NOT NULL"}
+    )
     with pytest.raises(Exception, match="breaks the rule dated"):
         checked.rows.count()
 
@@ -119,7 +121,9 @@ def test_extreme_values_survive_landing(warehouse, stats, tmp_path):
 def test_a_very_large_source_lands_in_parts(spark, warehouse, settings, tmp_path):
     settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"})
     values = {"volume_eur": F.col("id").cast("double")}
-    columns = [values.get(f.name, F.lit(None).cast(f.dataType)).alias(f.name) for f in STATISTICS_RECORD]
+    columns = [
+        values.get(f.name, F.lit(None).cast(f.dataType)).alias(f.name) for f in STATISTICS_RECORD
+    ]
     raw = spark.range(0, 20_000, 1, 8).select(*columns, F.lit("big.csv").alias("source_file"))
     land_csv_rows(raw, str(tmp_path / "landing"))
     assert len(list(tmp_path.glob("landing/*/big.csv"))) > 1
@@ -128,7 +132,9 @@ def test_a_very_large_source_lands_in_parts(spark, warehouse, settings, tmp_path
 
 def test_a_file_with_reordered_columns_stops_the_raw_load(warehouse, tmp_path):
     (tmp_path / "landing").mkdir()
-    (tmp_path / "landing/other.csv").write_text(",".join(reversed(STATISTICS_RECORD.names)) + "\n1\n")
+    (tmp_path / "landing/other.csv").write_text(
+        ",".join(reversed(STATISTICS_RECORD.names)) + "\n1\n"
+    )
     with pytest.raises(Exception, match="other.csv"):
         market_refresh.ingest_statistics(warehouse, str(tmp_path / "landing"))
 
@@ -140,7 +146,9 @@ def test_the_refresh_resumes_and_fails_safely(spark, stats, tmp_path):
     def refresh(*records):
         land_csv_rows(stats(*records).drop("landed_at"), landing)
         ranking = market_refresh.refresh_market(spark, landing, location, "kim", bad_codes=["skip"])
-        return [(row.volume_rank, row.product_code, row.daily_volume_eur) for row in ranking.collect()]
+        return [
+            (row.volume_rank, row.product_code, row.daily_volume_eur) for row in ranking.collect()
+        ]
 
     assert refresh({"volume_eur": -1.0}, {"product_code": "skip"}) == [(1, "P", -1.0)]
     log = checked_tables.rule_log(warehouse, "silver_daily_trading")
@@ -187,7 +195,9 @@ def test_the_workbook_refresh_logs_its_rules_and_replaces_its_tables(spark, ware
         {"row_no": row_no, "cells": ["Futures", "G", "P", "Name", *cells]}
         for row_no, cells in enumerate(measures)
     ]
-    sheet = make_table(spark, "report_rows", records, workbook="w", sheet_name="s", report_date=MONDAY)
+    sheet = make_table(
+        spark, "report_rows", records, workbook="w", sheet_name="s", report_date=MONDAY
+    )
     for _ in range(2):
         summary = report_refresh.refresh_reports(warehouse, sheet)
         assert rows(summary, "total_contracts", "total_volume_eur") == [(1000.0, -2.0)]

@@ -18,7 +18,9 @@ def plan_of(spark, sample_dir, settings):
 
 
 def test_cleaning_needs_no_shuffle(spark, sample_dir, plan_of):
-    assert "Exchange" not in physical_plan(daily_trading(read_table(spark, sample_dir, "daily_stats")))
+    assert "Exchange" not in physical_plan(
+        daily_trading(read_table(spark, sample_dir, "daily_stats"))
+    )
     assert "Exchange" not in plan_of(reports.report_numbers_typed)
 
 

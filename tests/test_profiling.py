@@ -32,7 +32,9 @@ def test_examples_are_different_values_of_their_column(spark, data_dir):
 
 def test_column_profile(spark, data_dir):
     events = read_table(spark, data_dir, "trading_events").toArrow()
-    profile = {name: counts for name, *counts in rows(queries.approx_column_profile(spark, data_dir))}
+    profile = {
+        name: counts for name, *counts in rows(queries.approx_column_profile(spark, data_dir))
+    }
     assert profile == {
         name: [len(column), column.null_count, _about(len(column.drop_null().unique()))]
         for name, column in zip(events.column_names, events.columns)
@@ -41,7 +43,9 @@ def test_column_profile(spark, data_dir):
 
 def _assert_frequent_values(found: list[tuple], column: str, values: list) -> None:
     counts, n = Counter(map(str, values)), len(values)
-    reported = {value: (estimate, total) for name, value, estimate, total in found if name == column}
+    reported = {
+        value: (estimate, total) for name, value, estimate, total in found if name == column
+    }
     assert {value for value, count in counts.items() if count >= 0.01 * n} <= set(reported)
     for value, (estimate, total) in reported.items():
         assert total == n and counts[value] >= 0.005 * n
@@ -56,7 +60,8 @@ def test_frequent_values(spark, data_dir):
 
 
 def test_frequent_values_among_far_more_values_than_the_sketch_holds(spark):
-    value = F.when(F.col("id") % 100 == 0, -1).when(F.col("id") % 250 == 1, -2).otherwise(F.col("id"))
+    n = F.col("id")
+    value = F.when(n % 100 == 0, -1).when(n % 250 == 1, -2).otherwise(n)
     column = spark.range(200_000).select(value.alias("x"))
     found = rows(profiling.approx_frequent_values(column))
     assert [row[1] for row in found] == ["-1"]
@@ -70,17 +75,23 @@ def test_latency_percentiles(spark, data_dir):
         if latency is not None and moment is not None:
             groups[venue, moment.date()].append(latency)
 
-    for venue, date, n, *estimates, largest in rows(queries.approx_latency_percentiles(spark, data_dir)):
+    for venue, date, n, *estimates, largest in rows(
+        queries.approx_latency_percentiles(spark, data_dir)
+    ):
         ascending = groups.pop((venue, date))
         assert (n, largest) == (len(ascending), ascending[-1])
         for p, estimate in zip((0.5, 0.95, 0.99), estimates, strict=True):
-            places = range(bisect.bisect_left(ascending, estimate), bisect.bisect(ascending, estimate))
+            places = range(
+                bisect.bisect_left(ascending, estimate), bisect.bisect(ascending, estimate)
+            )
             assert any(abs(place + 1 - p * n) <= 0.002 * n + 1 for place in places)
     assert not groups
 
 
 def test_unique_customers(spark, data_dir):
-    lines = read_table(spark, data_dir, "sales_transactions").select("date_time", "product", "customer_id")
+    lines = read_table(spark, data_dir, "sales_transactions").select(
+        "date_time", "product", "customer_id"
+    )
     groups = defaultdict(list)
     for moment, product, customer in rows(lines.dropna()):
         for name in (product, None):

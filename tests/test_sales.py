@@ -21,11 +21,14 @@ def test_undated_sales_come_last_among_the_latest_days(spark):
     lines = make_table(spark, "sales_transactions", [{"date_time": moment} for moment in moments])
     newest_first = [day("2026-01-03"), day("2026-01-01"), None]
     for n in (1, 2, 3):
-        assert [row.sale_day for row in sales.latest_sales_days(lines, n).collect()] == newest_first[:n]
+        report = sales.latest_sales_days(lines, n).collect()
+        assert [row.sale_day for row in report] == newest_first[:n]
 
 
 def test_daily_revenue_and_items_include_refunds(spark):
-    records = [{"quantity": 3, "total_price": Decimal(9)}, {"quantity": -1, "total_price": Decimal(-3)}]
+    records = [
+        {"quantity": 3, "total_price": Decimal(9)}, {"quantity": -1, "total_price": Decimal(-3)}
+    ]
     lines = make_table(spark, "sales_transactions", records, date_time=at("2026-01-01T23:59"))
     assert rows(sales.revenue_by_day(lines)) == [(day("2026-01-01"), 6)]
     assert rows(sales.items_sold_by_day(lines)) == [(day("2026-01-01"), 2)]

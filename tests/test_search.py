@@ -20,7 +20,9 @@ def test_top_matches_equal_scoring_every_pair(spark, max_fan_out):
     random, k = Random(5), 3
     shares = {"the": 0.95, "a": 0.5, "b": 0.4, "c": 0.2, "d": 0.05, "rare": 0.003}
     documents = {
-        doc_id: {t: random.randint(1, 40) / 41 for t, share in shares.items() if random.random() < share}
+        doc_id: {
+            t: random.randint(1, 40) / 41 for t, share in shares.items() if random.random() < share
+        }
         for doc_id in range(600)
     }
     documents |= {doc_id: {"a": 0.9, "b": 0.9} for doc_id in range(0, 600, 3)}
@@ -38,9 +40,15 @@ def test_top_matches_equal_scoring_every_pair(spark, max_fan_out):
         expected += [(question, d, scores[d], rank) for rank, d in enumerate(best, start=1)]
 
     asked = [(scope, q, t, 1, weight[t]) for q, (scope, terms) in questions.items() for t in terms]
-    held = [(s, d, *entry) for s, ids in scopes.items() for d in ids for entry in documents[d].items()]
+    held = [
+        (s, d, *entry) for s, ids in scopes.items() for d in ids for entry in documents[d].items()
+    ]
     found = retrieval.top_matches(
-        make_frame(spark, "scope string, question string, term string, doc_frequency long, weight double", asked),
+        make_frame(
+            spark,
+            "scope string, question string, term string, doc_frequency long, weight double",
+            asked,
+        ),
         make_frame(spark, "scope string, doc_id long, term string, strength double", held),
         k,
         max_fan_out,

@@ -78,4 +78,5 @@ def test_with_previous_equals_lag_when_a_key_spans_slices(spark, as_if_large):
     key = F.when(F.col("id") % 2 == 0, 50).otherwise(F.col("id") % 101)
     steps = spark.range(3000).select(key.alias("key"), "id", (F.col("id") * 3).alias("value"))
     lag = F.lag("value").over(Window.partitionBy("key").orderBy("id"))
-    assert rows(with_previous(steps, "key", ["id"], "value", "before")) == rows(steps.select("*", lag))
+    found = with_previous(steps, "key", ["id"], "value", "before")
+    assert rows(found) == rows(steps.select("*", lag))

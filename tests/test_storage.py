@@ -141,7 +141,7 @@ def test_users_with_different_prefixes_publish_side_by_side(spark, tmp_path, pai
 
 
 def _session_like(master: str, configured: dict):
-    """A stand-in for a session, because a real one cannot change its master or checkpoint folder."""
+    """A stand-in for a session; a real one cannot change its master or checkpoint folder."""
     state = {}
     context = SimpleNamespace(
         master=master,

@@ -145,7 +145,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command("query", _query, "data", stores=False).add_argument("name", type=_query_named)
     market = command("refresh-market", _refresh_market, "landing")
-    market.add_argument("--bad-code", action="append", help="a code that marks headings; repeatable")
+    market.add_argument(
+        "--bad-code", action="append", help="a code that marks headings; repeatable"
+    )
     command("refresh-reports", _refresh_reports, "landing")
     command("refresh-sales", _refresh_sales, "data")
     load = command("load-csv", _load_csv, "landing")

@@ -33,7 +33,9 @@ def split_fields(record: ColumnOrName) -> Column:
     )
 
 
-def field_named(name: str, header: ColumnOrName = "header", fields: ColumnOrName = "fields") -> Column:
+def field_named(
+    name: str, header: ColumnOrName = "header", fields: ColumnOrName = "fields"
+) -> Column:
     """The field under the heading ``name``; null if it is empty or absent."""
     index = (F.array_position(header, name) - 1).cast("int")
     return F.nullif(F.get(fields, index), F.lit(""))

@@ -15,7 +15,7 @@ def tokens(text: ColumnOrName) -> Column:
 
 
 def spaced_words(text: ColumnOrName) -> Column:
-    """One piece of the original text per token: the word with whatever separates it from the last."""
+    """One piece of the original text per token: the word and the gap before it."""
     return F.regexp_extract_all(text, F.lit(rf"\G{_GAP}{_WORD}"), 0)
 
 

@@ -1,6 +1,6 @@
 """Corrections to events, and the change feeds that describe their effect.
 
-A change either sets all of an event's values (``UPSERT``) or removes the event (``DELETE``). Changes
+A change sets all of an event's values (``UPSERT``) or removes the event (``DELETE``). Changes
 take effect in order of ``changed_at``, then ``change_id``, whatever order they arrive in. A
 ``snapshot`` holds each event once.
 """
@@ -64,7 +64,9 @@ def change_log(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """The row images of every single change. A change that alters nothing gives no row."""
     steps = valid_changes(changes).select("event_id", *CHANGE_ORDER, _state_after().alias("state"))
     # An event's stored values enter as a step without a time, which sorts before its changes.
-    starts = _states(snapshot, "state").join(steps.select("event_id").distinct(), "event_id", "left_semi")
+    starts = _states(snapshot, "state").join(
+        steps.select("event_id").distinct(), "event_id", "left_semi"
+    )
     history = steps.unionByName(starts, allowMissingColumns=True).select(
         "event_id", *CHANGE_ORDER, F.struct("state").alias("after")
     )

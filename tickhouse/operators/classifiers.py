@@ -1,4 +1,4 @@
-"""Classifiers that learn from labels people have given: suspicious events, and document regulations."""
+"""Classifiers that learn from people's labels: suspicious events, and document regulations."""
 
 import datetime as dt
 
@@ -35,8 +35,11 @@ def score_suspicious_events(events: DataFrame, trained_before: dt.datetime) -> D
     table rather than over the events. ``events`` holds each event once.
     """
     amounts = [(F.round(4 * F.log(name)) / 4).alias(name) for name in EVENT_AMOUNTS]
-    described = events.select("event_id", "timestamp_utc", "flag_suspicious", *EVENT_CATEGORIES, *amounts)
-    labelled = described.where(F.col("timestamp_utc") < trained_before).dropna(subset="flag_suspicious")
+    described = events.select(
+        "event_id", "timestamp_utc", "flag_suspicious", *EVENT_CATEGORIES, *amounts
+    )
+    is_labelled = F.col("flag_suspicious").isNotNull()
+    labelled = described.where((F.col("timestamp_utc") < trained_before) & is_labelled)
     label = F.col("flag_suspicious").cast("double").alias("label")
     training = labelled.groupBy(label, *EVENT_CATEGORIES, *EVENT_AMOUNTS).count()
     suspicion = _fit_suspicion(materialize(training, "event-training"))
@@ -50,14 +53,20 @@ def _fit_suspicion(training: DataFrame) -> Column:
     if flagged_share in (None, 0.0, 1.0):
         return F.lit(flagged_share or 0.0)
 
-    common = column_value_dictionary({"training": training.select(*EVENT_CATEGORIES)}, CATEGORY_VALUES)
-    indicators = [F.col(row.column_name).eqNullSafe(row.column_value) for row in sorted(common.collect())]
+    common = column_value_dictionary(
+        {"training": training.select(*EVENT_CATEGORIES)}, CATEGORY_VALUES
+    )
+    indicators = [
+        F.col(row.column_name).eqNullSafe(row.column_value) for row in sorted(common.collect())
+    ]
     features = [*indicators, *map(F.isnull, EVENT_AMOUNTS), *map(F.zeroifnull, EVENT_AMOUNTS)]
     features = [feature.cast("double") for feature in features]
 
     learner = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-3)
     model = learner.fit(training.withColumn("features", array_to_vector(F.array(*features))))
-    terms = (weight * feature for weight, feature in zip(model.coefficients.toArray().tolist(), features))
+    terms = (
+        weight * feature for weight, feature in zip(model.coefficients.toArray().tolist(), features)
+    )
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
@@ -94,7 +103,7 @@ def classify_regulations(docs: DataFrame, test_every: int = 5) -> DataFrame:
 
 
 def _words_per_label(training: DataFrame) -> dict[str, int]:
-    """The number of training words of each label, starting with the label that has most documents."""
+    """The number of training words of each label, the label with most documents first."""
     rows = (
         training.groupBy("regulation")
         .agg(F.count("*").alias("documents"), F.sum(F.size("words")).alias("words"))

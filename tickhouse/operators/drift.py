@@ -30,9 +30,11 @@ _INFERRED_TYPES = (
 def describe_columns(records: DataFrame, arrivals: DataFrame) -> DataFrame:
     """One row per heading, with the narrowest type that holds all of its values in all files.
 
-    Columns are numbered by first appearance. ``arrivals`` gives each ``file_name`` its ``landed_at``.
+    Columns are numbered by first appearance; ``arrivals`` has each ``file_name``'s ``landed_at``.
     """
-    cells = records.select("file_name", "fields", F.posexplode("header").alias("place", "column_name"))
+    cells = records.select(
+        "file_name", "fields", F.posexplode("header").alias("place", "column_name")
+    )
     value = F.nullif(F.get("fields", "place"), F.lit(""))
     width = F.coalesce(
         *(F.when(value.rlike(pattern), rank) for rank, (_, pattern) in enumerate(_INFERRED_TYPES))
@@ -145,7 +147,8 @@ def promote_rescued(
     tells which rows borrowed theirs.
     """
     own = rows.withColumn("_own", F.from_json(rescued_column, "map<string,string>")[column])
-    per_file = own.dropna(subset=[key, "_own"]).groupBy(key, "file_name").agg(F.max("_own").alias("_own"))
+    known = own.dropna(subset=[key, "_own"])
+    per_file = known.groupBy(key, "file_name").agg(F.max("_own").alias("_own"))
     latest = (
         salted_join(per_file, arrivals, ["file_name"], "left")
         .groupBy(key)

@@ -23,7 +23,7 @@ EVENT_RULES = (
 def first_deliveries(events: DataFrame) -> DataFrame:
     """Each event once, as it was first committed.
 
-    Every input partition passes on one row per event, so a flood of copies shrinks before the shuffle.
+    Each input partition passes on one row per event, so a flood of copies is never shuffled.
     """
     return top_per_group(events, ["event_id"], ["committed_at"], 1, "_delivery").drop("_delivery")
 
@@ -59,17 +59,20 @@ def venue_fill_quality(events: DataFrame) -> DataFrame:
     """
     quantity, filled, side = F.col("quantity"), F.col("filled_quantity"), F.col("side")
     measurable = (quantity > 0) & filled.isNotNull()
+    fill_rate = F.sum(F.when(measurable, filled)) / F.sum(F.when(measurable, quantity))
     quote = F.col("quote")
     comparable = (quote > 0) & (filled > 0) & is_finite_positive("fill_price")
     direction = F.when(side == BUY, 1).when(side == SELL, -1)
-    slippage = F.when(comparable, direction * BASIS_POINTS * (F.try_divide("fill_price", quote) - 1))
+    slippage = F.when(
+        comparable, direction * BASIS_POINTS * (F.try_divide("fill_price", quote) - 1)
+    )
     return (
         events.withColumn("quote", price_value("price", "double"))
         .groupBy("venue", "order_type")
         .agg(
             F.count("*").alias("event_count"),
             F.count_if(F.col("order_status") == "CANCELLED").alias("cancelled_count"),
-            (F.sum(F.when(measurable, filled)) / F.sum(F.when(measurable, quantity))).alias("fill_rate"),
+            fill_rate.alias("fill_rate"),
             F.avg(slippage).alias("avg_slippage_bps"),
             F.avg("latency_ms").alias("avg_latency_ms"),
         )
@@ -77,7 +80,7 @@ def venue_fill_quality(events: DataFrame) -> DataFrame:
 
 
 def net_positions(events: DataFrame) -> DataFrame:
-    """What each participant bought and sold of each instrument. ``events`` holds each event once."""
+    """What each participant bought and sold per instrument. ``events`` holds each event once."""
     side, filled = F.col("side"), F.col("filled_quantity")
     bought = F.sum(F.when(side == BUY, filled).otherwise(0))
     sold = F.sum(F.when(side == SELL, filled).otherwise(0))

@@ -18,7 +18,7 @@ def product_sales_forecast(
     """Forecast each product's quantity for ``days`` days from ``first_day``, beside the actual one.
 
     The forecast is the product's level times a weekday factor. The level is an average in which a
-    day's weight halves every ``half_life_days``. The factors are shared by all products, which gives
+    day's weight halves every ``half_life_days``. All products share the factors, which gives
     rarely sold ones a usable rhythm. Only sales before ``first_day`` have any influence.
     """
     # Days are counted from the first forecast day, so training days are negative.
@@ -39,6 +39,7 @@ def product_sales_forecast(
 
     faded = F.sum(F.col("quantity") * F.pow(2.0, F.col("day") / half_life_days))
     level = F.greatest(F.try_divide(faded, F.lit(exposure)), F.lit(0.0))
+    factor = F.lit(factors.tolist())[F.col("day") % WEEK]
     return (
         history.groupBy("product")
         .agg(level.alias("level"))
@@ -48,13 +49,13 @@ def product_sales_forecast(
             "product",
             F.date_add(F.lit(first_day), "day").alias("sale_day"),
             F.zeroifnull("quantity").alias("actual_quantity"),
-            (F.col("level") * F.lit(factors.tolist())[F.col("day") % WEEK]).alias("forecast_quantity"),
+            (F.col("level") * factor).alias("forecast_quantity"),
         )
     )
 
 
 def _weekday_factors(weekdays: np.ndarray, quantities: np.ndarray) -> np.ndarray:
-    """Each weekday's mean over the overall mean, shrunk towards 1 by the part that noise explains."""
+    """Each weekday's mean over the overall mean, shrunk towards 1 as far as noise explains it."""
     if len(quantities) < 2 * WEEK or quantities.mean() <= 0:
         return np.ones(WEEK)
     means = np.bincount(weekdays, quantities) / np.bincount(weekdays)

@@ -140,12 +140,13 @@ def market_sentiment(trading: DataFrame, recent_reports: int = 5) -> DataFrame:
             F.avg((ratio > 1).cast("int")).alias("put_heavy_share"),
         )
     )
-    recent = Window.partitionBy("category").orderBy("report_date").rowsBetween(1 - recent_reports, 0)
+    by_date = Window.partitionBy("category").orderBy("report_date")
+    recent = by_date.rowsBetween(1 - recent_reports, 0)
     return daily.withColumn("recent_pc_ratio", F.avg("avg_pc_ratio").over(recent))
 
 
 def top_movers_rank_change(trading: DataFrame, n: int = 20) -> DataFrame:
-    """Each day's ``n`` largest product codes, with their rank and volume change since the last report.
+    """Each day's ``n`` largest product codes, beside their rank and volume in the last report.
 
     A previous rank can lie far beyond ``n``. It is found by counting the codes that were ahead,
     because ranking all codes of a day would sort that whole day in one task.
@@ -202,7 +203,9 @@ def product_attribute_history(products: DataFrame) -> DataFrame:
     )
     by_date = Window.partitionBy("product_code").orderBy("report_date")
     return (
-        daily.withColumn("unchanged", F.col("description").eqNullSafe(F.lag("description").over(by_date)))
+        daily.withColumn(
+            "unchanged", F.col("description").eqNullSafe(F.lag("description").over(by_date))
+        )
         .where(~F.col("unchanged"))
         .select(
             "product_code",

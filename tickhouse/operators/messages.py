@@ -60,7 +60,9 @@ def ingest_receipts(
 ) -> DataFrame:
     """Answer every offset with ``ack`` and the number of objects taken, or ``error`` and why."""
     parsed = _parsed(
-        messages, record=object_shape(record_schema), elements=ArrayType(object_shape(element_schema))
+        messages,
+        record=object_shape(record_schema),
+        elements=ArrayType(object_shape(element_schema)),
     )
     is_record = F.col("channel") == RECORD_CHANNEL
     error = (

@@ -27,7 +27,9 @@ def column_value_dictionary(tables: Mapping[str, DataFrame], k: int = 100) -> Da
         .groupBy(*column, "column_value")
         .agg(F.count("*").alias("row_count"))
     )
-    ranked = top_per_group(counts, column, largest_first("row_count", "column_value"), k, "value_rank")
+    ranked = top_per_group(
+        counts, column, largest_first("row_count", "column_value"), k, "value_rank"
+    )
     return ranked.select(*column, "value_rank", "column_value", "row_count")
 
 
@@ -35,7 +37,9 @@ def column_example_values(df: DataFrame, k: int = 5) -> DataFrame:
     """``k`` different values of every column, as text. The choice is scattered but repeatable."""
     scattered = [F.xxhash64("column_value"), "column_value"]
     examples = top_per_group(_cells(df).distinct(), ["column_name"], scattered, k, "example_no")
-    return examples.select("column_name", "example_no", F.col("column_value").alias("example_value"))
+    return examples.select(
+        "column_name", "example_no", F.col("column_value").alias("example_value")
+    )
 
 
 def approx_column_profile(df: DataFrame) -> DataFrame:
@@ -73,7 +77,9 @@ def approx_frequent_values(df: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 def approx_latency_percentiles(events: DataFrame) -> DataFrame:
     """Median and tail latency per venue and UTC day, from sketches that are merged across tasks."""
-    quantiles = F.percentile_approx("latency_ms", list(LATENCY_QUANTILES.values()), QUANTILE_ACCURACY)
+    quantiles = F.percentile_approx(
+        "latency_ms", list(LATENCY_QUANTILES.values()), QUANTILE_ACCURACY
+    )
     return (
         events.where(F.col("timestamp_utc").isNotNull() & F.col("latency_ms").isNotNull())
         .groupBy("venue", utc_date("timestamp_utc").alias("trade_date"))
@@ -103,12 +109,13 @@ def daily_customer_sketches(transactions: DataFrame) -> DataFrame:
 
 def monthly_unique_customers(sketches: DataFrame) -> DataFrame:
     """Merge :func:`daily_customer_sketches` by month. A null product stands for all products."""
+    merged = F.theta_union_agg("customers", SKETCH_BITS)
     return (
         sketches.withColumn("month_start", truncate_date("sale_day", "month"))
         .groupingSets([["month_start", "product"], ["month_start"]], "month_start", "product")
         .agg(
             F.sum("line_count").alias("line_count"),
-            F.theta_sketch_estimate(F.theta_union_agg("customers", SKETCH_BITS)).alias("unique_customers"),
+            F.theta_sketch_estimate(merged).alias("unique_customers"),
         )
     )
 

@@ -1,7 +1,7 @@
 """Exact top-k retrieval that does not score every question against every matching document.
 
 A document's score is the sum, over a question's terms, of the term's ``weight`` times its
-``strength`` in the document. While few questions share a term, a plain join on the term is cheapest.
+``strength`` in the document. While few questions share a term, a plain join on it is cheapest.
 With many, it would pair each question with most of the corpus. Two steps then avoid that without
 changing the result, after the threshold algorithm (Fagin, Lotem and Naor, 2003) and MaxScore
 (Turtle and Flood, 1995):
@@ -38,7 +38,7 @@ def top_matches(
     """Each question's ``k`` best documents within its ``scope``.
 
     ``question_terms`` has ``scope``, ``question``, ``term``, its ``doc_frequency`` and a positive
-    ``weight``. ``doc_terms`` has ``scope``, ``doc_id``, ``term`` and a ``strength`` between 0 and 1.
+    ``weight``. ``doc_terms`` has ``scope``, ``doc_id``, ``term`` and a ``strength`` from 0 to 1.
     The result has ``question``, ``doc_id``, ``score`` and ``hit_rank``.
     """
     if _fan_out(question_terms) <= max_fan_out:
@@ -125,7 +125,11 @@ def _bands_to_fetch(questions: DataFrame) -> DataFrame:
         questions.withColumn("major", major)
         .withColumn("fraction", fraction)
         .select(*_QUESTION, "fraction", F.inline("major"))
-        .select(*_QUESTION, "term", F.explode(F.sequence(_band(weakest), _band(F.col("best")))).alias("band"))
+        .select(
+            *_QUESTION,
+            "term",
+            F.explode(F.sequence(_band(weakest), _band(F.col("best")))).alias("band"),
+        )
     )
 
 
@@ -134,7 +138,9 @@ def _scored(pairs: DataFrame, documents: DataFrame) -> DataFrame:
         return total + term["weight"] * F.zeroifnull(F.try_element_at("strengths", term["term"]))
 
     vectors = documents.withColumn("strengths", F.map_from_entries("entries"))
-    return pairs.join(vectors, _DOCUMENT).select("*", computed_once(score=F.aggregate("terms", F.lit(0.0), add)))
+    return pairs.join(vectors, _DOCUMENT).select(
+        "*", computed_once(score=F.aggregate("terms", F.lit(0.0), add))
+    )
 
 
 def _band(strength: Column) -> Column:

@@ -89,7 +89,7 @@ def risk_value_at_risk(
 
 
 def risk_sharpe_ratio(prices: DataFrame, as_of: dt.date, period_days: int) -> DataFrame:
-    """Each ticker's annualised Sharpe ratio with no risk-free rate; null if its returns never vary."""
+    """Each ticker's annualised Sharpe ratio with no risk-free rate; null for constant returns."""
     returns = _return_within(as_of, period_days)
     deviation = F.when(F.min(returns) != F.max(returns), F.stddev_samp(returns))
     return daily_returns(prices).groupBy("ticker").agg(
@@ -107,7 +107,9 @@ def risk_max_drawdown(prices: DataFrame, as_of: dt.date, period_days: int) -> Da
     peak = F.min(F.struct((-F.col("close_price")).alias("negated"), "price_date"))
     drawdown = 1 + F.col("close_price") / F.col("peak.negated")
     deepest = F.min(
-        F.struct((-drawdown).alias("negated"), "price_date", F.col("peak.price_date").alias("peak_date"))
+        F.struct(
+            (-drawdown).alias("negated"), "price_date", F.col("peak.price_date").alias("peak_date")
+        )
     )
     fell = deepest["negated"] < 0
     return (
@@ -124,7 +126,7 @@ def risk_max_drawdown(prices: DataFrame, as_of: dt.date, period_days: int) -> Da
 
 
 def portfolio_daily_index(prices: DataFrame) -> DataFrame:
-    """The equally weighted portfolio's return, index and drawdown on every date. The index starts at 1."""
+    """The equally weighted portfolio's return, index (starting at 1) and drawdown on each date."""
     # The window sees one row per date.
     so_far = Window.orderBy("price_date").rowsBetween(Window.unboundedPreceding, 0)
     peak = F.greatest(F.max("index_value").over(so_far), F.lit(1.0))
@@ -139,7 +141,7 @@ def portfolio_daily_index(prices: DataFrame) -> DataFrame:
 def value_at_risk_backtest(
     prices: DataFrame, look_back: int = 60, confidence_level: Decimal = Decimal("0.95")
 ) -> DataFrame:
-    """How often each ticker lost more than the value at risk of its previous ``look_back`` returns."""
+    """How often each ticker lost more than the value at risk of its last ``look_back`` returns."""
     history = F.collect_list("daily_return").over(_by_date().rowsBetween(-look_back, -1))
     limit = -_value_at_risk(F.col("ascending"), F.lit(confidence_level))
     breach = F.col("daily_return") < limit - BREACH_MARGIN
@@ -160,9 +162,10 @@ def value_at_risk_backtest(
 
 
 def weighted_volatility(prices: DataFrame, decay: float = 0.94) -> DataFrame:
-    """Annualised volatility on every date, from ``variance = decay * previous + (1 - decay) * return²``.
+    """Annualised volatility on every date, with weights that fade by ``decay`` per return.
 
-    The recurrence unrolls into a running sum of terms scaled by ``decay ** -step``. That scale would
+    Each variance is ``decay`` times the one before plus ``1 - decay`` times the squared return.
+    This unrolls into a running sum of terms scaled by ``decay ** -step``. That scale would
     overflow on a long history, so it restarts in blocks, and each block inherits the variance at
     the end of the one before. No history is cut off.
     """
@@ -170,13 +173,16 @@ def weighted_volatility(prices: DataFrame, decay: float = 0.94) -> DataFrame:
         raise ValueError("decay must lie strictly between 0 and 1")
     block_size = max(1, int(math.log(1e-30, decay)))
     step, offset = F.col("step"), F.col("step") % block_size
-    term = F.when(step == 0, 1.0).otherwise(1 - decay) * F.col("daily_return") * F.col("daily_return")
+    square = F.col("daily_return") * F.col("daily_return")
+    term = F.when(step == 0, square).otherwise((1 - decay) * square)
     block_so_far = Window.partitionBy("ticker", F.floor(step / block_size)).orderBy("price_date")
     within_block = F.pow(decay, offset) * F.sum(term * F.pow(decay, -offset)).over(block_so_far)
 
     block_end = F.when(offset == block_size - 1, F.col("within_block"))
     earlier = _by_date().rowsBetween(Window.unboundedPreceding, -1)
-    inherited = F.aggregate("block_ends", F.lit(0.0), lambda old, end: old * decay**block_size + end)
+    inherited = F.aggregate(
+        "block_ends", F.lit(0.0), lambda old, end: old * decay**block_size + end
+    )
     variance = F.col("within_block") + inherited * F.pow(decay, offset + 1)
     return (
         _known_returns(prices)
@@ -201,7 +207,9 @@ def risk_report(prices: DataFrame, requests: DataFrame) -> DataFrame:
     portfolio = _portfolio_returns(returns).agg(
         F.lit(PORTFOLIO).alias("ticker"), F.lit(True).alias("is_portfolio"), history
     )
-    asked = use_all_cores(requests, "call_id").withColumn("is_portfolio", F.col("ticker") == PORTFOLIO)
+    asked = use_all_cores(requests, "call_id").withColumn(
+        "is_portfolio", F.col("ticker") == PORTFOLIO
+    )
     joined = salted_join(asked, tickers.unionByName(portfolio), ["ticker", "is_portfolio"], "left")
 
     in_period = F.filter(

@@ -52,7 +52,9 @@ def sales_by_dimensions(transactions: DataFrame, customers: DataFrame) -> DataFr
     )
 
 
-def filter_aggregate_range(aggregated: DataFrame, column: str, low: float, high: float) -> DataFrame:
+def filter_aggregate_range(
+    aggregated: DataFrame, column: str, low: float, high: float
+) -> DataFrame:
     """Keep the groups whose total in ``column`` is from ``low`` to ``high``, both included."""
     return aggregated.where(F.col(column).between(low, high))
 
@@ -134,7 +136,9 @@ def top_selling_products(transactions: DataFrame, n: int = 10) -> DataFrame:
     return top_ranked(totals, largest_first("total_quantity_sold", "product"), n, "sales_rank")
 
 
-def most_active_customer(transactions: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+def most_active_customer(
+    transactions: DataFrame, start: dt.datetime, end: dt.datetime
+) -> DataFrame:
     """The customer with the most transactions from ``start`` up to, but not including, ``end``."""
     in_period = (F.col("date_time") >= start) & (F.col("date_time") < end)
     return (

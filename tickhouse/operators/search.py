@@ -53,7 +53,7 @@ def search_documents(
 
 
 def as_questions(requests: DataFrame) -> DataFrame:
-    """Reduce each request to its ``scope`` and distinct ``terms``, which ``question`` identifies."""
+    """Reduce each request to its ``scope`` and distinct ``terms``, identified by ``question``."""
     terms = F.sort_array(F.array_distinct(tokens("query_text")))
     scope = F.coalesce(_regulation_scope(), _whole_corpus())
     reduced = requests.select("call_id", computed_once(scope=scope, terms=terms))
@@ -76,7 +76,9 @@ def rank_by_bm25(postings: DataFrame, question_terms: DataFrame, k: int) -> Data
 
     documents, frequency = F.col("documents"), F.col("doc_frequency")
     idf = F.log(1 + (documents - frequency + 0.5) / (frequency + 0.5))
-    statistics = {"weight": F.col("emphasis") * (K1 + 1) * idf, "mean_length": F.col("tokens") / documents}
+    statistics = {
+        "weight": F.col("emphasis") * (K1 + 1) * idf, "mean_length": F.col("tokens") / documents
+    }
     weighted = materialize(known.withColumns(statistics), "question-terms")
 
     count, relative_length = F.col("term_count"), F.col("doc_length") / F.col("mean_length")
@@ -109,7 +111,7 @@ def _regulation_scope() -> Column:
 
 
 def _with_excerpts(hits: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add the text around each hit's first matching token. A text is scanned once for all its hits."""
+    """Add the text around each hit's first matching token, scanning each text only once."""
     sought = hits.withColumn("term", F.explode("terms"))
     # At most one entry per word of the questions' vocabulary.
     sought_in_doc = sought.groupBy("doc_id").agg(F.collect_set("term").alias("terms"))

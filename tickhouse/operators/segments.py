@@ -1,7 +1,7 @@
 """Customer segments by how often customers buy and how much they spend (k-means).
 
 Starting centres come from a coarse histogram of all customers, on which many starts can be tried
-for next to nothing. Passes over the customers themselves then refine them, and one is usually enough.
+for next to nothing. Passes over the customers themselves then refine them; one is usually enough.
 """
 
 import numpy as np
@@ -101,7 +101,9 @@ def _refine(points: DataFrame, centres: np.ndarray, k: int) -> np.ndarray:
         mixed = next((n for n, cluster in enumerate(clusters) if cluster.low != cluster.high), None)
         if len(clusters) < k and mixed is not None:
             # A segment is unused, so one that holds different points is split at its extremes.
-            centres = np.vstack([np.delete(means, mixed, 0), clusters[mixed].low, clusters[mixed].high])
+            centres = np.vstack(
+                [np.delete(means, mixed, 0), clusters[mixed].low, clusters[mixed].high]
+            )
             continue
         centres = centres[[cluster.centre for cluster in clusters]]
         moves = (_nearest(centres) != _nearest(means)).cast("int")

@@ -26,7 +26,7 @@ MIN_EVIDENCE = 2.5
 def semantic_search(
     docs: DataFrame, requests: DataFrame, k: int = 10, related_words: int = 8
 ) -> DataFrame:
-    """Answer each request with the ``k`` passages closest to it, within its regulation if it has one.
+    """Answer each request with its ``k`` closest passages, within its regulation if it has one.
 
     Each word of a question brings up to ``related_words`` others. ``shared_words`` counts the
     question's own words in a passage. A question with no word of the corpus gets no answer.
@@ -36,7 +36,9 @@ def semantic_search(
     asked = as_questions(requests)
     questions = asked.drop("call_id").distinct()
     own_words = questions.select("scope", "question", F.explode("terms").alias("word"))
-    related = related_terms(postings, own_words.select("word").distinct(), texts.count(), related_words)
+    related = related_terms(
+        postings, own_words.select("word").distinct(), texts.count(), related_words
+    )
     widened = (
         salted_join(own_words, materialize(related, "related-terms"), ["word"])
         .groupBy("scope", "question", "term")
@@ -63,14 +65,17 @@ def split_into_passages(docs: DataFrame) -> DataFrame:
 
 
 def related_terms(postings: DataFrame, words: DataFrame, passage_count: int, n: int) -> DataFrame:
-    """Each ``word`` of the corpus with itself and up to ``n`` related terms, by ``closeness`` up to 1."""
+    """Each ``word`` of the corpus with itself and up to ``n`` related terms, by ``closeness``."""
     uses = salted_join(postings.withColumnRenamed("term", "word"), words, ["word"], "left_semi")
     most_use = [F.desc("term_count"), F.xxhash64("doc_id"), "doc_id"]
-    contexts = top_per_group(uses, ["word"], most_use, CONTEXT_PASSAGES, "place").select("word", "doc_id")
-    together = contexts.join(postings, "doc_id").groupBy("word", "term").agg(F.count("*").alias("together"))
+    contexts = top_per_group(uses, ["word"], most_use, CONTEXT_PASSAGES, "place")
+    neighbours = contexts.select("word", "doc_id").join(postings, "doc_id")
+    together = neighbours.groupBy("word", "term").agg(F.count("*").alias("together"))
 
     frequencies = materialize(postings.groupBy("term").count(), "passage-vocabulary")
-    sizes = frequencies.select(F.col("term").alias("word"), F.least("count", F.lit(CONTEXT_PASSAGES)).alias("contexts"))
+    sizes = frequencies.select(
+        F.col("term").alias("word"), F.least("count", F.lit(CONTEXT_PASSAGES)).alias("contexts")
+    )
     chance = F.col("count") / passage_count
     excess = F.col("together") / F.col("contexts") - chance
     evidence = F.try_divide(excess, F.sqrt(chance * (1 - chance) / F.col("contexts")))

@@ -31,8 +31,10 @@ def report_rows_to_bronze(sheet_rows: DataFrame) -> DataFrame:
 
 
 def type_measures(bronze: DataFrame) -> DataFrame:
-    """Turn the measures into numbers, counting in ``unreadable_cells`` those that hold other text."""
-    typed = cast_numeric_columns(bronze.withColumn("_text", F.struct(*SHEET_MEASURES)), SHEET_MEASURES)
+    """Turn the measures into numbers, counting those with other text in ``unreadable_cells``."""
+    typed = cast_numeric_columns(
+        bronze.withColumn("_text", F.struct(*SHEET_MEASURES)), SHEET_MEASURES
+    )
     unreadable = [
         F.when(F.col(name).isNull() & (F.col("_text")[name] != NO_VALUE), 1).otherwise(0)
         for name in SHEET_MEASURES

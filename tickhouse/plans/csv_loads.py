@@ -1,4 +1,4 @@
-"""One-off work on a folder of CSV files: inferring its schema, checking it, loading it as a seed."""
+"""Work on a whole folder of CSV files: inferring its schema, checking it, loading it as a seed."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ def csv_infer_schema(
 ) -> DataFrame:
     """Infer one schema from every value of every file, save it for ``name`` and describe it.
 
-    ``arrivals`` gives each ``file_name`` its ``landed_at``; by default that is its modification time.
+    ``arrivals`` gives each ``file_name`` its ``landed_at``, by default its modification time.
     """
     spark, comment = warehouse.spark, "The columns of the landed files."
     with many_small_files(spark):
@@ -32,7 +32,7 @@ def csv_infer_schema(
 
 
 def drift_detect(warehouse: Warehouse, landing: str, name: str) -> DataFrame:
-    """Report how the files differ from the schema saved for ``name``, then load them if that is safe.
+    """Report how the files differ from the schema saved for ``name``, and load them if it is safe.
 
     If any file adds a column, the table is not touched, because that column would be lost.
     """
@@ -71,6 +71,8 @@ def build_product_totals(
         F.sum("volume_eur").alias("total_volume_eur"),
     )
     model = "trade_totals"
-    identifier = warehouse.publish_model(totals, model, "Seeded trades per product.", alias, as_view)
+    identifier = warehouse.publish_model(
+        totals, model, "Seeded trades per product.", alias, as_view
+    )
     name = F.lit(published_name(model, alias, warehouse.prefix))
     return warehouse.spark.table(identifier).select(name.alias("published_name"), "*")

@@ -42,7 +42,8 @@ def merge_changes(warehouse: Warehouse, changes: DataFrame) -> None:
         "last_changed_at": changed_at,
         "deleted": F.col("change_op") == DELETE,
     }
-    winners = newest_changes(changes).join(stored.drop(*EVENT_VALUES), "event_id", "left").where(wins)
+    candidates = newest_changes(changes).join(stored.drop(*EVENT_VALUES), "event_id", "left")
+    winners = candidates.where(wins)
     table.upsert(winners.withColumns(outcome).select(stored.columns), ["event_id"])
 
 
@@ -53,7 +54,7 @@ def corrected_events(warehouse: Warehouse) -> DataFrame:
 
 
 def store_change_log(warehouse: Warehouse, snapshot: DataFrame, changes: DataFrame) -> None:
-    """Replace the stored feed. Its files are sorted by time, so readers skip what they have seen."""
+    """Replace the stored feed, in files sorted by time so that readers can skip what they know."""
     log = change_log(snapshot, changes).sortWithinPartitions("changed_at", "change_id")
     warehouse.materialize_view(log, CHANGE_LOG, "The row images of every correction to an event.")
 

@@ -48,10 +48,12 @@ def ingest_statistics(warehouse: Warehouse, landing: str) -> DataFrame:
 def refresh_daily_trading(
     warehouse: Warehouse, raw: DataFrame, bad_codes: Sequence[str] = BAD_CODES
 ) -> DataFrame:
-    """Replace the clean daily table. Negative measures are counted; an undated row fails the run."""
+    """Replace the clean daily table. Negative measures are counted; an undated row is fatal."""
     trading = market.reported_columns(market.daily_trading(raw, bad_codes))
     comment = "Product rows with activity, without headings and subtotals."
-    return store_checked(warehouse, enforce(trading, market.TRADING_RULES), "silver_daily_trading", comment)
+    return store_checked(
+        warehouse, enforce(trading, market.TRADING_RULES), "silver_daily_trading", comment
+    )
 
 
 def refresh_products(
@@ -66,7 +68,9 @@ def refresh_products(
 def refresh_category_summary(warehouse: Warehouse, trading: DataFrame) -> DataFrame:
     """Replace the category summary."""
     comment = "What each category and sub-category traded per day."
-    return warehouse.materialize_view(market.category_summary(trading), "gold_category_summary", comment)
+    return warehouse.materialize_view(
+        market.category_summary(trading), "gold_category_summary", comment
+    )
 
 
 def refresh_product_performance(warehouse: Warehouse, trading: DataFrame) -> DataFrame:

@@ -28,7 +28,9 @@ def ingest_events(
     processed = warehouse.stored(PROCESSED_EVENTS)
 
     def copy(batch: DataFrame, batch_id: int) -> None:
-        processed.append(batch.withColumn("_commit_version", F.lit(batch_id).cast("bigint")), batch_id)
+        processed.append(
+            batch.withColumn("_commit_version", F.lit(batch_id).cast("bigint")), batch_id
+        )
 
     events = warehouse.spark.readStream.table(warehouse.identifier(EVENTS))
     for_each_batch(events, warehouse.checkpoint(PROCESSED_EVENTS), copy)
@@ -38,7 +40,8 @@ def ingest_events(
 def processed_event_feed(warehouse: Warehouse, since_version: int = 0) -> DataFrame:
     """The processed table's changes from a version on. It is append-only, so all are inserts."""
     rows = warehouse.stored(PROCESSED_EVENTS).read()
-    return rows.where(F.col("_commit_version") >= since_version).withColumn("_change_type", F.lit("insert"))
+    newer = rows.where(F.col("_commit_version") >= since_version)
+    return newer.withColumn("_change_type", F.lit("insert"))
 
 
 def ingest_device_readings(messages: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -57,6 +60,8 @@ def _store(warehouse: Warehouse, ingested: decoding.Ingested, name: str) -> Data
     table, _ = run_together(
         warehouse.spark,
         lambda: stream_to_table(accepted, warehouse, name, "The content of accepted messages."),
-        lambda: stream_to_table(rejected, warehouse, f"{name}_rejected", "Why messages were refused."),
+        lambda: stream_to_table(
+            rejected, warehouse, f"{name}_rejected", "Why messages were refused."
+        ),
     )
     return table

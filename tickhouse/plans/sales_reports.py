@@ -19,11 +19,16 @@ def refresh_daily_sales_report(
 
 
 def publish_dashboard_dataset(
-    warehouse: Warehouse, transactions: DataFrame, customers: DataFrame, name: str = "sales_dashboard"
+    warehouse: Warehouse,
+    transactions: DataFrame,
+    customers: DataFrame,
+    name: str = "sales_dashboard",
 ) -> DataFrame:
     """Publish the aggregate table that the dashboard's charts and filters read."""
     comment = "Sales by time, customer geography, product and payment method."
-    return warehouse.materialize_view(sales.sales_by_dimensions(transactions, customers), name, comment)
+    return warehouse.materialize_view(
+        sales.sales_by_dimensions(transactions, customers), name, comment
+    )
 
 
 def refresh_customer_sketches(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:

@@ -13,4 +13,6 @@ def refresh_search_index(warehouse: Warehouse, docs: DataFrame) -> DataFrame:
     of a common word span many of them.
     """
     index = search.term_index(docs).orderBy("term", "doc_id")
-    return warehouse.materialize_view(index, "search_index", "Which documents hold each term, and how often.")
+    return warehouse.materialize_view(
+        index, "search_index", "Which documents hold each term, and how often."
+    )

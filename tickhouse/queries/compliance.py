@@ -14,7 +14,8 @@ _TOKENS = r"""(
     SELECT doc_id, regulation, regexp_extract(piece, '[\pL\pN]+') AS word, lower(word) AS term,
            sum(length(piece)) OVER (PARTITION BY doc_id ORDER BY token_no) - length(word) AS start
     FROM (
-        SELECT doc_id, regulation, unnest(pieces) AS piece, generate_subscripts(pieces, 1) AS token_no
+        SELECT doc_id, regulation, unnest(pieces) AS piece,
+               generate_subscripts(pieces, 1) AS token_no
         FROM (SELECT *, regexp_extract_all(doc_text, '[^\pL\pN]*[\pL\pN]+') AS pieces
               FROM compliance_docs)))"""
 
@@ -51,7 +52,8 @@ WITH postings AS (
            sum(count(*)) OVER (PARTITION BY doc_id) AS doc_length
     FROM {_TOKENS} GROUP BY term, doc_id, regulation
 ), calls AS (
-    SELECT call_id, query_text, asked.regulation AS scope, count(*) AS n, avg(doc_length) AS mean_length
+    SELECT call_id, query_text, asked.regulation AS scope,
+           count(*) AS n, avg(doc_length) AS mean_length
     FROM tool_calls asked
     JOIN (SELECT DISTINCT doc_id, regulation, doc_length FROM postings) searched
         ON asked.regulation IS NULL OR asked.regulation = searched.regulation

@@ -16,7 +16,7 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suspicious_event_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from the events before 23 February 2026 which are suspicious, and score the later ones."""
+    """Learn which events before 23 February 2026 were suspicious, and score the later ones."""
     events = first_deliveries(read_table(spark, data_dir, "trading_events"))
     return classifiers.score_suspicious_events(events, utc_midnight(dt.date(2026, 2, 23)))
 

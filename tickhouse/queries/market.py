@@ -27,7 +27,7 @@ def _trading(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stats_bronze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the statistics as CSV files in two deliveries, load after each, and return the raw table."""
+    """Land the statistics as CSV files in two deliveries, and append each to the raw table."""
     warehouse, landing = Warehouse.in_scratch(spark), scratch_folder(spark, "landing")
     for delivery in deliveries(_statistics(spark, data_dir), "landed_at"):
         land_csv_rows(delivery.drop("landed_at"), landing)
@@ -40,7 +40,9 @@ STATS_BRONZE_STREAM_SQL = "SELECT * EXCLUDE (landed_at) FROM daily_stats"
 
 def silver_daily_trading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the validated daily table, without headings, subtotals or inactive rows."""
-    return market_refresh.refresh_daily_trading(Warehouse.in_scratch(spark), _statistics(spark, data_dir))
+    return market_refresh.refresh_daily_trading(
+        Warehouse.in_scratch(spark), _statistics(spark, data_dir)
+    )
 
 
 SILVER_DAILY_TRADING_SQL = f"SELECT * EXCLUDE (source_file, landed_at) FROM {TRADING}"
@@ -48,7 +50,9 @@ SILVER_DAILY_TRADING_SQL = f"SELECT * EXCLUDE (source_file, landed_at) FROM {TRA
 
 def silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the table of distinct product descriptions."""
-    return market_refresh.refresh_products(Warehouse.in_scratch(spark), _statistics(spark, data_dir))
+    return market_refresh.refresh_products(
+        Warehouse.in_scratch(spark), _statistics(spark, data_dir)
+    )
 
 
 SILVER_PRODUCTS_SQL = f"SELECT * FROM {PRODUCTS}"
@@ -56,7 +60,9 @@ SILVER_PRODUCTS_SQL = f"SELECT * FROM {PRODUCTS}"
 
 def gold_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the daily totals per category and sub-category."""
-    return market_refresh.refresh_category_summary(Warehouse.in_scratch(spark), _trading(spark, data_dir))
+    return market_refresh.refresh_category_summary(
+        Warehouse.in_scratch(spark), _trading(spark, data_dir)
+    )
 
 
 GOLD_CATEGORY_SUMMARY_SQL = f"""
@@ -74,13 +80,15 @@ FROM {DATED_TRADING} GROUP BY ALL
 
 def gold_product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh each product's daily volume beside its reported to-date figures."""
-    return market_refresh.refresh_product_performance(Warehouse.in_scratch(spark), _trading(spark, data_dir))
+    return market_refresh.refresh_product_performance(
+        Warehouse.in_scratch(spark), _trading(spark, data_dir)
+    )
 
 
 GOLD_PRODUCT_PERFORMANCE_SQL = f"""
 SELECT report_date, product_code, product_name, category, sub_category, product_group,
        sum(traded_contracts) AS daily_contracts, sum(volume_eur) AS daily_volume_eur,
-       {", ".join(f"max({measure}) AS {level}" for level, measure in market.REPORTED_LEVELS.items())}
+       {", ".join(f"max({of}) AS {level}" for level, of in market.REPORTED_LEVELS.items())}
 FROM {DATED_TRADING} GROUP BY ALL
 """
 
@@ -97,7 +105,8 @@ SELECT report_date,
 FROM ({GOLD_PRODUCT_PERFORMANCE_SQL})
 WINDOW largest_first AS (
     PARTITION BY report_date
-    ORDER BY daily_volume_eur DESC, product_code, product_name, category, sub_category, product_group)
+    ORDER BY daily_volume_eur DESC,
+             product_code, product_name, category, sub_category, product_group)
 QUALIFY volume_rank <= 20
 """
 
@@ -115,7 +124,9 @@ MARKET_REFRESH_JOB_SQL = f"{TOP_MOVERS_SQL} ORDER BY volume_rank, report_date"
 def market_late_file_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise what had landed by mid-January, then upsert what the later files change."""
     warehouse, raw = Warehouse.in_scratch(spark), _statistics(spark, data_dir)
-    late_files.refresh_daily_summary(warehouse, raw.where(F.col("landed_at") < FIRST_SUMMARY_RUN), run_no=1)
+    late_files.refresh_daily_summary(
+        warehouse, raw.where(F.col("landed_at") < FIRST_SUMMARY_RUN), run_no=1
+    )
     return late_files.refresh_daily_summary(warehouse, raw, run_no=2)
 
 

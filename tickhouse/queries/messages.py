@@ -31,18 +31,22 @@ def _decoded_sql(schema: StructType) -> str:
         value = reader.format(f"json_extract_string(item, '$.{field.name}')")
         json_type = f"coalesce(json_type(item, '$.{field.name}'), 'NULL')"
         fields.append(f'{value} AS "{field.name}"')
-        checks.append(f"({json_type} = 'NULL' OR {json_type} IN ({json_types}) AND {value} IS NOT NULL)")
+        checks.append(
+            f"({json_type} = 'NULL' OR {json_type} IN ({json_types}) AND {value} IS NOT NULL)"
+        )
     return f"{', '.join(fields)}, coalesce({' AND '.join(checks)}, false) AS fits"
 
 
 _PARSED = "(SELECT *, try_cast(payload AS JSON) AS item FROM ingest_messages)"
-_RECORDS = f"(SELECT message_offset, {_decoded_sql(EVENT_RECORD)} FROM {_PARSED} WHERE channel = 'record')"
+_RECORDS = f"""(
+    SELECT message_offset, {_decoded_sql(EVENT_RECORD)} FROM {_PARSED} WHERE channel = 'record')"""
 _ELEMENTS = f"""(
     SELECT message_offset, element_no, {_decoded_sql(DEVICE_READING)}
     FROM (
         SELECT message_offset, unnest(items) AS item,
                generate_subscripts(items, 1)::INTEGER AS element_no
-        FROM (SELECT *, json_extract(item, '$[*]') AS items FROM {_PARSED} WHERE channel = 'batch')))"""
+        FROM (SELECT *, json_extract(item, '$[*]') AS items FROM {_PARSED})
+        WHERE channel = 'batch'))"""
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,9 @@ def inner_join_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.inner_join_customers(_orders(spark, data_dir), _customers(spark, data_dir))
 
 
-INNER_JOIN_CUSTOMERS_SQL = f"SELECT customer_id, * EXCLUDE (customer_id) FROM {_ORDERS_WITH_CUSTOMERS}"
+INNER_JOIN_CUSTOMERS_SQL = f"""
+SELECT customer_id, * EXCLUDE (customer_id) FROM {_ORDERS_WITH_CUSTOMERS}
+"""
 
 
 def high_value_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +79,9 @@ FROM {_ORDERS_WITH_CUSTOMERS} GROUP BY customer_name QUALIFY revenue_rank <= 10
 
 def region_quarter_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's sales in the first and second quarter of 2025."""
-    return orders.region_quarter_comparison(_orders(spark, data_dir), _customers(spark, data_dir), 2025)
+    return orders.region_quarter_comparison(
+        _orders(spark, data_dir), _customers(spark, data_dir), 2025
+    )
 
 
 REGION_QUARTER_COMPARISON_SQL = f"""
@@ -100,7 +104,8 @@ WITH months AS (
     SELECT date_trunc('month', order_date)::DATE AS month_start,
            year(order_date)::INTEGER AS order_year, count(*) AS order_count, {_REVENUE} AS revenue
     FROM customer_orders WHERE order_date IS NOT NULL GROUP BY ALL)
-SELECT this.*, month_ago.revenue AS previous_month_revenue, year_ago.revenue AS previous_year_revenue
+SELECT this.*, month_ago.revenue AS previous_month_revenue,
+       year_ago.revenue AS previous_year_revenue
 FROM months this
 LEFT JOIN months month_ago ON month_ago.month_start = this.month_start - INTERVAL 1 MONTH
 LEFT JOIN months year_ago ON year_ago.month_start = this.month_start - INTERVAL 1 YEAR

@@ -30,7 +30,7 @@ FROM {DATED_TRADING}
 
 
 def expect_drop_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw rows with a code and a contract count of zero or more. The counts go to the rule log."""
+    """The raw rows with a code and zero or more contracts. The counts go to the rule log."""
     raw = cleaning.nan_to_null(read_table(spark, data_dir, "daily_stats"), STATISTICS_MEASURES)
     labels = ["source_file", "report_date", "product_code", "sub_category"]
     checked = quality.expect_drop(
@@ -55,7 +55,9 @@ def expect_fail_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the files in which every row has a date, and report the outcome for each file."""
     rules = [rule for rule in market.TRADING_RULES if rule.on_violation == quality.FAIL]
     raw = read_table(spark, data_dir, "daily_stats")
-    return publish_valid_deliveries(Warehouse.in_scratch(spark), raw, "gated_stats", "source_file", rules)
+    return publish_valid_deliveries(
+        Warehouse.in_scratch(spark), raw, "gated_stats", "source_file", rules
+    )
 
 
 EXPECT_FAIL_GATE_SQL = """
@@ -91,7 +93,9 @@ EXPECTATION_METRICS_SQL = " UNION ALL ".join(
 
 def not_null_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test every column of the product table for nulls."""
-    return quality.not_null_test(market.product_dimension(read_table(spark, data_dir, "daily_stats")))
+    return quality.not_null_test(
+        market.product_dimension(read_table(spark, data_dir, "daily_stats"))
+    )
 
 
 NOT_NULL_TEST_SQL = " UNION ALL ".join(

@@ -18,7 +18,8 @@ def report_sheets_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 REPORT_SHEETS_TO_BRONZE_SQL = """
 SELECT workbook, sheet_name AS category, row_no, report_date,
        c[1] AS sub_category, c[2] AS product_group, c[3] AS product_code, c[4] AS product_name,
-       c[5] AS traded_contracts, c[6] AS volume_eur, c[7] AS pc_ratio, c[8] AS open_interest_prev_day
+       c[5] AS traded_contracts, c[6] AS volume_eur, c[7] AS pc_ratio,
+       c[8] AS open_interest_prev_day
 FROM (SELECT *, [nullif(trim(cell, ' '), '') FOR cell IN cells[1:8]] AS c FROM report_rows)
 WHERE list_count(c) > 0
 """

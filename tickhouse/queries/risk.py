@@ -24,7 +24,8 @@ _RETURNS = f"""(
 # Every ticker with its returns of the period, or with one null if it has none.
 _PERIOD_RETURNS = f"""(
     FROM (SELECT DISTINCT ticker FROM ticker_prices)
-    LEFT JOIN (FROM {_RETURNS} WHERE price_date BETWEEN '2025-09-01' AND '2026-02-27') USING (ticker))"""
+    LEFT JOIN (FROM {_RETURNS} WHERE price_date BETWEEN '2025-09-01' AND '2026-02-27')
+    USING (ticker))"""
 
 
 def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +118,8 @@ def value_at_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 VALUE_AT_RISK_BACKTEST_SQL = f"""
 SELECT ticker, count(*) AS tested_days, count(*) FILTER (breach) AS breach_count,
-       breach_count / tested_days AS breach_rate, max(price_date) FILTER (breach) AS last_breach_date
+       breach_count / tested_days AS breach_rate,
+       max(price_date) FILTER (breach) AS last_breach_date
 FROM (
     SELECT *, list_sort(list(r) OVER earlier) AS past,
            r < 0.05 * past[3] + 0.95 * past[4] - 1e-12 AS breach
@@ -135,6 +137,7 @@ def weighted_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WEIGHTED_VOLATILITY_SQL = f"""
 SELECT ticker, price_date,
-       sqrt(252 * list_reduce(squares, lambda before, now: 0.94 * before + 0.06 * now)) AS volatility
-FROM (SELECT *, list(r * r) OVER (PARTITION BY ticker ORDER BY price_date) AS squares FROM {_RETURNS})
+       sqrt(252 * list_reduce(squares, lambda old, new: 0.94 * old + 0.06 * new)) AS volatility
+FROM (
+    SELECT *, list(r * r) OVER (PARTITION BY ticker ORDER BY price_date) AS squares FROM {_RETURNS})
 """

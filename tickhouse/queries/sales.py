@@ -12,7 +12,9 @@ from tickhouse.schemas import TABLES
 from tickhouse.sources import tables
 from tickhouse.sources.warehouse import Warehouse
 
-_SUMS = "sum(quantity)::BIGINT AS total_quantity_sold, sum(total_price)::DECIMAL(28, 2) AS total_revenue"
+_SUMS = """
+    sum(quantity)::BIGINT AS total_quantity_sold,
+    sum(total_price)::DECIMAL(28, 2) AS total_revenue"""
 _MEASURES = f"""
     count(DISTINCT transaction_id) AS total_transactions,
     count(DISTINCT customer_id) AS unique_customers,
@@ -30,7 +32,9 @@ def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the till lines in the catalog where they lie, and read them by qualified name."""
     warehouse, name = Warehouse.in_scratch(spark), "sales_transactions"
-    warehouse.create_typed_table(name, TABLES[name], "Till lines.", tables.table_path(data_dir, name))
+    warehouse.create_typed_table(
+        name, TABLES[name], "Till lines.", tables.table_path(data_dir, name)
+    )
     return warehouse.table_scan(name)
 
 
@@ -52,7 +56,9 @@ CUSTOMER_COUNT_SQL = "SELECT count(DISTINCT customer_id) AS customer_count FROM
 
 def left_join_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every till line with its customer's details, or with nulls if the customer is unknown."""
-    return customers.left_join_customers(_transactions(spark, data_dir), _customers(spark, data_dir))
+    return customers.left_join_customers(
+        _transactions(spark, data_dir), _customers(spark, data_dir)
+    )
 
 
 LEFT_JOIN_CUSTOMERS_SQL = f"SELECT customer_id, * EXCLUDE (customer_id) FROM {SALES_WITH_GEOGRAPHY}"
@@ -70,7 +76,9 @@ SELECT {utc_day("date_time")} AS sale_day, {_MEASURES} FROM sales_transactions G
 
 def daily_sales_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the stored report on the latest 100 days."""
-    return sales_reports.refresh_daily_sales_report(Warehouse.in_scratch(spark), _transactions(spark, data_dir))
+    return sales_reports.refresh_daily_sales_report(
+        Warehouse.in_scratch(spark), _transactions(spark, data_dir)
+    )
 
 
 DAILY_SALES_REPORT_JOB_SQL = f"{DAILY_SALES_SUMMARY_SQL} ORDER BY sale_day DESC LIMIT 100"

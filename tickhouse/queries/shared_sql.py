@@ -22,7 +22,8 @@ PRODUCTS = f"""(
     FROM daily_stats WHERE {IS_PRODUCT} GROUP BY ALL)"""
 
 FIRST_DELIVERIES = """(
-    FROM trading_events QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY committed_at) = 1)"""
+    FROM trading_events
+    QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY committed_at) = 1)"""
 
 IS_NUMERIC_PRICE = r"regexp_full_match(price, ' *-?[0-9]{1,15}(\.[0-9]+)? *')"
 

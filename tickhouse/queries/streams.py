@@ -29,7 +29,9 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "trading_events")
 
 
-def _run_on_events(job: Callable[[DataFrame, Warehouse], DataFrame], events: DataFrame) -> DataFrame:
+def _run_on_events(
+    job: Callable[[DataFrame, Warehouse], DataFrame], events: DataFrame
+) -> DataFrame:
     warehouse = Warehouse.in_scratch(events.sparkSession)
     for stream in replay(events, "committed_at"):
         table = job(stream, warehouse)
@@ -39,11 +41,15 @@ def _run_on_events(job: Callable[[DataFrame, Warehouse], DataFrame], events: Dat
 def event_stream_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the event table as it stood in mid-February, then copy what was appended since."""
     warehouse, events = Warehouse.in_scratch(spark), _events(spark, data_dir)
-    source = warehouse.create_typed_table("trading_events", events.schema, "Order events as committed.")
+    source = warehouse.create_typed_table(
+        "trading_events", events.schema, "Order events as committed."
+    )
     appended = deliveries(events, "committed_at", cut=utc_midnight(dt.date(2026, 2, 16)))
     for run_no, delivery in enumerate(appended, start=1):
         use_all_cores(delivery).write.insertInto(source)
-        copied = event_tables.stream_table_copy(warehouse, "trading_events", "processed_events", run_no)
+        copied = event_tables.stream_table_copy(
+            warehouse, "trading_events", "processed_events", run_no
+        )
     return copied
 
 
@@ -64,7 +70,9 @@ STREAM_EVENT_DEDUP_SQL = f"SELECT * FROM {FIRST_DELIVERIES}"
 def stream_event_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined events, with the rules that they break and the values those rules test."""
     quarantine = _run_on_events(event_tables.validate_events, _events(spark, data_dir))
-    return quarantine.select("event_id", "committed_at", "quantity", "filled_quantity", "price", "broken_rules")
+    return quarantine.select(
+        "event_id", "committed_at", "quantity", "filled_quantity", "price", "broken_rules"
+    )
 
 
 STREAM_EVENT_VALIDATION_SQL = f"""
@@ -170,7 +178,8 @@ WHERE delay_micros BETWEEN 0 AND 3600000000
 
 def stream_sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales per customer country."""
-    warehouse, customers = Warehouse.in_scratch(spark), read_table(spark, data_dir, "sales_customers")
+    warehouse = Warehouse.in_scratch(spark)
+    customers = read_table(spark, data_dir, "sales_customers")
     lines = read_table(spark, data_dir, "sales_transactions").drop("product", "payment_method")
     for stream in replay(lines, "transaction_id"):
         sales = totals.track_sales_by_country(stream, customers, warehouse)
@@ -179,6 +188,7 @@ def stream_sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_SALES_BY_COUNTRY_SQL = f"""
 SELECT {utc_day("date_time")} AS sale_day, country, count(*) AS line_count,
-       sum(quantity)::BIGINT AS total_quantity_sold, sum(total_price)::DECIMAL(28, 2) AS total_revenue
+       sum(quantity)::BIGINT AS total_quantity_sold,
+       sum(total_price)::DECIMAL(28, 2) AS total_revenue
 FROM {SALES_WITH_GEOGRAPHY} WHERE date_time IS NOT NULL GROUP BY ALL
 """

@@ -29,9 +29,11 @@ _RECORDS = r"""(
         FROM lines
     ), split AS (
         SELECT *, [if(starts_with(raw, '"'), replace(raw[2:-2], '""', '"'), raw)
-                   FOR raw IN regexp_extract_all(record || ',', '((?:"[^"]*")+|[^,"]*),', 1)] AS fields
+                   FOR raw IN regexp_extract_all(record || ',', '((?:"[^"]*")+|[^,"]*),', 1)
+                  ] AS fields
         FROM numbered)
-    SELECT *, first(fields) OVER (PARTITION BY file_name ORDER BY record_no) AS header FROM split)"""
+    SELECT *, first(fields) OVER (PARTITION BY file_name ORDER BY record_no) AS header
+    FROM split)"""
 
 _TRADES = "(SELECT *, {} FROM {} WHERE record_no > 1)".format(
     ", ".join(
@@ -54,7 +56,9 @@ def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "trade_files").select("file_name", "landed_at")
 
 
-def _load_in_deliveries(spark: SparkSession, data_dir: str, load: Callable[..., DataFrame]) -> DataFrame:
+def _load_in_deliveries(
+    spark: SparkSession, data_dir: str, load: Callable[..., DataFrame]
+) -> DataFrame:
     warehouse, landing = Warehouse.in_scratch(spark), scratch_folder(spark, "landing")
     for delivery in deliveries(read_table(spark, data_dir, "trade_files"), "landed_at"):
         land_files(delivery, landing)
@@ -96,7 +100,7 @@ FROM filled GROUP BY column_name
 
 
 def drift_detect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the columns that each file adds or lacks; the files are loaded only if none adds any."""
+    """Report the columns that each file adds or lacks, and load the files if none adds any."""
     warehouse = Warehouse.in_scratch(spark)
     warehouse.saved_schema("trades").save(TRADES_AS_TEXT)
     return csv_loads.drift_detect(warehouse, _land_all(spark, data_dir), "trades")
@@ -152,11 +156,15 @@ SELECT file_name, product_id, product_name, traded_contracts, volume_eur FROM {_
 
 
 def rescued_column_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Promote the rescued asset class to a column, filling gaps from each product's latest class."""
+    """Promote the rescued asset class to a column, filling gaps from each product's latest."""
     warehouse = Warehouse.in_scratch(spark)
-    trades = file_ingest.drift_rescue(warehouse, _land_all(spark, data_dir), "trades", TRADES_AS_TEXT)
+    trades = file_ingest.drift_rescue(
+        warehouse, _land_all(spark, data_dir), "trades", TRADES_AS_TEXT
+    )
     widened = promote_rescued(trades, _arrivals(spark, data_dir), "asset_class", key="product_id")
-    stored = warehouse.materialize_view(widened, "classified_trades", "Trades with their asset class.")
+    stored = warehouse.materialize_view(
+        widened, "classified_trades", "Trades with their asset class."
+    )
     return stored.select("file_name", "product_id", "asset_class", "backfilled")
 
 
@@ -179,7 +187,8 @@ def csv_seed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CSV_SEED_LOAD_SQL = f"""
 SELECT product_id, product_name,
-       try_cast(regexp_extract(traded_contracts, '^-?[0-9]{{1,15}}$') AS BIGINT) AS traded_contracts,
+       try_cast(regexp_extract(traded_contracts, '^-?[0-9]{{1,15}}$') AS BIGINT)
+           AS traded_contracts,
        try_cast(regexp_extract(volume_eur, '^-?[0-9]{{1,15}}$') AS BIGINT) AS volume_eur
 FROM {_TRADES}
 """

@@ -1,4 +1,4 @@
-"""Decisions that depend on how large an input is, taken from file sizes without running anything."""
+"""Decisions that depend on the size of an input, taken without running anything."""
 
 from pyspark.sql import DataFrame
 

@@ -86,7 +86,8 @@ def _large_file_records(files: DataFrame) -> DataFrame | None:
     records = materialize(_join_lines(_numbered_lines(files.sparkSession, paths)), "csv-records")
     # One row for each of the collected paths.
     headers = records.groupBy("path").agg(
-        F.min("place").alias("header_place"), split_fields(F.min_by("record", "place")).alias("header")
+        F.min("place").alias("header_place"),
+        split_fields(F.min_by("record", "place")).alias("header"),
     )
     return records.join(F.broadcast(headers), "path").select(
         landed_name(percent_decoded(F.col("path"))).alias("file_name"),

@@ -60,7 +60,9 @@ def land_files(files: DataFrame, folder: str, content: str = "file_text", shards
     Files are spread by name over ``shards`` sub-folders, which can be listed in parallel.
     """
     shard = F.pmod(F.xxhash64("file_name"), F.lit(shards)).cast("string")
-    write_pieces(use_all_cores(files, "file_name"), folder, shard, F.col("file_name"), F.col(content))
+    write_pieces(
+        use_all_cores(files, "file_name"), folder, shard, F.col("file_name"), F.col(content)
+    )
 
 
 def write_pieces(

@@ -19,7 +19,7 @@ from tickhouse.functions.columns import same_keys
 from tickhouse.sizing import estimated_bytes
 from tickhouse.sources.files import NumberedDocuments, qualified
 
-# An upsert that would leave more folders than this merges the updates, to keep reads cheap. The first
+# An upsert that would leave more folders than this merges the updates, for cheap reads. The first
 # folder is rewritten with them only once they have outgrown it.
 MAX_UPSERT_FOLDERS = 16
 
@@ -66,7 +66,7 @@ class StoredTable:
         return _newest_rows([self._scan(commit.schema, f) for f in commit.folders], commit.keys)
 
     def read_or_empty(self, schema: StructType, before: int | None = None) -> DataFrame:
-        """The newest rows, or those ``before`` a version; none, in ``schema``, if nothing was stored."""
+        """The newest rows, or those ``before`` a version; empty if nothing was stored by then."""
         before = self.next_version() if before is None else before
         if before:
             return self.read(before - 1)

@@ -57,5 +57,7 @@ def stream_csv_rows(
         .options(**_DIALECT, **LANDED_CSV, **NEW_FILES)
         .options(header=True, enforceSchema=False, nullValue=_NULL_MARKER)
         .csv(folder, multiLine=quoted_line_breaks)
-        .withColumn("source_file", F.when(name.endswith(_BORROWED_SUFFIX), own_name).otherwise(name))
+        .withColumn(
+            "source_file", F.when(name.endswith(_BORROWED_SUFFIX), own_name).otherwise(name)
+        )
     )

@@ -32,7 +32,8 @@ class Warehouse:
         self.spark = spark
         self.location = qualified(spark, location)
         self.prefix = prefix
-        self.schema = schema or f"tickhouse_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
+        digest = hashlib.sha256(self.location.encode()).hexdigest()
+        self.schema = schema or f"tickhouse_{digest[:12]}"
 
     @classmethod
     def in_scratch(cls, spark: SparkSession, prefix: str = "") -> "Warehouse":

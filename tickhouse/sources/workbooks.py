@@ -43,7 +43,11 @@ def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     named = files.select(landed_name(F.col("path")).alias("workbook"), "content")
     digits = F.regexp_substr("workbook", F.lit(r"(?<![0-9])[0-9]{8}(?![0-9])"))
     return named.mapInArrow(_decode, from_arrow_schema(_SHEET_ROW)).select(
-        "workbook", "sheet_name", "row_no", F.try_to_date(digits, "yyyyMMdd").alias("report_date"), "cells"
+        "workbook",
+        "sheet_name",
+        "row_no",
+        F.try_to_date(digits, "yyyyMMdd").alias("report_date"),
+        "cells",
     )
 
 

@@ -1,6 +1,7 @@
-"""Streams that move trading events between tables: copying, validating and removing redeliveries."""
+"""Streams that move trading events between tables: copying, validating and deduplicating."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,20 +42,22 @@ def validate_events(
     _, quarantine = run_together(
         warehouse.spark,
         lambda: stream_to_table(valid, warehouse, "valid_events", "Events that meet every rule."),
-        lambda: stream_to_table(invalid, warehouse, "quarantined_events", "Events that break a rule."),
+        lambda: stream_to_table(
+            invalid, warehouse, "quarantined_events", "Events that break a rule."
+        ),
     )
     return quarantine
 
 
-def deduplicate_events(events: DataFrame, warehouse: Warehouse, name: str = "unique_events") -> DataFrame:
+def deduplicate_events(
+    events: DataFrame, warehouse: Warehouse, name: str = "unique_events"
+) -> DataFrame:
     """Append each streamed event to a table once, however long after the first its copies come.
 
     Events must arrive in order of ``committed_at`` from batch to batch.
     """
     table = warehouse.stored(name)
-    for_each_batch(
-        events, warehouse.checkpoint(name), lambda batch, batch_id: append_unseen(table, batch, batch_id)
-    )
+    for_each_batch(events, warehouse.checkpoint(name), partial(append_unseen, table))
     return table.read_or_empty(events.schema)
 
 

@@ -58,7 +58,7 @@ def drift_add_columns(
 def drift_rescue(
     warehouse: Warehouse, landing: str, name: str, schema: StructType | None = None
 ) -> DataFrame:
-    """Load new files under a fixed schema, keeping whatever does not fit as JSON in ``_rescued_data``."""
+    """Load new files under a fixed schema, keeping all else as JSON in ``_rescued_data``."""
     return _load(warehouse, landing, name, schema, rescued_column=RESCUED_DATA)
 
 
@@ -69,7 +69,7 @@ def drift_ignore(
     schema: StructType | None = None,
     rescued_column: str | None = None,
 ) -> DataFrame:
-    """Load new files under a fixed schema, discarding other columns unless ``rescued_column`` is named."""
+    """Load new files under a fixed schema. Without a ``rescued_column``, all else is discarded."""
     return _load(warehouse, landing, name, schema, rescued_column=rescued_column)
 
 

@@ -78,7 +78,8 @@ def alert_on_suspicious_events(
     stored, and each batch recounts the windows that it touches.
     """
     flags, alerts = warehouse.stored("flagged_events"), warehouse.stored("suspicious_alerts")
-    flagged = events.where("flag_suspicious").select("participant_id", "event_id", "timestamp_utc").dropna()
+    flagged = events.where("flag_suspicious").select("participant_id", "event_id", "timestamp_utc")
+    flagged = flagged.dropna()
 
     def touched_alerts(marks: DataFrame) -> DataFrame:
         windows = marks.groupBy(_window(length, slide), "participant_id").agg(
@@ -138,7 +139,8 @@ def _keep_current(
 
 
 def _near_in_time(stored: DataFrame, batch: DataFrame, reach: dt.timedelta) -> DataFrame:
-    """The stored rows within ``reach`` of the batch's time span, as a filter that reaches the scan."""
+    """The stored rows within ``reach`` of the batch's time span. The filter reaches the scan."""
     moment = epoch_micros("timestamp_utc")
-    first, last = (from_epoch_micros(F.lit(end).cast("bigint")) for end in batch.agg(F.min(moment), F.max(moment)).first())
+    span = batch.agg(F.min(moment), F.max(moment)).first()
+    first, last = (from_epoch_micros(F.lit(end).cast("bigint")) for end in span)
     return stored.where(F.col("timestamp_utc").between(first - F.lit(reach), last + F.lit(reach)))

@@ -24,7 +24,7 @@ def deliveries(rows: DataFrame, arrival: str, cut: dt.datetime | None = None) ->
 
 
 def replay(rows: DataFrame, arrival: str) -> Iterator[DataFrame]:
-    """Append the :func:`deliveries` to a new folder in turn, yielding a stream over it after each."""
+    """Append the :func:`deliveries` to a new folder, yielding a stream over it after each."""
     folder = scratch_folder(rows.sparkSession, "replay")
     for delivery in deliveries(rows, arrival):
         use_all_cores(delivery).write.parquet(folder, mode="append")

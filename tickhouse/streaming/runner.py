@@ -15,9 +15,11 @@ _SPARK = "org.apache.spark.sql.execution.streaming"
 
 
 def stream_to_table(rows: DataFrame, warehouse: Warehouse, name: str, comment: str) -> DataFrame:
-    """Append a stream's new rows exactly once to a table, created if absent, and return the table."""
+    """Append a stream's new rows exactly once to a table, created if absent, and return it."""
     identifier = warehouse.create_typed_table(name, rows.schema, comment)
-    _catch_up(rows, warehouse.checkpoint(name), lambda writer: writer.toTable(identifier, "parquet"))
+    _catch_up(
+        rows, warehouse.checkpoint(name), lambda writer: writer.toTable(identifier, "parquet")
+    )
     return warehouse.table_scan(name)
 
 

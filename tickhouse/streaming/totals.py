@@ -17,7 +17,9 @@ from tickhouse.sources.warehouse import Warehouse
 from tickhouse.streaming.event_tables import append_unseen
 from tickhouse.streaming.runner import for_each_batch
 
-POSITION_INPUTS = ("event_id", "committed_at", "timestamp_utc", *POSITION_KEYS, "side", "filled_quantity")
+POSITION_INPUTS = (
+    "event_id", "committed_at", "timestamp_utc", *POSITION_KEYS, "side", "filled_quantity"
+)
 
 
 def track_net_positions(events: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -57,9 +59,9 @@ def _add_to_totals(
     """Add one batch's sums to the stored ones. Columns in ``latest`` keep the greater value."""
     stored = narrowed_to(table.read_or_empty(increments.schema, before=batch_id), increments, keys)
     combined = [
-        (F.max if field.name in latest else F.sum)(field.name).cast(field.dataType).alias(field.name)
-        for field in increments.schema
-        if field.name not in keys
+        (F.max(name) if name in latest else F.sum(name)).cast(data_type).alias(name)
+        for name, data_type in increments.dtypes
+        if name not in keys
     ]
     totals = (
         increments.withColumn("changed", F.lit(True))
