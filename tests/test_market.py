@@ -71,7 +71,8 @@ def test_rules_warn_drop_and_count_nulls_as_unknown(stats):
     }
     assert rows(dropped.rows, "volume_eur") == [(0.0,), (1.0,)]
     for checked in (warned, dropped):
-        assert rows(checked.metrics(), *COUNTS) == [("not_negative", 2, 2, 1)]
+        (counts,) = checked.counts()
+        assert [counts[name] for name in COUNTS] == ["not_negative", 2, 2, 1]
 
 
 def test_a_failing_rule_fires_even_if_its_column_is_not_read(stats):

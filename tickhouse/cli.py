@@ -75,7 +75,13 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 def _refresh_market(spark: SparkSession, args: Namespace) -> DataFrame:
     """load new statistics files and rebuild the market tables"""
     return market_refresh.refresh_market(
-        spark, args.landing, args.location, args.prefix, args.bad_code or BAD_CODES, args.schema
+        spark,
+        args.landing,
+        args.location,
+        args.prefix,
+        bad_codes=args.bad_code or BAD_CODES,
+        schema=args.schema,
+        quoted_line_breaks=not args.split_files,
     )
 
 
@@ -148,6 +154,9 @@ def _parser() -> argparse.ArgumentParser:
     market.add_argument(
         "--bad-code", action="append", help="a code that marks headings; repeatable"
     )
+    market.add_argument(
+        "--split-files", action="store_true", help="no field spans lines, so tasks can share a file"
+    )
     command("refresh-reports", _refresh_reports, "landing")
     command("refresh-sales", _refresh_sales, "data")
     load = command("load-csv", _load_csv, "landing")

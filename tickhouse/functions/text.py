@@ -14,16 +14,11 @@ def tokens(text: ColumnOrName) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(_WORD), 0), lambda word: F.lower(word))
 
 
-def spaced_words(text: ColumnOrName) -> Column:
-    """One piece of the original text per token: the word and the gap before it."""
-    return F.regexp_extract_all(text, F.lit(rf"\G{_GAP}{_WORD}"), 0)
-
-
-def token_offset(pieces: ColumnOrName, token_no: Column) -> Column:
-    """How many code points precede a token, counted from 1, given the :func:`spaced_words`."""
-    before = F.array_join(F.slice(pieces, 1, token_no - 1), "")
-    gap = F.regexp_extract(F.element_at(pieces, token_no), rf"\A{_GAP}", 0)
-    return F.length(before) + F.length(gap)
+def token_offset(text: ColumnOrName, place: Column) -> Column:
+    """How many code points of a text precede the token at ``place``, counted from 0."""
+    count = place.cast("string")
+    before = F.concat(F.lit(rf"\A{_GAP}(?:{_WORD}{_GAP}){{"), count, F.lit("}+"))
+    return F.length(F.coalesce(F.regexp_substr(text, before), F.lit("")))
 
 
 def passages(text: ColumnOrName, words: int) -> Column:

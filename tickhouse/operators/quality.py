@@ -1,5 +1,6 @@
 """Data-quality rules: named conditions that warn about, drop or refuse the rows that break them."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -33,23 +34,21 @@ class CheckedRows:
     """Rows with rules applied, which are counted while the rows are written."""
 
     rows: DataFrame
-    rules: Sequence[Rule]
     observation: Observation
 
-    def metrics(self) -> DataFrame:
+    def counts(self) -> list[dict]:
         """The :func:`expectation_metrics` of the input. Call this after an action on ``rows``."""
-        counts = [F.lit(n).cast("bigint").alias(name) for name, n in self.observation.get.items()]
-        return _row_per_rule(self.rows.sparkSession.range(0, 1, 1, 1).select(counts), self.rules)
+        return json.loads(self.observation.get["outcomes"])
 
 
 def enforce(df: DataFrame, rules: Sequence[Rule]) -> CheckedRows:
     """Apply each rule's action. Counting rides along with the rows and needs no second scan."""
     observation = Observation()
     # The observation also keeps Spark from testing a failing rule before the filters within ``df``.
-    rows = df.observe(observation, *_counters(rules))
+    rows = df.observe(observation, F.to_json(_outcomes(rules)).alias("outcomes"))
     fatal = [_pass_or_raise(rule) for rule in rules if rule.on_violation == FAIL]
     kept = all_of(rule.passes for rule in rules if rule.on_violation == DROP)
-    return CheckedRows(rows.where(F.when(all_of(fatal), kept)), rules, observation)
+    return CheckedRows(rows.where(F.when(all_of(fatal), kept)), observation)
 
 
 def expect_warn(df: DataFrame, conditions: Mapping[str, str]) -> CheckedRows:
@@ -79,7 +78,7 @@ def expectation_metrics(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     ``unknown_rows`` is the part of ``failed_rows`` for which the condition is null.
     """
-    return _row_per_rule(df.agg(*_counters(rules)), rules)
+    return df.agg(_outcomes(rules).alias("outcomes")).select(F.inline("outcomes"))
 
 
 def delivery_verdicts(df: DataFrame, delivery: str, rules: Sequence[Rule]) -> DataFrame:
@@ -116,23 +115,17 @@ def _pass_or_raise(rule: Rule) -> Column:
     return F.when(rule.passes, True).otherwise(F.raise_error(message))
 
 
-def _counters(rules: Sequence[Rule]) -> list[Column]:
-    counters = [F.count("*").alias("rows")]
-    for place, rule in enumerate(rules):
-        counters.append(F.count(F.when(rule.passes, 1)).alias(f"passed_{place}"))
-        counters.append(F.count(F.expr(rule.condition)).alias(f"known_{place}"))
-    return counters
+def _outcomes(rules: Sequence[Rule]) -> Column:
+    """An aggregate that gives one struct of counts per rule."""
 
-
-def _row_per_rule(counts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    outcomes = [
-        F.struct(
+    def outcome(rule: Rule) -> Column:
+        rows, passed = F.count("*"), F.count(F.when(rule.passes, 1))
+        return F.struct(
             F.lit(rule.name).alias("rule_name"),
             F.lit(rule.on_violation).alias("on_violation"),
-            F.col(f"passed_{place}").alias("passed_rows"),
-            (F.col("rows") - F.col(f"passed_{place}")).alias("failed_rows"),
-            (F.col("rows") - F.col(f"known_{place}")).alias("unknown_rows"),
+            passed.alias("passed_rows"),
+            (rows - passed).alias("failed_rows"),
+            (rows - F.count(F.expr(rule.condition))).alias("unknown_rows"),
         )
-        for place, rule in enumerate(rules)
-    ]
-    return counts.select(F.inline(F.array(*outcomes)))
+
+    return F.array(*map(outcome, rules))

@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickhouse.functions import series
@@ -200,17 +200,11 @@ def risk_report(prices: DataFrame, requests: DataFrame) -> DataFrame:
     end on the UTC date of ``called_at``. It meets its ticker's history as one list, so the join
     gives one row per request rather than one per request and day.
     """
-    returns = _known_returns(prices)
-    history = F.sort_array(F.collect_list(F.struct("price_date", "daily_return"))).alias("history")
-    # The flag keeps the portfolio apart from a listed ticker that happens to share its name.
-    tickers = returns.groupBy("ticker").agg(F.lit(False).alias("is_portfolio"), history)
-    portfolio = _portfolio_returns(returns).agg(
-        F.lit(PORTFOLIO).alias("ticker"), F.lit(True).alias("is_portfolio"), history
-    )
-    asked = use_all_cores(requests, "call_id").withColumn(
-        "is_portfolio", F.col("ticker") == PORTFOLIO
+    requests = requests.withColumns(
+        {"as_of": utc_date("called_at"), "is_portfolio": F.col("ticker") == PORTFOLIO}
     )
-    joined = salted_join(asked, tickers.unionByName(portfolio), ["ticker", "is_portfolio"], "left")
+    histories = _histories(_returns_asked_for(prices, requests))
+    joined = salted_join(use_all_cores(requests), histories, ["ticker", "is_portfolio"], "left")
 
     in_period = F.filter(
         "history", lambda day: within_days(day["price_date"], F.col("as_of"), F.col("period_days"))
@@ -225,8 +219,7 @@ def risk_report(prices: DataFrame, requests: DataFrame) -> DataFrame:
     }
     count = F.zeroifnull(F.array_size(values)).cast("bigint")
     return (
-        joined.select("*", computed_once(as_of=utc_date("called_at")))
-        .select("*", computed_once(values=in_period["daily_return"]))
+        joined.select("*", computed_once(values=in_period["daily_return"]))
         .select("*", computed_once(mean=series.mean(values), ascending=F.sort_array(values)))
         .select("*", computed_once(deviation=series.sample_deviation(values, F.col("mean"))))
         .select(
@@ -239,7 +232,26 @@ def risk_report(prices: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def _by_date():
+def _returns_asked_for(prices: DataFrame, requests: DataFrame) -> DataFrame:
+    """The returns from the start of the earliest requested period to the end of the latest."""
+    end = F.unix_date("as_of").cast("bigint")
+    after, through = requests.agg(F.min(end - F.col("period_days")), F.max(end)).first()
+    day = F.unix_date("price_date")
+    return _known_returns(prices.where(day <= F.lit(through))).where(day > F.lit(after))
+
+
+def _histories(returns: DataFrame) -> DataFrame:
+    """One row with the dated returns of each ticker, and one with those of the portfolio."""
+    history = F.sort_array(F.collect_list(F.struct("price_date", "daily_return"))).alias("history")
+    # The flag keeps the portfolio apart from a listed ticker that happens to share its name.
+    tickers = returns.groupBy("ticker").agg(F.lit(False).alias("is_portfolio"), history)
+    portfolio = _portfolio_returns(returns).agg(
+        F.lit(PORTFOLIO).alias("ticker"), F.lit(True).alias("is_portfolio"), history
+    )
+    return tickers.unionByName(portfolio)
+
+
+def _by_date() -> WindowSpec:
     return Window.partitionBy("ticker").orderBy("price_date")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickhouse.functions.columns import computed_once
-from tickhouse.functions.text import spaced_words, token_offset, tokens
+from tickhouse.functions.text import token_offset, tokens
 from tickhouse.operators.retrieval import top_matches
 from tickhouse.operators.skew import salted_join
 from tickhouse.session import materialize
@@ -15,15 +15,15 @@ EXCERPT_LENGTH, EXCERPT_LEAD = 200, 100
 
 
 def term_postings(docs: DataFrame) -> DataFrame:
-    """How often each term occurs in each document, beside the document's length in tokens."""
+    """How often each term occurs in each document, and at which token, from 0, it first does."""
     return (
         use_all_cores(docs, "doc_id")
         .select("doc_id", "regulation", computed_once(tokens=tokens("doc_text")))
         .withColumn("doc_length", F.size("tokens").cast("bigint"))
-        .withColumn("term", F.explode("tokens"))
+        .select("doc_id", "regulation", "doc_length", F.posexplode("tokens").alias("place", "term"))
         .groupBy("term", "doc_id", "regulation", "doc_length")
-        .agg(F.count("*").alias("term_count"))
-        .select("term", "doc_id", "regulation", "term_count", "doc_length")
+        .agg(F.count("*").alias("term_count"), F.min("place").alias("first_place"))
+        .select("term", "doc_id", "regulation", "term_count", "doc_length", "first_place")
     )
 
 
@@ -45,11 +45,19 @@ def search_documents(
     """
     postings = materialize(term_postings(docs), "postings") if index is None else index
     asked = as_questions(requests)
-    questions = asked.drop("call_id").distinct()
-    question_terms = questions.select("scope", "question", F.explode("terms").alias("term"))
+    question_terms = asked.select("scope", "question", F.explode("terms").alias("term")).distinct()
     hits = rank_by_bm25(postings, question_terms.withColumn("emphasis", F.lit(1.0)), k)
-    answers = _with_excerpts(materialize(hits.join(questions, "question"), "hits"), docs)
-    return answer_calls(asked, answers)
+
+    sought = materialize(hits.join(question_terms, "question"), "hits")
+    first_matches = (
+        sought.join(postings, ["doc_id", "term"])
+        .groupBy("question", "hit_rank", "doc_id", "score")
+        .agg(F.min("first_place").alias("first_place"))
+    )
+    start = F.greatest(token_offset("doc_text", F.col("first_place")) - EXCERPT_LEAD, F.lit(0))
+    excerpt = F.substring("doc_text", start + 1, EXCERPT_LENGTH).alias("excerpt")
+    with_text = first_matches.join(docs, "doc_id")
+    return answer_calls(asked, with_text.select("question", "hit_rank", "doc_id", "score", excerpt))
 
 
 def as_questions(requests: DataFrame) -> DataFrame:
@@ -67,23 +75,25 @@ def answer_calls(asked: DataFrame, answers: DataFrame) -> DataFrame:
 
 def rank_by_bm25(postings: DataFrame, question_terms: DataFrame, k: int) -> DataFrame:
     """The ``k`` best documents per question. A term's ``emphasis`` scales its part of the score."""
-    sizes = postings.groupBy("regulation").agg(
-        F.count_distinct("doc_id").alias("documents"), F.sum("term_count").alias("tokens")
+    # Exactly one posting of each document is that of its first token.
+    sizes = (
+        postings.where(F.col("first_place") == 0)
+        .groupBy("regulation")
+        .agg(F.count("*").alias("documents"), F.sum("doc_length").alias("tokens"))
     )
     holders = postings.groupBy("regulation", "term").agg(F.count("*").alias("doc_frequency"))
-    vocabulary = salted_join(_summed_by_scope(holders, "term"), _summed_by_scope(sizes), ["scope"])
-    known = salted_join(question_terms, vocabulary, ["scope", "term"])
+    corpus = materialize(_summed_by_scope(sizes), "corpus")
+    in_scope = salted_join(question_terms, corpus, ["scope"])
+    known = salted_join(in_scope, _summed_by_scope(holders, "term"), ["scope", "term"])
 
     documents, frequency = F.col("documents"), F.col("doc_frequency")
     idf = F.log(1 + (documents - frequency + 0.5) / (frequency + 0.5))
-    statistics = {
-        "weight": F.col("emphasis") * (K1 + 1) * idf, "mean_length": F.col("tokens") / documents
-    }
-    weighted = materialize(known.withColumns(statistics), "question-terms")
-
-    count, relative_length = F.col("term_count"), F.col("doc_length") / F.col("mean_length")
-    strength = count / (count + K1 * (1 - B + B * relative_length))
-    asked_terms = weighted.select("scope", "term", "mean_length").distinct()
+    weight = F.col("emphasis") * (K1 + 1) * idf
+    weighted = materialize(known.withColumn("weight", weight), "question-terms")
+
+    count, mean_length = F.col("term_count"), F.col("tokens") / documents
+    strength = count / (count + K1 * (1 - B + B * F.col("doc_length") / mean_length))
+    asked_terms = weighted.select("scope", "term", "documents", "tokens").distinct()
     doc_terms = salted_join(_scoped(postings), asked_terms, ["scope", "term"]).select(
         "scope", "doc_id", "term", strength.alias("strength")
     )
@@ -108,28 +118,3 @@ def _whole_corpus() -> Column:
 
 def _regulation_scope() -> Column:
     return F.concat(F.lit("only "), "regulation")
-
-
-def _with_excerpts(hits: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add the text around each hit's first matching token, scanning each text only once."""
-    sought = hits.withColumn("term", F.explode("terms"))
-    # At most one entry per word of the questions' vocabulary.
-    sought_in_doc = sought.groupBy("doc_id").agg(F.collect_set("term").alias("terms"))
-
-    def locate(term: Column) -> Column:
-        token_no = F.array_position("tokens", term).cast("int")
-        start = F.greatest(token_offset("pieces", token_no) - EXCERPT_LEAD, F.lit(0))
-        excerpt = F.substring("doc_text", start + 1, EXCERPT_LENGTH)
-        return F.struct(term.alias("term"), token_no.alias("token_no"), excerpt.alias("excerpt"))
-
-    excerpts = (
-        use_all_cores(docs, "doc_id")
-        .join(sought_in_doc, "doc_id")
-        .select("*", computed_once(tokens=tokens("doc_text"), pieces=spaced_words("doc_text")))
-        .select("doc_id", F.inline(F.transform(F.array_intersect("terms", "tokens"), locate)))
-    )
-    return (
-        sought.join(excerpts, ["doc_id", "term"])
-        .groupBy("question", "hit_rank", "doc_id", "score")
-        .agg(F.min_by("excerpt", "token_no").alias("excerpt"))
-    )

@@ -1,5 +1,6 @@
 """Storing tables under data-quality rules."""
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -7,20 +8,25 @@ from pyspark.sql import functions as F
 
 from tickhouse.operators.quality import CheckedRows, Rule, delivery_verdicts
 from tickhouse.operators.skew import salted_join
+from tickhouse.sources.files import NumberedDocuments
 from tickhouse.sources.warehouse import Warehouse
 
+_RULE_LOG = """checked_at timestamp, rule_name string, on_violation string,
+               passed_rows long, failed_rows long, unknown_rows long"""
+
 
 def store_checked(warehouse: Warehouse, checked: CheckedRows, name: str, comment: str) -> DataFrame:
     """Replace a table with checked rows, and add the counts of this refresh to its rule log."""
     stored = warehouse.materialize_view(checked.rows, name, comment)
-    counts = checked.metrics().withColumn("checked_at", F.current_timestamp())
-    warehouse.stored(f"{name}_rule_log").append(counts)
+    log = NumberedDocuments(warehouse.spark, _log_folder(warehouse, name))
+    checked_at = dt.datetime.now(dt.timezone.utc).isoformat()
+    log.write(log.count(), [counts | {"checked_at": checked_at} for counts in checked.counts()])
     return stored
 
 
 def rule_log(warehouse: Warehouse, name: str) -> DataFrame:
     """How many rows passed and failed each rule of a table, for every refresh so far."""
-    return warehouse.stored(f"{name}_rule_log").read()
+    return warehouse.spark.read.schema(_RULE_LOG).json(_log_folder(warehouse, name))
 
 
 def publish_valid_deliveries(
@@ -44,3 +50,7 @@ def publish_valid_deliveries(
         F.when(passed, "published").otherwise("failed").alias("outcome"),
         F.zeroifnull("count").alias("published_rows"),
     )
+
+
+def _log_folder(warehouse: Warehouse, name: str) -> str:
+    return f"{warehouse.path(name)}/rule_log"

@@ -21,6 +21,7 @@ def refresh_market(
     prefix: str = "",
     bad_codes: Sequence[str] = BAD_CODES,
     schema: str | None = None,
+    quoted_line_breaks: bool = True,
 ) -> DataFrame:
     """Load new files from ``landing``, rebuild every table in ``location`` and return the ranking.
 
@@ -28,7 +29,7 @@ def refresh_market(
     run that stopped anywhere is resumed by running it again.
     """
     warehouse = Warehouse(spark, location, prefix, schema)
-    raw = ingest_statistics(warehouse, landing)
+    raw = ingest_statistics(warehouse, landing, quoted_line_breaks)
     trading = refresh_daily_trading(warehouse, raw, bad_codes)
     performance, *_ = run_together(
         spark,
@@ -39,10 +40,17 @@ def refresh_market(
     return market.order_by_rank(publish_top_movers(warehouse, performance))
 
 
-def ingest_statistics(warehouse: Warehouse, landing: str) -> DataFrame:
-    """Append the statistics files that were not seen before to the raw table."""
+def ingest_statistics(
+    warehouse: Warehouse, landing: str, quoted_line_breaks: bool = True
+) -> DataFrame:
+    """Append the statistics files that were not seen before to the raw table.
+
+    If no field spans lines, turn off ``quoted_line_breaks`` to let many tasks share a large file.
+    """
     comment = "Daily exchange statistics exactly as the files delivered them."
-    return csv_stream_ingest(warehouse, landing, "bronze_daily_stats", STATISTICS_RECORD, comment)
+    return csv_stream_ingest(
+        warehouse, landing, "bronze_daily_stats", STATISTICS_RECORD, comment, quoted_line_breaks
+    )
 
 
 def refresh_daily_trading(

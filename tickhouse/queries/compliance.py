@@ -30,7 +30,8 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compliance_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the term index of all documents."""
-    return refresh_search_index(Warehouse.in_scratch(spark), _documents(spark, data_dir))
+    index = refresh_search_index(Warehouse.in_scratch(spark), _documents(spark, data_dir))
+    return index.drop("first_place")
 
 
 COMPLIANCE_SEARCH_INDEX_SQL = f"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickhouse.functions.columns import computed_once
 from tickhouse.functions.csv_text import first_record, split_fields, split_records
+from tickhouse.operators.skew import salted_join
 from tickhouse.session import materialize
 from tickhouse.sources.landing import LANDED_CSV, NEW_FILES, landed_name, percent_decoded
 
@@ -84,12 +85,11 @@ def _large_file_records(files: DataFrame) -> DataFrame | None:
     if not paths:
         return None
     records = materialize(_join_lines(_numbered_lines(files.sparkSession, paths)), "csv-records")
-    # One row for each of the collected paths.
     headers = records.groupBy("path").agg(
         F.min("place").alias("header_place"),
         split_fields(F.min_by("record", "place")).alias("header"),
     )
-    return records.join(F.broadcast(headers), "path").select(
+    return salted_join(records, materialize(headers, "csv-headers"), ["path"]).select(
         landed_name(percent_decoded(F.col("path"))).alias("file_name"),
         "header",
         F.when(F.col("place") != F.col("header_place"), split_fields("record")).alias("fields"),
@@ -125,7 +125,7 @@ def _join_lines(lines: DataFrame) -> DataFrame:
         .select("path", "block", F.sum("toggles").over(earlier_blocks).alias("before_block"))
     )
     before = F.zeroifnull("before_block") + F.zeroifnull(F.sum("toggles").over(earlier_lines))
-    counted = lines.join(F.broadcast(blocks), ["path", "block"]).withColumn("before", before)
+    counted = lines.join(blocks, ["path", "block"]).withColumn("before", before)
 
     stands_alone = (F.col("before") % 2 == 0) & (F.col("toggles") == 0)
     single = counted.where(stands_alone).select("path", "place", "value")

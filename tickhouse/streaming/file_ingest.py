@@ -27,11 +27,16 @@ class NewColumnsFound(Exception):
 
 
 def csv_stream_ingest(
-    warehouse: Warehouse, landing: str, name: str, schema: StructType, comment: str
+    warehouse: Warehouse,
+    landing: str,
+    name: str,
+    schema: StructType,
+    comment: str,
+    quoted_line_breaks: bool = True,
 ) -> DataFrame:
     """Append the rows of new files, which all have ``schema``, unchanged to the table ``name``."""
     with many_small_files(warehouse.spark):
-        rows = stream_csv_rows(warehouse.spark, landing, schema)
+        rows = stream_csv_rows(warehouse.spark, landing, schema, quoted_line_breaks)
         return stream_to_table(rows, warehouse, name, comment)
 
 
