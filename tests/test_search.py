@@ -23,9 +23,9 @@ def test_top_matches_equal_scoring_every_pair(spark, max_fan_out):
         doc_id: {
             t: random.randint(1, 40) / 41 for t, share in shares.items() if random.random() < share
         }
-        for doc_id in range(600)
+        for doc_id in range(1500)
     }
-    documents |= {doc_id: {"a": 0.9, "b": 0.9} for doc_id in range(0, 600, 3)}
+    documents |= {doc_id: {"a": 0.9, "b": 0.9} for doc_id in range(0, 1500, 3)}
     scopes = {"all": list(documents), "few": list(documents)[:5]}
     questions = {
         f"q{n}": (random.choice(["all", "all", "few"]), random.sample(list(shares), n % 5 + 1))

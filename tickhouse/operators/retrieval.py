@@ -15,16 +15,16 @@ changing the result, after the threshold algorithm (Fagin, Lotem and Naor, 2003)
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickhouse.functions.columns import computed_once
 from tickhouse.operators.ranking import top_per_group
 from tickhouse.operators.skew import salted_join
 from tickhouse.session import materialize
+from tickhouse.sizing import use_all_cores
 
 # Scores that agree to this many decimals are tied, and the smaller document id wins.
 SCORE_DECIMALS = 9
 # These affect only how much is scored in vain, never the result.
-MAX_FAN_OUT = 50
-SEEDS_PER_HIT = 6
+MAX_FAN_OUT = 20
+SEEDS_PER_HIT = 30
 STRENGTH_BANDS = 128
 
 _TERM = ["scope", "term"]
@@ -64,14 +64,14 @@ def _contenders(question_terms: DataFrame, doc_terms: DataFrame, k: int) -> Data
     """The scores of all documents that can be among a question's first ``k``."""
     documents = materialize(_document_vectors(doc_terms, k), "document-vectors")
     postings = documents.select(*_DOCUMENT, F.inline("entries"))
-    questions = _with_floors(_question_vectors(question_terms, postings, k), documents, k)
-    questions = materialize(questions, "question-vectors")
+    questions = materialize(_question_vectors(question_terms, postings, k), "question-vectors")
+    seeds = use_all_cores(questions, *_QUESTION).withColumn("doc_id", F.explode("seeds"))
+    floors = _scored(seeds, documents).groupBy(*_QUESTION).agg(_floor(k).alias("floor"))
 
     banded = postings.withColumn("band", _band(F.col("strength")))
-    candidates = banded.join(_bands_to_fetch(questions), [*_TERM, "band"])
-    pairs = candidates.select(*_QUESTION, "doc_id").distinct().join(questions, _QUESTION)
-    reaching = _scored(pairs, documents).where(F.col("score") >= F.col("floor"))
-    return reaching.select("question", "doc_id", "score")
+    wanted = materialize(_bands_to_fetch(questions.join(floors, _QUESTION)), "wanted-bands")
+    candidates = salted_join(banded, wanted, [*_TERM, "band"]).select(*_QUESTION, "doc_id")
+    return _scored(candidates.distinct().join(questions, _QUESTION), documents).drop("scope")
 
 
 def _document_vectors(doc_terms: DataFrame, k: int) -> DataFrame:
@@ -95,51 +95,48 @@ def _question_vectors(question_terms: DataFrame, postings: DataFrame, k: int) ->
     )
 
 
-def _with_floors(questions: DataFrame, documents: DataFrame, k: int) -> DataFrame:
-    """Replace the seeds by a ``floor`` just under their k-th best score, so that ties reach it."""
-    seeds = questions.select(*_QUESTION, "terms", F.explode("seeds").alias("doc_id"))
+def _floor(k: int) -> Column:
+    """Just under the k-th best score of a question's seeds, so that ties with it still reach it."""
     kth_best = F.get(F.sort_array(F.collect_list("score"), asc=False), k - 1)
-    floor = F.zeroifnull(kth_best) - 10.0 ** (1 - SCORE_DECIMALS)
-    return _scored(seeds, documents).groupBy(*_QUESTION).agg(
-        F.any_value("terms").alias("terms"), floor.alias("floor")
-    )
+    return F.zeroifnull(kth_best) - 10.0 ** (1 - SCORE_DECIMALS)
 
 
 def _bands_to_fetch(questions: DataFrame) -> DataFrame:
     """The bands of each term in which a document that reaches the floor may be found.
 
-    Minor terms are assumed to be at their best everywhere and are not fetched. To make up the rest
-    of the floor, some major term must reach the same ``fraction`` of its best strength.
+    Such a document can fall short of the best possible score only by a known margin. The margin is
+    shared out among the terms, and at least one of them must stay within its share. Any sharing is
+    exact. Favouring the weightiest terms fetches least, and minor terms need no fetching at all.
     """
 
     def most(term: Column) -> Column:
         return term["weight"] * term["best"]
 
-    def most_of(terms: str) -> Column:
-        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + most(term))
+    def total(terms: str, power: int) -> Column:
+        return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + most(term) ** power)
 
     major = F.filter("terms", lambda term: most(term) >= F.col("floor") / (2 * F.size("terms")))
-    fraction = 1 - (most_of("terms") - F.col("floor")) / most_of("major")
-    weakest = F.least(F.greatest("fraction", F.lit(0.0)), F.lit(1.0)) * F.col("best")
+    leeway = (total("terms", 1) - F.col("floor")) / total("major", 2)
+    best = F.col("best")
+    weakest = F.greatest(best * (1 - F.col("leeway") * F.col("weight") * best), F.lit(0.0))
+    bands = F.sequence(_band(weakest), _band(best))
     return (
         questions.withColumn("major", major)
-        .withColumn("fraction", fraction)
-        .select(*_QUESTION, "fraction", F.inline("major"))
-        .select(
-            *_QUESTION,
-            "term",
-            F.explode(F.sequence(_band(weakest), _band(F.col("best")))).alias("band"),
-        )
+        .withColumn("leeway", leeway)
+        .select(*_QUESTION, "leeway", F.inline("major"))
+        .select(*_QUESTION, "term", F.explode(bands).alias("band"))
     )
 
 
 def _scored(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    def add(total: Column, term: Column) -> Column:
-        return total + term["weight"] * F.zeroifnull(F.try_element_at("strengths", term["term"]))
-
-    vectors = documents.withColumn("strengths", F.map_from_entries("entries"))
-    return pairs.join(vectors, _DOCUMENT).select(
-        "*", computed_once(score=F.aggregate("terms", F.lit(0.0), add))
+    """The whole score of each pair of a question, with its ``terms``, and a ``doc_id``."""
+    vectors = documents.select(*_DOCUMENT, F.map_from_entries("entries").alias("strengths"))
+    strength = F.try_element_at("strengths", "term")
+    return (
+        pairs.join(vectors, _DOCUMENT)
+        .select(*_QUESTION, "doc_id", "strengths", F.inline("terms"))
+        .groupBy(*_QUESTION, "doc_id")
+        .agg(F.sum(F.col("weight") * strength).alias("score"))
     )
 
 
