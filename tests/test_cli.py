@@ -29,11 +29,14 @@ def test_csv_files_are_loaded_under_an_inferred_schema(spark, tmp_path):
     landing, location = tmp_path / "landing", str(tmp_path / "tables")
     landing.mkdir()
     command = ["load-csv", "trades", "--landing", str(landing), "--location", location]
-    for name, text in [("a.csv", "id,lots\nA,1\n"), ("b.csv", "id,lots,kind\nB,2,bond\n")]:
-        (landing / name).write_text(text)
+    for name, text in [("a.csv", "\ufeffid,lots\nA,1\n"), ("b.csv", "id,lots,kind\nB,.5,bond\n")]:
+        (landing / name).write_text(text, "utf-8")
         cli.main([*command, "--prefix", "kim"])
     trades = Warehouse(spark, location, "kim").stored("trades").read()
-    assert rows(trades) == [("a.csv", "A", 1, None), ("b.csv", "B", 2, "bond")]
+    assert rows(trades) == [
+        ("a.csv", "A", 1, None, None),
+        ("b.csv", "B", None, "bond", '{"lots":".5"}'),
+    ]
 
 
 def test_a_stream_job_reads_a_parquet_folder(spark, warehouse, tmp_path):

@@ -131,6 +131,14 @@ def test_a_very_large_source_lands_in_parts(spark, warehouse, settings, tmp_path
     assert rows(market_refresh.ingest_statistics(warehouse, str(tmp_path / "landing"))) == rows(raw)
 
 
+def test_nan_is_recognised_in_any_case(warehouse, tmp_path):
+    lines = [",".join(STATISTICS_RECORD.names), "2026-01-05,P,,,Futures,," + ",".join(["nan"] * 14)]
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing/quiet.csv").write_text("\r\n".join(lines))
+    raw = market_refresh.ingest_statistics(warehouse, str(tmp_path / "landing"), False)
+    assert (raw.count(), market.daily_trading(raw).count()) == (1, 0)
+
+
 def test_a_file_with_reordered_columns_stops_the_raw_load(warehouse, tmp_path):
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing/other.csv").write_text(

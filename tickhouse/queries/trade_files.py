@@ -3,11 +3,10 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
 
 from tickhouse.operators.drift import column_under, promote_rescued
 from tickhouse.plans import csv_loads
-from tickhouse.schemas import TEXT, TRADE_RECORD
+from tickhouse.schemas import TRADE_RECORD, as_text
 from tickhouse.session import scratch_folder
 from tickhouse.sources.landing import land_files, list_files
 from tickhouse.sources.tables import read_table
@@ -15,7 +14,7 @@ from tickhouse.sources.warehouse import Warehouse
 from tickhouse.streaming import file_ingest
 from tickhouse.streaming.replay import deliveries
 
-TRADES_AS_TEXT = StructType([StructField(name, TEXT) for name in TRADE_RECORD.names])
+TRADES_AS_TEXT = as_text(TRADE_RECORD)
 
 # One row per non-empty record, with the header of its file; the header itself is record 1.
 _RECORDS = r"""(

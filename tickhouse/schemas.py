@@ -14,6 +14,11 @@ def _schema(*base: T.StructField, **columns: T.DataType) -> T.StructType:
     return T.StructType([*base, *(T.StructField(name, kind) for name, kind in columns.items())])
 
 
+def as_text(schema: T.StructType) -> T.StructType:
+    """The same columns, all as text."""
+    return _schema(**dict.fromkeys(schema.names, TEXT))
+
+
 PRODUCT_COLUMNS = ("product_code", "product_name", "category", "sub_category", "product_group")
 
 STATISTICS_MEASURES = (

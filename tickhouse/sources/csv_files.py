@@ -31,10 +31,10 @@ def scan_csv_files(
     reader = spark.readStream.options(**NEW_FILES) if streaming else spark.read
     files = reader.load(folder, "binaryFile", _BINARY_FILE, **LANDED_CSV)
     files = files.withColumn("is_large", F.col("length") > whole_file_bytes)
+    # Spreadsheet programs start a file with a byte order mark, which is no part of its header.
+    text = F.ltrim(F.col("content").cast("string"), F.lit("\ufeff"))
     # The scan applies the size filter itself, so a large file is never loaded whole.
-    small = files.where("NOT is_large").select(
-        "path", "is_large", F.col("content").cast("string").alias("text")
-    )
+    small = files.where("NOT is_large").select("path", "is_large", text.alias("text"))
     large = files.where("is_large").select("path", "is_large")
     return small.unionByName(large, allowMissingColumns=True)
 

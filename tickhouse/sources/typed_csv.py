@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickhouse.schemas import as_text
 from tickhouse.sources.landing import (
     LANDED_CSV,
     NEW_FILES,
@@ -52,12 +53,13 @@ def stream_csv_rows(
     """
     name = landed_name(percent_decoded(F.col("_metadata.file_name")))
     own_name = F.left(name, F.length(name) - len(_BORROWED_SUFFIX))
+    source_file = F.when(name.endswith(_BORROWED_SUFFIX), own_name).otherwise(name)
+    # Unlike the reader, a cast knows every spelling of NaN and infinity.
+    typed = [F.col(field.name).try_cast(field.dataType) for field in schema]
     return (
-        spark.readStream.schema(schema)
+        spark.readStream.schema(as_text(schema))
         .options(**_DIALECT, **LANDED_CSV, **NEW_FILES)
         .options(header=True, enforceSchema=False, nullValue=_NULL_MARKER)
         .csv(folder, multiLine=quoted_line_breaks)
-        .withColumn(
-            "source_file", F.when(name.endswith(_BORROWED_SUFFIX), own_name).otherwise(name)
-        )
+        .select(*typed, source_file.alias("source_file"))
     )

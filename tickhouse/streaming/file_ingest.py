@@ -50,7 +50,8 @@ def drift_add_columns(
     """Load new files, adding each new column to the table as text. Older rows read null there.
 
     A new column stops the load before its batch is written. With ``restart`` the load then goes on
-    by itself; otherwise :class:`NewColumnsFound` gives someone the chance to look first.
+    by itself; otherwise :class:`NewColumnsFound` gives someone the chance to look first. Types
+    never change, so a table with typed columns keeps values that do not fit in ``_rescued_data``.
     """
     while True:
         try:
@@ -91,6 +92,8 @@ def _load(
     if schema is None:
         raise ValueError(f"{name} has no saved schema yet; pass one or infer it first")
     saved.save(schema)
+    if widen and any(field.dataType != TEXT for field in schema):
+        rescued_column = RESCUED_DATA
 
     def load_batch(files: DataFrame, batch_id: int) -> None:
         files.persist()
