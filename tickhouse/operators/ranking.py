@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickhouse.functions.columns import ColumnOrName
 from tickhouse.session import materialize
+from tickhouse.sizing import fits_broadcast
 
 
 def largest_first(measure: str, *tie_breakers: str) -> list[ColumnOrName]:
@@ -50,9 +51,12 @@ def with_previous(
 ) -> DataFrame:
     """Add the non-null ``value`` of the preceding row with the same non-null ``key``, like ``lag``.
 
-    A hot key spans many sorted slices. Each slice looks back within itself, and its first row
-    takes the value of the last row of the slice before.
+    Unless the whole input is small, it is cut into sorted slices, of which a hot key spans many.
+    Each slice looks back within itself, and its first row takes the last value of the slice before.
     """
+    if fits_broadcast(df):
+        return df.withColumn(previous, F.lag(value).over(Window.partitionBy(key).orderBy(*order)))
+
     rows = _sorted_slices(df, [key, *order])
     last_rows = rows.groupBy("_slice").agg(
         F.max_by(key, "_place").alias(key), F.max_by(value, "_place").alias("_carried")
