@@ -7,8 +7,10 @@ import pytest
 
 from tests.helpers import at, day, make_table, rows
 from tickhouse.sources.stored_table import StoredTable
+from tickhouse.sources.tables import stream_table, table_path
 from tickhouse.streaming import corrections, event_tables, monitors, totals
 from tickhouse.streaming.replay import deliveries
+from tickhouse.streaming.runner import stream_to_table
 
 
 def _clock(minutes: float) -> dt.datetime:
@@ -88,6 +90,21 @@ def test_a_window_counts_a_row_that_is_a_year_late_once(warehouse, events, crash
     ]
 
 
+def test_a_watermark_of_the_caller_closes_old_windows_but_keeps_them_stored(warehouse, events):
+    for delivery in ([_event("a"), _event("b", 600)], [_event("too late"), _event("c", 601)]):
+        stream = events(*delivery).withWatermark("timestamp_utc", "1 hour")
+        windows = monitors.monitor_venues(stream, warehouse)
+    assert rows(windows, "window_start", "row_count") == [(_clock(0), 1), (_clock(600), 2)]
+
+
+def test_a_table_streams_from_a_folder_as_well_as_from_one_file(spark, warehouse, tmp_path):
+    make_table(spark, "event_changes", [{}] * 3).write.parquet(
+        table_path(tmp_path, "event_changes")
+    )
+    stream = stream_table(spark, str(tmp_path), "event_changes")
+    assert stream_to_table(stream, warehouse, "copy", "").count() == 3
+
+
 def test_a_late_event_joins_two_sessions(warehouse, events):
     assert monitors.track_sessions(events(_event("a", 10), _event("b", 70)), warehouse).count() == 2
     sessions = monitors.track_sessions(events(_event("c", 40)), warehouse)

@@ -11,9 +11,7 @@ def mean(values: Column) -> Column:
 
 def sample_deviation(values: Column, their_mean: Column) -> Column:
     """The sample standard deviation of two or more values; exactly 0 if they are all equal."""
-    squares = F.aggregate(
-        values, F.lit(0.0), lambda total, x: total + (x - their_mean) * (x - their_mean)
-    )
+    squares = F.aggregate(values, F.lit(0.0), lambda total, x: total + (x - their_mean) ** 2)
     varying = F.array_min(values) != F.array_max(values)
     return F.when(varying, F.sqrt(F.try_divide(squares, F.size(values) - 1))).when(~varying, 0.0)
 

@@ -53,20 +53,16 @@ def _fit_suspicion(training: DataFrame) -> Column:
     if flagged_share in (None, 0.0, 1.0):
         return F.lit(flagged_share or 0.0)
 
-    common = column_value_dictionary(
-        {"training": training.select(*EVENT_CATEGORIES)}, CATEGORY_VALUES
-    )
-    indicators = [
-        F.col(row.column_name).eqNullSafe(row.column_value) for row in sorted(common.collect())
-    ]
+    categories = training.select(*EVENT_CATEGORIES)
+    common = column_value_dictionary({"training": categories}, CATEGORY_VALUES).collect()
+    indicators = [F.col(row.column_name).eqNullSafe(row.column_value) for row in sorted(common)]
     features = [*indicators, *map(F.isnull, EVENT_AMOUNTS), *map(F.zeroifnull, EVENT_AMOUNTS)]
     features = [feature.cast("double") for feature in features]
 
     learner = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-3)
     model = learner.fit(training.withColumn("features", array_to_vector(F.array(*features))))
-    terms = (
-        weight * feature for weight, feature in zip(model.coefficients.toArray().tolist(), features)
-    )
+    weights = model.coefficients.toArray().tolist()
+    terms = (weight * feature for weight, feature in zip(weights, features))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 

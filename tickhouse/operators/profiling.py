@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickhouse.functions.columns import quoted
 from tickhouse.functions.dates import truncate_date, utc_date
 from tickhouse.operators.ranking import largest_first, top_per_group
+from tickhouse.sizing import in_few_tasks
 
 # Distinct-count sketches keep 2^14 entries, for a standard error of about 0.8%.
 SKETCH_BITS = 14
@@ -55,7 +56,8 @@ def approx_column_profile(df: DataFrame) -> DataFrame:
             F.hll_sketch_estimate(sketch).alias("distinct_values"),
         )
 
-    return df.agg(F.array(*map(profile, df.columns)).alias("profiles")).select(F.inline("profiles"))
+    profiles = F.array(*map(profile, df.columns)).alias("profiles")
+    return in_few_tasks(df).agg(profiles).select(F.inline("profiles"))
 
 
 def approx_frequent_values(df: DataFrame, min_share: float = 0.01) -> DataFrame:
@@ -66,7 +68,7 @@ def approx_frequent_values(df: DataFrame, min_share: float = 0.01) -> DataFrame:
     """
     reported_share = 0.75 * min_share
     top, tracked = math.ceil(2 / min_share), math.ceil(60 / min_share)
-    frequent = _cells(df).groupBy("column_name").agg(
+    frequent = _cells(in_few_tasks(df)).groupBy("column_name").agg(
         F.count("*").alias("non_null_rows"),
         F.expr(f"approx_top_k(column_value, {top}, {tracked})").alias("top"),
     )
@@ -81,7 +83,8 @@ def approx_latency_percentiles(events: DataFrame) -> DataFrame:
         "latency_ms", list(LATENCY_QUANTILES.values()), QUANTILE_ACCURACY
     )
     return (
-        events.where(F.col("timestamp_utc").isNotNull() & F.col("latency_ms").isNotNull())
+        in_few_tasks(events)
+        .where(F.col("timestamp_utc").isNotNull() & F.col("latency_ms").isNotNull())
         .groupBy("venue", utc_date("timestamp_utc").alias("trade_date"))
         .agg(
             F.count("*").alias("row_count"),
@@ -98,7 +101,8 @@ def daily_customer_sketches(transactions: DataFrame) -> DataFrame:
     depend on the order of the rows, and so could change when rows are repeated.
     """
     return (
-        transactions.dropna(subset=["customer_id", "date_time", "product"])
+        in_few_tasks(transactions)
+        .dropna(subset=["customer_id", "date_time", "product"])
         .groupBy(utc_date("date_time").alias("sale_day"), "product")
         .agg(
             F.count("*").alias("line_count"),

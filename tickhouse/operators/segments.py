@@ -101,9 +101,8 @@ def _refine(points: DataFrame, centres: np.ndarray, k: int) -> np.ndarray:
         mixed = next((n for n, cluster in enumerate(clusters) if cluster.low != cluster.high), None)
         if len(clusters) < k and mixed is not None:
             # A segment is unused, so one that holds different points is split at its extremes.
-            centres = np.vstack(
-                [np.delete(means, mixed, 0), clusters[mixed].low, clusters[mixed].high]
-            )
+            split = clusters[mixed]
+            centres = np.vstack([np.delete(means, mixed, 0), split.low, split.high])
             continue
         centres = centres[[cluster.centre for cluster in clusters]]
         moves = (_nearest(centres) != _nearest(means)).cast("int")

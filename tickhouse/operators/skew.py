@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from tickhouse.functions.columns import same_keys
-from tickhouse.sizing import fits_broadcast
+from tickhouse.sizing import fits_broadcast, in_few_tasks, shuffle_partitions
 
 # A key with fewer rows than this is harmless in one task, whatever its share.
 MIN_HOT_ROWS = 10_000
@@ -65,11 +65,11 @@ def salted_join(
 def _hot_keys(facts: DataFrame, keys: list[str], min_hot_rows: int) -> tuple[list[int], int]:
     """The hashes of the keys that would overfill a task, and how many salts the largest needs."""
     total, frequent = (
-        facts.select(F.xxhash64(*keys).alias("key_hash"))
+        in_few_tasks(facts)
+        .select(F.xxhash64(*keys).alias("key_hash"))
         .agg(F.count("*"), F.expr(f"approx_top_k(key_hash, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})"))
         .first()
     )
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows_per_salt = max(min_hot_rows, total / (4 * tasks))
+    rows_per_salt = max(min_hot_rows, total / (4 * shuffle_partitions(facts)))
     hot = {key_hash: rows for key_hash, rows in frequent if rows > rows_per_salt}
     return list(hot), math.ceil(max(hot.values(), default=1) / rows_per_salt)

@@ -28,9 +28,8 @@ def ingest_events(
     processed = warehouse.stored(PROCESSED_EVENTS)
 
     def copy(batch: DataFrame, batch_id: int) -> None:
-        processed.append(
-            batch.withColumn("_commit_version", F.lit(batch_id).cast("bigint")), batch_id
-        )
+        version = F.lit(batch_id).cast("bigint")
+        processed.append(batch.withColumn("_commit_version", version), batch_id)
 
     events = warehouse.spark.readStream.table(warehouse.identifier(EVENTS))
     for_each_batch(events, warehouse.checkpoint(PROCESSED_EVENTS), copy)
@@ -57,11 +56,10 @@ def rejected_messages(warehouse: Warehouse, name: str) -> DataFrame:
 
 def _store(warehouse: Warehouse, ingested: decoding.Ingested, name: str) -> DataFrame:
     accepted, rejected = ingested
+    errors = f"{name}_rejected"
     table, _ = run_together(
         warehouse.spark,
         lambda: stream_to_table(accepted, warehouse, name, "The content of accepted messages."),
-        lambda: stream_to_table(
-            rejected, warehouse, f"{name}_rejected", "Why messages were refused."
-        ),
+        lambda: stream_to_table(rejected, warehouse, errors, "Why messages were refused."),
     )
     return table

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tickhouse.operators import profiling, sales
+from tickhouse.sizing import use_all_cores
 from tickhouse.sources.warehouse import Warehouse
 
 
@@ -26,9 +27,8 @@ def publish_dashboard_dataset(
 ) -> DataFrame:
     """Publish the aggregate table that the dashboard's charts and filters read."""
     comment = "Sales by time, customer geography, product and payment method."
-    return warehouse.materialize_view(
-        sales.sales_by_dimensions(transactions, customers), name, comment
-    )
+    dataset = sales.sales_by_dimensions(use_all_cores(transactions), customers)
+    return warehouse.materialize_view(dataset, name, comment)
 
 
 def refresh_customer_sketches(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:

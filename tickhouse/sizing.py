@@ -24,3 +24,17 @@ def use_all_cores(df: DataFrame, *unique_key: str, bytes_per_core: int = 32 << 2
     if df.isStreaming or estimated_bytes(df) > cores * bytes_per_core:
         return df
     return df.repartition(cores, *unique_key)
+
+
+def shuffle_partitions(df: DataFrame) -> int:
+    """Into how many tasks the session splits a shuffle."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def in_few_tasks(df: DataFrame) -> DataFrame:
+    """Let each task read many splits of a very large input, without a shuffle.
+
+    Every task hands on a sketch of its own, and one task merges them all. This keeps their number
+    in step with the cluster rather than with the data.
+    """
+    return df.coalesce(max(shuffle_partitions(df), df.sparkSession.sparkContext.defaultParallelism))

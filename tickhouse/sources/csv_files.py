@@ -129,6 +129,7 @@ def _join_lines(lines: DataFrame) -> DataFrame:
 
     stands_alone = (F.col("before") % 2 == 0) & (F.col("toggles") == 0)
     single = counted.where(stands_alone).select("path", "place", "value")
+    # Each list holds the lines of one record.
     pieces = F.sort_array(F.collect_list(F.struct("place", "value")))["value"]
     spanning = (
         counted.where(~stands_alone)

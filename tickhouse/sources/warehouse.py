@@ -113,7 +113,7 @@ class Warehouse:
     ) -> str:
         """Publish a model under its prefixed alias, and return the name to read it by.
 
-        A view stores nothing, follows its sources and lasts as long as the session.
+        A view stores nothing and lasts as long as the session.
         """
         if as_view:
             view = quoted(published_name(name, alias, self.prefix))

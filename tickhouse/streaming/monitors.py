@@ -1,6 +1,7 @@
 """Event-time monitoring of the trading stream.
 
-There are no watermarks: every row counts, however late, and corrects the stored result.
+Every row counts, however late, and corrects the stored result. To bound the state of windows and
+sessions at the price of very late rows, pass a stream with a watermark on ``timestamp_utc``.
 """
 
 import datetime as dt
