@@ -5,6 +5,7 @@ from collections import defaultdict
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_matches_sql, assert_same_rows, make_frame, make_table, rows
 from tickhouse.operators import retrieval
@@ -50,6 +51,7 @@ def test_top_matches_equal_scoring_every_pair(spark, max_fan_out):
             asked,
         ),
         make_frame(spark, "scope string, doc_id long, term string, strength double", held),
+        F.col("strength"),
         k,
         max_fan_out,
     )

@@ -33,22 +33,28 @@ _QUESTION = ["scope", "question"]
 
 
 def top_matches(
-    question_terms: DataFrame, doc_terms: DataFrame, k: int, max_fan_out: float = MAX_FAN_OUT
+    question_terms: DataFrame,
+    postings: DataFrame,
+    strength: Column,
+    k: int,
+    max_fan_out: float = MAX_FAN_OUT,
 ) -> DataFrame:
     """Each question's ``k`` best documents within its ``scope``.
 
-    ``question_terms`` has ``scope``, ``question``, ``term``, its ``doc_frequency`` and a positive
-    ``weight``. ``doc_terms`` has ``scope``, ``doc_id``, ``term`` and a ``strength`` from 0 to 1.
-    The result has ``question``, ``doc_id``, ``score`` and ``hit_rank``.
+    ``question_terms`` has ``scope``, ``question``, ``term``, a positive ``weight`` and statistics
+    of the term, such as its ``doc_frequency``. ``postings`` has ``scope``, ``term`` and ``doc_id``.
+    ``strength`` lies between 0 and 1, and may use any column of a posting and those statistics. The
+    result has ``question``, ``doc_id``, ``score`` and ``hit_rank``.
     """
     if _fan_out(question_terms) <= max_fan_out:
         scores = (
-            salted_join(doc_terms, question_terms.select(*_TERM, "question", "weight"), _TERM)
+            salted_join(postings, question_terms, _TERM)
             .groupBy("question", "doc_id")
-            .agg(F.sum(F.col("weight") * F.col("strength")).alias("score"))
+            .agg(F.sum(F.col("weight") * strength).alias("score"))
         )
     else:
-        scores = _contenders(question_terms, doc_terms, k)
+        asked = salted_join(postings, question_terms.drop("question", "weight").distinct(), _TERM)
+        scores = _contenders(question_terms, asked.withColumn("strength", strength), k)
     order = [F.round("score", SCORE_DECIMALS).desc(), "doc_id"]
     return top_per_group(scores, ["question"], order, k, "hit_rank")
 

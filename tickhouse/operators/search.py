@@ -82,22 +82,22 @@ def rank_by_bm25(postings: DataFrame, question_terms: DataFrame, k: int) -> Data
         .agg(F.count("*").alias("documents"), F.sum("doc_length").alias("tokens"))
     )
     holders = postings.groupBy("regulation", "term").agg(F.count("*").alias("doc_frequency"))
-    corpus = materialize(_summed_by_scope(sizes), "corpus")
-    in_scope = salted_join(question_terms, corpus, ["scope"])
-    known = salted_join(in_scope, _summed_by_scope(holders, "term"), ["scope", "term"])
+    vocabulary = _summed_by_scope(holders, "term").join(_summed_by_scope(sizes), "scope")
 
     documents, frequency = F.col("documents"), F.col("doc_frequency")
     idf = F.log(1 + (documents - frequency + 0.5) / (frequency + 0.5))
-    weight = F.col("emphasis") * (K1 + 1) * idf
-    weighted = materialize(known.withColumn("weight", weight), "question-terms")
-
-    count, mean_length = F.col("term_count"), F.col("tokens") / documents
-    strength = count / (count + K1 * (1 - B + B * F.col("doc_length") / mean_length))
-    asked_terms = weighted.select("scope", "term", "documents", "tokens").distinct()
-    doc_terms = salted_join(_scoped(postings), asked_terms, ["scope", "term"]).select(
-        "scope", "doc_id", "term", strength.alias("strength")
+    weighted = salted_join(question_terms, vocabulary, ["scope", "term"]).select(
+        "scope",
+        "question",
+        "term",
+        "doc_frequency",
+        (F.col("emphasis") * (K1 + 1) * idf).alias("weight"),
+        (F.col("tokens") / documents).alias("mean_length"),
     )
-    return top_matches(weighted, doc_terms, k)
+    count, relative_length = F.col("term_count"), F.col("doc_length") / F.col("mean_length")
+    strength = count / (count + K1 * (1 - B + B * relative_length))
+    searched = _scoped(postings).select("scope", "term", "doc_id", "term_count", "doc_length")
+    return top_matches(materialize(weighted, "question-terms"), searched, strength, k)
 
 
 def _scoped(rows: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def salted_join(
 ) -> DataFrame:
     """``facts.join(lookup, keys, how)``, without sending a hot key of ``facts`` to one task.
 
-    If the lookup is small enough, Spark broadcasts it and there is nothing to do. Otherwise one
+    If either side is small enough for Spark to broadcast, there is nothing to do. Otherwise one
     sketching pass finds the hot keys, their facts are dealt out over several salts, and only their
     lookup rows are repeated for each salt. The sketch affects the speed, never the result.
     """
@@ -46,7 +46,8 @@ def salted_join(
     keys = list(keys)
     if facts.select(keys).dtypes != lookup.select(keys).dtypes:
         raise TypeError(f"{keys} must have the same types on both sides, to hash alike")
-    hot_hashes, salts = ([], 1) if fits_broadcast(lookup) else _hot_keys(facts, keys, min_hot_rows)
+    harmless = fits_broadcast(lookup) or fits_broadcast(facts)
+    hot_hashes, salts = ([], 1) if harmless else _hot_keys(facts, keys, min_hot_rows)
     if not hot_hashes:
         return facts.join(lookup, keys, how)
 
