@@ -24,7 +24,7 @@ def stats(spark):
     return lambda *records: make_table(spark, "daily_stats", list(records), **ordinary, **arrival)
 
 
-def test_activity_is_judged_on_raw_values(stats):
+def test_activity_is_tested_on_raw_values(stats):
     raw = stats(
         ALL_NAN | {"product_code": "all NaN"},
         ALL_NAN | {"product_code": "only a ratio", "pc_ratio": 1.0},

@@ -82,7 +82,7 @@ def test_a_passage_is_found_without_sharing_a_word(spark):
 
 
 def test_passages_belong_to_the_regulation_that_a_question_is_about(spark, sample_dir):
-    """Regulation labels play no part in a search of the whole corpus, so they can judge it."""
+    """Regulation labels play no part in a search of the whole corpus, so they can check it."""
     docs = {row[0]: row[1:] for row in rows(read_table(spark, sample_dir, "compliance_docs"))}
     calls = read_table(spark, sample_dir, "tool_calls").where("regulation IS NULL")
     questions = dict(rows(calls, "call_id", "query_text"))

@@ -134,12 +134,13 @@ def test_a_correction_matches_whichever_side_comes_first(warehouse, events, feed
     assert rows(corrections.match_corrections(events(_event("a")), early_change, warehouse)) == []
 
     streams = events(_event("b", 60)), changes({"change_id": 2, "event_id": "a"})
-    crash_after("waiting_corrections")
+    crash_after("correction_lookups")
     with pytest.raises(ConnectionError):
         corrections.match_corrections(*streams, warehouse)
     matches = corrections.match_corrections(*streams, warehouse)
     assert rows(matches, "change_id", "delay_micros") == [(1, 0), (2, 3_600_000_000)]
-    assert rows(warehouse.stored("waiting_corrections").read()) == []
+    later = corrections.match_corrections(events(_event("b", 60)), changes(), warehouse)
+    assert rows(later) == rows(matches)
 
 
 def test_a_batch_of_sales_rewrites_only_its_own_days(spark, warehouse, feed):

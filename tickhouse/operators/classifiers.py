@@ -14,7 +14,7 @@ from tickhouse.operators.profiling import column_value_dictionary
 from tickhouse.session import materialize
 from tickhouse.sizing import use_all_cores
 
-# An event is judged by what was done, not by who did it.
+# An event is scored by what was done, not by who did it.
 EVENT_CATEGORIES = ("venue", "order_type", "side", "order_status")
 EVENT_AMOUNTS = ("quantity", "latency_ms")
 # This many values of each category get a weight of their own; rarer and unseen ones share one.
@@ -70,7 +70,7 @@ def classify_regulations(docs: DataFrame, test_every: int = 5) -> DataFrame:
     """Predict each document's regulation from its whole text, with naive Bayes.
 
     Labelled documents whose id is divisible by ``test_every`` are held out of training, so that the
-    predictions can be judged; ``doc_role`` tells which. Every document gets a prediction.
+    predictions can be checked; ``doc_role`` tells which. Every document gets a prediction.
     """
     role = (
         F.when(F.col("regulation").isNull(), "unlabelled")

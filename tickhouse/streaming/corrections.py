@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tickhouse.functions.dates import epoch_micros, micros
 from tickhouse.operators.skew import narrowed_to, salted_join
-from tickhouse.session import run_together
 from tickhouse.sources.warehouse import Warehouse
 from tickhouse.streaming.event_tables import append_unseen
 from tickhouse.streaming.runner import for_each_batch
@@ -29,7 +28,8 @@ def match_corrections(
     delivery, nor spread the changes of one much-corrected event over several tasks.
     """
     known = warehouse.stored("correctable_events")
-    waiting = warehouse.stored("waiting_corrections")
+    # The changes of the last batch beside their events. Those without one are tried again.
+    lookups = warehouse.stored("correction_lookups")
     matches = warehouse.stored("quick_corrections")
     both = events.select(*EVENT_INPUTS).unionByName(
         changes.select(*CHANGE_INPUTS), allowMissingColumns=True
@@ -39,15 +39,12 @@ def match_corrections(
         is_change = F.col("change_id").isNotNull()
         append_unseen(known, batch.where(~is_change).select(*EVENT_INPUTS), batch_id)
         pending = batch.where(is_change).select(*CHANGE_INPUTS)
-        pending = pending.unionByName(waiting.read_or_empty(pending.schema, before=batch_id))
+        if batch_id:
+            unknown = lookups.read(batch_id - 1).where(F.col("committed_at").isNull())
+            pending = pending.unionByName(unknown.select(*CHANGE_INPUTS))
         their_events = narrowed_to(known.read(batch_id), pending, ["event_id"])
-        pairs = salted_join(pending, their_events, ["event_id"], "left")
-        unknown = pairs.where(F.col("committed_at").isNull()).select(*CHANGE_INPUTS)
-        run_together(
-            warehouse.spark,
-            lambda: matches.append(_quick_corrections(pairs, within), batch_id),
-            lambda: waiting.replace(unknown, batch_id),
-        )
+        lookups.replace(salted_join(pending, their_events, ["event_id"], "left"), batch_id)
+        matches.append(_quick_corrections(lookups.read(batch_id), within), batch_id)
 
     for_each_batch(both, warehouse.checkpoint("quick_corrections"), update)
     return matches.read_or_empty(_quick_corrections(both, within).schema)
