@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.helpers import make_frame, physical_plan, rows
+from tickhouse.operators import skew
 from tickhouse.operators.ranking import largest_first, rank_all, top_per_group, with_previous
 from tickhouse.operators.skew import narrowed_to, salted_join
 from tickhouse.sizing import use_all_cores
@@ -39,6 +40,33 @@ def test_salted_join_spreads_copies_and_null_keys(as_if_large, facts, lookup):
     assert spread[4] == 1
 
 
+def test_every_hot_key_is_found_and_spread_by_its_size(spark, as_if_large, settings):
+    settings({"spark.sql.shuffle.partitions": "400"})
+    key = F.when(F.col("id") < 30_000, -1).when(F.col("id") < 60_000, F.col("id") % 300)
+    facts = spark.range(90_000).select(key.otherwise(F.col("id")).alias("key"))
+    tasks = dict(rows(facts.select("key", skew.tasks_needed(facts, ["key"], min_hot_rows=1))))
+    assert tasks[-1] >= 400
+    assert min(tasks[key] for key in range(300)) > 1
+    assert sum(tasks[key] == 1 for key in range(60_000, 90_000)) > 28_000
+
+
+@pytest.mark.parametrize("min_hot_rows", [100, 10**9], ids=["hot groups", "no hot group"])
+def test_distinct_counts_equal_those_of_spark(as_if_large, facts, min_hot_rows):
+    facts = facts.withColumn("few", F.nullif(F.col("value") % 4, F.lit(0)))
+    counted, total = {"values": "value", "fewer": "few"}, F.sum("value").alias("total")
+    tasks = skew.tasks_needed(facts, ["key"], min_hot_rows)
+    found = skew.aggregate_with_distinct_counts(facts, ["key"], counted, [total], tasks)
+    expected = facts.groupBy("key").agg(*map(F.count_distinct, counted.values()), total)
+    assert physical_plan(found).count("Exchange") == (1 if tasks is None else 3)
+    assert rows(found) == rows(expected)
+
+
+def test_a_filter_lists_few_values_and_lets_many_pass(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_LISTED_VALUES", 3)
+    passed = [spark.range(9).where(skew.may_occur_in(spark.range(n), "id")) for n in (0, 3, 4)]
+    assert [frame.count() for frame in passed] == [0, 3, 9]
+
+
 def test_a_small_lookup_is_broadcast_instead_of_salted(facts, lookup):
     plan = physical_plan(salted_join(facts, lookup, ["key"], "left", min_hot_rows=100))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan

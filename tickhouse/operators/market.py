@@ -10,6 +10,7 @@ from tickhouse.operators import cleaning
 from tickhouse.operators.cleaning import BAD_CODES
 from tickhouse.operators.quality import DROP, FAIL, WARN, Rule
 from tickhouse.operators.ranking import largest_first, top_per_group
+from tickhouse.operators.skew import salted_join
 from tickhouse.schemas import PRODUCT_COLUMNS, STATISTICS_MEASURES, STATISTICS_RECORD
 from tickhouse.session import materialize
 
@@ -163,10 +164,13 @@ def top_movers_rank_change(trading: DataFrame, n: int = 20) -> DataFrame:
     )
     leaders = leaders.withColumn("previous_date", F.max("report_date").over(earlier_days))
 
-    history = volumes.toDF("previous_date", "product_code", "previous_volume")
-    keys = ["previous_date", "product_code"]
-    standings = _ranks_among(history.join(F.broadcast(leaders), keys, "left_semi"), history)
-    return leaders.join(F.broadcast(standings), keys, "left").select(
+    history = volumes.toDF("previous_date", "previous_code", "previous_volume")
+    history = history.withColumn("product_code", F.col("previous_code"))
+    leaders = materialize(
+        leaders.join(history, ["previous_date", "product_code"], "left"), "leaders"
+    )
+    standings = _previous_ranks(leaders.where(F.col("previous_code").isNotNull()), volumes)
+    return leaders.join(standings, ["previous_date", "previous_code"], "left").select(
         "report_date",
         "volume_rank",
         "product_code",
@@ -176,17 +180,17 @@ def top_movers_rank_change(trading: DataFrame, n: int = 20) -> DataFrame:
     )
 
 
-def _ranks_among(wanted: DataFrame, history: DataFrame) -> DataFrame:
-    """Rank a few ``wanted`` rows of each day by counting the rows of ``history`` up to them."""
-    rivals = history.toDF("previous_date", "rival_code", "rival_volume")
+def _previous_ranks(leaders: DataFrame, volumes: DataFrame) -> DataFrame:
+    """Rank a few ``leaders`` on their previous date by counting the ``volumes`` up to theirs."""
+    rivals = volumes.toDF("previous_date", "rival_code", "rival_volume")
     volume, rival_volume = F.col("previous_volume"), F.col("rival_volume")
     not_behind = F.when(
-        rival_volume.eqNullSafe(volume), F.col("rival_code") <= F.col("product_code")
+        rival_volume.eqNullSafe(volume), F.col("rival_code") <= F.col("previous_code")
     ).otherwise(volume.isNull() | (rival_volume > volume))
     return (
-        rivals.join(F.broadcast(wanted), "previous_date")
+        salted_join(rivals, leaders, ["previous_date"])
         .where(not_behind)
-        .groupBy(*wanted.columns)
+        .groupBy("previous_date", "previous_code")
         .agg(F.count("*").cast("int").alias("previous_rank"))
     )
 

@@ -9,15 +9,17 @@ from tickhouse.functions.dates import utc_date, utc_midnight
 from tickhouse.functions.numbers import round_money
 from tickhouse.operators.customers import counted_listings, left_join_customers, weighted_sum
 from tickhouse.operators.ranking import largest_first, rank_all, top_ranked
+from tickhouse.operators.skew import aggregate_with_distinct_counts, tasks_needed
 
 GEOGRAPHY = ("city", "state", "country")
 DASHBOARD_KEYS = ("date_time", *GEOGRAPHY, "product", "payment_method")
+DISTINCT_COUNTS = {"total_transactions": "transaction_id", "unique_customers": "customer_id"}
 
 
 def daily_sales_summary(transactions: DataFrame) -> DataFrame:
     """Transactions, customers, quantity and revenue per UTC day. Undated lines form one group."""
     return transactions.groupBy(_sale_day()).agg(
-        *_distinct_counts(),
+        *(F.count_distinct(column).alias(name) for name, column in DISTINCT_COUNTS.items()),
         F.sum("quantity").alias("total_quantity_sold"),
         F.sum("total_price").alias("total_revenue"),
         _mean_value(F.sum("total_price"), F.count("total_price")),
@@ -42,16 +44,23 @@ def sales_by_dimensions(transactions: DataFrame, customers: DataFrame) -> DataFr
     A sale without a known customer stays, with null geography. The distinct counts and the mean
     cannot be added up across rows; the two sums can.
     """
-    pairs = left_join_customers(transactions, counted_listings(customers, *GEOGRAPHY))
     priced_lines = weighted_sum(F.col("total_price").isNotNull().cast("int"))
-    return pairs.groupBy(*DASHBOARD_KEYS).agg(
-        *_distinct_counts(),
-        weighted_sum("quantity").alias("total_quantity_sold"),
-        round_money(weighted_sum("total_price")).alias("total_revenue"),
-        _mean_value(weighted_sum("total_price"), priced_lines),
+    return aggregate_with_distinct_counts(
+        _with_geography(transactions, customers),
+        DASHBOARD_KEYS,
+        DISTINCT_COUNTS,
+        [*_weighted_totals(), _mean_value(weighted_sum("total_price"), priced_lines)],
+        # A group can be hot only if its own columns are, which shows without the join.
+        tasks_needed(transactions, [key for key in DASHBOARD_KEYS if key not in GEOGRAPHY]),
     )
 
 
+def totals_by_dimensions(transactions: DataFrame, customers: DataFrame) -> DataFrame:
+    """The quantity and revenue of :func:`sales_by_dimensions`, without its costlier measures."""
+    pairs = _with_geography(transactions, customers)
+    return pairs.groupBy(*DASHBOARD_KEYS).agg(*_weighted_totals())
+
+
 def filter_aggregate_range(
     aggregated: DataFrame, column: str, low: float, high: float
 ) -> DataFrame:
@@ -74,11 +83,7 @@ def sales_by_day_and_country(transactions: DataFrame, customers: DataFrame) -> D
     return (
         daily.join(counted_listings(customers, "country"), "customer_id", "left")
         .groupBy("sale_day", "country")
-        .agg(
-            weighted_sum("lines").alias("line_count"),
-            weighted_sum("quantity").alias("total_quantity_sold"),
-            round_money(weighted_sum("total_price")).alias("total_revenue"),
-        )
+        .agg(weighted_sum("lines").alias("line_count"), *_weighted_totals())
     )
 
 
@@ -154,10 +159,14 @@ def _sale_day() -> Column:
     return utc_date("date_time").alias("sale_day")
 
 
-def _distinct_counts() -> list[Column]:
+def _with_geography(transactions: DataFrame, customers: DataFrame) -> DataFrame:
+    return left_join_customers(transactions, counted_listings(customers, *GEOGRAPHY))
+
+
+def _weighted_totals() -> list[Column]:
     return [
-        F.count_distinct("transaction_id").alias("total_transactions"),
-        F.count_distinct("customer_id").alias("unique_customers"),
+        weighted_sum("quantity").alias("total_quantity_sold"),
+        round_money(weighted_sum("total_price")).alias("total_revenue"),
     ]
 
 

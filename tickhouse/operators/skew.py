@@ -1,9 +1,10 @@
-"""Joins that take the size of their inputs, and any hot keys, into account."""
+"""Joins and aggregations that take the size of their inputs, and any hot keys, into account."""
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
@@ -12,8 +13,12 @@ from tickhouse.sizing import fits_broadcast, in_few_tasks, shuffle_partitions
 
 # A key with fewer rows than this is harmless in one task, whatever its share.
 MIN_HOT_ROWS = 10_000
-# Any key beyond the most frequent 200 has under 0.5% of the rows and is joined unsalted.
-MAX_HOT_KEYS = 200
+# Beyond that, a key is hot if it has more than this share of the rows of an average task.
+HOT_SHARE_OF_TASK = 0.25
+# Keys are counted in hash buckets. With enough of them, few others share that of a hot key.
+BUCKETS_PER_TASK, MIN_BUCKETS = 16, 1_024
+# Up to this many values are written into a filter as a list.
+MAX_LISTED_VALUES = 2_000
 
 
 def narrowed_to(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -28,6 +33,17 @@ def narrowed_to(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Da
     return stored.alias("stored").join(wanted, same_keys("stored", "wanted", keys), "left_semi")
 
 
+def may_occur_in(wanted: DataFrame, column: str) -> Column:
+    """A filter that passes at least the non-null values that ``wanted`` has in ``column``.
+
+    A few values are listed, so that a scan can skip files by them. With many, everything passes.
+    """
+    values = wanted.select(column).distinct().take(MAX_LISTED_VALUES + 1)
+    if len(values) > MAX_LISTED_VALUES:
+        return F.lit(True)
+    return F.col(column).isin([value for (value,) in values])
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -37,25 +53,22 @@ def salted_join(
 ) -> DataFrame:
     """``facts.join(lookup, keys, how)``, without sending a hot key of ``facts`` to one task.
 
-    If either side is small enough for Spark to broadcast, there is nothing to do. Otherwise one
-    sketching pass finds the hot keys, their facts are dealt out over several salts, and only their
-    lookup rows are repeated for each salt. The sketch affects the speed, never the result.
+    If either side is small enough for Spark to broadcast, there is nothing to do. Otherwise the
+    facts of hot keys are dealt out over several salts, and only their lookup rows are repeated.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated lookup rows")
     keys = list(keys)
     if facts.select(keys).dtypes != lookup.select(keys).dtypes:
         raise TypeError(f"{keys} must have the same types on both sides, to hash alike")
-    harmless = fits_broadcast(lookup) or fits_broadcast(facts)
-    hot_hashes, salts = ([], 1) if harmless else _hot_keys(facts, keys, min_hot_rows)
-    if not hot_hashes:
+    salts = None if fits_broadcast(lookup) else tasks_needed(facts, keys, min_hot_rows)
+    if salts is None:
         return facts.join(lookup, keys, how)
 
-    salt_count = F.when(F.xxhash64(*keys).isin(hot_hashes), salts).otherwise(1)
     # A retried task deals its rows the same way. The partition id parts identical rows as well.
     hashable = [field.name for field in facts.schema if not isinstance(field.dataType, MapType)]
-    dealt = F.pmod(F.hash(F.spark_partition_id(), *hashable), salt_count)
-    repeated = F.explode(F.sequence(F.lit(0), salt_count - 1))
+    dealt = F.pmod(F.hash(F.spark_partition_id(), *hashable), salts)
+    repeated = F.explode(F.sequence(F.lit(0), salts - 1))
     return (
         facts.withColumn("_salt", dealt)
         .join(lookup.withColumn("_salt", repeated), [*keys, "_salt"], how)
@@ -63,14 +76,56 @@ def salted_join(
     )
 
 
-def _hot_keys(facts: DataFrame, keys: list[str], min_hot_rows: int) -> tuple[list[int], int]:
-    """The hashes of the keys that would overfill a task, and how many salts the largest needs."""
-    total, frequent = (
-        in_few_tasks(facts)
-        .select(F.xxhash64(*keys).alias("key_hash"))
-        .agg(F.count("*"), F.expr(f"approx_top_k(key_hash, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})"))
-        .first()
+def aggregate_with_distinct_counts(
+    rows: DataFrame,
+    keys: Sequence[str],
+    counted: Mapping[str, str],
+    aggregates: Sequence[Column],
+    tasks: Column | None,
+) -> DataFrame:
+    """Per group, count the distinct values of the columns that ``counted`` names, and aggregate.
+
+    For several distinct counts Spark copies each row once per count and shuffles the copies twice.
+    That spreads a hot group, but it is wasted on the small groups of a fine-grained key, which are
+    shuffled once and ranked instead. ``tasks`` tells them apart; it is the :func:`tasks_needed` of
+    some or all of the ``keys``.
+    """
+
+    def value_no(column: str) -> Column:
+        in_order = Window.partitionBy(*keys).orderBy(F.asc_nulls_last(column))
+        return F.when(F.isnotnull(column), F.dense_rank().over(in_order)).otherwise(0)
+
+    small = (
+        (rows if tasks is None else rows.where(tasks == 1))
+        .withColumns({name: value_no(column) for name, column in counted.items()})
+        .groupBy(*keys)
+        .agg(*(F.max(name).cast("bigint").alias(name) for name in counted), *aggregates)
     )
-    rows_per_salt = max(min_hot_rows, total / (4 * shuffle_partitions(facts)))
-    hot = {key_hash: rows for key_hash, rows in frequent if rows > rows_per_salt}
-    return list(hot), math.ceil(max(hot.values(), default=1) / rows_per_salt)
+    if tasks is None:
+        return small
+    counts = [F.count_distinct(column).alias(name) for name, column in counted.items()]
+    return small.unionByName(rows.where(tasks > 1).groupBy(*keys).agg(*counts, *aggregates))
+
+
+def tasks_needed(
+    rows: DataFrame, keys: Sequence[str], min_hot_rows: int = MIN_HOT_ROWS
+) -> Column | None:
+    """Over how many tasks the key of each row should be spread; None if one will do for all.
+
+    One pass counts the rows per hash bucket. A bucket has at least the rows of each of its keys, so
+    no hot key is missed, and the number of counts follows the cluster rather than the data.
+    """
+    if fits_broadcast(rows):
+        return None
+    partitions = shuffle_partitions(rows)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(max(MIN_BUCKETS, BUCKETS_PER_TASK * partitions)))
+    sizes = dict(in_few_tasks(rows).groupBy(bucket).count().collect())
+    limit = max(min_hot_rows, HOT_SHARE_OF_TASK * sum(sizes.values()) / partitions)
+
+    # Rounding up to powers of two leaves a handful of cases, however many buckets are hot.
+    cases = defaultdict(list)
+    for number, size in sizes.items():
+        if size > limit:
+            cases[2 ** math.ceil(math.log2(size / limit))].append(number)
+    spreads = [F.when(bucket.isin(numbers), tasks) for tasks, numbers in cases.items()]
+    return F.coalesce(*spreads, F.lit(1)) if spreads else None

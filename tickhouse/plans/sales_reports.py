@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from tickhouse.operators import profiling, sales
-from tickhouse.sizing import use_all_cores
 from tickhouse.sources.warehouse import Warehouse
 
 
@@ -27,7 +26,7 @@ def publish_dashboard_dataset(
 ) -> DataFrame:
     """Publish the aggregate table that the dashboard's charts and filters read."""
     comment = "Sales by time, customer geography, product and payment method."
-    dataset = sales.sales_by_dimensions(use_all_cores(transactions), customers)
+    dataset = sales.sales_by_dimensions(transactions, customers)
     return warehouse.materialize_view(dataset, name, comment)
 
 

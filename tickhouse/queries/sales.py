@@ -99,8 +99,8 @@ FROM {SALES_WITH_GEOGRAPHY} GROUP BY ALL
 
 def dashboard_quantity_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of the dashboard's table in which 10 to 50 items were sold."""
-    dataset = sales.sales_by_dimensions(_transactions(spark, data_dir), _customers(spark, data_dir))
-    totals = dataset.select(*sales.DASHBOARD_KEYS, "total_quantity_sold", "total_revenue")
+    transactions = _transactions(spark, data_dir)
+    totals = sales.totals_by_dimensions(transactions, _customers(spark, data_dir))
     return sales.filter_aggregate_range(totals, "total_quantity_sold", 10, 50)
 
 
