@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_matches_sql, assert_same_rows, make_frame, make_table, rows
-from tickhouse.operators import retrieval
+from tickhouse.operators import retrieval, skew
 from tickhouse.operators.search import search_documents
 from tickhouse.operators.semantic_search import semantic_search
 from tickhouse.plans.search_index import refresh_search_index
@@ -65,6 +65,14 @@ def test_searching_the_stored_index_gives_the_same_answers(spark, warehouse, awk
     assert_matches_sql(answers, compliance.COMPLIANCE_SEARCH_REQUESTS_SQL, awkward_dir)
 
 
+def test_a_search_for_too_many_terms_to_list_gives_the_same_answers(
+    spark, awkward_dir, monkeypatch
+):
+    monkeypatch.setattr(skew, "MAX_LISTED_VALUES", 1)
+    answers = compliance.compliance_search_requests(spark, awkward_dir)
+    assert_matches_sql(answers, compliance.COMPLIANCE_SEARCH_REQUESTS_SQL, awkward_dir)
+
+
 def test_a_passage_is_found_without_sharing_a_word(spark):
     texts = ["laundering smurfing cash"] * 6 + ["consent erasure privacy"] * 30
     texts += ["filler " * 150 + "Smurfing, cash.", None, "?!"]

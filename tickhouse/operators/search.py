@@ -6,22 +6,30 @@ from pyspark.sql import functions as F
 from tickhouse.functions.columns import computed_once
 from tickhouse.functions.text import token_offset, tokens
 from tickhouse.operators.retrieval import top_matches
-from tickhouse.operators.skew import salted_join
+from tickhouse.operators.skew import may_occur_in, narrowed_to, salted_join
 from tickhouse.session import materialize
-from tickhouse.sizing import use_all_cores
+from tickhouse.sizing import shuffle_partitions, use_all_cores
 
 K1, B = 1.2, 0.75
 EXCERPT_LENGTH, EXCERPT_LEAD = 200, 100
 
 
-def term_postings(docs: DataFrame) -> DataFrame:
-    """How often each term occurs in each document, and at which token, from 0, it first does."""
-    return (
+def term_postings(docs: DataFrame, only: Column | None = None) -> DataFrame:
+    """How often each term occurs in each document, and at which token, from 0, it first does.
+
+    ``only`` is a condition on ``term`` that limits what is counted. The first token of a document
+    is listed even so, for :func:`corpus_sizes`.
+    """
+    occurrences = (
         use_all_cores(docs, "doc_id")
         .select("doc_id", "regulation", computed_once(tokens=tokens("doc_text")))
         .withColumn("doc_length", F.size("tokens").cast("bigint"))
         .select("doc_id", "regulation", "doc_length", F.posexplode("tokens").alias("place", "term"))
-        .groupBy("term", "doc_id", "regulation", "doc_length")
+    )
+    if only is not None:
+        occurrences = occurrences.where(only | (F.col("place") == 0))
+    return (
+        occurrences.groupBy("term", "doc_id", "regulation", "doc_length")
         .agg(F.count("*").alias("term_count"), F.min("place").alias("first_place"))
         .select("term", "doc_id", "regulation", "term_count", "doc_length", "first_place")
     )
@@ -29,7 +37,9 @@ def term_postings(docs: DataFrame) -> DataFrame:
 
 def term_index(docs: DataFrame) -> DataFrame:
     """The :func:`term_postings`, with the number of documents that hold each term."""
-    postings = materialize(term_postings(docs), "postings")
+    # Texts are far smaller than their postings, which this spares a shuffle of their own.
+    by_id = docs.repartition(shuffle_partitions(docs), "doc_id")
+    postings = materialize(term_postings(by_id), "postings")
     frequencies = postings.groupBy("term").agg(F.count("*").alias("doc_frequency"))
     return salted_join(postings, materialize(frequencies, "vocabulary"), ["term"])
 
@@ -43,44 +53,58 @@ def search_documents(
     all. Statistics cover the documents searched. Requests that ask the same are answered once. Pass
     a stored :func:`term_index` of ``docs`` as ``index`` to spare tokenizing them again.
     """
-    postings = materialize(term_postings(docs), "postings") if index is None else index
-    asked = as_questions(requests)
-    question_terms = asked.select("scope", "question", F.explode("terms").alias("term")).distinct()
-    hits = rank_by_bm25(postings, question_terms.withColumn("emphasis", F.lit(1.0)), k)
+    questions = distinct_questions(requests)
+    question_terms = questions.select(
+        "scope", "question", F.explode("terms").alias("term"), F.lit(1.0).alias("emphasis")
+    )
+    is_asked = may_occur_in(question_terms, "term")
+    if index is None:
+        index = materialize(term_postings(docs, only=is_asked), "postings")
+    postings = index.where(is_asked)
+    ranked = rank_by_bm25(postings, corpus_sizes(index), question_terms, k)
+    hits = materialize(ranked.join(questions, "question"), "hits")
 
-    sought = materialize(hits.join(question_terms, "question"), "hits")
     first_matches = (
-        sought.join(postings, ["doc_id", "term"])
-        .groupBy("question", "hit_rank", "doc_id", "score")
+        hits.withColumn("term", F.explode("terms"))
+        .join(postings, ["doc_id", "term"])
+        .groupBy(*hits.columns)
         .agg(F.min("first_place").alias("first_place"))
     )
     start = F.greatest(token_offset("doc_text", F.col("first_place")) - EXCERPT_LEAD, F.lit(0))
     excerpt = F.substring("doc_text", start + 1, EXCERPT_LENGTH).alias("excerpt")
-    with_text = first_matches.join(docs, "doc_id")
-    return answer_calls(asked, with_text.select("question", "hit_rank", "doc_id", "score", excerpt))
+    with_text = first_matches.join(narrowed_to(docs, hits, ["doc_id"]), "doc_id")
+    answers = with_text.select("scope", "terms", "hit_rank", "doc_id", "score", excerpt)
+    return answer_calls(requests, answers)
 
 
-def as_questions(requests: DataFrame) -> DataFrame:
-    """Reduce each request to its ``scope`` and distinct ``terms``, identified by ``question``."""
-    terms = F.sort_array(F.array_distinct(tokens("query_text")))
-    scope = F.coalesce(_regulation_scope(), _whole_corpus())
-    reduced = requests.select("call_id", computed_once(scope=scope, terms=terms))
-    return reduced.withColumn("question", F.md5(F.to_json(F.struct("scope", "terms"))))
+def distinct_questions(requests: DataFrame) -> DataFrame:
+    """Each ``scope`` and set of ``terms`` that is asked for, under a ``question`` number."""
+    asked = _as_questions(requests).drop("call_id").distinct()
+    return materialize(asked.withColumn("question", F.monotonically_increasing_id()), "questions")
 
 
-def answer_calls(asked: DataFrame, answers: DataFrame) -> DataFrame:
-    """Give each of the calls from :func:`as_questions` the answers to its question."""
-    return salted_join(asked.select("call_id", "question"), answers, ["question"]).drop("question")
+def answer_calls(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """Give each request the ``answers`` that have the ``scope`` and ``terms`` of its question."""
+    keys = ["scope", "terms"]
+    return salted_join(_as_questions(requests), materialize(answers, "answers"), keys).drop(*keys)
 
 
-def rank_by_bm25(postings: DataFrame, question_terms: DataFrame, k: int) -> DataFrame:
-    """The ``k`` best documents per question. A term's ``emphasis`` scales its part of the score."""
-    # Exactly one posting of each document is that of its first token.
-    sizes = (
+def corpus_sizes(postings: DataFrame) -> DataFrame:
+    """The documents and tokens per regulation, from the posting of each document's first token."""
+    return (
         postings.where(F.col("first_place") == 0)
         .groupBy("regulation")
         .agg(F.count("*").alias("documents"), F.sum("doc_length").alias("tokens"))
     )
+
+
+def rank_by_bm25(
+    postings: DataFrame, sizes: DataFrame, question_terms: DataFrame, k: int
+) -> DataFrame:
+    """The ``k`` best documents per question. A term's ``emphasis`` scales its part of the score.
+
+    ``postings`` covers at least the terms asked for, and ``sizes`` is the :func:`corpus_sizes`.
+    """
     holders = postings.groupBy("regulation", "term").agg(F.count("*").alias("doc_frequency"))
     vocabulary = _summed_by_scope(holders, "term").join(_summed_by_scope(sizes), "scope")
 
@@ -100,6 +124,12 @@ def rank_by_bm25(postings: DataFrame, question_terms: DataFrame, k: int) -> Data
     return top_matches(materialize(weighted, "question-terms"), searched, strength, k)
 
 
+def _as_questions(requests: DataFrame) -> DataFrame:
+    terms = F.sort_array(F.array_distinct(tokens("query_text")))
+    scope = F.coalesce(_regulation_scope(), _whole_corpus())
+    return requests.select("call_id", computed_once(scope=scope, terms=terms))
+
+
 def _scoped(rows: DataFrame) -> DataFrame:
     """Repeat rows for each scope that searches them: the whole corpus, and their own regulation."""
     both = F.array(_whole_corpus(), _regulation_scope())

@@ -10,16 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickhouse.functions.text import passages, tokens
+from tickhouse.operators import search
 from tickhouse.operators.ranking import top_per_group
-from tickhouse.operators.search import answer_calls, as_questions, rank_by_bm25, term_postings
-from tickhouse.operators.skew import salted_join
+from tickhouse.operators.skew import may_occur_in, salted_join
 from tickhouse.session import materialize
-from tickhouse.sizing import use_all_cores
+from tickhouse.sizing import shuffle_partitions
 
 PASSAGE_WORDS = 100
-# A word's meaning is read from this many passages: those that use it most.
-CONTEXT_PASSAGES = 200
-# Another word is related if it exceeds chance there by this many standard deviations.
+# A word is related if it exceeds chance in another's passages by this many standard deviations.
 MIN_EVIDENCE = 2.5
 
 
@@ -31,52 +29,63 @@ def semantic_search(
     Each word of a question brings up to ``related_words`` others. ``shared_words`` counts the
     question's own words in a passage. A question with no word of the corpus gets no answer.
     """
-    texts = materialize(split_into_passages(docs), "passages")
-    postings = materialize(term_postings(texts), "passage-postings")
-    asked = as_questions(requests)
-    questions = asked.drop("call_id").distinct()
+    texts, questions = split_into_passages(docs), search.distinct_questions(requests)
     own_words = questions.select("scope", "question", F.explode("terms").alias("word"))
-    related = related_terms(
-        postings, own_words.select("word").distinct(), texts.count(), related_words
-    )
-    widened = (
-        salted_join(own_words, materialize(related, "related-terms"), ["word"])
+    related = related_terms(texts, own_words.select("word"), related_words)
+    widened = materialize(
+        salted_join(own_words, related, ["word"])
         .groupBy("scope", "question", "term")
-        .agg(F.sum("closeness").alias("emphasis"))
+        .agg(F.sum("closeness").alias("emphasis")),
+        "widened-questions",
     )
-    hits = rank_by_bm25(postings, widened, k).join(texts, "doc_id").join(questions, "question")
-    answers = hits.select(
-        "question",
-        "hit_rank",
-        "doc_id.*",
-        "score",
-        F.size(F.array_intersect("terms", tokens("doc_text"))).alias("shared_words"),
-        F.col("doc_text").alias("passage"),
+
+    is_asked = may_occur_in(widened, "term")
+    as_docs = texts.select("passage_id", "regulation", "passage")
+    as_docs = as_docs.toDF("doc_id", "regulation", "doc_text")
+    postings = materialize(search.term_postings(as_docs, only=is_asked), "passage-postings")
+    hits = search.rank_by_bm25(postings.where(is_asked), search.corpus_sizes(postings), widened, k)
+    hits = hits.withColumnRenamed("doc_id", "passage_id").join(questions, "question")
+
+    shared_words = F.size(F.array_intersect("terms", "words")).alias("shared_words")
+    answers = salted_join(materialize(hits, "hits"), texts, ["passage_id"]).select(
+        "scope", "terms", "hit_rank", "doc_id", "passage_no", "score", shared_words, "passage"
     )
-    return answer_calls(asked, materialize(answers, "answers"))
+    return search.answer_calls(requests, answers)
 
 
 def split_into_passages(docs: DataFrame) -> DataFrame:
-    """Whole texts as short documents, whose ``doc_id`` is a pair of document and ``passage_no``."""
-    pieces = F.posexplode(passages("doc_text", PASSAGE_WORDS)).alias("place", "doc_text")
-    passage_id = F.struct("doc_id", (F.col("place") + 1).alias("passage_no"))
-    split = use_all_cores(docs, "doc_id").select("doc_id", "regulation", pieces)
-    return split.withColumn("doc_id", passage_id).drop("place")
-
-
-def related_terms(postings: DataFrame, words: DataFrame, passage_count: int, n: int) -> DataFrame:
-    """Each ``word`` of the corpus with itself and up to ``n`` related terms, by ``closeness``."""
-    uses = salted_join(postings.withColumnRenamed("term", "word"), words, ["word"], "left_semi")
-    most_use = [F.desc("term_count"), F.xxhash64("doc_id"), "doc_id"]
-    contexts = top_per_group(uses, ["word"], most_use, CONTEXT_PASSAGES, "place")
-    neighbours = contexts.select("word", "doc_id").join(postings, "doc_id")
-    together = neighbours.groupBy("word", "term").agg(F.count("*").alias("together"))
-
-    frequencies = materialize(postings.groupBy("term").count(), "passage-vocabulary")
-    sizes = frequencies.select(
-        F.col("term").alias("word"), F.least("count", F.lit(CONTEXT_PASSAGES)).alias("contexts")
+    """Every ``passage`` of whole texts, with its distinct ``words``.
+
+    ``passage_id`` grows with ``doc_id`` and ``passage_no``, so it settles ties alike in every run.
+    """
+    pieces = F.posexplode(passages("doc_text", PASSAGE_WORDS)).alias("place", "passage")
+    in_order = docs.repartitionByRange(shuffle_partitions(docs), "doc_id")
+    split = in_order.sortWithinPartitions("doc_id").select("doc_id", "regulation", pieces)
+    details = {
+        "passage_id": F.monotonically_increasing_id(),
+        "passage_no": F.col("place") + 1,
+        "words": F.array_distinct(tokens("passage")),
+    }
+    return materialize(split.withColumns(details).drop("place"), "passages")
+
+
+def related_terms(texts: DataFrame, asked: DataFrame, n: int) -> DataFrame:
+    """Each ``word`` in ``asked`` with itself and up to ``n`` related terms, by ``closeness``.
+
+    Every passage that uses a word counts. A passage has at most ``PASSAGE_WORDS`` terms, and they
+    are counted where it is read, so the work is linear in the corpus however common the word is.
+    """
+    terms = F.explode("words").alias("term")
+    uses = texts.select("words", F.explode("words").alias("word"))
+    together = (
+        uses.where(may_occur_in(asked, "word"))
+        .select("word", terms)
+        .groupBy("word", "term")
+        .agg(F.count("*").alias("together"))
     )
-    chance = F.col("count") / passage_count
+    frequencies = materialize(texts.select(terms).groupBy("term").count(), "passage-vocabulary")
+
+    chance = F.col("count") / texts.count()
     excess = F.col("together") / F.col("contexts") - chance
     evidence = F.try_divide(excess, F.sqrt(chance * (1 - chance) / F.col("contexts")))
     is_itself = F.col("term") == F.col("word")
@@ -84,7 +93,7 @@ def related_terms(postings: DataFrame, words: DataFrame, passage_count: int, n:
     is_related = (F.col("together") > 2) & (evidence >= MIN_EVIDENCE)
     closeness = F.when(is_itself, 1.0).when(is_related, F.sqrt(F.try_divide(excess, 1 - chance)))
     pairs = (
-        together.join(sizes, "word")
+        together.join(frequencies.toDF("word", "contexts"), "word")
         .join(frequencies, "term")
         .select("word", "term", closeness.alias("closeness"))
         .where(F.col("closeness").isNotNull())
