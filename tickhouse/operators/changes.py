@@ -61,13 +61,13 @@ def change_feed(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def change_log(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-    """The row images of every single change. A change that alters nothing gives no row."""
+    """The row images of every single change. A change that alters nothing gives no row.
+
+    ``snapshot`` need only hold the events that a change names.
+    """
     steps = valid_changes(changes).select("event_id", *CHANGE_ORDER, _state_after().alias("state"))
     # An event's stored values enter as a step without a time, which sorts before its changes.
-    starts = _states(snapshot, "state").join(
-        steps.select("event_id").distinct(), "event_id", "left_semi"
-    )
-    history = steps.unionByName(starts, allowMissingColumns=True).select(
+    history = steps.unionByName(_states(snapshot, "state"), allowMissingColumns=True).select(
         "event_id", *CHANGE_ORDER, F.struct("state").alias("after")
     )
     return (

@@ -35,15 +35,18 @@ def score_suspicious_events(events: DataFrame, trained_before: dt.datetime) -> D
     table rather than over the events. ``events`` holds each event once.
     """
     amounts = [(F.round(4 * F.log(name)) / 4).alias(name) for name in EVENT_AMOUNTS]
-    described = events.select(
-        "event_id", "timestamp_utc", "flag_suspicious", *EVENT_CATEGORIES, *amounts
+    is_scored = F.col("timestamp_utc") >= trained_before
+    # One pass serves both purposes: only events to be scored keep their id, and so stay apart.
+    kinds = materialize(
+        events.where(is_scored | (~is_scored & F.col("flag_suspicious").isNotNull()))
+        .withColumn("event_id", F.when(is_scored, F.col("event_id")))
+        .groupBy("event_id", "flag_suspicious", *EVENT_CATEGORIES, *amounts)
+        .count(),
+        "event-kinds",
     )
-    is_labelled = F.col("flag_suspicious").isNotNull()
-    labelled = described.where((F.col("timestamp_utc") < trained_before) & is_labelled)
-    label = F.col("flag_suspicious").cast("double").alias("label")
-    training = labelled.groupBy(label, *EVENT_CATEGORIES, *EVENT_AMOUNTS).count()
-    suspicion = _fit_suspicion(materialize(training, "event-training"))
-    scored = described.where(F.col("timestamp_utc") >= trained_before)
+    label = F.col("flag_suspicious").cast("double")
+    suspicion = _fit_suspicion(kinds.where(F.col("event_id").isNull()).withColumn("label", label))
+    scored = kinds.where(F.col("event_id").isNotNull())
     return scored.select("event_id", "flag_suspicious", suspicion.alias("suspicion"))
 
 

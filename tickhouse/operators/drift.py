@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tickhouse.functions.columns import quoted
+from tickhouse.functions.columns import computed_once, quoted
 from tickhouse.functions.csv_text import field_named
 from tickhouse.functions.numbers import plain_number, whole_number
+from tickhouse.operators.ranking import top_per_group
 from tickhouse.operators.skew import salted_join
 from tickhouse.schemas import DOUBLE, LONG, TEXT
+from tickhouse.session import materialize
 
 RESCUED_DATA = "_rescued_data"
 # More distinct headings than this mean that files lack their header, not that a table is so wide.
@@ -146,14 +148,14 @@ def promote_rescued(
     The latest value is that of the file that landed last according to ``arrivals``. ``backfilled``
     tells which rows borrowed theirs.
     """
-    own = rows.withColumn("_own", F.from_json(rescued_column, "map<string,string>")[column])
-    known = own.dropna(subset=[key, "_own"])
-    per_file = known.groupBy(key, "file_name").agg(F.max("_own").alias("_own"))
-    latest = (
-        salted_join(per_file, arrivals, ["file_name"], "left")
-        .groupBy(key)
-        .agg(F.max(F.struct("landed_at", "file_name", "_own"))["_own"].alias("_latest"))
-    )
+    rescued = F.from_json(rescued_column, "map<string,string>")[column]
+    own = rows.select("*", computed_once(_own=rescued))
+    per_file = own.select(key, "file_name", "_own").dropna(subset=[key, "_own"]).distinct()
+    dated = salted_join(per_file, arrivals, ["file_name"], "left")
+    latest_first = [F.desc("landed_at"), F.desc("file_name"), F.desc("_own")]
+    latest = top_per_group(dated, [key], latest_first, 1, "_rank")
+    # Once stored, the values have a known size, and few of them spare the rows a shuffle.
+    latest = materialize(latest.select(key, F.col("_own").alias("_latest")), "latest-values")
     return salted_join(own, latest, [key], "left").select(
         *map(quoted, rows.columns),
         F.coalesce("_own", "_latest").alias(column),

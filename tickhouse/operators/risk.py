@@ -200,14 +200,19 @@ def risk_report(prices: DataFrame, requests: DataFrame) -> DataFrame:
     end on the UTC date of ``called_at``. It meets its ticker's history as one list, so the join
     gives one row per request rather than one per request and day.
     """
+    last_day = _day_number(utc_date("called_at"))
     requests = requests.withColumns(
-        {"as_of": utc_date("called_at"), "is_portfolio": F.col("ticker") == PORTFOLIO}
+        {
+            "first_day": last_day - F.col("period_days") + 1,
+            "last_day": last_day,
+            "is_portfolio": F.col("ticker") == PORTFOLIO,
+        }
     )
     histories = _histories(_returns_asked_for(prices, requests))
     joined = salted_join(use_all_cores(requests), histories, ["ticker", "is_portfolio"], "left")
 
     in_period = F.filter(
-        "history", lambda day: within_days(day["price_date"], F.col("as_of"), F.col("period_days"))
+        "history", lambda entry: entry["day"].between(F.col("first_day"), F.col("last_day"))
     )
     values, confidence = F.col("values"), F.col("confidence_level")
     usable_confidence = F.when((confidence > 0) & (confidence < 1), confidence)
@@ -234,15 +239,15 @@ def risk_report(prices: DataFrame, requests: DataFrame) -> DataFrame:
 
 def _returns_asked_for(prices: DataFrame, requests: DataFrame) -> DataFrame:
     """The returns from the start of the earliest requested period to the end of the latest."""
-    end = F.unix_date("as_of").cast("bigint")
-    after, through = requests.agg(F.min(end - F.col("period_days")), F.max(end)).first()
-    day = F.unix_date("price_date")
-    return _known_returns(prices.where(day <= F.lit(through))).where(day > F.lit(after))
+    first, last = map(F.lit, requests.agg(F.min("first_day"), F.max("last_day")).first())
+    day = _day_number("price_date")
+    return _known_returns(prices.where(day <= last)).where(day >= first)
 
 
 def _histories(returns: DataFrame) -> DataFrame:
     """One row with the dated returns of each ticker, and one with those of the portfolio."""
-    history = F.sort_array(F.collect_list(F.struct("price_date", "daily_return"))).alias("history")
+    entry = F.struct(_day_number("price_date").alias("day"), "daily_return")
+    history = F.sort_array(F.collect_list(entry)).alias("history")
     # The flag keeps the portfolio apart from a listed ticker that happens to share its name.
     tickers = returns.groupBy("ticker").agg(F.lit(False).alias("is_portfolio"), history)
     portfolio = _portfolio_returns(returns).agg(
@@ -251,6 +256,11 @@ def _histories(returns: DataFrame) -> DataFrame:
     return tickers.unionByName(portfolio)
 
 
+def _day_number(date: Column | str) -> Column:
+    """Days since 1970 as a bigint, which subtracting a period cannot overflow."""
+    return F.unix_date(date).cast("bigint")
+
+
 def _by_date() -> WindowSpec:
     return Window.partitionBy("ticker").orderBy("price_date")
 

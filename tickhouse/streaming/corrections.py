@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickhouse.functions.dates import epoch_micros, micros
 from tickhouse.operators.skew import narrowed_to, salted_join
+from tickhouse.session import materialize
 from tickhouse.sources.warehouse import Warehouse
 from tickhouse.streaming.event_tables import append_unseen
 from tickhouse.streaming.runner import for_each_batch
@@ -42,6 +43,8 @@ def match_corrections(
         if batch_id:
             unknown = lookups.read(batch_id - 1).where(F.col("committed_at").isNull())
             pending = pending.unionByName(unknown.select(*CHANGE_INPUTS))
+        # Stored apart from the batch's events, few changes are seen to be few and get broadcast.
+        pending = materialize(pending, "pending-changes")
         their_events = narrowed_to(known.read(batch_id), pending, ["event_id"])
         lookups.replace(salted_join(pending, their_events, ["event_id"], "left"), batch_id)
         matches.append(_quick_corrections(lookups.read(batch_id), within), batch_id)
