@@ -37,6 +37,29 @@ def test_a_replayed_batch_is_not_appended_twice(warehouse, pairs):
         table.append(pairs(("c", 3)), version=0)
 
 
+def test_a_replayed_routed_append_completes_only_the_table_left_behind(warehouse, pairs):
+    batch, route = pairs(("a", 0), ("b", 1)), F.col("value")
+    done, behind, unused = map(warehouse.stored, ("done", "behind", "unused"))
+    done.append(batch.where("value = 0"), version=0)
+    targets = {done: batch.schema, behind: batch.select("key").schema, unused: batch.schema}
+    for _ in range(2):
+        stored_table.StoredTable.append_routed(batch, route, targets, version=0)
+        assert [rows(table.read()) for table in targets] == [[("a", 0)], [("b",)], []]
+
+
+def test_sql_sees_committed_appends_and_prunes_them_by_version(warehouse, pairs, failing_rows):
+    assert rows(warehouse.publish_appended("t", pairs().schema, "")) == []
+    for record in (("a", 1), ("b", 2)):
+        warehouse.stored("t").append(pairs(record))
+        with pytest.raises(Exception, match="interrupted"):
+            warehouse.stored("t").append(failing_rows)
+        published = warehouse.publish_appended("t", pairs().schema, "")
+    assert rows(published) == [("a", 1), ("b", 2)]
+    newer = warehouse.table_scan("t").where("_commit_version >= 1")
+    assert "PartitionFilters: [isnotnull(_commit_version" in physical_plan(newer)
+    assert rows(newer) == [("b", 2, 1)]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(warehouse, pairs, failing_rows):
     table = warehouse.stored("t")
     table.replace(pairs(("a", 0)))

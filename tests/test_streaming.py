@@ -5,9 +5,9 @@ from decimal import Decimal
 
 import pytest
 
-from tests.helpers import at, day, make_table, rows
+from tests.helpers import at, day, make_table, physical_plan, rows
 from tickhouse.sources.stored_table import StoredTable
-from tickhouse.sources.tables import stream_table, table_path
+from tickhouse.sources.tables import read_table, stream_table, table_path
 from tickhouse.streaming import corrections, event_tables, monitors, totals
 from tickhouse.streaming.replay import deliveries
 from tickhouse.streaming.runner import stream_to_table
@@ -50,6 +50,11 @@ def test_deliveries_lose_no_row(spark):
     assert late.count() == 3
 
 
+def test_the_cut_between_deliveries_reaches_the_scan(spark, sample_dir):
+    early, _ = deliveries(read_table(spark, sample_dir, "event_changes"), "changed_at")
+    assert "LessThan(changed_at," in physical_plan(early)
+
+
 def test_a_copy_resumes_and_an_idle_run_adds_nothing(spark, warehouse):
     source = warehouse.create_typed_table("source", spark.range(1).schema, "")
     for run_no, appended in enumerate([2, 1, 0], start=1):

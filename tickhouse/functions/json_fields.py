@@ -35,7 +35,7 @@ def unseal(sealed: ColumnOrName, text: ColumnOrName, shape: T.DataType) -> Colum
     The hash comes second in the array only if the text held one value and nothing after it.
     """
     intact = F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(text)
-    return F.when(intact, F.try_variant_get(sealed, "$[0]", "variant").try_cast(shape))
+    return F.when(intact, F.try_variant_get(sealed, "$[0]", shape.json()))
 
 
 def object_shape(schema: T.StructType) -> T.StructType:

@@ -21,6 +21,7 @@ from tickhouse.functions.json_fields import (
 from tickhouse.schemas import DEVICE_READING, EVENT_RECORD
 
 RECORD_CHANNEL, BATCH_CHANNEL = "record", "batch"
+REJECTION_COLUMNS = ("message_offset", "error_text")
 
 
 class Ingested(NamedTuple):
@@ -37,20 +38,34 @@ def on_channel(messages: DataFrame, channel: str) -> DataFrame:
 
 def json_record_ingest(messages: DataFrame, schema: StructType = EVENT_RECORD) -> Ingested:
     """Accept, as one typed row, every message whose payload is one object that fits ``schema``."""
-    record = F.col("record")
-    parsed = _parsed(messages, record=object_shape(schema))
-    valid, rejected = _sorted_out(parsed, object_error(record, schema))
-    return Ingested(valid.select("message_offset", *typed_fields(record, schema)), rejected)
+    return _sorted_out(decode_records(messages, schema))
 
 
 def json_array_ingest(messages: DataFrame, schema: StructType = DEVICE_READING) -> Ingested:
     """Accept, as a row per element, every message whose payload is an array of fitting objects."""
-    parsed = _parsed(messages, elements=ArrayType(object_shape(schema)))
-    valid, rejected = _sorted_out(parsed, _array_error(F.col("elements"), schema))
-    elements = valid.select("message_offset", F.posexplode("elements").alias("place", "element"))
+    return _sorted_out(decode_arrays(messages, schema))
+
+
+def decode_records(messages: DataFrame, schema: StructType = EVENT_RECORD) -> DataFrame:
+    """Each message's typed fields, which count only if it has no ``error_text``."""
+    record = F.col("record")
+    error = object_error(record, schema).alias("error_text")
+    parsed = _parsed(messages, record=object_shape(schema))
+    return parsed.select("message_offset", *typed_fields(record, schema), error)
+
+
+def decode_arrays(messages: DataFrame, schema: StructType = DEVICE_READING) -> DataFrame:
+    """A typed row for each element of a message, or else one row with its ``error_text``."""
+    elements, failed = F.col("elements"), F.col("error_text").isNotNull()
+    listed = F.posexplode_outer(F.when(~failed, elements)).alias("place", "element")
     element_no = (F.col("place") + 1).alias("element_no")
-    fields = typed_fields(F.col("element"), schema)
-    return Ingested(elements.select("message_offset", element_no, *fields), rejected)
+    return (
+        _parsed(messages, elements=ArrayType(object_shape(schema)))
+        .select("*", computed_once(error_text=_array_error(elements, schema)))
+        .select("message_offset", "error_text", listed)
+        .where(failed | F.col("place").isNotNull())
+        .select("message_offset", element_no, *typed_fields(F.col("element"), schema), "error_text")
+    )
 
 
 def ingest_receipts(
@@ -80,11 +95,10 @@ def ingest_receipts(
     )
 
 
-def _sorted_out(parsed: DataFrame, error: Column) -> Ingested:
-    checked = parsed.select("*", computed_once(error_text=error))
+def _sorted_out(decoded: DataFrame) -> Ingested:
     valid = F.col("error_text").isNull()
-    rejected = checked.where(~valid).select("message_offset", "error_text")
-    return Ingested(checked.where(valid), rejected)
+    rejected = decoded.where(~valid).select(*REJECTION_COLUMNS)
+    return Ingested(decoded.where(valid).drop("error_text"), rejected)
 
 
 def _parsed(messages: DataFrame, **shapes: DataType) -> DataFrame:

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickhouse.operators import messages as decoding
-from tickhouse.session import run_together
-from tickhouse.sources.warehouse import Warehouse
-from tickhouse.streaming.runner import for_each_batch, stream_to_table
+from tickhouse.sources.warehouse import COMMIT_VERSION, Warehouse
+from tickhouse.streaming.runner import Destination, split_stream
 
 EVENTS = "trading_events"
 PROCESSED_EVENTS = "processed_events"
 DEVICE_READINGS = "device_readings"
 
+_PROCESSED_COMMENT = f"Every row appended to {EVENTS}."
+
 
 def ingest_events(
     messages: DataFrame, location: str, prefix: str = "", schema: str | None = None
@@ -23,43 +24,42 @@ def ingest_events(
     """
     warehouse = Warehouse(messages.sparkSession, location, prefix, schema)
     records = decoding.on_channel(messages, decoding.RECORD_CHANNEL)
-    _store(warehouse, decoding.json_record_ingest(records), EVENTS)
-
-    processed = warehouse.stored(PROCESSED_EVENTS)
-
-    def copy(batch: DataFrame, batch_id: int) -> None:
-        version = F.lit(batch_id).cast("bigint")
-        processed.append(batch.withColumn("_commit_version", version), batch_id)
+    columns = _store(warehouse, decoding.decode_records(records), EVENTS).schema
 
-    events = warehouse.spark.readStream.table(warehouse.identifier(EVENTS))
-    for_each_batch(events, warehouse.checkpoint(PROCESSED_EVENTS), copy)
-    return processed.read_or_empty(events.schema).drop("_commit_version")
+    # The copy mirrors the event table version by version, so its own version is its progress.
+    events, processed = warehouse.stored(EVENTS), warehouse.stored(PROCESSED_EVENTS)
+    for version in range(processed.next_version(), events.next_version()):
+        processed.append(events.appended_by(version), version)
+    return warehouse.publish_appended(PROCESSED_EVENTS, columns, _PROCESSED_COMMENT)
 
 
 def processed_event_feed(warehouse: Warehouse, since_version: int = 0) -> DataFrame:
     """The processed table's changes from a version on. It is append-only, so all are inserts."""
-    rows = warehouse.stored(PROCESSED_EVENTS).read()
-    newer = rows.where(F.col("_commit_version") >= since_version)
+    # A consumer may run in another session, whose catalog does not know the table yet.
+    columns = warehouse.stored(PROCESSED_EVENTS).commit().schema
+    warehouse.publish_appended(PROCESSED_EVENTS, columns, _PROCESSED_COMMENT)
+    newer = warehouse.table_scan(PROCESSED_EVENTS).where(F.col(COMMIT_VERSION) >= since_version)
     return newer.withColumn("_change_type", F.lit("insert"))
 
 
 def ingest_device_readings(messages: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append the readings of new, valid batch messages to their table, and return it."""
     batches = decoding.on_channel(messages, decoding.BATCH_CHANNEL)
-    return _store(warehouse, decoding.json_array_ingest(batches), DEVICE_READINGS)
+    return _store(warehouse, decoding.decode_arrays(batches), DEVICE_READINGS)
 
 
 def rejected_messages(warehouse: Warehouse, name: str) -> DataFrame:
     """The offset and error of every message that was meant for the table ``name`` but refused."""
-    return warehouse.table_scan(f"{name}_rejected")
+    return warehouse.stored(f"{name}_rejected").read()
 
 
-def _store(warehouse: Warehouse, ingested: decoding.Ingested, name: str) -> DataFrame:
-    accepted, rejected = ingested
-    errors = f"{name}_rejected"
-    table, _ = run_together(
-        warehouse.spark,
-        lambda: stream_to_table(accepted, warehouse, name, "The content of accepted messages."),
-        lambda: stream_to_table(rejected, warehouse, errors, "Why messages were refused."),
+def _store(warehouse: Warehouse, decoded: DataFrame, name: str) -> DataFrame:
+    content = decoded.drop("error_text").columns
+    accepted, _ = split_stream(
+        decoded,
+        warehouse,
+        F.col("error_text").isNull(),
+        Destination(name, content, "The content of accepted messages."),
+        Destination(f"{name}_rejected", decoding.REJECTION_COLUMNS, "Why messages were refused."),
     )
-    return table
+    return accepted

@@ -16,11 +16,10 @@ from tickhouse.queries.shared_sql import (
     SALES_WITH_GEOGRAPHY,
     utc_day,
 )
-from tickhouse.sizing import use_all_cores
 from tickhouse.sources.tables import read_table
 from tickhouse.sources.warehouse import Warehouse
 from tickhouse.streaming import corrections, event_tables, monitors, totals
-from tickhouse.streaming.replay import deliveries, replay
+from tickhouse.streaming.replay import replay
 
 _ACTIVITY_INPUTS = ("committed_at", "timestamp_utc", "flag_suspicious", "quantity")
 
@@ -41,15 +40,11 @@ def _run_on_events(
 def event_stream_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the event table as it stood in mid-February, then copy what was appended since."""
     warehouse, events = Warehouse.in_scratch(spark), _events(spark, data_dir)
-    source = warehouse.create_typed_table(
-        "trading_events", events.schema, "Order events as committed."
-    )
-    appended = deliveries(events, "committed_at", cut=utc_midnight(dt.date(2026, 2, 16)))
-    for run_no, delivery in enumerate(appended, start=1):
-        use_all_cores(delivery).write.insertInto(source)
-        copied = event_tables.stream_table_copy(
-            warehouse, "trading_events", "processed_events", run_no
-        )
+    source, cut = "trading_events", utc_midnight(dt.date(2026, 2, 16))
+    warehouse.create_typed_table(source, events.schema, "Order events as committed.")
+    appends = replay(events, "committed_at", cut, folder=warehouse.path(source))
+    for run_no, _ in enumerate(appends, start=1):
+        copied = event_tables.stream_table_copy(warehouse, source, "processed_events", run_no)
     return copied
 
 

@@ -12,7 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+# The JVM only interprets a longer method, so Spark should rather split the stage that needs one.
+COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 DEFAULT_SETTINGS = {
+    **COMPILABLE_METHODS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -67,6 +71,16 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[None]:
+    """Keep the rows of ``df`` for the length of a block. A lost part is computed again."""
+    df.persist()
+    try:
+        yield
+    finally:
+        df.unpersist()
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps at the same time and return their results in order.
 

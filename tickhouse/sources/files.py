@@ -1,4 +1,4 @@
-"""Small metadata files, on whichever Hadoop file system their path names."""
+"""Folders and small metadata files, on whichever Hadoop file system their path names."""
 
 import json
 import uuid
@@ -24,6 +24,14 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new path on the same file system."""
+    file_system, path = _resolve(spark, target)
+    file_system.mkdirs(path.getParent())
+    if not file_system.rename(_resolve(spark, source)[1], path):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 class NumberedDocuments:
     """A folder of JSON documents numbered 0, 1, 2, ... that are written once and never changed."""
 

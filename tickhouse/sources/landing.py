@@ -14,6 +14,7 @@ from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,12 +33,13 @@ _DRAFT_PREFIX = ".landing-"
 def many_small_files(spark: SparkSession) -> AbstractContextManager:
     """Settings for a block that reads a landing folder, unless the session has its own.
 
-    Spark would otherwise give a task 32 files at most, however small, and look up each file of a
-    micro-batch in a task of its own.
+    Spark would otherwise give a task 32 files at most, however small, look up each file of a
+    micro-batch in a task of its own, and ask the file system where the blocks of each one lie.
     """
     cores = spark.sparkContext.defaultParallelism
     settings = {
         "spark.sql.files.openCostInBytes": "128k",
+        "spark.sql.sources.ignoreDataLocality": "true",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
     }
     return default_settings(spark, settings)
@@ -74,7 +76,8 @@ def write_pieces(
     """
     spark = rows.sparkSession
     make_folder(spark, folder)
-    pieces = rows.select(shard, name, piece.cast("binary")).toDF("shard", "name", "piece")
+    path, content = F.concat_ws("/", shard, name), F.coalesce(piece.cast("binary"), F.lit(b""))
+    pieces = rows.select(path.alias("path"), content.alias("piece"))
     write = partial(_write_files, qualified(spark, folder), header.encode())
     pieces.mapInArrow(write, "files long").write.save(format="noop", mode="append")
 
@@ -120,9 +123,10 @@ def _write_files(
     location: str, header: bytes, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     file_system, root = _open_folder(location)
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    runs = itertools.chain.from_iterable(map(_joined_pieces, batches))
     written = 0
-    for (shard, name), pieces in itertools.groupby(rows, itemgetter(0, 1)):
+    for path, pieces in itertools.groupby(runs, itemgetter(0)):
+        shard, _, name = path.partition("/")
         target = f"{root}/{shard}/{_stored_name(name)}"
         if file_system.get_file_info(target).is_file:
             continue
@@ -130,13 +134,21 @@ def _write_files(
         draft = f"{root}/{shard}/{_DRAFT_PREFIX}{uuid.uuid4().hex}"
         with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
             stream.write(header)
-            for *_, piece in pieces:
-                stream.write(piece or b"")
+            for _, piece in pieces:
+                stream.write(piece)
         file_system.move(draft, target)
         written += 1
     yield pa.record_batch({"files": [written]})
 
 
+def _joined_pieces(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
+    """The path and content of each run of rows for one file, joined without a loop over rows."""
+    runs, pieces = pc.run_end_encode(batch["path"]), batch["piece"]
+    lists = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], pieces)
+    contents = pc.binary_join(lists, pa.scalar(b"", pieces.type))
+    return zip(runs.values.to_pylist(), contents.to_pylist())
+
+
 def _list_entries(
     location: str, recursive: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

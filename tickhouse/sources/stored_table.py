@@ -7,17 +7,18 @@ leaves the table as it was and running readers are not disturbed. A table has on
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickhouse.functions.columns import same_keys
+from tickhouse.session import default_settings
 from tickhouse.sizing import estimated_bytes
-from tickhouse.sources.files import NumberedDocuments, qualified
+from tickhouse.sources.files import NumberedDocuments, make_folder, move_folder, qualified
 
 # An upsert that would leave more folders than this merges the updates, for cheap reads. The first
 # folder is rewritten with them only once they have outgrown it.
@@ -90,6 +91,28 @@ class StoredTable:
         if (version := self._pending(version)) is not None:
             self._write(rows, version, self._folders_before(version))
 
+    @staticmethod
+    def append_routed(
+        rows: DataFrame, route: Column, targets: Mapping["StoredTable", StructType], version: int
+    ) -> None:
+        """Append each row to one of several tables, computing and writing it only once.
+
+        ``route`` is the place of the row's table in ``targets``, which also gives the columns that
+        each table shows. If a failure leaves some tables behind, a replay completes just those.
+        """
+        first, spark = next(iter(targets)), rows.sparkSession
+        staging = f"{first.location}/_staging/{uuid.uuid4().hex}"
+        # With a writer to spare, a task keeps a file open per table and need not sort its rows.
+        writers = {"spark.sql.maxConcurrentOutputFileWriters": str(len(targets) + 1)}
+        with default_settings(spark, writers):
+            rows.withColumn("_route", route).write.parquet(staging, partitionBy="_route")
+        for place, (table, schema) in enumerate(targets.items()):
+            if table._pending(version) is not None:
+                share, folder = f"{staging}/_route={place}", table._new_folder(version)
+                make_folder(spark, share)
+                move_folder(spark, share, folder)
+                table._commit(version, schema, [*table._folders_before(version), folder])
+
     def upsert(self, rows: DataFrame, keys: Sequence[str], version: int | None = None) -> None:
         """Add or replace rows by ``keys``, writing only those rows. Each key may come once."""
         if (version := self._pending(version)) is None:
@@ -125,11 +148,19 @@ class StoredTable:
         keys: Sequence[str] = (),
         partition_by: Sequence[str] = (),
     ) -> None:
-        name = f"v{version}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.location}/{name}", partitionBy=list(partition_by) or None)
+        folder = self._new_folder(version)
+        rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+        self._commit(version, rows.schema, [*kept, folder], keys)
+
+    def _new_folder(self, version: int) -> str:
+        return f"{self.location}/v{version}-{uuid.uuid4().hex[:12]}"
+
+    def _commit(
+        self, version: int, schema: StructType, folders: Sequence[str], keys: Sequence[str] = ()
+    ) -> None:
         document = {
-            "schema": rows.schema.toNullable().jsonValue(),
-            "folders": [*(folder.rpartition("/")[2] for folder in kept), name],
+            "schema": schema.toNullable().jsonValue(),
+            "folders": [folder.rpartition("/")[2] for folder in folders],
             "keys": list(keys),
         }
         self._commits.write(version, document)

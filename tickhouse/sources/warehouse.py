@@ -4,7 +4,7 @@ import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tickhouse.functions.columns import quoted
 from tickhouse.session import scratch_folder
@@ -12,6 +12,9 @@ from tickhouse.sources.files import make_folder, qualified
 from tickhouse.sources.saved_schema import SavedSchema
 from tickhouse.sources.stored_table import StoredTable
 
+# The partition column of an appended table, which tells by which write a row came.
+COMMIT_VERSION = "_commit_version"
+
 
 def published_name(name: str, alias: str | None = None, prefix: str | None = None) -> str:
     """The trimmed alias, or else the name, behind ``prefix_`` if there is a prefix."""
@@ -101,8 +104,28 @@ class Warehouse:
                 # Dropping an external table frees its name and leaves its files alone.
                 self.spark.sql(f"DROP TABLE {identifier}")
             self._create(name, df.schema, comment, folder, partition_by)
+            if partition_by:
+                catalog.recoverPartitions(identifier)
         return self.table_scan(name)
 
+    def publish_appended(self, name: str, schema: StructType, comment: str) -> DataFrame:
+        """Let SQL see all that was appended to the stored table ``name``, and read it back.
+
+        The catalog table is created if it is absent. Each append becomes a partition, so a reader
+        who asks for a range of ``_commit_version`` opens no other files.
+        """
+        table, identifier = self.stored(name), self.identifier(name)
+        versioned = StructType([*schema, StructField(COMMIT_VERSION, LongType())])
+        make_folder(self.spark, table.location)
+        self._create(name, versioned, comment, table.location, [COMMIT_VERSION])
+        if table.next_version():
+            partitions = " ".join(
+                f"PARTITION ({COMMIT_VERSION} = {version}) LOCATION {_literal(folder)}"
+                for version, folder in enumerate(table.commit().folders)
+            )
+            self.spark.sql(f"ALTER TABLE {identifier} ADD IF NOT EXISTS {partitions}")
+        return self.table_scan(name).drop(COMMIT_VERSION)
+
     def publish_model(
         self,
         df: DataFrame,
@@ -148,8 +171,6 @@ class Warehouse:
             f"CREATE TABLE IF NOT EXISTS {self.identifier(name)} ({schema.toNullable().toDDL()}) "
             f"USING parquet {layout} LOCATION {_literal(location)} COMMENT {_literal(comment)}"
         )
-        if partition_by:
-            self.spark.catalog.recoverPartitions(self.identifier(name))
 
 
 def _literal(text: str) -> str:

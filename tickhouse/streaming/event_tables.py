@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from tickhouse.operators.events import EVENT_RULES, first_deliveries
 from tickhouse.operators.quality import Rule, broken_rules
 from tickhouse.operators.skew import narrowed_to
-from tickhouse.session import run_together
 from tickhouse.sources.stored_table import StoredTable
 from tickhouse.sources.warehouse import Warehouse
-from tickhouse.streaming.runner import for_each_batch, stream_to_table
+from tickhouse.streaming.runner import Destination, for_each_batch, split_stream, stream_to_table
 
 
 def stream_table_copy(
@@ -33,18 +32,15 @@ def validate_events(
 ) -> DataFrame:
     """Send each streamed event to ``valid_events`` or, with its reasons, to the quarantine.
 
-    Each table keeps its own progress, so neither loses or doubles rows when the other fails.
     Returns the quarantine.
     """
     checked = events.withColumn("broken_rules", broken_rules(rules))
-    is_valid = F.col("broken_rules").isNull()
-    valid, invalid = checked.where(is_valid).drop("broken_rules"), checked.where(~is_valid)
-    _, quarantine = run_together(
-        warehouse.spark,
-        lambda: stream_to_table(valid, warehouse, "valid_events", "Events that meet every rule."),
-        lambda: stream_to_table(
-            invalid, warehouse, "quarantined_events", "Events that break a rule."
-        ),
+    _, quarantine = split_stream(
+        checked,
+        warehouse,
+        F.col("broken_rules").isNull(),
+        Destination("valid_events", events.columns, "Events that meet every rule."),
+        Destination("quarantined_events", checked.columns, "Events that break a rule."),
     )
     return quarantine
 

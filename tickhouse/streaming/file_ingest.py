@@ -11,6 +11,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tickhouse.operators.drift import RESCUED_DATA, bind_columns, bound_schema, new_columns
 from tickhouse.schemas import TEXT
+from tickhouse.session import cached
 from tickhouse.sources.csv_files import scan_csv_files, split_csv_files
 from tickhouse.sources.landing import many_small_files
 from tickhouse.sources.typed_csv import stream_csv_rows
@@ -96,15 +97,12 @@ def _load(
         rescued_column = RESCUED_DATA
 
     def load_batch(files: DataFrame, batch_id: int) -> None:
-        files.persist()
-        try:
+        with cached(files):
             headers, records = split_csv_files(files)
             if widen and (added := new_columns(headers, schema.names)):
                 saved.save(StructType([*schema, *(StructField(column, TEXT) for column in added)]))
                 raise NewColumnsFound(added)
             table.append(bind_columns(records, schema, rescued_column), batch_id)
-        finally:
-            files.unpersist()
 
     with many_small_files(warehouse.spark):
         files = scan_csv_files(warehouse.spark, landing, streaming=True)

@@ -1,31 +1,45 @@
 """Feeding stored history to an incremental job, as for a backfill."""
 
 import datetime as dt
+import math
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickhouse.session import scratch_folder
-from tickhouse.sizing import use_all_cores
+
+MIN_FILE_ROWS = 1_000
 
 
 def deliveries(rows: DataFrame, arrival: str, cut: dt.datetime | None = None) -> list[DataFrame]:
     """Split rows into those whose ``arrival`` is before ``cut``, and all the others.
 
-    ``arrival`` is a timestamp or integer column. The cut is near its median by default.
+    ``arrival`` is a timestamp or integer column. The cut is halfway through its range by default.
+    Either filter reaches the scan.
     """
-    if cut is not None:
-        early = F.col(arrival) < cut
-    else:
-        moment = F.col(arrival).cast("bigint")
-        early = moment < F.lit(rows.agg(F.percentile_approx(moment, 0.5, 100)).first()[0])
+    early = F.col(arrival) < (_halfway(rows, arrival) if cut is None else cut)
     return [rows.where(early), rows.where(~early | F.col(arrival).isNull())]
 
 
-def replay(rows: DataFrame, arrival: str) -> Iterator[DataFrame]:
-    """Append the :func:`deliveries` to a new folder, yielding a stream over it after each."""
-    folder = scratch_folder(rows.sparkSession, "replay")
-    for delivery in deliveries(rows, arrival):
-        use_all_cores(delivery).write.parquet(folder, mode="append")
-        yield rows.sparkSession.readStream.schema(rows.schema).parquet(folder)
+def replay(
+    rows: DataFrame, arrival: str, cut: dt.datetime | None = None, folder: str | None = None
+) -> Iterator[DataFrame]:
+    """Append the :func:`deliveries` to a folder, new by default, and yield its stream after each.
+
+    A small delivery is cut into enough files for all cores to read, which needs no shuffle.
+    """
+    spark = rows.sparkSession
+    folder = folder or scratch_folder(spark, "replay")
+    parts = deliveries(rows, arrival, cut)
+    files = len(parts) * spark.sparkContext.defaultParallelism
+    file_rows = max(MIN_FILE_ROWS, math.ceil(rows.count() / files))
+    for delivery in parts:
+        delivery.write.option("maxRecordsPerFile", file_rows).parquet(folder, mode="append")
+        yield spark.readStream.schema(rows.schema).parquet(folder)
+
+
+def _halfway(rows: DataFrame, arrival: str) -> Column:
+    first, last = rows.agg(*(end(arrival).cast("bigint") for end in (F.min, F.max))).first()
+    middle = None if first is None else (first + last + 1) // 2
+    return F.lit(middle).cast(rows.schema[arrival].dataType)

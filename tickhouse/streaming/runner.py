@@ -1,12 +1,15 @@
 """Running a stream until it has caught up. Its checkpoint lets the next run resume from there."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickhouse.session import default_settings
+from tickhouse.session import COMPILABLE_METHODS, default_settings
+from tickhouse.sources.stored_table import StoredTable
 from tickhouse.sources.warehouse import Warehouse
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -14,6 +17,14 @@ BatchHandler = Callable[[DataFrame, int], None]
 _SPARK = "org.apache.spark.sql.execution.streaming"
 
 
+class Destination(NamedTuple):
+    """A table that receives some columns of some rows of a stream."""
+
+    name: str
+    columns: Sequence[str]
+    comment: str
+
+
 def stream_to_table(rows: DataFrame, warehouse: Warehouse, name: str, comment: str) -> DataFrame:
     """Append a stream's new rows exactly once to a table, created if absent, and return it."""
     identifier = warehouse.create_typed_table(name, rows.schema, comment)
@@ -23,6 +34,23 @@ def stream_to_table(rows: DataFrame, warehouse: Warehouse, name: str, comment: s
     return warehouse.table_scan(name)
 
 
+def split_stream(
+    rows: DataFrame, warehouse: Warehouse, passes: Column, passed: Destination, failed: Destination
+) -> list[DataFrame]:
+    """Append each new row exactly once to one of two tables, in one pass, and return both."""
+    schemas = {target.name: rows.select(*target.columns).schema for target in (passed, failed)}
+    tables = {warehouse.stored(name): schema for name, schema in schemas.items()}
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        StoredTable.append_routed(batch, F.when(passes, 0).otherwise(1), tables, batch_id)
+
+    for_each_batch(rows, warehouse.checkpoint(passed.name), append)
+    return [
+        warehouse.publish_appended(target.name, schemas[target.name], target.comment)
+        for target in (passed, failed)
+    ]
+
+
 def for_each_batch(
     rows: DataFrame, checkpoint: str, handle: BatchHandler, output_mode: str = "append"
 ) -> None:
@@ -61,8 +89,9 @@ def _catch_up(
 
 
 def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
-    # Late rows always count, so state never expires. It is kept on disk rather than on the heap.
     settings = {
+        **COMPILABLE_METHODS,
+        # Late rows always count, so state never expires. It is kept on disk, not on the heap.
         "spark.sql.streaming.stateStore.providerClass": f"{_SPARK}.state.RocksDBStateStoreProvider",
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
