@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import INF, NAN, assert_same_rows, at, day, make_table, rows
-from tickhouse.operators import market, quality
-from tickhouse.plans import checked_tables, market_refresh, report_refresh
+from tickhouse.operators import market, quality, reconciliation
+from tickhouse.plans import checked_tables, market_refresh, market_update, report_refresh
 from tickhouse.plans.late_files import refresh_daily_summary
 from tickhouse.schemas import STATISTICS_MEASURES, STATISTICS_RECORD
 from tickhouse.sources.typed_csv import land_csv_rows
@@ -179,6 +179,47 @@ def test_the_refresh_resumes_and_fails_safely(spark, stats, tmp_path):
         assert rows(warehouse.table_scan(name), "product_code") == [("P",), ("Q",)]
 
 
+def test_an_update_restates_only_touched_dates_and_equals_a_rebuild(warehouse, stats, tmp_path):
+    landing = str(tmp_path / "landing")
+
+    def update(source_file, *records):
+        delivery = stats(*(record | {"source_file": source_file} for record in records))
+        land_csv_rows(delivery.drop("landed_at"), landing)
+        return market_update.update_market(warehouse, landing)
+
+    update("a.csv", {"volume_eur": 5.0}, {"volume_eur": 1.0, "report_date": day("0001-01-01")})
+    ranking = update("b.csv", {"volume_eur": -3.0}, {"volume_eur": 4.0, "product_code": "Q"})
+    restated = warehouse.stored(market_update.TOP_MOVERS).appended_by(1)
+    assert rows(restated, "report_date", "volume_rank", "product_code") == [
+        (MONDAY, 1, "Q"),
+        (MONDAY, 2, "P"),
+    ]
+    log = checked_tables.rule_log(warehouse, market_update.TRADING)
+    assert ("valid_volume_eur", 1, 1, 0) in rows(log, *COUNTS)
+
+    rebuilt = market_refresh.refresh_market(warehouse.spark, landing, warehouse.location)
+    assert rows(ranking) == rows(rebuilt)
+    with pytest.raises(Exception, match="valid_report_date"):
+        update("c.csv", {"volume_eur": 9.0}, {"report_date": None})
+    for name in ("category_summary", "product_performance", "top_movers"):
+        current = warehouse.stored(f"current_{name}").read()
+        assert rows(current) == rows(warehouse.table_scan(f"gold_{name}"))
+
+
+def test_a_file_counts_as_resent_only_with_the_same_rows_equally_often(stats):
+    one, two = {"volume_eur": NAN}, {"product_name": ""}
+    files = {
+        "a": [one, one, two],
+        "reordered": [two, one, one],
+        "other repeats": [one, two, two],
+        "null for NaN": [{}, {}, two],
+        "other column": [one, one, {"category": ""}],
+    }
+    raw = stats(*(row | {"source_file": name} for name, held in files.items() for row in held))
+    resent = reconciliation.resent_files(raw)
+    assert rows(resent, "source_file", "original_file", "row_count") == [("reordered", "a", 3)]
+
+
 def test_late_files_rewrite_only_the_groups_they_affect(warehouse, stats):
     early = [{"traded_contracts": 1.0}, {"traded_contracts": 2.0, "report_date": TUESDAY}]
     late = {"traded_contracts": 4.0, "report_date": TUESDAY, "landed_at": at("2026-01-20")}

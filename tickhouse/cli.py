@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 import tickhouse.queries
 from tickhouse.operators.cleaning import BAD_CODES
 from tickhouse.plans import csv_loads, market_refresh, message_ingest, report_refresh, sales_reports
+from tickhouse.plans.market_update import update_market
 from tickhouse.schemas import TABLES
 from tickhouse.session import build_session
 from tickhouse.sources.tables import read_table
@@ -85,6 +86,12 @@ def _refresh_market(spark: SparkSession, args: Namespace) -> DataFrame:
     )
 
 
+def _update_market(spark: SparkSession, args: Namespace) -> DataFrame:
+    """load new statistics files and restate only the dates that they touch"""
+    warehouse, bad_codes = _warehouse(spark, args), args.bad_code or BAD_CODES
+    return update_market(warehouse, args.landing, bad_codes, not args.split_files)
+
+
 def _refresh_reports(spark: SparkSession, args: Namespace) -> DataFrame:
     """rebuild the report tables from spreadsheet workbooks"""
     sheet_rows = read_workbooks(spark, args.landing)
@@ -150,13 +157,14 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     command("query", _query, "data", stores=False).add_argument("name", type=_query_named)
-    market = command("refresh-market", _refresh_market, "landing")
-    market.add_argument(
-        "--bad-code", action="append", help="a code that marks headings; repeatable"
-    )
-    market.add_argument(
-        "--split-files", action="store_true", help="no field spans lines, so tasks can share a file"
-    )
+    for name, run in (("refresh-market", _refresh_market), ("update-market", _update_market)):
+        market = command(name, run, "landing")
+        market.add_argument(
+            "--bad-code", action="append", help="a code that marks headings; repeatable"
+        )
+        market.add_argument(
+            "--split-files", action="store_true", help="no field spans lines, so tasks share files"
+        )
     command("refresh-reports", _refresh_reports, "landing")
     command("refresh-sales", _refresh_sales, "data")
     load = command("load-csv", _load_csv, "landing")

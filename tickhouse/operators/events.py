@@ -1,9 +1,12 @@
 """Trading events: removing redeliveries, and the figures drawn from fills."""
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickhouse.functions.dates import utc_date
+from tickhouse.functions.dates import epoch_micros, micros, utc_date
 from tickhouse.functions.numbers import PRICE, is_finite_positive, price_value
 from tickhouse.operators.quality import DROP, Rule
 from tickhouse.operators.ranking import top_per_group
@@ -11,6 +14,8 @@ from tickhouse.operators.ranking import top_per_group
 BUY, SELL = "BUY", "SELL"
 BASIS_POINTS = 10_000
 POSITION_KEYS = ("participant_id", "instrument_isin")
+# Candidates for a watermark, from a minute to a week.
+DELAYS = tuple(dt.timedelta(minutes=minutes) for minutes in (1, 10, 60, 360, 1_440, 10_080))
 
 EVENT_RULES = (
     Rule("has_timestamp", "timestamp_utc IS NOT NULL", DROP),
@@ -79,6 +84,28 @@ def venue_fill_quality(events: DataFrame) -> DataFrame:
     )
 
 
+def event_lateness(events: DataFrame, delays: Sequence[dt.timedelta] = DELAYS) -> DataFrame:
+    """How many of each venue's dated rows were committed more than each of ``delays`` late.
+
+    A watermark bounds the state of a stream by dropping late rows. This shows what one would cost.
+    """
+    happened, committed = epoch_micros("timestamp_utc"), epoch_micros("committed_at")
+    late_counts = [
+        F.struct(
+            F.lit(int(delay.total_seconds())).cast("bigint").alias("delay_seconds"),
+            F.count_if(happened < committed - micros(delay)).alias("late_rows"),
+        )
+        for delay in delays
+    ]
+    return (
+        events.where(F.col("timestamp_utc").isNotNull())
+        .groupBy("venue")
+        .agg(F.count("*").alias("dated_rows"), F.array(*late_counts).alias("late_counts"))
+        .select("venue", "dated_rows", F.inline("late_counts"))
+        .withColumn("late_share", F.col("late_rows") / F.col("dated_rows"))
+    )
+
+
 def net_positions(events: DataFrame) -> DataFrame:
     """What each participant bought and sold per instrument. ``events`` holds each event once."""
     side, filled = F.col("side"), F.col("filled_quantity")

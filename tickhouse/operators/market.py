@@ -22,6 +22,7 @@ TRADING_RULES = (
 PRODUCT_RULES = (Rule("valid_product_code", "product_code IS NOT NULL", DROP),)
 
 CATEGORY_KEYS = ("report_date", "category", "sub_category")
+PERFORMANCE_KEYS = ("report_date", *PRODUCT_COLUMNS)
 
 # Each total of the category summary, and the daily measure that it adds up.
 CATEGORY_TOTALS = {
@@ -81,7 +82,7 @@ def category_summary(trading: DataFrame) -> DataFrame:
 
 def product_performance(trading: DataFrame) -> DataFrame:
     """Each product's daily volume beside its reported to-date figures and open interest."""
-    return trading.groupBy("report_date", *PRODUCT_COLUMNS).agg(
+    return trading.groupBy(*PERFORMANCE_KEYS).agg(
         F.sum("traded_contracts").alias("daily_contracts"),
         F.sum("volume_eur").alias("daily_volume_eur"),
         *(F.max(measure).alias(level) for level, measure in REPORTED_LEVELS.items()),

@@ -1,12 +1,16 @@
-"""Checks of the loaded rows against totals that the reports state themselves."""
+"""Checks for lost and doubled rows: against the reports' own totals, and between files."""
 
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickhouse.functions.columns import computed_once
 from tickhouse.functions.dates import truncate_date
 from tickhouse.operators.cleaning import BAD_CODES, has_product_code, is_subtotal, nan_to_null
+from tickhouse.operators.skew import salted_join
+from tickhouse.schemas import STATISTICS_RECORD
+from tickhouse.session import materialize
 
 # Reports print whole numbers, so anything up to a half is rounding.
 TOLERANCE = 0.5
@@ -57,5 +61,31 @@ def subtotal_reconciliation(
     return reported.withColumn("balanced", largest_gap <= tolerance)
 
 
+def resent_files(raw: DataFrame) -> DataFrame:
+    """The files that repeat an earlier one under another name, and so double all of its figures.
+
+    Files are alike if they hold the same rows equally often, in any order. They are compared by
+    sums of 120-bit row hashes, which add up across tasks, so no file is ever brought together.
+    """
+    digest = F.md5(F.to_json(F.struct(*STATISTICS_RECORD.names)))
+    halves = [F.conv(F.substring("digest", start, 15), 16, 10) for start in (1, 16)]
+    files = (
+        raw.select("source_file", "landed_at", computed_once(digest=digest))
+        .groupBy("source_file")
+        .agg(
+            F.min("landed_at").alias("landed_at"),
+            F.count("*").alias("row_count"),
+            F.array(*(F.sum(half.cast("decimal(28)")) for half in halves)).alias("fingerprint"),
+        )
+    )
+    files, content = materialize(files, "file-fingerprints"), ["row_count", "fingerprint"]
+    original = F.min(F.struct("landed_at", "source_file"))["source_file"].alias("original_file")
+    return (
+        salted_join(files, files.groupBy(*content).agg(original), content)
+        .where(F.col("source_file") != F.col("original_file"))
+        .select("source_file", "landed_at", "original_file", "row_count")
+    )
+
+
 def _total(measure: Column) -> Column:
     return F.coalesce(F.sum(measure), F.lit(0.0))

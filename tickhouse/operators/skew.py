@@ -38,10 +38,15 @@ def may_occur_in(wanted: DataFrame, column: str) -> Column:
 
     A few values are listed, so that a scan can skip files by them. With many, everything passes.
     """
-    values = wanted.select(column).distinct().take(MAX_LISTED_VALUES + 1)
-    if len(values) > MAX_LISTED_VALUES:
+    # Values travel as text, because Python's types cannot hold every date that Spark's can.
+    values = wanted.select(column).distinct().select(F.col(column).cast("string"))
+    listed = values.take(MAX_LISTED_VALUES + 1)
+    if len(listed) > MAX_LISTED_VALUES:
         return F.lit(True)
-    return F.col(column).isin([value for (value,) in values])
+    texts, data_type = [text for (text,) in listed], dict(wanted.dtypes)[column]
+    if data_type == "string":
+        return F.col(column).isin(texts)
+    return F.col(column).isin([F.lit(text).cast(data_type) for text in texts])
 
 
 def salted_join(

@@ -18,12 +18,18 @@ _RULE_LOG = """checked_at timestamp, rule_name string, on_violation string,
 def store_checked(warehouse: Warehouse, checked: CheckedRows, name: str, comment: str) -> DataFrame:
     """Replace a table with checked rows, and add the counts of this refresh to its rule log."""
     stored = warehouse.materialize_view(checked.rows, name, comment)
-    log = NumberedDocuments(warehouse.spark, _log_folder(warehouse, name))
-    checked_at = dt.datetime.now(dt.timezone.utc).isoformat()
-    log.write(log.count(), [counts | {"checked_at": checked_at} for counts in checked.counts()])
+    _log_counts(warehouse, checked, name)
     return stored
 
 
+def append_checked(warehouse: Warehouse, checked: CheckedRows, name: str, version: int) -> None:
+    """Append one batch of checked rows and log its counts, unless that batch is stored already."""
+    table = warehouse.stored(name)
+    if version != table.next_version() - 1:
+        table.append(checked.rows, version)
+        _log_counts(warehouse, checked, name)
+
+
 def rule_log(warehouse: Warehouse, name: str) -> DataFrame:
     """How many rows passed and failed each rule of a table, for every refresh so far."""
     return warehouse.spark.read.schema(_RULE_LOG).json(_log_folder(warehouse, name))
@@ -52,5 +58,11 @@ def publish_valid_deliveries(
     )
 
 
+def _log_counts(warehouse: Warehouse, checked: CheckedRows, name: str) -> None:
+    log = NumberedDocuments(warehouse.spark, _log_folder(warehouse, name))
+    checked_at = dt.datetime.now(dt.timezone.utc).isoformat()
+    log.write(log.count(), [counts | {"checked_at": checked_at} for counts in checked.counts()])
+
+
 def _log_folder(warehouse: Warehouse, name: str) -> str:
     return f"{warehouse.path(name)}/rule_log"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickhouse.functions.dates import epoch_micros, from_epoch_micros
 from tickhouse.operators import market
 from tickhouse.operators.cleaning import BAD_CODES
+from tickhouse.operators.skew import may_occur_in
 from tickhouse.sources.warehouse import Warehouse
 
 
@@ -31,9 +32,7 @@ def refresh_daily_summary(
     is_new = F.lit(True)
     if version and (mark := _landed_through(table.read(version - 1))) is not None:
         is_new = F.col("landed_at") > from_epoch_micros(F.lit(mark))
-        # At most one value per calendar day; as a literal filter it lets the scan skip other dates.
-        dates = trading.where(is_new).select("report_date").distinct().collect()
-        trading = trading.where(F.col("report_date").isin([row.report_date for row in dates]))
+        trading = trading.where(may_occur_in(trading.where(is_new), "report_date"))
 
     groups = trading.groupBy(*market.CATEGORY_KEYS).agg(
         F.sum("traded_contracts").alias("total_contracts"),

@@ -13,6 +13,8 @@ from tickhouse.session import run_together
 from tickhouse.sources.warehouse import Warehouse
 from tickhouse.streaming.file_ingest import csv_stream_ingest
 
+RAW_STATISTICS = "bronze_daily_stats"
+
 
 def refresh_market(
     spark: SparkSession,
@@ -49,7 +51,7 @@ def ingest_statistics(
     """
     comment = "Daily exchange statistics exactly as the files delivered them."
     return csv_stream_ingest(
-        warehouse, landing, "bronze_daily_stats", STATISTICS_RECORD, comment, quoted_line_breaks
+        warehouse, landing, RAW_STATISTICS, STATISTICS_RECORD, comment, quoted_line_breaks
     )
 
 

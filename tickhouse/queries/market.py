@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tickhouse.functions.dates import utc_midnight
 from tickhouse.operators import cleaning, market, reconciliation
-from tickhouse.plans import late_files, market_refresh
+from tickhouse.plans import late_files, market_refresh, market_update
 from tickhouse.queries.shared_sql import DATED_TRADING, IS_PRODUCT, PRODUCTS, TRADING, WITHOUT_NAN
+from tickhouse.schemas import STATISTICS_RECORD
 from tickhouse.session import scratch_folder
 from tickhouse.sources.tables import read_table
 from tickhouse.sources.typed_csv import land_csv_rows
@@ -121,6 +122,18 @@ def market_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 MARKET_REFRESH_JOB_SQL = f"{TOP_MOVERS_SQL} ORDER BY volume_rank, report_date"
 
 
+def market_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the dated statistics in two deliveries, restating the ranking of the days in each."""
+    warehouse, landing = Warehouse.in_scratch(spark), scratch_folder(spark, "landing")
+    for delivery in deliveries(market.dated(_statistics(spark, data_dir)), "landed_at"):
+        land_csv_rows(delivery.drop("landed_at"), landing)
+        ranking = market_update.update_market(warehouse, landing)
+    return ranking
+
+
+MARKET_INCREMENTAL_REFRESH_SQL = MARKET_REFRESH_JOB_SQL
+
+
 def market_late_file_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise what had landed by mid-January, then upsert what the later files change."""
     warehouse, raw = Warehouse.in_scratch(spark), _statistics(spark, data_dir)
@@ -262,3 +275,20 @@ SELECT product_code, (row_number() OVER by_date)::INTEGER AS version_no,
        report_date AS valid_from, lead(report_date) OVER by_date AS valid_to
 FROM starts WINDOW by_date AS (PARTITION BY product_code ORDER BY report_date)
 """
+
+
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statistics files that repeat an earlier file under another name."""
+    return reconciliation.resent_files(_statistics(spark, data_dir))
+
+
+RESENT_FILES_SQL = f"""
+SELECT source_file, landed_at,
+       first(source_file) OVER (PARTITION BY content ORDER BY landed_at, source_file)
+           AS original_file,
+       len(content) AS row_count
+FROM (SELECT source_file, min(landed_at) AS landed_at,
+             list_sort(list(struct_pack({", ".join(STATISTICS_RECORD.names)}))) AS content
+      FROM daily_stats GROUP BY source_file)
+QUALIFY source_file <> original_file
+"""
