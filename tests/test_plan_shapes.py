@@ -63,6 +63,11 @@ def test_rankings_are_cut_before_their_shuffle(plan_of, query):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(query))
 
 
+def test_copies_of_an_event_are_cut_before_they_meet_the_changes(plan_of, as_if_large):
+    scan_to_first_shuffle = r"committed_at#\d+ ASC.*Partial\n((?!.*Exchange).*\n)*?.*trading_events"
+    assert re.search(scan_to_first_shuffle, plan_of(events.snapshot_change_feed))
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -61,6 +61,14 @@ def test_distinct_counts_equal_those_of_spark(as_if_large, facts, min_hot_rows):
     assert rows(found) == rows(expected)
 
 
+def test_a_hot_key_is_spread_even_if_it_comes_from_one_partition(spark, as_if_large):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 50)
+    spread = skew.spread_by(spark.range(0, 150_000, 1, 1).withColumn("key", key), ["key"])
+    tasks = spread.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+    counts = dict(rows(tasks))
+    assert counts.pop(-1) >= 4 and set(counts.values()) == {1}
+
+
 def test_a_filter_lists_few_values_and_lets_many_pass(spark, monkeypatch):
     monkeypatch.setattr(skew, "MAX_LISTED_VALUES", 3)
     passed = [spark.range(9).where(skew.may_occur_in(spark.range(n), "id")) for n in (0, 3, 4)]

@@ -32,6 +32,11 @@ def newest_changes(changes: DataFrame, *also_by: str) -> DataFrame:
     return ranked.drop("_rank")
 
 
+def named_by(changes: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """The events that any change names. All others stay as they are."""
+    return snapshot.join(changes.select("event_id").distinct(), "event_id", "left_semi")
+
+
 def apply_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """The ids and values of the events that remain after all ``changes``."""
     decided = newest_changes(changes).select("event_id", "change_op", _state_after().alias("new"))
@@ -61,13 +66,11 @@ def change_feed(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def change_log(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-    """The row images of every single change. A change that alters nothing gives no row.
-
-    ``snapshot`` need only hold the events that a change names.
-    """
+    """The row images of every single change. A change that alters nothing gives no row."""
     steps = valid_changes(changes).select("event_id", *CHANGE_ORDER, _state_after().alias("state"))
     # An event's stored values enter as a step without a time, which sorts before its changes.
-    history = steps.unionByName(_states(snapshot, "state"), allowMissingColumns=True).select(
+    starts = _states(named_by(changes, snapshot), "state")
+    history = steps.unionByName(starts, allowMissingColumns=True).select(
         "event_id", *CHANGE_ORDER, F.struct("state").alias("after")
     )
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from tickhouse.functions.columns import same_keys
+from tickhouse.functions.columns import quoted, same_keys
 from tickhouse.sizing import fits_broadcast, in_few_tasks, shuffle_partitions
 
 # A key with fewer rows than this is harmless in one task, whatever its share.
@@ -58,7 +58,7 @@ def salted_join(
 ) -> DataFrame:
     """``facts.join(lookup, keys, how)``, without sending a hot key of ``facts`` to one task.
 
-    If either side is small enough for Spark to broadcast, there is nothing to do. Otherwise the
+    If a side is small enough for Spark to broadcast it, there is nothing to do. Otherwise the
     facts of hot keys are dealt out over several salts, and only their lookup rows are repeated.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
@@ -66,21 +66,27 @@ def salted_join(
     keys = list(keys)
     if facts.select(keys).dtypes != lookup.select(keys).dtypes:
         raise TypeError(f"{keys} must have the same types on both sides, to hash alike")
-    salts = None if fits_broadcast(lookup) else tasks_needed(facts, keys, min_hot_rows)
+    broadcast = fits_broadcast(lookup) or (how == "inner" and fits_broadcast(facts))
+    salts = None if broadcast else tasks_needed(facts, keys, min_hot_rows)
     if salts is None:
         return facts.join(lookup, keys, how)
 
-    # A retried task deals its rows the same way. The partition id parts identical rows as well.
-    hashable = [field.name for field in facts.schema if not isinstance(field.dataType, MapType)]
-    dealt = F.pmod(F.hash(F.spark_partition_id(), *hashable), salts)
     repeated = F.explode(F.sequence(F.lit(0), salts - 1))
     return (
-        facts.withColumn("_salt", dealt)
+        _salted(facts, salts)
         .join(lookup.withColumn("_salt", repeated), [*keys, "_salt"], how)
         .drop("_salt")
     )
 
 
+def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring the rows of each key into one task, or into several if the key is hot."""
+    salts = tasks_needed(rows, keys)
+    if salts is None:
+        return rows.hint("rebalance", *keys)
+    return _salted(rows, salts).hint("rebalance", *keys, "_salt").drop("_salt")
+
+
 def aggregate_with_distinct_counts(
     rows: DataFrame,
     keys: Sequence[str],
@@ -120,7 +126,8 @@ def tasks_needed(
     One pass counts the rows per hash bucket. A bucket has at least the rows of each of its keys, so
     no hot key is missed, and the number of counts follows the cluster rather than the data.
     """
-    if fits_broadcast(rows):
+    # Copies compress well, so only a tiny input is sure to be harmless.
+    if fits_broadcast(rows, times=10):
         return None
     partitions = shuffle_partitions(rows)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(max(MIN_BUCKETS, BUCKETS_PER_TASK * partitions)))
@@ -134,3 +141,9 @@ def tasks_needed(
             cases[2 ** math.ceil(math.log2(size / limit))].append(number)
     spreads = [F.when(bucket.isin(numbers), tasks) for tasks, numbers in cases.items()]
     return F.coalesce(*spreads, F.lit(1)) if spreads else None
+
+
+def _salted(rows: DataFrame, salts: Column) -> DataFrame:
+    # A retried task deals its rows the same way. The partition id parts identical rows as well.
+    hashable = [quoted(f.name) for f in rows.schema if not isinstance(f.dataType, MapType)]
+    return rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *hashable), salts))

@@ -8,10 +8,10 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether ``df`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+def fits_broadcast(df: DataFrame, times: int = 1) -> bool:
+    """Whether ``df`` fits so many ``times`` into ``spark.sql.autoBroadcastJoinThreshold``."""
     settings = df.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(df) <= settings.autoBroadcastJoinThreshold()
+    return times * estimated_bytes(df) <= settings.autoBroadcastJoinThreshold()
 
 
 def use_all_cores(df: DataFrame, *unique_key: str, bytes_per_core: int = 32 << 20) -> DataFrame:
@@ -34,7 +34,7 @@ def shuffle_partitions(df: DataFrame) -> int:
 def in_few_tasks(df: DataFrame) -> DataFrame:
     """Let each task read many splits of a very large input, without a shuffle.
 
-    Every task hands on a sketch of its own, and one task merges them all. This keeps their number
-    in step with the cluster rather than with the data.
+    Every task hands on a sketch or histogram of its own, and they must all be merged. This keeps
+    their number in step with the cluster rather than with the data.
     """
     return df.coalesce(max(shuffle_partitions(df), df.sparkSession.sparkContext.defaultParallelism))

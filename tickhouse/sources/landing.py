@@ -56,10 +56,11 @@ def landed_name(path: Column) -> Column:
     return percent_decoded(F.substring_index(path, "/", -1))
 
 
-def land_files(files: DataFrame, folder: str, content: str = "file_text", shards: int = 32) -> None:
+def land_files(files: DataFrame, folder: str, content: str = "file_text", shards: int = 64) -> None:
     """Write each row as a file called ``file_name`` that holds its text or bytes.
 
-    Files are spread by name over ``shards`` sub-folders, which can be listed in parallel.
+    Files are spread by name over ``shards`` sub-folders. Spark shares out the listing among its
+    executors only if there are more than 32.
     """
     shard = F.pmod(F.xxhash64("file_name"), F.lit(shards)).cast("string")
     write_pieces(

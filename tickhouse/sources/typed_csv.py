@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickhouse.operators.skew import spread_by
 from tickhouse.schemas import as_text
 from tickhouse.sources.landing import (
     LANDED_CSV,
@@ -34,7 +35,7 @@ def land_csv_rows(rows: DataFrame, folder: str) -> None:
     source = F.col("source_file")
     keeps_name = source.endswith(".csv") & ~source.endswith(_BORROWED_SUFFIX)
     write_pieces(
-        rows.hint("rebalance", "source_file").sortWithinPartitions(source),
+        spread_by(rows, ["source_file"]).sortWithinPartitions(source),
         folder,
         shard=F.concat_ws("-", F.lit(uuid.uuid4().hex[:12]), F.spark_partition_id()),
         name=F.when(keeps_name, source).otherwise(F.concat(source, F.lit(_BORROWED_SUFFIX))),
