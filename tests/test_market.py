@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import INF, NAN, assert_same_rows, at, day, make_table, rows
+from tickhouse import cli
 from tickhouse.operators import market, quality, reconciliation
 from tickhouse.plans import checked_tables, market_refresh, market_update, report_refresh
 from tickhouse.plans.late_files import refresh_daily_summary
@@ -205,6 +206,12 @@ def test_an_update_restates_only_touched_dates_and_equals_a_rebuild(warehouse, s
         current = warehouse.stored(f"current_{name}").read()
         assert rows(current) == rows(warehouse.table_scan(f"gold_{name}"))
 
+    options = ["--landing", landing, "--location", warehouse.location, "--drop-undated"]
+    for command in ("update-market", "refresh-market"):
+        cli.main([command, *options, "--output", str(tmp_path / command)])
+        resumed = warehouse.spark.read.parquet(str(tmp_path / command))
+        assert (1, "P", 11.0) in rows(resumed, "volume_rank", "product_code", "daily_volume_eur")
+
 
 def test_a_file_counts_as_resent_only_with_the_same_rows_equally_often(stats):
     one, two = {"volume_eur": NAN}, {"product_name": ""}

@@ -30,15 +30,15 @@ def events(feed):
 @pytest.fixture
 def crash_after(monkeypatch):
     """A function that makes the next write to a table fail just after it has committed."""
-    write, doomed = StoredTable._write, []
+    commit, doomed = StoredTable._commit, []
 
-    def write_then_crash(table, *args, **options):
-        write(table, *args, **options)
+    def commit_then_crash(table, *args, **options):
+        commit(table, *args, **options)
         if doomed and table.location.endswith(doomed[0]):
             doomed.clear()
             raise ConnectionError("crashed")
 
-    monkeypatch.setattr(StoredTable, "_write", write_then_crash)
+    monkeypatch.setattr(StoredTable, "_commit", commit_then_crash)
     return doomed.append
 
 
@@ -73,6 +73,15 @@ def test_every_event_is_either_valid_or_quarantined(warehouse, events):
     ]
 
 
+def test_a_crash_between_the_two_tables_of_a_split_doubles_nothing(warehouse, events, crash_after):
+    stream = events(_event("a"), _event("b", quantity=0))
+    crash_after("valid_events")
+    with pytest.raises(ConnectionError):
+        event_tables.validate_events(stream, warehouse)
+    assert rows(event_tables.validate_events(stream, warehouse), "event_id") == [("b",)]
+    assert rows(warehouse.table_scan("valid_events"), "event_id") == [("a",)]
+
+
 def test_the_earliest_copy_wins_within_a_batch_and_across_a_crash(warehouse, events, crash_after):
     copy = _event("a", committed_at=_clock(99), venue="copy")
     event_tables.deduplicate_events(events(copy, _event("a", venue="first")), warehouse)

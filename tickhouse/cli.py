@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 import tickhouse.queries
 from tickhouse.operators.cleaning import BAD_CODES
+from tickhouse.operators.market import TRADING_RULES
+from tickhouse.operators.quality import dropping_instead_of_failing
 from tickhouse.plans import csv_loads, market_refresh, message_ingest, report_refresh, sales_reports
 from tickhouse.plans.market_update import update_market
 from tickhouse.schemas import TABLES
@@ -76,20 +78,21 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 def _refresh_market(spark: SparkSession, args: Namespace) -> DataFrame:
     """load new statistics files and rebuild the market tables"""
     return market_refresh.refresh_market(
-        spark,
-        args.landing,
-        args.location,
-        args.prefix,
-        bad_codes=args.bad_code or BAD_CODES,
-        schema=args.schema,
-        quoted_line_breaks=not args.split_files,
+        spark, args.landing, args.location, args.prefix, schema=args.schema, **_market_options(args)
     )
 
 
 def _update_market(spark: SparkSession, args: Namespace) -> DataFrame:
     """load new statistics files and restate only the dates that they touch"""
-    warehouse, bad_codes = _warehouse(spark, args), args.bad_code or BAD_CODES
-    return update_market(warehouse, args.landing, bad_codes, not args.split_files)
+    return update_market(_warehouse(spark, args), args.landing, **_market_options(args))
+
+
+def _market_options(args: Namespace) -> dict:
+    return {
+        "bad_codes": args.bad_code or BAD_CODES,
+        "quoted_line_breaks": not args.split_files,
+        "rules": dropping_instead_of_failing(TRADING_RULES) if args.drop_undated else TRADING_RULES,
+    }
 
 
 def _refresh_reports(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -165,6 +168,9 @@ def _parser() -> argparse.ArgumentParser:
         market.add_argument(
             "--split-files", action="store_true", help="no field spans lines, so tasks share files"
         )
+        market.add_argument(
+            "--drop-undated", action="store_true", help="leave out undated rows instead of failing"
+        )
     command("refresh-reports", _refresh_reports, "landing")
     command("refresh-sales", _refresh_sales, "data")
     load = command("load-csv", _load_csv, "landing")

@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -67,6 +67,13 @@ def expect_fail(df: DataFrame, conditions: Mapping[str, str]) -> CheckedRows:
     return enforce(df, _rules(conditions, FAIL))
 
 
+def dropping_instead_of_failing(rules: Iterable[Rule]) -> list[Rule]:
+    """The same rules, but a row that would stop the run is counted and left out."""
+    return [
+        replace(rule, on_violation=DROP) if rule.on_violation == FAIL else rule for rule in rules
+    ]
+
+
 def broken_rules(rules: Iterable[Rule]) -> Column:
     """The names of the rules that a row breaks, joined by commas; null if it breaks none."""
     names = F.concat_ws(",", *(F.when(~rule.passes, rule.name) for rule in rules))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickhouse.operators import market
 from tickhouse.operators.cleaning import BAD_CODES
-from tickhouse.operators.quality import enforce, not_null_test
+from tickhouse.operators.quality import Rule, enforce, not_null_test
 from tickhouse.plans.checked_tables import store_checked
 from tickhouse.schemas import STATISTICS_RECORD
 from tickhouse.session import run_together
@@ -24,6 +24,7 @@ def refresh_market(
     bad_codes: Sequence[str] = BAD_CODES,
     schema: str | None = None,
     quoted_line_breaks: bool = True,
+    rules: Sequence[Rule] = market.TRADING_RULES,
 ) -> DataFrame:
     """Load new files from ``landing``, rebuild every table in ``location`` and return the ranking.
 
@@ -32,7 +33,7 @@ def refresh_market(
     """
     warehouse = Warehouse(spark, location, prefix, schema)
     raw = ingest_statistics(warehouse, landing, quoted_line_breaks)
-    trading = refresh_daily_trading(warehouse, raw, bad_codes)
+    trading = refresh_daily_trading(warehouse, raw, bad_codes, rules)
     performance, *_ = run_together(
         spark,
         lambda: refresh_product_performance(warehouse, trading),
@@ -56,14 +57,15 @@ def ingest_statistics(
 
 
 def refresh_daily_trading(
-    warehouse: Warehouse, raw: DataFrame, bad_codes: Sequence[str] = BAD_CODES
+    warehouse: Warehouse,
+    raw: DataFrame,
+    bad_codes: Sequence[str] = BAD_CODES,
+    rules: Sequence[Rule] = market.TRADING_RULES,
 ) -> DataFrame:
-    """Replace the clean daily table. Negative measures are counted; an undated row is fatal."""
+    """Replace the clean daily table. By default negative measures warn and an undated row fails."""
     trading = market.reported_columns(market.daily_trading(raw, bad_codes))
     comment = "Product rows with activity, without headings and subtotals."
-    return store_checked(
-        warehouse, enforce(trading, market.TRADING_RULES), "silver_daily_trading", comment
-    )
+    return store_checked(warehouse, enforce(trading, rules), "silver_daily_trading", comment)
 
 
 def refresh_products(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from tickhouse.operators import market
 from tickhouse.operators.cleaning import BAD_CODES
-from tickhouse.operators.quality import enforce
+from tickhouse.operators.quality import Rule, enforce
 from tickhouse.operators.skew import may_occur_in
 from tickhouse.plans.checked_tables import append_checked
 from tickhouse.plans.market_refresh import RAW_STATISTICS, ingest_statistics
@@ -30,11 +30,12 @@ def update_market(
     landing: str,
     bad_codes: Sequence[str] = BAD_CODES,
     quoted_line_breaks: bool = True,
+    rules: Sequence[Rule] = market.TRADING_RULES,
 ) -> DataFrame:
     """Load new files from ``landing``, restate the dates that they touch and return the ranking.
 
-    The figures equal those of a full refresh. A clean row without a date stops the run before any
-    of these tables changes, and a run that stopped anywhere is resumed by running it again.
+    The figures equal those of a full refresh. A row that breaks a failing rule stops the run before
+    any of these tables changes, and a run that stopped anywhere is resumed by running it again.
     """
     spark = warehouse.spark
     trading, categories, performance, movers = map(
@@ -42,7 +43,7 @@ def update_market(
     )
 
     def restate(batch: DataFrame, version: int) -> None:
-        append_checked(warehouse, enforce(batch, market.TRADING_RULES), TRADING, version)
+        append_checked(warehouse, enforce(batch, rules), TRADING, version)
         touched = may_occur_in(trading.appended_by(version), "report_date")
         days = trading.read(version).where(touched)
         by_category, by_product = market.category_summary(days), market.product_performance(days)

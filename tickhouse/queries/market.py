@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickhouse.functions.dates import utc_midnight
-from tickhouse.operators import cleaning, market, reconciliation
+from tickhouse.operators import cleaning, market, quality, reconciliation
 from tickhouse.plans import late_files, market_refresh, market_update
 from tickhouse.queries.shared_sql import DATED_TRADING, IS_PRODUCT, PRODUCTS, TRADING, WITHOUT_NAN
 from tickhouse.schemas import STATISTICS_RECORD
@@ -123,11 +123,12 @@ MARKET_REFRESH_JOB_SQL = f"{TOP_MOVERS_SQL} ORDER BY volume_rank, report_date"
 
 
 def market_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the dated statistics in two deliveries, restating the ranking of the days in each."""
+    """Land the statistics in two deliveries and restate the days of each; undated rows drop out."""
     warehouse, landing = Warehouse.in_scratch(spark), scratch_folder(spark, "landing")
-    for delivery in deliveries(market.dated(_statistics(spark, data_dir)), "landed_at"):
+    rules = quality.dropping_instead_of_failing(market.TRADING_RULES)
+    for delivery in deliveries(_statistics(spark, data_dir), "landed_at"):
         land_csv_rows(delivery.drop("landed_at"), landing)
-        ranking = market_update.update_market(warehouse, landing)
+        ranking = market_update.update_market(warehouse, landing, rules=rules)
     return ranking
 
 
