@@ -39,14 +39,14 @@ def score_suspicious_events(events: DataFrame, trained_before: dt.datetime) -> D
     # One pass serves both purposes: only events to be scored keep their id, and so stay apart.
     kinds = materialize(
         events.where(is_scored | (~is_scored & F.col("flag_suspicious").isNotNull()))
-        .withColumn("event_id", F.when(is_scored, F.col("event_id")))
-        .groupBy("event_id", "flag_suspicious", *EVENT_CATEGORIES, *amounts)
+        .withColumns({"is_scored": is_scored, "event_id": F.when(is_scored, F.col("event_id"))})
+        .groupBy("is_scored", "event_id", "flag_suspicious", *EVENT_CATEGORIES, *amounts)
         .count(),
         "event-kinds",
     )
     label = F.col("flag_suspicious").cast("double")
-    suspicion = _fit_suspicion(kinds.where(F.col("event_id").isNull()).withColumn("label", label))
-    scored = kinds.where(F.col("event_id").isNotNull())
+    suspicion = _fit_suspicion(kinds.where("NOT is_scored").withColumn("label", label))
+    scored = kinds.where("is_scored")
     return scored.select("event_id", "flag_suspicious", suspicion.alias("suspicion"))
 
 
