@@ -33,11 +33,6 @@ def report_number(text: ColumnOrName) -> Column:
     return plain_number(F.replace(text, F.lit(",")))
 
 
-def is_price(text: ColumnOrName) -> Column:
-    """Whether a quoted price is a plain decimal number, padded with spaces or not."""
-    return as_column(text).rlike(PRICE)
-
-
 def price_value(text: ColumnOrName, data_type: str = "decimal(18,2)") -> Column:
     """Read a quoted price. By default it is rounded to two places, halves away from zero."""
     return _read(text, PRICE, data_type)
