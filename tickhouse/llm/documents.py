@@ -10,6 +10,8 @@ from pyspark.sql.types import DataType
 
 from tickhouse.functions.columns import quoted
 from tickhouse.llm.arrays import portions
+from tickhouse.operators.skew import salted_join
+from tickhouse.session import default_settings, materialize
 from tickhouse.sizing import use_all_cores
 
 # Numpy works on this much text at a time, which bounds a task's memory and stays in the CPU's cache.
@@ -46,15 +48,29 @@ def on_all_cores(df: DataFrame) -> DataFrame:
     return use_all_cores(df, bytes_per_core=4 << 20)
 
 
+def spread_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join, salting even a key of a few hundred ``rows``, since each may be a whole document."""
+    return salted_join(rows, lookup, [key], how, min_hot_rows=100)
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Compute ``df`` into shared storage, and let Spark free the shuffles behind it at once."""
+    free_shuffles = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    with default_settings(df.sparkSession, free_shuffles):
+        return materialize(df, label)
+
+
 def pieces(texts: pa.Array) -> Iterator[slice]:
     """Slices of a batch of non-null texts with about ``PIECE_BYTES`` each. No text is cut."""
     return portions(pc.binary_length(texts).to_numpy() + ROW_BYTES, PIECE_BYTES)
 
 
-def from_texts(compute: Callable[[pa.Array], pa.Array], result: DataType | str) -> Column:
-    """The column of type ``result`` that ``compute`` makes of ``text``, piece by piece."""
+def from_texts(
+    compute: Callable[[pa.Array], pa.Array], result: DataType | str, column: str = "text"
+) -> Column:
+    """The values of type ``result`` that ``compute`` makes of a text column, piece by piece."""
 
     def compute_batch(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[piece]) for piece in pieces(texts)])
 
-    return F.arrow_udf(compute_batch, result)(text_of())
+    return F.arrow_udf(compute_batch, result)(text_of(column))

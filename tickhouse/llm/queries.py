@@ -4,22 +4,41 @@ The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (
 ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickhouse.llm import curriculum, decontamination, pii
 from tickhouse.llm.documents import is_held_out
+from tickhouse.llm.html_extraction import extract_main_text, site_templates
+from tickhouse.llm.jaccard_join import jaccard_join
 from tickhouse.llm.language_id import identify_languages, learn_profiles
+from tickhouse.llm.license_scan import scan_licenses
 from tickhouse.llm.quality_classifier import fit_quality_model, score_quality
 from tickhouse.llm.repetition import judge_repetition
 from tickhouse.llm.substring_dedup import remove_repeated_passages
 from tickhouse.sources.tables import table_path
 
+# All sources start training alike and then drift apart, to mean weights of 1, 2 and 3.
+SCHEDULES = ((2.0, 0.75, 0.5), (2.0, 2.0, 2.0), (2.0, 3.25, 3.5))
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the corpus tables with whatever columns it has."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_benchmark_index(spark: SparkSession, data_dir: str) -> decontamination.BenchmarkIndex:
+    """Index the table ``benchmark``."""
+    items = decontamination.split_off_answers(read_corpus_table(spark, data_dir, "benchmark"))
+    return decontamination.index_benchmark(items)
+
+
+def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, without the template of its site."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return extract_main_text(pages, site_templates(pages))
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by profiles learned from the documents that are not held out."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -27,6 +46,31 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
 
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, at a similarity of 0.85 on four-word shingles."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return jaccard_join(docs, shingle_words=4, percent=85).components()
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds identifiers, and terms that disclose one."""
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return pii.find_personal_data(docs, pii.disclosure_scores(docs)).select(
+        "row.doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in pii.KINDS),
+        F.sha2(listed(of_kinds(*pii.KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality, by a classifier learned from the labels that are not held out."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -35,12 +79,48 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the curriculum takes of every document, in the order of first reading."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    plan = curriculum.plan_curriculum(docs, curriculum.cycling_schedules(docs, SCHEDULES))
+    return plan.select(
+        "row.doc_id",
+        "size",
+        "source_size",
+        "target",
+        (F.col("size") * F.size("positions")).alias("taken"),
+        F.get("positions", 0).alias("first_position"),
+    ).orderBy(F.asc_nulls_last("first_position"), "doc_id")
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the passages of 35 words that occur more than once."""
     cut = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"), min_words=35)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document names, and where its commonest notices stand."""
+    base = F.filter("detections", lambda detection: detection["base"])
+    return scan_licenses(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["start"]).cast("long").alias("first_word"),
+        F.array_max(base["start"]).cast("long").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct(base["label"])), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
 def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much every document repeats itself, and whether it is kept."""
     return judge_repetition(read_corpus_table(spark, data_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document leaks benchmark items, and which."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    leaks = decontamination.find_leaks(docs, read_benchmark_index(spark, data_dir))
+    return decontamination.flag_contaminated(docs, leaks)

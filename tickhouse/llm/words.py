@@ -22,6 +22,23 @@ def alphanumeric(data: np.ndarray) -> np.ndarray:
     return (data >= 0x80) | (data >= 0x61) & (data <= 0x7A) | (data >= 0x30) & (data <= 0x39)
 
 
+def count_words(texts: pa.Array) -> np.ndarray:
+    """How many runs of anything but ASCII white space each text has."""
+    _, text_bounds, edges = _word_edges(texts, not_space)
+    return np.diff(np.searchsorted(edges, text_bounds)) // 2
+
+
+def _word_edges(
+    texts: pa.Array | pa.ChunkedArray, in_word: Callable[[np.ndarray], np.ndarray]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    if isinstance(texts, pa.ChunkedArray):
+        texts = texts.combine_chunks()
+    closed = pc.binary_join_element_wise(texts.cast(pa.binary()), b"", b"\n")
+    text_bounds = bounds_of(pc.binary_length(closed).to_numpy())
+    data = np.frombuffer(closed.buffers()[2] or b"", np.uint8, text_bounds[-1])
+    return data, text_bounds, np.flatnonzero(np.diff(in_word(data), prepend=False))
+
+
 class Words:
     """The words of some non-null texts, numbered straight through.
 
@@ -35,13 +52,7 @@ class Words:
         texts: pa.Array | pa.ChunkedArray,
         in_word: Callable[[np.ndarray], np.ndarray] = not_space,
     ):
-        if isinstance(texts, pa.ChunkedArray):
-            texts = texts.combine_chunks()
-        closed = pc.binary_join_element_wise(texts.cast(pa.binary()), b"", b"\n")
-        self.text_bounds = bounds_of(pc.binary_length(closed).to_numpy())
-        self.data = np.frombuffer(closed.buffers()[2] or b"", np.uint8, self.text_bounds[-1])
-
-        edges = np.flatnonzero(np.diff(in_word(self.data), prepend=False))
+        self.data, self.text_bounds, edges = _word_edges(texts, in_word)
         self.starts, self.ends = edges[0::2], edges[1::2]
         self.bounds = np.searchsorted(edges, self.text_bounds) // 2
         self.counts = np.diff(self.bounds)
