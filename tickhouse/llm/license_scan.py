@@ -1,7 +1,7 @@
 """Finding licence notices by ordered signature rules, with built-in functions only."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,33 +87,38 @@ def _detections(text: Column, rule: Column) -> Column:
 
 
 def _resolved(found: Column, levels: Sequence[int]) -> Column:
-    """Mark suppressed matches by a sweep from either end, rather than by comparing all pairs."""
-    from_left = _swept(found, levels, lambda d: (d["start"], d["end"]))
-    return F.sort_array(_swept(from_left, levels, lambda d: (-d["end"], -d["start"])))
+    """Mark the suppressed matches by a sweep per priority, rather than by comparing all pairs."""
 
+    def keyed(match: Column) -> Column:
+        # In this order, a match comes after all that contain it and take precedence.
+        order = F.array(match["start"], -match["end"], match["number"])
+        return F.struct(order.alias("order"), match.alias("match"))
 
-def _swept(found: Column, levels: Sequence[int], interval) -> Column:
-    """Mark the matches that are suppressed by one which comes earlier in this direction."""
+    ordered = F.sort_array(F.transform(found, keyed))["match"]
+    return F.sort_array(F.aggregate(F.lit(list(levels)).cast("array<int>"), ordered, _sweep))
 
-    def in_order(match: Column) -> Column:
-        near, far = interval(match)
-        keys = near.alias("near"), (-far).alias("less_far"), (-match["priority"]).alias("rank")
-        return F.struct(*keys, match["number"].alias("number"), match.alias("match"))
 
-    def sweep(entries: Column, level: Column) -> Column:
-        nowhere = F.lit(-(2**31))
-        ends = F.transform(
-            entries, lambda e: F.when(e["rank"] == -level, -e["less_far"]).otherwise(nowhere)
-        )
+def _sweep(found: Column, level: Column) -> Column:
+    """Mark the matches that those of one priority suppress."""
 
-        def mark(entry: Column, reach: Column) -> Column:
-            own = entry["match"]["priority"]
-            overlapped = (own < level) & (reach > entry["near"])
-            contained = (own == level) & (reach >= -entry["less_far"])
-            return F.when(overlapped | contained, entry.withField("match.suppressed", F.lit(True))).otherwise(entry)
+    def greatest_before(entries: Column, value: Callable[[Column], Column]) -> Column:
+        lowest = F.lit(-(2**31))
+        own = F.transform(entries, lambda m: F.when(m["priority"] == level, value(m)).otherwise(lowest))
+        return F.array_prepend(running(own, F.greatest), lowest)
 
-        reach_before = F.slice(F.array_prepend(running(ends, F.greatest), nowhere), 1, F.size(entries))
-        return F.when(F.size(entries) > 1, F.zip_with(entries, reach_before, mark)).otherwise(entries)
+    def mark(match: Column, place: Column, last_end: Column, next_start: Column) -> Column:
+        reach = last_end[place]
+        is_met = (reach > match["start"]) | (next_start[place + 1] > -match["end"])
+        overlapped = (match["priority"] < level) & is_met
+        contained = (match["priority"] == level) & (reach >= match["end"])
+        return match.withField("suppressed", match["suppressed"] | overlapped | contained)
 
-    entries = F.sort_array(F.transform(found, in_order))
-    return F.aggregate(F.lit(list(levels)).cast("array<int>"), entries, sweep)["match"]
+    # Starts are negated, so that the greatest is the nearest.
+    marked = let(
+        F.array(
+            greatest_before(found, lambda match: match["end"]),
+            F.reverse(greatest_before(F.reverse(found), lambda match: -match["start"])),
+        ),
+        lambda both: F.transform(found, lambda match, place: mark(match, place, both[0], both[1])),
+    )
+    return F.when(F.size(found) > 1, marked).otherwise(found)
