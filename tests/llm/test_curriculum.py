@@ -26,7 +26,9 @@ def corpus(spark):
 
 @pytest.fixture
 def schedules(spark):
-    return lambda *records: make_frame(spark, "source string, schedule array<double>", list(records))
+    return lambda *records: make_frame(
+        spark, "source string, schedule array<double>", list(records)
+    )
 
 
 def test_sources_take_their_weights_by_code_point_with_null_last(corpus):
@@ -42,7 +44,9 @@ def test_excess_is_shared_again_until_no_source_is_above_its_limit(spark, corpus
     corpus(sizes).write.parquet(str(tmp_path / "documents.parquet"))
     mix = queries.source_mix(spark, str(tmp_path))
     per_source = mix.groupBy("source_size", "target").agg(F.sum("taken"), F.max("taken"))
-    assert rows(per_source) == [(0, 0, 0, 0), (10, 30, 30, 30), (190, 570, 570, 30), (800, 400, 400, 10)]
+    assert rows(per_source) == [
+        (0, 0, 0, 0), (10, 30, 30, 30), (190, 570, 570, 30), (800, 400, 400, 10)
+    ]
 
 
 def test_the_mix_follows_the_schedules_at_every_moment(corpus, schedules, as_if_large):

@@ -67,11 +67,15 @@ def test_leaks_are_found_and_lookalikes_are_not(spark, volume_words):
         f"{prose(random, 100_000)} {QUESTION}": ("1", 1.0, 0.0),
         f"{QUESTION.replace('baker', 'cook')} Answer: {ANSWER}": ("1", 14 / 15, 1.0),
         f"{prose(random, 11)} {essay}": ("2", 1.0, 0.0),
-        **{f"{prose(random, n)} {QUESTION} {prose(random, 70)}": ("1", 1.0, 0.0) for n in range(70)},
+        **{
+            f"{prose(random, n)} {QUESTION} {prose(random, 70)}": ("1", 1.0, 0.0) for n in range(70)
+        },
         **dict.fromkeys([scrambled, "Yes? No", prose(random, 5_000), *ODD_TEXTS], ("", 0.0, 0.0)),
     }
     docs = documents(spark, list(cases))
-    index = decontamination.index_benchmark(make_frame(spark, ITEMS, items), volume_words=volume_words)
+    index = decontamination.index_benchmark(
+        make_frame(spark, ITEMS, items), volume_words=volume_words
+    )
     leaks = decontamination.find_leaks(docs, index)
     flagged = by_id(decontamination.flag_contaminated(docs, leaks))
     found = [(row["items"], row["question_overlap"], row["answer_overlap"]) for row in flagged]

@@ -40,18 +40,28 @@ def _unmarked_page(blocks: list[str], number: int) -> str:
         ("", ""),
         ("plain\n text", "plain text"),
         ("<p>a<b>b</b> &amp;lt; &#x1F600;&eacute; 1 < 2<br>c<P>d", "ab &lt; 😀é 1 < 2 c\n\nd"),
-        ("<p>a</p>b<hr>c<ul><li>d<li>e</ul><table><tr><td>f<td>g", "a\n\nb\n\nc\n\nd\n\ne\n\nf\n\ng"),
-        ('<title>t</title><script>"</p>"</script><style>p{}</style><!-- <p>c --><p title="a>b">x', "x"),
+        (
+            "<p>a</p>b<hr>c<ul><li>d<li>e</ul><table><tr><td>f<td>g",
+            "a\n\nb\n\nc\n\nd\n\ne\n\nf\n\ng",
+        ),
+        ('<title>t</title><script>"</p>"</script><style>p{}</style>x', "x"),
+        ('<!-- <p>c --><p title="a>b">x', "x"),
         ("<p>x<script>never closed <p>y", "x"),
         ("<b><p>x</b>y</p></div></span>z", "xy\n\nz"),
         ("<header>h</header><nav>n</nav><p>x</p><aside>a</aside><form>f</form><footer>f", "x"),
         ('<p>x<span class="top-ad">buy</span></p><div id=cookieNotice>c</div><p hidden>h', "x"),
         ('<p class="lead reader">x</p><div class="address-book">y</div>', "x\n\ny"),
         ("<p>o</p><article><header><h1>T</h1></header>x<footer>f</footer></article>", "T\n\nx"),
-        ('<article><h1>T</h1></article><div id="comments"><article>a long reply</article></div>', "T"),
+        (
+            '<article><h1>T</h1></article><div id="comments"><article>a long reply</article></div>',
+            "T",
+        ),
         ('<form><div class="with-sidebar"><h1>T</h1>text<div class="sidebar">s</div>', "T\n\ntext"),
         ("<main><h1>T</h1><article>the text</article></main><div>o</div>", "T\n\nthe text"),
-        ("<div><a>A</a> | <a>B</a></div><p>See <a>this</a> or even <a>that</a>", "See this or even that"),
+        (
+            "<div><a>A</a> | <a>B</a></div><p>See <a>this</a> or even <a>that</a>",
+            "See this or even that",
+        ),
         ("<p>&#" + "9" * 5_000 + ";", "\ufffd"),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
     ],
@@ -65,9 +75,13 @@ def test_one_page(source, expected):
 def test_recurring_subtrees_go_on_their_own_host_only(extract, settings, broadcast):
     settings({"spark.sql.autoBroadcastJoinThreshold": broadcast})
     random = Random(12)
-    articles = [[prose(random, 20), f"<{n}> & more"] + ["A refrain"] * (n % 4 == 0) for n in range(40)]
+    articles = [
+        [prose(random, 20), f"<{n}> & more"] + ["A refrain"] * (n % 4 == 0) for n in range(40)
+    ]
     articles[0].append(prose(random, 100_000))
-    addresses = ["https://a.example/x?y", "http://A.Example:8080/#z", "//kim@a.example", "a.example/p"]
+    addresses = [
+        "https://a.example/x?y", "http://A.Example:8080/#z", "//kim@a.example", "a.example/p"
+    ]
     records = [(addresses[n % 4], _unmarked_page(blocks, n)) for n, blocks in enumerate(articles)]
     records += [(url, "<div>Tell a friend</div>") for url in ("https://b.example/", None, "")]
     assert extract(records) == ["\n\n".join(blocks) for blocks in articles] + ["Tell a friend"] * 3

@@ -48,7 +48,9 @@ def test_base_places_equal_direct_matching(spark, tmp_path):
     texts = [*ODD_TEXTS, *NOTICES, "cc by " * 20_000]
     for _ in range(200):
         chosen = random.choices(pieces, k=random.randrange(14))
-        texts.append("".join(word + random.choice([" ", " ", "-", "_\n", "", "—"]) for word in chosen))
+        texts.append(
+            "".join(word + random.choice([" ", " ", "-", "_\n", "", "—"]) for word in chosen)
+        )
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
 
     for text, row in zip(texts, by_id(queries.license_notices(spark, str(tmp_path))), strict=True):
@@ -69,7 +71,9 @@ def test_base_places_equal_direct_matching(spark, tmp_path):
 def test_suppression_equals_comparing_every_pair(spark):
     random = Random(10)
     phrases = [" ".join(random.choices("ab", k=random.randint(1, 5))) for _ in range(14)]
-    rules = [Rule(str(n), p[0], p, random.randint(1, 3)) for n, p in enumerate(phrases + phrases[:3])]
+    rules = [
+        Rule(str(n), p[0], p, random.randint(1, 3)) for n, p in enumerate(phrases + phrases[:3])
+    ]
     texts = [" ".join(random.choices("aabbc", k=random.randrange(25))) for _ in range(100)]
 
     for text, row in zip(texts, by_id(scan_licenses(documents(spark, texts), rules)), strict=True):
@@ -80,14 +84,14 @@ def test_suppression_equals_comparing_every_pair(spark):
         )
 
         def is_suppressed(start: int, end: int, number: int, priority: int) -> bool:
-            return any(
-                s < end and start < e
-                if p > priority
-                else p == priority and s <= start and end <= e and (s, -e, n) < (start, -end, number)
-                for s, e, n, p in found
-            )
-
-        detections = [(d["start"], d["end"], d["number"], d["suppressed"]) for d in row["detections"]]
+            higher = [(s, e) for s, e, _, p in found if p > priority]
+            around = [(s, -e, n) for s, e, n, p in found if p == priority and s <= start < end <= e]
+            is_overlapped = any(s < end and start < e for s, e in higher)
+            return is_overlapped or min(around) < (start, -end, number)
+
+        detections = [
+            (d["start"], d["end"], d["number"], d["suppressed"]) for d in row["detections"]
+        ]
         assert detections == [(*match[:3], is_suppressed(*match)) for match in found]
 
 
@@ -103,4 +107,6 @@ def test_the_prefilter_admits_what_each_rule_matches():
 
 def test_a_large_table_needs_no_shuffle_and_no_python(spark):
     large = spark.range(10**9).selectExpr("id AS doc_id", "string(id) AS text")
-    assert not re.search("Exchange|EvalPython|InArrow|InPandas", physical_plan(scan_licenses(large)))
+    assert not re.search(
+        "Exchange|EvalPython|InArrow|InPandas", physical_plan(scan_licenses(large))
+    )

@@ -34,7 +34,7 @@ def _write(spark, folder, docs, labels: list, items: list) -> str:
     tables = {
         "documents": docs,
         "pages": docs.selectExpr("doc_id AS page_id", "source AS url", "text AS html", "1 AS text"),
-        "labels": make_frame(spark, "doc_id long, quality int", labels).withColumn("text", F.lit(1)),
+        "labels": make_frame(spark, "doc_id long, quality int", labels).selectExpr("*", "1 text"),
         "benchmark": make_frame(spark, "item_id long, text string", items),
     }
     for name, table in tables.items():

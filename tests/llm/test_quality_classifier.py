@@ -75,7 +75,11 @@ def test_held_out_labels_are_predicted_well_and_teach_nothing(spark, sample_dir,
 
 @pytest.mark.parametrize(
     "labels, kept",
-    [([], 20), ([(0, 1), (0, 0), (0, None), (99, 0), (None, 0)], 20), ([(n, 0) for n in range(20)], 0)],
+    [
+        ([], 20),
+        ([(0, 1), (0, 0), (0, None), (99, 0), (None, 0)], 20),
+        ([(n, 0) for n in range(20)], 0),
+    ],
     ids=["no labels", "conflicting and stray labels", "only bad labels"],
 )
 def test_degenerate_labels(spark, labels, kept):

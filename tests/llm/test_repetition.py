@@ -25,12 +25,15 @@ def _counted_directly(text: str | None) -> dict:
     }
     for n in range(2, 11):
         grams = [tuple(words[start : start + n]) for start in range(len(words) - n + 1)]
-        times, first = Counter(grams), {gram: start for start, gram in reversed([*enumerate(grams)])}
+        times = Counter(grams)
+        first = {gram: start for start, gram in reversed([*enumerate(grams)])}
         if n == 3:
             repeated = [start for start, gram in enumerate(grams) if times[gram] > 1]
             found["n_repeat_words"] = len({start + k for start in repeated for k in range(n)})
         if n <= 4:
-            count, size = max(((c, len("".join(g))) for g, c in times.items() if c > 1), default=(0, 0))
+            count, size = max(
+                ((c, len("".join(g))) for g, c in times.items() if c > 1), default=(0, 0)
+            )
             found[f"top_{n}gram_char_share"] = min(count * size / max(chars, 1), 1)
         else:
             later = {s + k for s, gram in enumerate(grams) if first[gram] < s for k in range(n)}

@@ -35,7 +35,9 @@ def _cut_directly(texts: list[str | None], size: int) -> list[dict]:
 @pytest.mark.parametrize("size", [1, 2, 7, 12])
 def test_texts_of_few_different_words_equal_direct_counting(spark, size):
     random = Random(size)
-    texts = [" ".join(random.choices("abé"[: 2 + n % 2], k=random.randrange(40))) for n in range(60)]
+    texts = [
+        " ".join(random.choices("abé"[: 2 + n % 2], k=random.randrange(40))) for n in range(60)
+    ]
     texts += ODD_TEXTS
     cut = remove_repeated_passages(documents(spark, texts), size, shard_bytes=1_000)
     assert by_id(cut) == _cut_directly(texts, size)

@@ -65,7 +65,8 @@ class BlockMaxIndex:
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         place = self._block_starts[block]
         while len(cell):
-            order = np.argsort(cell * BLOCK_ENTRIES + self._entries[place] % BLOCK_ENTRIES, kind="stable")
+            within_span = self._entries[place] % BLOCK_ENTRIES
+            order = np.argsort(cell * BLOCK_ENTRIES + within_span, kind="stable")
             cell, block, place = cell[order], block[order], place[order]
             head, (firsts, sizes) = self._entries[place], runs(cell)
 

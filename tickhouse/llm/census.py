@@ -34,16 +34,17 @@ _COUNT = np.dtype(np.uint32)
 
 @dataclass(frozen=True)
 class Shards:
-    """Rows with a ``text``, each given a unique ``row_no`` and one of ``count`` numbers ``shard``."""
+    """Rows with a ``text``, each given a unique ``row_no`` and a ``shard`` below ``count``."""
 
     rows: DataFrame
     count: int
 
     @classmethod
     def deal(cls, texts: DataFrame, shard_bytes: int = SHARD_BYTES) -> "Shards":
-        """Deal rows out at random, identical ones too, so that a shard has about ``shard_bytes``."""
+        """Deal rows out at random, identical ones too, about ``shard_bytes`` to a shard."""
         total = texts.agg(F.sum(F.octet_length("text").cast("long") + ROW_BYTES)).first()[0] or 0
-        count = max(math.ceil(total / shard_bytes), texts.sparkSession.sparkContext.defaultParallelism)
+        cores = texts.sparkSession.sparkContext.defaultParallelism
+        count = max(math.ceil(total / shard_bytes), cores)
         # Sorted first, so that a task that is run again gives each row the same number.
         rows = (
             texts.sortWithinPartitions(F.xxhash64(*texts.columns))

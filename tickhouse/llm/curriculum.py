@@ -1,7 +1,7 @@
 """Mixing sources by weights that change in the course of training.
 
-A source's ``schedule`` is its weight at evenly spaced moments from the start of training to its end,
-with straight lines in between. The area under it is the source's demand for words.
+A source's ``schedule`` is its weight at evenly spaced moments from the start of training to its
+end, with straight lines in between. The area under it is the source's demand for words.
 """
 
 import operator
@@ -21,7 +21,7 @@ from tickhouse.sizing import shuffle_partitions
 
 
 def cycling_schedules(docs: DataFrame, schedules: Sequence[Sequence[float]]) -> DataFrame:
-    """Give the ``schedules`` in turn to the sources, by code point and with the null source last."""
+    """Give the ``schedules`` in turn to the sources, by code point and with null last."""
     sources = docs.select(F.col("source").cast("string")).distinct()
     ranked = rank_all(sources, [F.asc_nulls_last("source")], "rank")
     choices = F.array(*(F.lit([float(weight) for weight in own]) for own in schedules))
@@ -38,9 +38,9 @@ def plan_curriculum(
     """Decide how often and when training reads each document.
 
     ``schedules`` has one row per ``source``, and null is a source like any other. Training reads
-    ``budget_share`` times the words of all documents, shared by the sources' mean weights. No target
-    exceeds ``max_epochs`` times its source's size, and the excess is shared again by weight. A
-    source without a schedule gets nothing.
+    ``budget_share`` times the words of all documents, shared by the sources' mean weights. No
+    target exceeds ``max_epochs`` times its source's size, and the excess is shared again by weight.
+    A source without a schedule gets nothing.
 
     Each source is read in a random order that ``seed`` fixes, over and over, and a reading counts
     if its middle comes before the target. The words taken thus miss the target by half a document
@@ -83,13 +83,11 @@ def plan_curriculum(
 
     in_slice = Window.partitionBy("source_key", "slice").orderBy("lot", "row.doc_id")
     middle = F.col("before_slice") + F.col("before") + F.col("size") / 2
-    readings = F.filter(
-        F.transform(F.sequence(F.lit(0), F.lit(max_epochs - 1)), lambda e: e * F.col("source_size") + middle),
-        lambda words: (words <= target) & (F.col("size") > 0),
-    )
-    positions = F.transform(
-        readings, lambda words: F.round(let(_moment(words / target), lambda at: _area(demand, at)), 3)
-    )
+    epochs = F.sequence(F.lit(0), F.lit(max_epochs - 1))
+    middles = F.transform(epochs, lambda epoch: epoch * F.col("source_size") + middle)
+    readings = F.filter(middles, lambda words: (words <= target) & (F.col("size") > 0))
+    moments = F.transform(readings, lambda words: _moment(words / target))
+    positions = F.transform(moments, lambda moment: F.round(_area(demand, moment), 3))
     return (
         rows.withColumn("before", _sum_before(in_slice))
         .join(slices, ["source_key", "slice"])
@@ -102,7 +100,8 @@ def training_order(plan: DataFrame) -> DataFrame:
 
     Columns of the document that have one of those two names are replaced.
     """
-    own = [name for name in plan.schema["row"].dataType.names if name.lower() not in ("position", "epoch")]
+    names = plan.schema["row"].dataType.names
+    own = [name for name in names if name.lower() not in ("position", "epoch")]
     readings = plan.select("row", F.posexplode("positions").alias("epoch", "position"))
     flat = readings.select("position", "epoch", *(f"row.{quoted(name)}" for name in own))
     return flat.orderBy("position", "doc_id")
@@ -120,13 +119,16 @@ def _sum_before(order: Window) -> Column:
 def _integrated(schedules: DataFrame) -> DataFrame:
     """Add the ``areas`` up to each knot, a step being 1 wide, and the mean ``weight``."""
     knots = F.col("schedule").cast("array<double>")
-    is_sound = F.forall(knots, lambda weight: (weight >= 0) & (weight < float("inf"))) & (F.size(knots) > 1)
-    checks = F.count_if(is_sound), F.count_distinct(_source_key()), F.count_distinct(F.size(knots))
+    length = F.size(knots)
+    is_sound = F.forall(knots, lambda w: (w >= 0) & (w < float("inf"))) & (length > 1)
+    checks = F.count_if(is_sound), F.count_distinct(_source_key()), F.count_distinct(length)
     count, sound, sources, lengths = schedules.agg(F.count("*"), *checks).first()
     if not count == sound == sources or lengths > 1:
-        raise ValueError("each source needs one schedule of weights from 0 up, all of one length above 1")
+        raise ValueError(
+            "each source needs one schedule, and all need equally many weights: two or more, from 0"
+        )
 
-    steps = F.transform(F.sequence(F.lit(1), F.size(knots) - 1), lambda k: (knots[k - 1] + knots[k]) / 2)
+    steps = F.transform(F.sequence(F.lit(1), length - 1), lambda k: (knots[k - 1] + knots[k]) / 2)
     areas = F.array_prepend(running(steps, operator.add), 0.0)
     mean = F.element_at("areas", -1) / (F.size("areas") - 1)
     integrated = schedules.select(_source_key(), knots.alias("schedule"), areas.alias("areas"))
@@ -162,15 +164,14 @@ def _moment(share: Column) -> Column:
     """When, in steps of the schedule, a source has met a positive ``share`` of its demand."""
     knots, areas = F.col("schedule"), F.col("areas")
 
-    def solve(area: Column, step: Column) -> Column:
+    def solve(area: Column) -> Column:
+        step = F.size(F.filter(areas, lambda so_far: so_far < area)) - 1
         height, slope, rest = knots[step], knots[step + 1] - knots[step], area - areas[step]
         # The root of height * x + slope * x * x / 2 = rest, in a form that holds for no slope too.
-        return step + 2 * rest / (height + F.sqrt(F.greatest(height * height + 2 * slope * rest, F.lit(0.0))))
+        final_height = F.sqrt(F.greatest(height * height + 2 * slope * rest, F.lit(0.0)))
+        return step + 2 * rest / (height + final_height)
 
-    return let(
-        share * F.element_at(areas, -1),
-        lambda area: let(F.size(F.filter(areas, lambda a: a < area)) - 1, lambda step: solve(area, step)),
-    )
+    return let(share * F.element_at(areas, -1), solve)
 
 
 def _area(knots: np.ndarray, moment: Column) -> Column:

@@ -49,7 +49,7 @@ class BenchmarkIndex:
 
 
 def split_off_answers(benchmark: DataFrame) -> DataFrame:
-    """Make ``question`` and ``answer`` of items that are one ``text``: its last sentence answers."""
+    """Split items that are one ``text`` into ``question`` and ``answer``, the last sentence."""
     lead = F.regexp_extract(text_of(), r"(?s)^(.*[.?!:])\s+\S", 1)
     question = F.coalesce(F.nullif(lead, F.lit("")), text_of())
     answer = F.substr(text_of(), F.length(question) + 1)
@@ -72,7 +72,8 @@ def index_benchmark(
         "benchmark-items",
     )
     parts = F.ceil(F.size(words) / SEGMENT_WORDS)
-    all_words, segments = (total or 1 for total in items.agg(F.sum(F.size(words)), F.sum(parts)).first())
+    totals = items.agg(F.sum(F.size(words)), F.sum(parts)).first()
+    all_words, segments = (total or 1 for total in totals)
 
     postings = (
         items.select("item_no", (F.size(words) / parts).alias("length"), words.alias("words"))
@@ -85,8 +86,9 @@ def index_benchmark(
     weight = idf * tf * (K1 + 1) / (tf + K1 * (1 - B + B * F.col("length") * segments / all_words))
     weighted = (
         spread_join(postings, postings.groupBy("term").count(), "term")
+        .withColumn("weight", weight)
         .groupBy("item_no")
-        .agg(F.sort_array(F.collect_list(F.struct("part", "term", weight.alias("weight")))).alias("postings"))
+        .agg(F.sort_array(F.collect_list(F.struct("part", "term", "weight"))).alias("postings"))
     )
     volumes = math.ceil(all_words / volume_words)
     volume = F.pmod(F.xxhash64("item_no"), F.lit(volumes))
@@ -187,9 +189,10 @@ class _VolumeSearch:
             near = distinct(np.concatenate([start + around for start in _spaced(hits, length)]))
             near = near[(near >= words.bounds[text_no]) & (near < words.bounds[text_no + 1])]
 
-            asked, answered = (_matched_words(part, words.hashes[near]) for part in (question, answer))
+            nearby = words.hashes[near]
+            asked, answered = _matched_words(question, nearby), _matched_words(answer, nearby)
             tests = (asked, len(question)), (answered, len(answer)), (asked + answered, length)
-            if any(part >= max(self._min_words, self._min_overlap * whole) for part, whole in tests):
+            if any(n >= max(self._min_words, self._min_overlap * whole) for n, whole in tests):
                 score = min(max(hits.values()) / _FULL_SCORE, 1.0)
                 shares = asked / max(len(question), 1), answered / max(len(answer), 1)
                 found.append((text_no, item, score, *shares))

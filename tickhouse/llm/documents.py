@@ -14,7 +14,7 @@ from tickhouse.operators.skew import salted_join
 from tickhouse.session import default_settings, materialize
 from tickhouse.sizing import use_all_cores
 
-# Numpy works on this much text at a time, which bounds a task's memory and stays in the CPU's cache.
+# Numpy works on this much text at a time, which bounds a task's memory and suits the CPU's cache.
 PIECE_BYTES = 1 << 19
 # What a row counts towards such a bound, beside its text.
 ROW_BYTES = 256

@@ -18,8 +18,8 @@ _CLUTTER_TAGS = frozenset(
 _CLUTTER_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs "
     "complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo related share sharing sidebar social "
-    "sponsor sponsored subscribe toolbar widget".split()
+    "navigation newsletter notice pager pagination popup promo related share sharing sidebar "
+    "social sponsor sponsored subscribe toolbar widget".split()
 )
 _COMMENT_WORDS = frozenset("comment comments commentlist replies respond".split())
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")

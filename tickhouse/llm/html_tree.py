@@ -19,7 +19,9 @@ BLOCKS = frozenset(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav "
     "ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-_VOID = frozenset("area base br col embed head hr img input link meta param source track wbr".split())
+_VOID = frozenset(
+    "area base br col embed head hr img input link meta param source track wbr".split()
+)
 # Blocks whose end tag may be left out, with the start tags that end them.
 _ENDED_BY = {
     "p": BLOCKS,
@@ -51,7 +53,7 @@ class Element:
 
 
 class Page:
-    """``pieces`` of decoded text, with None at each edge of a block, and ``elements``, root last."""
+    """``pieces`` of decoded text, with None at each edge of a block, and all ``elements``."""
 
     def __init__(self, source: str):
         self.pieces: list[str | None] = []

@@ -109,9 +109,13 @@ class JaccardJoin:
         is_envoy = F.pmod(F.hash("set_id"), 8 * F.col("slices")) == 0
         attended = F.when(is_envoy, _all_slices()).otherwise(F.array("slice"))
         at_home = self.members.select(
-            "neighbourhood", "set_id", F.explode(attended).alias("slice")
-        ).withColumns(
-            {"visitors": F.lit(0), "label": F.col("set_id"), "asks": F.lit(True), "listed": F.lit(True)}
+            "neighbourhood",
+            "set_id",
+            F.col("set_id").alias("label"),
+            F.explode(attended).alias("slice"),
+            F.lit(0).alias("visitors"),
+            F.lit(True).alias("asks"),
+            F.lit(True).alias("listed"),
         )
         roots = connected_components(self._merges(at_home))
 
@@ -231,13 +235,13 @@ def _labelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _visits(visitors: DataFrame, members: DataFrame) -> DataFrame:
     """Cells in which each slice of ``visitors`` searches each slice of its neighbourhood."""
-    visitors = visitors.select("neighbourhood", "set_id", "label", "bulk", _all_slices().alias("to"))
+    who = ["neighbourhood", "set_id", "label"]
+    visitors = visitors.select(*who, "bulk", _all_slices().alias("visited"))
     asking = _sliced(visitors).select(
-        "neighbourhood", "set_id", "label", F.explode("to").alias("slice"), F.col("slice").alias("visitors")
-    )
-    listed = spread_join(members.drop("slices"), _slice_counts(visitors), "neighbourhood").select(
-        "neighbourhood", "set_id", "label", "slice", F.explode(_all_slices()).alias("visitors")
+        *who, F.explode("visited").alias("slice"), F.col("slice").alias("visitors")
     )
+    hosts = spread_join(members.drop("slices"), _slice_counts(visitors), "neighbourhood")
+    listed = hosts.select(*who, "slice", F.explode(_all_slices()).alias("visitors"))
     both = asking.withColumn("asks", F.lit(True)).union(listed.withColumn("asks", F.lit(False)))
     return both.withColumn("listed", ~F.col("asks"))
 

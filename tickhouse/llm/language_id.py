@@ -122,14 +122,14 @@ def _letters(texts: pa.Array) -> list[np.ndarray]:
 
 
 def _count_grams(codes: np.ndarray) -> Tally:
-    """The distinct n-grams within the space-padded words of ``codes``, in order, and their counts."""
+    """The distinct n-grams of the space-padded words of ``codes``, in order, and their counts."""
     tallies = []
     for start in range(0, len(codes), _STRETCH):
         ones = codes[start : start + _STRETCH + 2]
         twos = ones[:-1] << _CODE_BITS | ones[1:]
         threes = twos[:-1] << _CODE_BITS | ones[2:]
         letter = ones != _SPACE
-        # Each letter within the stretch gives itself, the pair that it ends and the triple around it.
+        # Each letter of the stretch gives itself, the pair that it ends and the triple around it.
         inner = np.flatnonzero(letter[1:-1])
         word_ends = inner[~letter[inner + 2]]
         grams = np.concatenate([ones[inner + 1], twos[inner], twos[word_ends + 1], threes[inner]])

@@ -354,7 +354,8 @@ copyright             ©               © (?:19|20)[0-9]{2}
 
 def _parsed(table: str, priority: int, base: bool = False) -> list[Rule]:
     spelled_out = re.sub(r"<([A-Z]+)>", lambda name: _SHORTHAND[name[1]], table)
-    return [Rule(*line.split(maxsplit=2), priority, base) for line in spelled_out.strip().splitlines()]
+    lines = spelled_out.strip().splitlines()
+    return [Rule(*line.split(maxsplit=2), priority, base) for line in lines]
 
 
 def _versioned(rule: Rule, version: str) -> Rule:

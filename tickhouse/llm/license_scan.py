@@ -58,10 +58,11 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
         "detections", lambda d: d["base"] | (~d["suppressed"] & (d["label"] != NO_LABEL))
     )
     strongest = F.coalesce(F.array_max(reported["priority"]), F.lit(0))
+    n_words = F.size("words").cast("long")
     return (
         on_all_cores(docs.select("doc_id", "text"))
         .select("doc_id", computed_once(words=words))
-        .select("doc_id", computed_once(n_words=F.size("words").cast("long"), detections=detections))
+        .select("doc_id", computed_once(n_words=n_words, detections=detections))
         .withColumns(
             {
                 "labels": F.sort_array(F.array_distinct(reported["label"])),
@@ -103,7 +104,9 @@ def _sweep(found: Column, level: Column) -> Column:
 
     def greatest_before(entries: Column, value: Callable[[Column], Column]) -> Column:
         lowest = F.lit(-(2**31))
-        own = F.transform(entries, lambda m: F.when(m["priority"] == level, value(m)).otherwise(lowest))
+        own = F.transform(
+            entries, lambda m: F.when(m["priority"] == level, value(m)).otherwise(lowest)
+        )
         return F.array_prepend(running(own, F.greatest), lowest)
 
     def mark(match: Column, place: Column, last_end: Column, next_start: Column) -> Column:

@@ -88,8 +88,8 @@ def find_personal_data(
     """Locate identifiers and disclosing terms, given the :func:`disclosure_scores` of a corpus.
 
     Identifiers are the leftmost matches of ``PATTERNS``, kind by kind, that pass their kind's test:
-    address parts up to 255, cards of 14 to 19 digits with a Luhn check digit, phone numbers of 10 to
-    15 digits. A term from ``remove_at`` up names an entity by itself and is removed from every
+    address parts up to 255, cards of 14 to 19 digits with a Luhn check digit, phone numbers of 10
+    to 15 digits. A term from ``remove_at`` up names an entity by itself and is removed from every
     document. One from ``generalise_at`` up is generalised in the documents that hold an identifier.
 
     Returns a row per input row: ``row`` (all its columns), ``spans`` and ``sanitised``, the text
@@ -97,10 +97,12 @@ def find_personal_data(
     code points, and are ordered by start and then kind. Those of different kinds may overlap. A
     null text has no spans and an empty sanitised text.
     """
-    risky = stored(scores.where(F.col("disclosure") >= min(generalise_at, remove_at)), "risky-terms")
+    lowest = min(generalise_at, remove_at)
+    risky = stored(scores.where(F.col("disclosure") >= lowest), "risky-terms")
     scanned = _scanned(docs.select(whole_row(docs), document_key().alias("key"), "text"))
     is_removed = F.col("disclosure") >= remove_at
-    occurrences = scanned.select("key", (F.size("identifiers") > 0).alias("is_personal"), _each_term())
+    is_personal = (F.size("identifiers") > 0).alias("is_personal")
+    occurrences = scanned.select("key", is_personal, _each_term())
     verdicts = stored(
         spread_join(occurrences, risky, "term")
         .where(is_removed | F.col("is_personal"))
@@ -145,8 +147,9 @@ def _scanned(rows: DataFrame) -> DataFrame:
     text = F.col("text")
 
     def of_kind(kind: str) -> Column:
-        valid = F.filter(matches(text, F.lit(PATTERNS[kind])), lambda m: _is_valid(kind, m["value"]))
-        return F.transform(valid, lambda found: _span(found, kind, F.lit(f"[{kind.upper()}]")))
+        candidates = matches(text, F.lit(PATTERNS[kind]))
+        valid = F.filter(candidates, lambda match: _is_valid(kind, match["value"]))
+        return F.transform(valid, lambda match: _span(match, kind, F.lit(f"[{kind.upper()}]")))
 
     found = F.sort_array(F.concat(*map(of_kind, KINDS)))
     identifiers = F.when(text.rlike("[0-9@]"), found).otherwise(F.array())
@@ -171,10 +174,8 @@ def _is_valid(kind: str, value: Column) -> Column:
         octet = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])$"
         return F.forall(F.split(value, r"\."), lambda part: part.rlike(octet))
     if kind == "card":
-        return let(
-            _digits(value),
-            lambda digits: F.when(F.length(digits).between(14, 19), _passes_luhn(digits)).otherwise(False),
-        )
+        digits = _digits(value)
+        return F.when(F.length(digits).between(14, 19), _passes_luhn(digits)).otherwise(False)
     if kind == "phone":
         return F.length(_digits(value)).between(10, 15)
     return F.lit(True)
@@ -211,7 +212,8 @@ def _broader(word: Column) -> Column:
 
 def _without_identifiers() -> Column:
     """The text with spaces in place of its identifiers, so that all offsets stay."""
-    return replace_spans(F.col("text"), F.col("identifiers"), lambda _, width: F.repeat(F.lit(" "), width))
+    space = F.lit(" ")
+    return replace_spans(F.col("text"), F.col("identifiers"), lambda _, n: F.repeat(space, n))
 
 
 def _split(text: Column) -> Column:
@@ -219,4 +221,5 @@ def _split(text: Column) -> Column:
 
 
 def _each_term() -> Column:
-    return F.explode(F.array_remove(F.array_distinct(_split(_without_identifiers())), "")).alias("term")
+    terms = F.array_distinct(_split(_without_identifiers()))
+    return F.explode(F.array_remove(terms, "")).alias("term")

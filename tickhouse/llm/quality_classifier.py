@@ -1,4 +1,4 @@
-"""A quality classifier: kernel ridge regression on document statistics, calibrated to a probability.
+"""A quality classifier: kernel ridge regression on document statistics, then calibration.
 
 The Gaussian kernel is approximated as in Rahimi and Recht, "Random Features for Large-Scale Kernel
 Machines" (2007), so fitting needs only sums whose size does not depend on the corpus.
@@ -99,7 +99,8 @@ def fit_quality_model(
 
     ``bandwidth`` is the kernel's width in standard deviations of the ``STATISTICS``. Each task sums
     the normal equations of its rows, and the sum of those sums is solved for the ridge weights.
-    A quarter of the documents is set aside to map raw scores to probabilities by isotonic regression.
+    A quarter of the documents is set aside to map raw scores to probabilities by isotonic
+    regression.
 
     Several labels of one ``doc_id`` are averaged. Other values, and labels without a document, are
     ignored. Without any label, every text scores 0.5.
@@ -136,7 +137,8 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRES
 
     The score depends on the text alone. Null and empty texts get the score of all-zero statistics.
     """
-    scored = on_all_cores(docs.select("doc_id", "text")).select("doc_id", model.score().alias("score"))
+    texts = on_all_cores(docs.select("doc_id", "text"))
+    scored = texts.select("doc_id", model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
@@ -219,7 +221,8 @@ def _ridge_weights(examples: DataFrame, model: QualityModel, ridge: float) -> np
 def _calibrated(model: QualityModel, examples: DataFrame) -> QualityModel:
     def score_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for statistics, labels in _matrices(batches):
-            yield pa.record_batch({"raw": model.raw_scores(statistics).clip(-1, 2), "label": labels})
+            raw = model.raw_scores(statistics).clip(-1, 2)
+            yield pa.record_batch({"raw": raw, "label": labels})
 
     steps = (
         examples.select("statistics", "label")

@@ -40,11 +40,11 @@ def judge_repetition(
 ) -> DataFrame:
     """Measure the repetition in each document and say whether to keep it, without a shuffle.
 
-    Words are runs of anything but ASCII white space, and lines end at line feeds. Beside ``doc_id``:
+    Words are runs of anything but ASCII white space; lines end at line feeds. Beside ``doc_id``:
 
     - ``n_words``, ``word_chars`` (code points in words) and ``n_symbols`` (of ``SYMBOLS``);
     - ``n_dup_lines``: lines with a word that equal an earlier line;
-    - ``n_repeat_words``: words in a three-word window that occurs twice or more, the first included;
+    - ``n_repeat_words``: words in a three-word window that recurs, its first occurrence included;
     - ``base_failed``: it has under ``min_words`` words, or over ``max_repeat_percent`` repeat;
     - ``kept``: it did not fail so, and no share is above its entry in ``limits``;
     - the shares named in ``LIMITS``. Those of characters are parts of ``word_chars``: ``top_`` in
@@ -90,7 +90,8 @@ def measure(words: Words) -> dict[str, np.ndarray]:
         if n == 3:
             found["n_repeat_words"] = words.per_text(covered(starts, n, len(lengths)))
         if n <= 4:
-            text_no, window_chars = words.text_no[starts], chars_before[starts + n] - chars_before[starts]
+            text_no = words.text_no[starts]
+            window_chars = chars_before[starts + n] - chars_before[starts]
             is_top = times == _largest(times, text_no, len(chars))[text_no]
             top_chars = _largest(is_top * times * window_chars, text_no, len(chars))
             found[f"top_{n}gram_char_share"] = np.minimum(share(top_chars, chars), 1.0)

@@ -3,6 +3,7 @@
 Each of these takes time near to linear in the text, also when it has very many spans.
 """
 
+import functools
 import operator
 from collections.abc import Callable
 
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 _BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
+Slicer = Callable[[Column, Column], Column]
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often it is used, in loops too."""
@@ -54,7 +57,7 @@ def matches(text: Column, pattern: Column, width: Callable[[Column], Column] = F
     return let(F.regexp_extract_all(text, pattern, 0), locate)
 
 
-def with_slices(text: Column, body: Callable[[Callable[[Column, Column], Column]], Column]) -> Column:
+def with_slices(text: Column, body: Callable[[Slicer], Column]) -> Column:
     """Give ``body`` a function from a start and an end, in code points, to that part of ``text``.
 
     A ``substring`` of UTF-8 walks the text from its beginning; one of UTF-32 goes straight there.
@@ -64,7 +67,7 @@ def with_slices(text: Column, body: Callable[[Callable[[Column, Column], Column]
         content = F.substring(wide, 4 * start + 1, 4 * F.greatest(end - start, F.lit(0)))
         return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), content), "UTF-32")
 
-    return let(F.encode(text, "UTF-32"), lambda wide: body(lambda start, end: part(wide, start, end)))
+    return let(F.encode(text, "UTF-32"), lambda wide: body(functools.partial(part, wide)))
 
 
 def replace_spans(
@@ -76,10 +79,11 @@ def replace_spans(
     that earlier ones cover wholly leaves nothing.
     """
 
-    def rebuild(done: Column, part: Callable[[Column, Column], Column]) -> Column:
+    def rebuild(done: Column, part: Slicer) -> Column:
         def up_to(span: Column, n: Column) -> Column:
             fresh = span["end"] - F.greatest(span["start"], done[n])
-            return F.concat(part(done[n], span["start"]), F.when(fresh > 0, replacement(span, fresh)).otherwise(""))
+            instead = F.when(fresh > 0, replacement(span, fresh)).otherwise("")
+            return F.concat(part(done[n], span["start"]), instead)
 
         rest = part(F.element_at(done, -1), F.length(text))
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)

@@ -112,5 +112,6 @@ def _stretches(words: Words, marked: np.ndarray) -> pa.Array:
     text_bounds = words.bounds + np.arange(len(words.bounds))
     run_bounds = np.searchsorted(edges[0::2], text_bounds)
     origin = np.repeat(text_bounds[:-1], np.diff(run_bounds))
-    spans = pa.StructArray.from_arrays([edges[0::2] - origin, edges[1::2] - origin], ["start", "end"])
+    starts, ends = edges[0::2] - origin, edges[1::2] - origin
+    spans = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
     return pa.ListArray.from_arrays(run_bounds.astype(np.int32), spans)

@@ -43,8 +43,8 @@ class Words:
     """The words of some non-null texts, numbered straight through.
 
     ``data`` holds the bytes of the texts, each closed by a line feed, and ``text_bounds`` their
-    offsets. Word ``w`` is ``data[starts[w]:ends[w]]``; it has the 64-bit hash ``hashes[w]`` and lies
-    in text ``text_no[w]``. Text ``t`` has ``counts[t]`` words, from word ``bounds[t]`` on.
+    offsets. Word ``w`` is ``data[starts[w]:ends[w]]``; it has the 64-bit hash ``hashes[w]`` and
+    lies in text ``text_no[w]``. Text ``t`` has ``counts[t]`` words, from word ``bounds[t]`` on.
     """
 
     def __init__(
@@ -94,7 +94,7 @@ class Words:
         return np.diff(bounds_of(values)[self.bounds])
 
     def byte_counts(self) -> np.ndarray:
-        """For each text, how often it holds each of the 256 bytes, the closing line feed included."""
+        """How often each text holds each of the 256 bytes, its closing line feed included."""
         cells = np.repeat(np.arange(len(self.counts)) * 256, np.diff(self.text_bounds))
         cells += self.data
         return np.bincount(cells, minlength=256 * len(self.counts)).reshape(-1, 256)
