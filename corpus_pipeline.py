@@ -23,7 +23,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest ``doc_id`` of each group linked by a similarity of 0.8 on five-word shingles.
+    """Keep the smallest ``doc_id`` of each group, at a similarity of 0.8 on five-word shingles.
 
     Wordless texts link with nothing and stay. A repeated row stays once.
     """
@@ -37,7 +37,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace identifiers and the terms that disclose them. Every row stays, and null stays null."""
+    """Replace identifiers and the terms that disclose them. All rows stay, and null stays null."""
     return pii.sanitise(pii.find_personal_data(docs, pii.disclosure_scores(docs)))
 
 
