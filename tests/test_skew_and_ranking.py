@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.helpers import make_frame, physical_plan, rows
+from tests.helpers import physical_plan, rows
 from tickhouse.operators import skew
+from tickhouse.operators.customers import inner_join_customers, left_join_customers
 from tickhouse.operators.ranking import largest_first, rank_all, top_per_group, with_previous
-from tickhouse.operators.skew import narrowed_to, salted_join
+from tickhouse.operators.skew import salted_join
 from tickhouse.sizing import use_all_cores
 
 
@@ -69,10 +70,40 @@ def test_a_hot_key_is_spread_even_if_it_comes_from_one_partition(spark, as_if_la
     assert counts.pop(-1) >= 4 and set(counts.values()) == {1}
 
 
-def test_a_filter_lists_few_values_and_lets_many_pass(spark, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_LISTED_VALUES", 3)
-    passed = [spark.range(9).where(skew.may_occur_in(spark.range(n), "id")) for n in (0, 3, 4)]
-    assert [frame.count() for frame in passed] == [0, 3, 9]
+@pytest.mark.parametrize("wanted", [0, 3, 5_000])
+def test_a_filter_passes_all_wanted_keys_and_hardly_any_other(spark, as_if_large, wanted):
+    terms = spark.range(100_000).withColumn(
+        "term", F.nullif(F.col("id").cast("string"), F.lit("0"))
+    )
+    passed = terms.where(skew.may_occur_in(terms.where(F.col("id") < wanted), "term"))
+    assert "Exchange" not in physical_plan(passed)
+    found = [number for (number,) in rows(passed, "id")]
+    assert found[:wanted] == list(range(wanted)) and len(found) <= wanted + 50
+
+
+def test_an_overfull_filter_still_passes_every_wanted_key(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_FILTER_WORDS", 512)
+    passed = rows(spark.range(50_000).where(skew.may_occur_in(spark.range(5_000), "id")))
+    assert passed[4_999] == (4_999,) and len(passed) < 10_000
+
+
+def test_identical_rows_of_one_partition_are_spread(spark, as_if_large, lookup):
+    copies = spark.range(0, 6_000, 1, 1).select(F.lit(7).cast("bigint").alias("key"))
+    joined = salted_join(copies, lookup, ["key"], min_hot_rows=100)
+    assert joined.select(F.spark_partition_id()).distinct().count() >= 4
+
+
+@pytest.mark.parametrize(
+    "join, how", [(left_join_customers, "left"), (inner_join_customers, "inner")]
+)
+def test_a_customer_with_very_many_listings_is_spread(spark, as_if_large, join, how):
+    customer_id = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id")).alias("customer_id")
+    customers = spark.range(0, 150_000, 1, 1).select(customer_id, F.col("id").alias("address"))
+    sales = spark.range(-5_000, 5_000).select(F.col("id").alias("customer_id"), "id")
+    joined = join(sales, customers)
+    assert rows(joined) == rows(sales.join(customers, "customer_id", how))
+    tasks = joined.select("customer_id", F.spark_partition_id()).distinct().where("customer_id = 7")
+    assert tasks.count() >= 4
 
 
 def test_a_small_lookup_is_broadcast_instead_of_salted(facts, lookup):
@@ -87,13 +118,6 @@ def test_salted_join_refuses_what_it_cannot_do_exactly(facts, lookup):
         salted_join(facts, lookup.withColumn("key", F.col("key").cast("int")), ["key"])
 
 
-def test_narrowing_filters_a_large_table_only_by_a_small_one(spark, settings, facts):
-    wanted = make_frame(spark, "key long", [(4,), (None,)])
-    settings({"spark.sql.autoBroadcastJoinThreshold": "1000"})
-    assert rows(narrowed_to(facts, wanted, ["key"]).select("key").distinct()) == [(None,), (4,)]
-    assert narrowed_to(facts, facts, ["key"]) is facts
-
-
 def test_only_small_inputs_are_reshuffled_for_parallelism(facts):
     assert "Exchange" in physical_plan(use_all_cores(facts, "value"))
     assert use_all_cores(facts, "value", bytes_per_core=1) is facts

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickhouse.functions.columns import ColumnOrName, as_column
-from tickhouse.operators.skew import salted_join
+from tickhouse.operators.skew import salted_join, tasks_needed
 
 
 def customer_count(customers: DataFrame) -> DataFrame:
@@ -18,12 +18,12 @@ def customer_count(customers: DataFrame) -> DataFrame:
 
 def left_join_customers(facts: DataFrame, customers: DataFrame) -> DataFrame:
     """Pair each row with every listing of its customer; a row without any stays, with nulls."""
-    return salted_join(facts, customers, ["customer_id"], "left")
+    return _join_customers(facts, customers, "left")
 
 
 def inner_join_customers(facts: DataFrame, customers: DataFrame) -> DataFrame:
     """Pair each row with every listing of its customer; a row without any is lost."""
-    return salted_join(facts, customers, ["customer_id"], "inner")
+    return _join_customers(facts, customers, "inner")
 
 
 def counted_listings(customers: DataFrame, *attributes: str) -> DataFrame:
@@ -34,3 +34,18 @@ def counted_listings(customers: DataFrame, *attributes: str) -> DataFrame:
 def weighted_sum(measure: ColumnOrName) -> Column:
     """Sum over a join with :func:`counted_listings` as if every copy had been joined."""
     return F.sum(as_column(measure) * F.coalesce("copies", F.lit(1)))
+
+
+def _join_customers(facts: DataFrame, customers: DataFrame, how: str) -> DataFrame:
+    """Spread the facts of a customer with many of those, and the listings of one with many."""
+    key = ["customer_id"]
+    tasks = tasks_needed(customers, key)
+    if tasks is None:
+        return salted_join(facts, customers, key, how)
+    their_facts, crowded = facts.where(tasks > 1), customers.where(tasks > 1)
+    pairs = salted_join(facts.where(tasks == 1), customers.where(tasks == 1), key, how)
+    pairs = pairs.unionByName(salted_join(crowded, their_facts, key))
+    if how == "inner":
+        return pairs
+    unmatched = salted_join(their_facts, crowded.select(key).distinct(), key, "left_anti")
+    return pairs.unionByName(unmatched, allowMissingColumns=True)

@@ -4,49 +4,42 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
 
-from tickhouse.functions.columns import quoted, same_keys
+from tickhouse.functions.columns import quoted
 from tickhouse.sizing import fits_broadcast, in_few_tasks, shuffle_partitions
 
 # A key with fewer rows than this is harmless in one task, whatever its share.
-MIN_HOT_ROWS = 10_000
+MIN_HOT_ROWS = 1_000
 # Beyond that, a key is hot if it has more than this share of the rows of an average task.
 HOT_SHARE_OF_TASK = 0.25
 # Keys are counted in hash buckets. With enough of them, few others share that of a hot key.
 BUCKETS_PER_TASK, MIN_BUCKETS = 16, 1_024
-# Up to this many values are written into a filter as a list.
-MAX_LISTED_VALUES = 2_000
+# The most 64-bit words that a Bloom filter has: 32 MiB, which suits up to some 20 million keys.
+MAX_FILTER_WORDS = 1 << 22
 
 
-def narrowed_to(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At least the rows of ``stored`` whose ``keys`` occur in ``wanted``.
+def may_occur_in(wanted: DataFrame, *keys: str) -> Column:
+    """A filter that passes all rows whose ``keys`` occur in ``wanted``, and few others.
 
-    When a small batch meets a large table, this filters the table as it is scanned, which spares
-    the join or aggregation that follows a shuffle of the whole table.
+    When a batch meets a large table, this thins the table as it is scanned, so the join or
+    aggregation that follows shuffles about as much as the batch holds. It is a Bloom filter, in
+    which a key sets four bits of one word. About one other row in 10,000 passes, and gradually more
+    once the filter has reached its largest size. Null equals null.
     """
-    wanted = wanted.select(*keys).alias("wanted")
-    if fits_broadcast(stored) or not fits_broadcast(wanted):
-        return stored
-    return stored.alias("stored").join(wanted, same_keys("stored", "wanted", keys), "left_semi")
+    code = f"xxhash64({', '.join(map(quoted, keys))})"
+    place = F.expr(f"shiftrightunsigned({code}, 24)")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(({code} >> {6 * n}) & 63))" for n in range(4)))
 
-
-def may_occur_in(wanted: DataFrame, column: str) -> Column:
-    """A filter that passes at least the non-null values that ``wanted`` has in ``column``.
-
-    A few values are listed, so that a scan can skip files by them. With many, everything passes.
-    """
-    # Values travel as text, because Python's types cannot hold every date that Spark's can.
-    values = wanted.select(column).distinct().select(F.col(column).cast("string"))
-    listed = values.take(MAX_LISTED_VALUES + 1)
-    if len(listed) > MAX_LISTED_VALUES:
-        return F.lit(True)
-    texts, data_type = [text for (text,) in listed], dict(wanted.dtypes)[column]
-    if data_type == "string":
-        return F.col(column).isin(texts)
-    return F.col(column).isin([F.lit(text).cast(data_type) for text in texts])
+    used = wanted.groupBy(place % MAX_FILTER_WORDS).agg(F.bit_or(bits)).toArrow()
+    words = np.zeros(min(2 << used.num_rows.bit_length(), MAX_FILTER_WORDS), np.int64)
+    np.bitwise_or.at(words, used[0].to_numpy() % len(words), used[1].to_numpy())
+    as_row = pa.table({"words": pa.ListArray.from_arrays([0, len(words)], words)})
+    word = wanted.sparkSession.createDataFrame(as_row).scalar()[(place % len(words)).cast("int")]
+    return F.bitwise_not(word).bitwiseAND(bits) == 0
 
 
 def salted_join(
@@ -144,6 +137,8 @@ def tasks_needed(
 
 
 def _salted(rows: DataFrame, salts: Column) -> DataFrame:
-    # A retried task deals its rows the same way. The partition id parts identical rows as well.
-    hashable = [quoted(f.name) for f in rows.schema if not isinstance(f.dataType, MapType)]
-    return rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *hashable), salts))
+    # Rows are dealt by their place, which parts identical ones too. They are sorted first, so that
+    # a task that is run again deals them the same way.
+    hashable = [quoted(f.name) for f in rows.schema if "map<" not in f.dataType.simpleString()]
+    salt = F.pmod(F.hash(F.monotonically_increasing_id()), salts)
+    return rows.sortWithinPartitions(F.xxhash64(*hashable)).withColumn("_salt", salt)
