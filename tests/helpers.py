@@ -3,6 +3,8 @@
 import datetime as dt
 import math
 import os
+from collections.abc import Callable
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -89,6 +91,24 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def finished_stages(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Run ``action``, and return Spark's own records of the stages that it ran."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+
+    def stages():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(jvm.double, 0)
+        return context.statusStore().stageList(None, False, False, no_quantiles, None)
+
+    before = stages()
+    last = before.head().stageId() if before.nonEmpty() else -1
+    action()
+    after = stages()
+    return list(
+        takewhile(lambda stage: stage.stageId() > last, map(after.apply, range(after.size())))
+    )
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
 

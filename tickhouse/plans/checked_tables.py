@@ -15,18 +15,26 @@ _RULE_LOG = """checked_at timestamp, rule_name string, on_violation string,
                passed_rows long, failed_rows long, unknown_rows long"""
 
 
-def store_checked(warehouse: Warehouse, checked: CheckedRows, name: str, comment: str) -> DataFrame:
+def store_checked(
+    warehouse: Warehouse,
+    checked: CheckedRows,
+    name: str,
+    comment: str,
+    partition_by: Sequence[str] = (),
+) -> DataFrame:
     """Replace a table with checked rows, and add the counts of this refresh to its rule log."""
-    stored = warehouse.materialize_view(checked.rows, name, comment)
+    stored = warehouse.materialize_view(checked.rows, name, comment, partition_by)
     _log_counts(warehouse, checked, name)
     return stored
 
 
-def append_checked(warehouse: Warehouse, checked: CheckedRows, name: str, version: int) -> None:
+def append_checked(
+    warehouse: Warehouse, checked: CheckedRows, name: str, version: int, partition_by: str | None
+) -> None:
     """Append one batch of checked rows and log its counts, unless that batch is stored already."""
     table = warehouse.stored(name)
-    if version != table.next_version() - 1:
-        table.append(checked.rows, version)
+    if not table.is_replay(version):
+        table.append(checked.rows, version, partition_by)
         _log_counts(warehouse, checked, name)
 
 

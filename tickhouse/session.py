@@ -33,7 +33,12 @@ def build_session(
 ) -> SparkSession:
     """Return a session with the recommended settings, overridden by ``settings``."""
     merged = {**DEFAULT_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
+    partitions, context = "spark.sql.shuffle.partitions", spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(partitions, None) is None:
+        # A stream's state is never coalesced, and one machine has no use for the default 200.
+        spark.conf.set(partitions, context.defaultParallelism)
+    return spark
 
 
 @contextmanager

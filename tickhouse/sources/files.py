@@ -32,6 +32,29 @@ def move_folder(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
+def names_in(spark: SparkSession, location: str, pattern: str = "*") -> list[str]:
+    """The names in a small folder that match a glob ``pattern``; none if the folder is absent."""
+    file_system, path = _resolve(spark, location)
+    if not file_system.exists(path):
+        return []
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    entries = hadoop.FileUtil.stat2Paths(file_system.listStatus(path, hadoop.GlobFilter(pattern)))
+    return sorted(entry.getName() for entry in entries)
+
+
+def read_json(spark: SparkSession, location: str) -> Any:
+    """The content of a small JSON file."""
+    return _read_json(*_resolve(spark, location))
+
+
+def _read_json(file_system, path) -> Any:
+    stream = file_system.open(path)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
+
+
 class NumberedDocuments:
     """A folder of JSON documents numbered 0, 1, 2, ... that are written once and never changed."""
 
@@ -54,11 +77,7 @@ class NumberedDocuments:
         return self._file_system.exists(self._path(number))
 
     def read(self, number: int) -> Any:
-        stream = self._file_system.open(self._path(number))
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        return _read_json(self._file_system, self._path(number))
 
     def write(self, number: int, document: Any) -> None:
         """Add a document. It appears whole or not at all, and never replaces another."""

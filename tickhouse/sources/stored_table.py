@@ -7,7 +7,7 @@ leaves the table as it was and running readers are not disturbed. A table has on
 """
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -15,30 +15,46 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickhouse.functions.columns import same_keys
+from tickhouse.functions.columns import quoted, same_keys
 from tickhouse.session import default_settings
 from tickhouse.sizing import estimated_bytes
-from tickhouse.sources.files import NumberedDocuments, make_folder, move_folder, qualified
+from tickhouse.sources.files import NumberedDocuments, make_folder, move_folder, names_in, qualified
+from tickhouse.sources.landing import many_small_files
 
 # An upsert that would leave more folders than this merges the updates, for cheap reads. The first
 # folder is rewritten with them only once they have outgrown it.
 MAX_UPSERT_FOLDERS = 16
 
 
+class BatchId(int):
+    """The number of a micro-batch, together with the id of its ``stream``."""
+
+    stream: str
+
+    def __new__(cls, number: int, stream: str):
+        batch_id = super().__new__(cls, number)
+        batch_id.stream = stream
+        return batch_id
+
+
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table. If it has ``keys``, rows in later folders replace earlier ones."""
+    """One version of a table. If it has ``keys``, rows in later folders replace earlier ones.
+
+    A partitioned table lists the folder of each partition of each write, named ``column=value``.
+    """
 
     schema: StructType
     folders: tuple[str, ...]
     keys: tuple[str, ...]
+    stream: str | None
 
 
 class StoredTable:
     """The table in ``location``.
 
     Versions count from 0. A stream passes its batch id as the ``version`` of a write, which makes
-    the write a no-op when the batch is replayed.
+    the write a no-op when the batch is replayed, and an error if another stream wrote the table.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -57,39 +73,72 @@ class StoredTable:
             raise FileNotFoundError(f"{self.location} has no version {version}")
         document = self._commits.read(version)
         folders = tuple(f"{self.location}/{name}" for name in document["folders"])
-        return Commit(StructType.fromJson(document["schema"]), folders, tuple(document["keys"]))
+        schema = StructType.fromJson(document["schema"])
+        return Commit(schema, folders, tuple(document["keys"]), document.get("stream"))
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table's rows at a version, the newest by default."""
+    def read(
+        self,
+        version: int | None = None,
+        where: Column | None = None,
+        partitions: Collection[str] | None = None,
+    ) -> DataFrame:
+        """The table's rows at a version, the newest by default.
+
+        ``where`` is a condition on the keys, applied before updates are merged. Given the names of
+        ``partitions``, the files of the others are not even listed.
+        """
         commit = self.commit(version)
-        if not commit.keys:
-            return self._scan(commit.schema, *commit.folders)
-        return _newest_rows([self._scan(commit.schema, f) for f in commit.folders], commit.keys)
-
-    def read_or_empty(self, schema: StructType, before: int | None = None) -> DataFrame:
-        """The newest rows, or those ``before`` a version; empty if nothing was stored by then."""
-        before = self.next_version() if before is None else before
-        if before:
-            return self.read(before - 1)
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-        return self.spark.range(1).select(nulls).limit(0)
+        folders = [f for f in commit.folders if partitions is None or _name(f) in partitions]
+        groups = [[folder] for folder in folders] if commit.keys else [folders]
+        layers = [self._scan(commit.schema, *group) for group in groups]
+        return _newest_rows([x if where is None else x.where(where) for x in layers], commit.keys)
+
+    def read_or_empty(self, schema: StructType) -> DataFrame:
+        """The newest rows; none if nothing is stored yet."""
+        return self.read() if self.next_version() else self._scan(schema)
+
+    def folders_of(self, version: int) -> list[str]:
+        """The folders that one write added."""
+        prefix = f"{self.location}/v{version}-"
+        return [folder for folder in self.commit(version).folders if folder.startswith(prefix)]
+
+    def partitions_of(self, version: int) -> set[str]:
+        """The names of the partitions that one write touched."""
+        return set(map(_name, self.folders_of(version)))
 
     def appended_by(self, version: int) -> DataFrame:
-        """The rows that one append added."""
-        commit = self.commit(version)
-        return self._scan(commit.schema, commit.folders[-1])
+        """The rows that one write added."""
+        return self._scan(self.commit(version).schema, *self.folders_of(version))
+
+    def is_replay(self, version: int) -> bool:
+        """Whether writing ``version`` would only repeat the last write."""
+        return self._pending(version) is None
 
     def replace(
         self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
     ) -> None:
-        """Make ``rows`` the whole table."""
+        """Make ``rows`` the whole table, in one folder."""
         if (version := self._pending(version)) is not None:
-            self._write(rows, version, partition_by=partition_by)
+            self._commit(version, rows.schema, [self._write(rows, version, *partition_by)])
 
-    def append(self, rows: DataFrame, version: int | None = None) -> None:
+    def append(
+        self, rows: DataFrame, version: int | None = None, partition_by: str | None = None
+    ) -> None:
         """Add rows. They may bring new columns, in which the older rows read null."""
+        if (version := self._pending(version)) is None:
+            return
+        if partition_by:
+            added = self._write_partitions(rows, version, partition_by)
+        else:
+            added = [self._write(rows, version)]
+        self._commit(version, rows.schema, [*self._folders_before(version), *added])
+
+    def replace_partitions(self, rows: DataFrame, column: str, version: int | None = None) -> None:
+        """Replace the partitions for the values that ``rows`` have in ``column``."""
         if (version := self._pending(version)) is not None:
-            self._write(rows, version, self._folders_before(version))
+            added = self._write_partitions(rows.hint("rebalance", column), version, column)
+            newest = {_name(folder): folder for folder in (*self._folders_before(version), *added)}
+            self._commit(version, rows.schema, list(newest.values()))
 
     @staticmethod
     def append_routed(
@@ -123,34 +172,31 @@ class StoredTable:
             outgrown = sum(map(estimated_bytes, updates)) >= estimated_bytes(base)
             kept = () if outgrown else kept[:1]
             rows = _newest_rows([*layers[len(kept) :], rows], keys)
-        self._write(rows, version, kept, keys)
+        self._commit(version, rows.schema, [*kept, self._write(rows, version)], keys)
 
     def _pending(self, version: int | None) -> int | None:
         """The version to write, or None if ``version`` only repeats the last write."""
         expected = self.next_version()
-        if version in (None, expected):
+        if version is None:
             return expected
-        if version == expected - 1:
-            return None
-        raise ValueError(
-            f"{self.location} expects version {expected}, not {version}; "
-            "a table and the checkpoint of its stream must be kept or reset together"
-        )
+        advice = "a table and the checkpoint of its stream must be kept or reset together"
+        if version not in (expected, expected - 1):
+            raise ValueError(f"{self.location} expects version {expected}, not {version}; {advice}")
+        if expected and self.commit(expected - 1).stream != getattr(version, "stream", None):
+            raise ValueError(f"{self.location} was written by another stream; {advice}")
+        return version if version == expected else None
 
     def _folders_before(self, version: int) -> tuple[str, ...]:
         return self.commit(version - 1).folders if version else ()
 
-    def _write(
-        self,
-        rows: DataFrame,
-        version: int,
-        kept: Sequence[str] = (),
-        keys: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
-    ) -> None:
+    def _write(self, rows: DataFrame, version: int, *partition_by: str) -> str:
         folder = self._new_folder(version)
         rows.write.parquet(folder, partitionBy=list(partition_by) or None)
-        self._commit(version, rows.schema, [*kept, folder], keys)
+        return folder
+
+    def _write_partitions(self, rows: DataFrame, version: int, column: str) -> list[str]:
+        folder = self._write(rows, version, column)
+        return [f"{folder}/{name}" for name in names_in(self.spark, folder, "*=*")]
 
     def _new_folder(self, version: int) -> str:
         return f"{self.location}/v{version}-{uuid.uuid4().hex[:12]}"
@@ -160,13 +206,28 @@ class StoredTable:
     ) -> None:
         document = {
             "schema": schema.toNullable().jsonValue(),
-            "folders": [folder.rpartition("/")[2] for folder in folders],
+            "folders": [folder.removeprefix(f"{self.location}/") for folder in folders],
             "keys": list(keys),
+            "stream": getattr(version, "stream", None),
         }
         self._commits.write(version, document)
 
     def _scan(self, schema: StructType, *folders: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*folders)
+        if not folders:
+            null = F.lit(None)
+            nulls = [null.cast(f.dataType).alias(f.name, metadata=f.metadata) for f in schema]
+            return self.spark.range(1).select(nulls).limit(0)
+        reader = self.spark.read.schema(schema)
+        if "=" not in _name(folders[0]):
+            return reader.parquet(*folders)
+        # The partitions lie in the folders of different writes, and Spark puts their column last.
+        reader = reader.options(basePath=self.location, ignoreInvalidPartitionPaths=True)
+        with many_small_files(self.spark):
+            return reader.parquet(*folders).select(*map(quoted, schema.names))
+
+
+def _name(folder: str) -> str:
+    return folder.rpartition("/")[2]
 
 
 def _newest_rows(layers: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

@@ -1,9 +1,12 @@
 """Reading input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tickhouse.schemas import TABLES
 
+BATCH_BYTES_PER_CORE = 256 << 20
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the input table ``name`` lies, as one Parquet file or a folder of them."""
@@ -18,7 +21,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an append-only input table as a stream."""
     # A stream accepts the path of a single file only if it is written as a pattern.
-    return spark.readStream.schema(TABLES[name]).parquet(table_path(data_dir, f"{{{name}}}"))
+    return new_files(spark).schema(TABLES[name]).parquet(table_path(data_dir, f"{{{name}}}"))
+
+
+def new_files(spark: SparkSession) -> DataStreamReader:
+    """A reader for streams of files that works off a backlog in batches which suit the cluster."""
+    # By default a stream would ignore files dated more than a week before the newest it has seen.
+    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes(spark))
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """How much input one micro-batch should hold at most."""
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
 def preview_rows(df: DataFrame, n: int = 10) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import hashlib
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
@@ -14,6 +15,8 @@ from tickhouse.sources.stored_table import StoredTable
 
 # The partition column of an appended table, which tells by which write a row came.
 COMMIT_VERSION = "_commit_version"
+# The property of such a table that says how many versions the catalog knows.
+_PUBLISHED = "published_versions"
 
 
 def published_name(name: str, alias: str | None = None, prefix: str | None = None) -> str:
@@ -89,10 +92,7 @@ class Warehouse:
         earlier table readable.
         """
         catalog, identifier = self.spark.catalog, self.identifier(name)
-        registered = catalog.tableExists(identifier)
-        if registered and catalog.getTable(identifier).tableType != "EXTERNAL":
-            raise ValueError(f"{identifier} is taken by a table that belongs to something else")
-
+        registered = self._is_registered(identifier)
         table = self.stored(name)
         table.replace(df, partition_by=partition_by)
         (folder,) = table.commit().folders
@@ -108,23 +108,36 @@ class Warehouse:
                 catalog.recoverPartitions(identifier)
         return self.table_scan(name)
 
-    def publish_appended(self, name: str, schema: StructType, comment: str) -> DataFrame:
+    def publish_appended(
+        self, name: str, schema: StructType, comment: str, partition_by: str | None = None
+    ) -> DataFrame:
         """Let SQL see all that was appended to the stored table ``name``, and read it back.
 
-        The catalog table is created if it is absent. Each append becomes a partition, so a reader
-        who asks for a range of ``_commit_version`` opens no other files.
+        The catalog table is created if it is absent or has other columns. Each append becomes a
+        partition, or one for each value of ``partition_by``, so a reader who asks for a range of
+        ``_commit_version`` opens no other files.
         """
         table, identifier = self.stored(name), self.identifier(name)
         versioned = StructType([*schema, StructField(COMMIT_VERSION, LongType())])
+        if self._is_registered(identifier):
+            if set(self.spark.table(identifier).columns) != set(versioned.names):
+                self.spark.sql(f"DROP TABLE {identifier}")
         make_folder(self.spark, table.location)
-        self._create(name, versioned, comment, table.location, [COMMIT_VERSION])
-        if table.next_version():
-            partitions = " ".join(
-                f"PARTITION ({COMMIT_VERSION} = {version}) LOCATION {_literal(folder)}"
-                for version, folder in enumerate(table.commit().folders)
-            )
-            self.spark.sql(f"ALTER TABLE {identifier} ADD IF NOT EXISTS {partitions}")
-        return self.table_scan(name).drop(COMMIT_VERSION)
+        layout = [COMMIT_VERSION, *filter(None, [partition_by])]
+        self._create(name, versioned, comment, table.location, layout)
+
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {identifier}").collect())
+        unpublished = range(int(properties.get(_PUBLISHED, 0)), table.next_version())
+        partitions = " ".join(
+            f"PARTITION ({_partition_values(version, folder)}) LOCATION {_literal(folder)}"
+            for version in unpublished
+            for folder in table.folders_of(version)
+        )
+        if partitions:
+            alter = f"ALTER TABLE {identifier}"
+            self.spark.sql(f"{alter} ADD IF NOT EXISTS {partitions}")
+            self.spark.sql(f"{alter} SET TBLPROPERTIES ({_PUBLISHED} = {unpublished.stop})")
+        return self.table_scan(name).select(*map(quoted, schema.names))
 
     def publish_model(
         self,
@@ -149,6 +162,13 @@ class Warehouse:
     def _quoted_schema(self) -> str:
         return ".".join(map(quoted, self.schema.split(".")))
 
+    def _is_registered(self, identifier: str) -> bool:
+        """Whether the name is in use. Only external tables are ours, whose files outlive them."""
+        registered = self.spark.catalog.tableExists(identifier)
+        if registered and self.spark.catalog.getTable(identifier).tableType != "EXTERNAL":
+            raise ValueError(f"{identifier} is taken by a table that belongs to something else")
+        return registered
+
     def _can_move(self, identifier: str, df: DataFrame) -> bool:
         """Whether an existing catalog entry is right for the unpartitioned rows of ``df``."""
         columns = self.spark.catalog.listColumns(identifier)
@@ -173,5 +193,14 @@ class Warehouse:
         )
 
 
+def _partition_values(version: int, folder: str) -> str:
+    values = f"{COMMIT_VERSION} = {version}"
+    column, _, value = map(unquote, folder.rpartition("/")[2].partition("="))
+    if not value:
+        return values
+    is_null = value == "__HIVE_DEFAULT_PARTITION__"
+    return f"{values}, {quoted(column)} = {'NULL' if is_null else _literal(value)}"
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
