@@ -4,12 +4,15 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.helpers import at, day, make_table, physical_plan, rows
-from tickhouse.sources.stored_table import StoredTable
+from tests.helpers import at, day, finished_stages, make_table, physical_plan, rows
+from tickhouse.plans import event_corrections
+from tickhouse.sources import tables
 from tickhouse.sources.tables import read_table, stream_table, table_path
+from tickhouse.sources.warehouse import Warehouse
 from tickhouse.streaming import corrections, event_tables, monitors, totals
-from tickhouse.streaming.replay import deliveries
+from tickhouse.streaming.replay import deliveries, replay_in_order
 from tickhouse.streaming.runner import stream_to_table
 
 
@@ -27,21 +30,6 @@ def events(feed):
     return feed("trading_events", committed_at=_clock(0), quantity=5, price="1", **fill)
 
 
-@pytest.fixture
-def crash_after(monkeypatch):
-    """A function that makes the next write to a table fail just after it has committed."""
-    commit, doomed = StoredTable._commit, []
-
-    def commit_then_crash(table, *args, **options):
-        commit(table, *args, **options)
-        if doomed and table.location.endswith(doomed[0]):
-            doomed.clear()
-            raise ConnectionError("crashed")
-
-    monkeypatch.setattr(StoredTable, "_commit", commit_then_crash)
-    return doomed.append
-
-
 def test_deliveries_lose_no_row(spark):
     moments = [None, _clock(0), _clock(1), _clock(2)]
     table = make_table(spark, "trading_events", [{"committed_at": moment} for moment in moments])
@@ -168,3 +156,82 @@ def test_a_batch_of_sales_rewrites_only_its_own_days(spark, warehouse, feed):
         (day("2026-02-03"), "Peru", 2, None, Decimal("3.00")),
     ]
     assert warehouse.stored("sales_by_country").appended_by(1).count() == 1
+
+
+@pytest.mark.parametrize(
+    "job",
+    [event_tables.deduplicate_events, lambda stream, to: stream_to_table(stream, to, "copy", "")],
+    ids=["stored table", "file sink"],
+)
+def test_a_stream_with_a_fresh_checkpoint_is_refused_rather_than_skipped(
+    warehouse, events, monkeypatch, job
+):
+    job(events(_event("a")), warehouse)
+    monkeypatch.setattr(warehouse, "checkpoint", lambda name: f"{warehouse.location}/fresh/{name}")
+    with pytest.raises(ValueError, match="another stream"):
+        job(events(_event("b")), warehouse)
+
+
+def test_a_backlog_is_worked_off_in_batches_of_bounded_size(
+    spark, warehouse, monkeypatch, tmp_path
+):
+    folder = table_path(tmp_path, "trading_events")
+    for minute in (2, 0, 1):
+        copy = make_table(spark, "trading_events", [_event("a", committed_at=_clock(minute))])
+        copy.coalesce(1).write.parquet(folder, mode="append")
+    size = sum(file.stat().st_size for file in tmp_path.glob("*/*.parquet"))
+    monkeypatch.setattr(
+        tables, "BATCH_BYTES_PER_CORE", size // 3 // spark.sparkContext.defaultParallelism
+    )
+
+    event_tables.validate_events(stream_table(spark, str(tmp_path), "trading_events"), warehouse)
+    assert warehouse.stored("valid_events").next_version() == 3
+    for stream in replay_in_order(
+        read_table(spark, str(tmp_path), "trading_events"), "committed_at"
+    ):
+        unique = event_tables.deduplicate_events(stream, warehouse)
+    assert warehouse.stored("unique_events").next_version() >= 3
+    assert rows(unique, "committed_at") == [(_clock(0),)]
+
+
+def _merge(stream, warehouse):
+    table = stream.sparkSession.read.parquet(f"{warehouse.location}/source")
+    event_corrections.start_corrected_events(warehouse, table.select(*table.columns[:18]))
+    changes = table.where("change_id < 0").select(tables.TABLES["event_changes"].names)
+    event_corrections.merge_changes(warehouse, changes)
+
+
+def _match(stream, warehouse):
+    # Every other change names an event that never comes.
+    event_id = F.when(F.col("change_id") % 2 == 0, F.col("event_id")).otherwise(F.md5("event_id"))
+    corrections.match_corrections(stream, stream.withColumn("event_id", event_id), warehouse)
+
+
+@pytest.mark.parametrize(
+    "job", [totals.track_net_positions, monitors.alert_on_suspicious_events, _match, _merge]
+)
+def test_a_batch_shuffles_as_much_against_a_tenfold_history(spark, as_if_large, tmp_path, job):
+    fill = {"side": "BUY", "filled_quantity": 1, "instrument_isin": "X", "flag_suspicious": True}
+    template = make_table(spark, "trading_events", [fill], committed_at=_clock(0))
+
+    def run(warehouse: Warehouse, first: int, last: int) -> None:
+        number, name = F.col("change_id"), F.md5(F.abs("change_id").cast("string"))
+        moment = F.timestamp_seconds(F.abs(number) % 500 * 7_200)
+        numbers = F.explode(F.sequence(F.lit(first).cast("bigint"), F.lit(last)))
+        delivery = template.withColumn("change_id", numbers).withColumns(
+            {"event_id": name, "participant_id": name, "timestamp_utc": moment}
+            | {"changed_at": moment, "change_op": F.lit("UPSERT")}
+        )
+        delivery.write.parquet(f"{warehouse.location}/source", mode="append")
+        job(
+            spark.readStream.schema(delivery.schema).parquet(f"{warehouse.location}/source"),
+            warehouse,
+        )
+
+    def shuffled_bytes(history: int) -> int:
+        warehouse = Warehouse(spark, str(tmp_path / str(history)))
+        run(warehouse, 1, history)
+        stages = finished_stages(spark, lambda: run(warehouse, -500, -1))
+        return sum(stage.shuffleWriteBytes() for stage in stages)
+
+    assert 0 < shuffled_bytes(20_000) < 1.2 * shuffled_bytes(2_000)

@@ -19,7 +19,7 @@ from tickhouse.queries.shared_sql import (
 from tickhouse.sources.tables import read_table
 from tickhouse.sources.warehouse import Warehouse
 from tickhouse.streaming import corrections, event_tables, monitors, totals
-from tickhouse.streaming.replay import replay
+from tickhouse.streaming.replay import replay, replay_in_order
 
 _ACTIVITY_INPUTS = ("committed_at", "timestamp_utc", "flag_suspicious", "quantity")
 
@@ -32,7 +32,7 @@ def _run_on_events(
     job: Callable[[DataFrame, Warehouse], DataFrame], events: DataFrame
 ) -> DataFrame:
     warehouse = Warehouse.in_scratch(events.sparkSession)
-    for stream in replay(events, "committed_at"):
+    for stream in replay_in_order(events, "committed_at"):
         table = job(stream, warehouse)
     return table
 
@@ -158,8 +158,10 @@ def stream_event_correction_join(spark: SparkSession, data_dir: str) -> DataFram
     warehouse = Warehouse.in_scratch(spark)
     events = _events(spark, data_dir).select(*corrections.EVENT_INPUTS)
     changes = read_table(spark, data_dir, "event_changes").select(*corrections.CHANGE_INPUTS)
-    for streams in zip(replay(events, "committed_at"), replay(changes, "change_id")):
-        matches = corrections.match_corrections(*streams, warehouse)
+    more_changes, change_stream = replay(changes, "change_id"), None
+    for event_stream in replay_in_order(events, "committed_at"):
+        change_stream = next(more_changes, change_stream)
+        matches = corrections.match_corrections(event_stream, change_stream, warehouse)
     return matches
 
 

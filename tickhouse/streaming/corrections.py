@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickhouse.functions.dates import epoch_micros, micros
-from tickhouse.operators.skew import narrowed_to, salted_join
-from tickhouse.session import materialize
+from tickhouse.operators.skew import may_occur_in, salted_join
 from tickhouse.sources.warehouse import Warehouse
-from tickhouse.streaming.event_tables import append_unseen
-from tickhouse.streaming.runner import for_each_batch
+from tickhouse.streaming.runner import advance_state, for_each_batch
 
 EVENT_INPUTS = ("event_id", "committed_at", "timestamp_utc", "participant_id")
 CHANGE_INPUTS = ("event_id", "change_id", "changed_at", "change_op")
@@ -24,32 +22,42 @@ def match_corrections(
 ) -> DataFrame:
     """Keep a table of the changes that came ``within`` a span of their event's time.
 
-    Either side may arrive first, however late. Events are remembered by their first delivery, and a
-    change waits until its event is known. Spark's stream-stream join could not pick that first
-    delivery, nor spread the changes of one much-corrected event over several tasks.
+    Either side may arrive first, however late. The state store remembers each event's first
+    delivery and answers for the ids of a batch. A change whose event is unknown is appended to a
+    table once, where the event looks for it on arrival. Spark's stream-stream join could not pick
+    that first delivery, nor spread the changes of one much-corrected event over several tasks.
     """
-    known = warehouse.stored("correctable_events")
-    # The changes of the last batch beside their events. Those without one are tried again.
+    # The last batch: its rows, and the state of each id among them.
     lookups = warehouse.stored("correction_lookups")
-    matches = warehouse.stored("quick_corrections")
+    waiting, matches = warehouse.stored("early_changes"), warehouse.stored("quick_corrections")
     both = events.select(*EVENT_INPUTS).unionByName(
         changes.select(*CHANGE_INPUTS), allowMissingColumns=True
     )
+    state = both.groupBy("event_id").agg(
+        F.count("committed_at").alias("deliveries"),
+        F.count("change_id").alias("changes"),
+        F.min_by(F.struct("timestamp_utc", "participant_id"), "committed_at").alias("event"),
+    )
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        is_change = F.col("change_id").isNotNull()
-        append_unseen(known, batch.where(~is_change).select(*EVENT_INPUTS), batch_id)
-        pending = batch.where(is_change).select(*CHANGE_INPUTS)
+        if lookups.is_replay(batch_id):
+            advance_state(batch)
+        lookups.replace(batch.where(~F.col("changes").eqNullSafe(0)), batch_id)
+        batch = lookups.read(batch_id)
+        arrived = batch.where(F.isnotnull("change_id")).select(*CHANGE_INPUTS)
+        known = batch.where("deliveries > 0").select("event_id", "deliveries", "event.*")
+        waiting.append(salted_join(arrived, known, ["event_id"], "left_anti"), batch_id)
+
+        pairs = salted_join(arrived, known, ["event_id"])
         if batch_id:
-            unknown = lookups.read(batch_id - 1).where(F.col("committed_at").isNull())
-            pending = pending.unionByName(unknown.select(*CHANGE_INPUTS))
-        # Stored apart from the batch's events, few changes are seen to be few and get broadcast.
-        pending = materialize(pending, "pending-changes")
-        their_events = narrowed_to(known.read(batch_id), pending, ["event_id"])
-        lookups.replace(salted_join(pending, their_events, ["event_id"], "left"), batch_id)
-        matches.append(_quick_corrections(lookups.read(batch_id), within), batch_id)
-
-    for_each_batch(both, warehouse.checkpoint("quick_corrections"), update)
+            in_batch = batch.groupBy("event_id").agg(F.count("committed_at").alias("deliveries"))
+            new_events = known.join(in_batch, ["event_id", "deliveries"], "left_semi")
+            early = waiting.read(batch_id - 1, where=may_occur_in(known, "event_id"))
+            pairs = pairs.unionByName(salted_join(early, new_events, ["event_id"]))
+        matches.append(_quick_corrections(pairs, within), batch_id)
+
+    rows = both.select(*CHANGE_INPUTS, "committed_at").unionByName(state, allowMissingColumns=True)
+    for_each_batch(rows, warehouse.checkpoint("quick_corrections"), update, output_mode="update")
     return matches.read_or_empty(_quick_corrections(both, within).schema)
 
 

@@ -1,17 +1,22 @@
 """Streams that move trading events between tables: copying, validating and deduplicating."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickhouse.operators.events import EVENT_RULES, first_deliveries
+from tickhouse.operators.events import EVENT_RULES
 from tickhouse.operators.quality import Rule, broken_rules
-from tickhouse.operators.skew import narrowed_to
-from tickhouse.sources.stored_table import StoredTable
+from tickhouse.sources.stored_table import BatchId, StoredTable
 from tickhouse.sources.warehouse import Warehouse
-from tickhouse.streaming.runner import Destination, for_each_batch, split_stream, stream_to_table
+from tickhouse.streaming.runner import (
+    BatchHandler,
+    Destination,
+    advance_state,
+    for_each_batch,
+    split_stream,
+    stream_to_table,
+)
 
 
 def stream_table_copy(
@@ -53,16 +58,32 @@ def deduplicate_events(
     Events must arrive in order of ``committed_at`` from batch to batch.
     """
     table = warehouse.stored(name)
-    for_each_batch(events, warehouse.checkpoint(name), partial(append_unseen, table))
+    append_unseen(events, table, warehouse.checkpoint(name))
     return table.read_or_empty(events.schema)
 
 
-def append_unseen(table: StoredTable, batch: DataFrame, batch_id: int) -> None:
-    """Append the first delivery of each event of a batch that ``table`` does not hold yet.
+def append_unseen(
+    events: DataFrame, table: StoredTable, checkpoint: str, then: BatchHandler | None = None
+) -> None:
+    """Append the first delivery of each streamed event to ``table``, and hand those on to ``then``.
 
-    The table's id column is the state. ``dropDuplicates`` would keep an arbitrary copy of those in
-    one batch rather than the earliest, and would send all copies of an event to one task.
+    The state store counts the deliveries of each id, and an event is new if all of them lie in the
+    present batch. A batch thus reads nothing of the history but its own ids. ``dropDuplicates``
+    would keep an arbitrary copy rather than the earliest, and send all copies to one task.
     """
-    seen = table.read_or_empty(batch.schema, before=batch_id).select("event_id")
-    seen = narrowed_to(seen, batch, ["event_id"])
-    table.append(first_deliveries(batch).join(seen, "event_id", "left_anti"), batch_id)
+    so_far = events.groupBy("event_id").agg(F.count("*").alias("deliveries"))
+    rows = events.select("event_id", F.struct(*events.columns).alias("row"))
+
+    def append(batch: DataFrame, batch_id: BatchId) -> None:
+        if table.is_replay(batch_id):
+            advance_state(batch)
+        per_event = batch.groupBy("event_id").agg(
+            F.min_by("row", F.struct("row.committed_at")).alias("first"),
+            (F.count("row") == F.max("deliveries")).alias("is_new"),
+        )
+        table.append(per_event.where("is_new").select("first.*"), batch_id)
+        if then:
+            then(table.appended_by(batch_id), batch_id)
+
+    both = rows.unionByName(so_far, allowMissingColumns=True)
+    for_each_batch(both, checkpoint, append, output_mode="update")

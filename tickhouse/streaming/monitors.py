@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickhouse.functions.dates import epoch_micros, from_epoch_micros, micros
+from tickhouse.operators.skew import may_occur_in
 from tickhouse.sources.warehouse import Warehouse
-from tickhouse.streaming.runner import for_each_batch
+from tickhouse.streaming.runner import advance_state, for_each_batch
 
 
 def monitor_venues(
@@ -96,7 +97,7 @@ def alert_on_suspicious_events(
         flags.append(batch.distinct(), batch_id)
         marks = flags.appended_by(batch_id).withColumn("is_new", F.lit(True))
         if batch_id:
-            neighbours = _near_in_time(flags.read(batch_id - 1), marks, length)
+            neighbours = _neighbours(flags.read(batch_id - 1), marks, length)
             marks = marks.unionByName(neighbours, allowMissingColumns=True)
         alerts.upsert(touched_alerts(marks), ["window_start", "participant_id"], batch_id)
 
@@ -129,19 +130,28 @@ def _keep_current(
     rows, table = _by_window_start(windows), warehouse.stored(name)
 
     def update(changed: DataFrame, batch_id: int) -> None:
-        if batch_id == table.next_version() - 1:
-            # The rows of a replayed batch are stored, but Spark saves its state only by running it.
-            changed.write.save(format="noop", mode="append")
-        else:
-            table.upsert(changed, keys, batch_id)
+        if table.is_replay(batch_id):
+            advance_state(changed)
+        table.upsert(changed, keys, batch_id)
 
     for_each_batch(rows, warehouse.checkpoint(name), update, output_mode="update")
     return table.read_or_empty(rows.schema)
 
 
-def _near_in_time(stored: DataFrame, batch: DataFrame, reach: dt.timedelta) -> DataFrame:
-    """The stored rows within ``reach`` of the batch's time span. The filter reaches the scan."""
+def _neighbours(stored: DataFrame, batch: DataFrame, reach: dt.timedelta) -> DataFrame:
+    """At least the stored rows within ``reach`` of a batch row of the same participant.
+
+    The batch's time span lets the scan skip files. Within it, rows are picked by participant and
+    slot of time, so one very late row brings in only its own surroundings.
+    """
     moment = epoch_micros("timestamp_utc")
     span = batch.agg(F.min(moment), F.max(moment)).first()
     first, last = (from_epoch_micros(F.lit(end).cast("bigint")) for end in span)
-    return stored.where(F.col("timestamp_utc").between(first - F.lit(reach), last + F.lit(reach)))
+    slot = F.floor(moment / micros(reach))
+    touched = batch.withColumn("slot", F.explode(F.sequence(slot - 1, slot + 1)))
+    return (
+        stored.where(F.col("timestamp_utc").between(first - F.lit(reach), last + F.lit(reach)))
+        .withColumn("slot", slot)
+        .where(may_occur_in(touched, "participant_id", "slot"))
+        .drop("slot")
+    )

@@ -6,40 +6,63 @@ from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tickhouse.session import scratch_folder
+from tickhouse.sizing import estimated_bytes
+from tickhouse.sources.tables import batch_bytes, new_files
 
 MIN_FILE_ROWS = 1_000
 
 
-def deliveries(rows: DataFrame, arrival: str, cut: dt.datetime | None = None) -> list[DataFrame]:
-    """Split rows into those whose ``arrival`` is before ``cut``, and all the others.
+def deliveries(
+    rows: DataFrame, arrival: str, cut: dt.datetime | None = None, count: int = 2
+) -> list[DataFrame]:
+    """Split rows at ``cut``, or else into ``count`` equal stretches of their ``arrival``.
 
-    ``arrival`` is a timestamp or integer column. The cut is halfway through its range by default.
-    Either filter reaches the scan.
+    ``arrival`` is a timestamp or integer column, and rows without one come last. Every filter
+    reaches the scan.
     """
-    early = F.col(arrival) < (_halfway(rows, arrival) if cut is None else cut)
-    return [rows.where(early), rows.where(~early | F.col(arrival).isNull())]
+    parts = []
+    for bound in _even_cuts(rows, arrival, count) if cut is None else [cut]:
+        early = F.col(arrival) < bound
+        parts.append(rows.where(early))
+        rows = rows.where(~early | F.col(arrival).isNull())
+    return [*parts, rows]
 
 
 def replay(
     rows: DataFrame, arrival: str, cut: dt.datetime | None = None, folder: str | None = None
 ) -> Iterator[DataFrame]:
-    """Append the :func:`deliveries` to a folder, new by default, and yield its stream after each.
+    """Append two :func:`deliveries` to a folder, new by default, and yield its stream after each.
 
-    A small delivery is cut into enough files for all cores to read, which needs no shuffle.
+    A large delivery is read in several batches, in no order of arrival.
     """
+    return _appended(rows, deliveries(rows, arrival, cut), new_files(rows.sparkSession), folder)
+
+
+def replay_in_order(rows: DataFrame, arrival: str) -> Iterator[DataFrame]:
+    """The same for a job that needs its batches in order. Each delivery is sized to be one."""
+    spark = rows.sparkSession
+    count = max(2, math.ceil(estimated_bytes(rows) / batch_bytes(spark)))
+    return _appended(rows, deliveries(rows, arrival, count=count), spark.readStream)
+
+
+def _appended(
+    rows: DataFrame, parts: list[DataFrame], reader: DataStreamReader, folder: str | None = None
+) -> Iterator[DataFrame]:
     spark = rows.sparkSession
     folder = folder or scratch_folder(spark, "replay")
-    parts = deliveries(rows, arrival, cut)
+    # A small delivery is cut into enough files for all cores to read, which needs no shuffle.
     files = len(parts) * spark.sparkContext.defaultParallelism
     file_rows = max(MIN_FILE_ROWS, math.ceil(rows.count() / files))
     for delivery in parts:
         delivery.write.option("maxRecordsPerFile", file_rows).parquet(folder, mode="append")
-        yield spark.readStream.schema(rows.schema).parquet(folder)
+        yield reader.schema(rows.schema).parquet(folder)
 
 
-def _halfway(rows: DataFrame, arrival: str) -> Column:
-    first, last = rows.agg(*(end(arrival).cast("bigint") for end in (F.min, F.max))).first()
-    middle = None if first is None else (first + last + 1) // 2
-    return F.lit(middle).cast(rows.schema[arrival].dataType)
+def _even_cuts(rows: DataFrame, arrival: str, count: int) -> list[Column]:
+    ends = (F.zeroifnull(end(arrival).cast("bigint")) for end in (F.min, F.max))
+    first, last = rows.agg(*ends).first()
+    cuts = (first + (last + 1 - first) * part // count for part in range(1, count))
+    return [F.lit(cut).cast(rows.schema[arrival].dataType) for cut in cuts]

@@ -4,15 +4,16 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickhouse.session import COMPILABLE_METHODS, default_settings
-from tickhouse.sources.stored_table import StoredTable
+from tickhouse.sources.files import names_in, read_json
+from tickhouse.sources.stored_table import BatchId, StoredTable
 from tickhouse.sources.warehouse import Warehouse
 
-BatchHandler = Callable[[DataFrame, int], None]
+BatchHandler = Callable[[DataFrame, BatchId], None]
 
 _SPARK = "org.apache.spark.sql.execution.streaming"
 
@@ -27,10 +28,13 @@ class Destination(NamedTuple):
 
 def stream_to_table(rows: DataFrame, warehouse: Warehouse, name: str, comment: str) -> DataFrame:
     """Append a stream's new rows exactly once to a table, created if absent, and return it."""
+    spark, checkpoint = rows.sparkSession, warehouse.checkpoint(name)
+    has_rows = names_in(spark, f"{warehouse.path(name)}/_spark_metadata")
+    if has_rows and not names_in(spark, checkpoint):
+        # Spark would take the new stream's first batches for those of the old one, and skip them.
+        raise ValueError(f"{name} was written by another stream; its checkpoint is missing")
     identifier = warehouse.create_typed_table(name, rows.schema, comment)
-    _catch_up(
-        rows, warehouse.checkpoint(name), lambda writer: writer.toTable(identifier, "parquet")
-    )
+    _catch_up(rows, checkpoint, lambda writer: writer.toTable(identifier, "parquet"))
     return warehouse.table_scan(name)
 
 
@@ -62,7 +66,8 @@ def for_each_batch(
 
     def guarded(batch: DataFrame, batch_id: int) -> None:
         try:
-            handle(batch, batch_id)
+            stream = read_json(rows.sparkSession, f"{checkpoint}/metadata")["id"]
+            handle(batch, BatchId(batch_id, stream))
         except Exception as error:
             failures.append(error)
             raise
@@ -76,11 +81,16 @@ def for_each_batch(
         raise failures[0]
 
 
+def advance_state(batch: DataFrame) -> None:
+    """Run a replayed batch whose rows are stored already. Only so does Spark save its state."""
+    batch.write.save(format="noop", mode="append")
+
+
 def _catch_up(
     rows: DataFrame, checkpoint: str, start: Callable[[DataStreamWriter], StreamingQuery]
 ) -> None:
     writer = rows.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    with default_settings(rows.sparkSession, _stream_settings(rows.sparkSession, checkpoint)):
+    with default_settings(rows.sparkSession, _stream_settings(checkpoint)):
         query = start(writer)
         try:
             query.awaitTermination()
@@ -88,7 +98,7 @@ def _catch_up(
             query.stop()
 
 
-def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+def _stream_settings(checkpoint: str) -> dict[str, str]:
     settings = {
         **COMPILABLE_METHODS,
         # Late rows always count, so state never expires. It is kept on disk, not on the heap.
@@ -99,7 +109,4 @@ def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
         # On a mounted file system, the default manager may start several processes per rename.
         manager = f"{_SPARK}.checkpointing.FileSystemBasedCheckpointFileManager"
         settings["spark.sql.streaming.checkpointFileManagerClass"] = manager
-    if spark.sparkContext.master.startswith("local"):
-        # State partitions are never coalesced, and one machine has no use for the default 200.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     return settings

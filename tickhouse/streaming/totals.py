@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tickhouse.operators.events import POSITION_KEYS, net_positions
 from tickhouse.operators.sales import sales_by_day_and_country
-from tickhouse.operators.skew import narrowed_to
+from tickhouse.operators.skew import may_occur_in
+from tickhouse.session import materialize
 from tickhouse.sources.stored_table import StoredTable
 from tickhouse.sources.warehouse import Warehouse
 from tickhouse.streaming.event_tables import append_unseen
@@ -26,12 +27,11 @@ def track_net_positions(events: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Keep every participant's position in each instrument current, counting each event once."""
     counted, positions = warehouse.stored("counted_events"), warehouse.stored("net_positions")
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        append_unseen(counted, batch, batch_id)
-        increments = net_positions(counted.appended_by(batch_id))
-        _add_to_totals(positions, increments, POSITION_KEYS, batch_id, latest=["last_fill_at"])
+    def update(unseen: DataFrame, batch_id: int) -> None:
+        add_to_totals(positions, net_positions(unseen), POSITION_KEYS, batch_id, ["last_fill_at"])
 
-    for_each_batch(events.select(*POSITION_INPUTS), warehouse.checkpoint("net_positions"), update)
+    checkpoint = warehouse.checkpoint("net_positions")
+    append_unseen(events.select(*POSITION_INPUTS), counted, checkpoint, then=update)
     return positions.read_or_empty(net_positions(events).schema)
 
 
@@ -43,13 +43,13 @@ def track_sales_by_country(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         increments = sales_by_day_and_country(batch, customers)
-        _add_to_totals(totals, increments, ["sale_day", "country"], batch_id)
+        add_to_totals(totals, increments, ["sale_day", "country"], batch_id)
 
     for_each_batch(transactions, warehouse.checkpoint("sales_by_country"), update)
     return totals.read_or_empty(sales_by_day_and_country(transactions, customers).schema)
 
 
-def _add_to_totals(
+def add_to_totals(
     table: StoredTable,
     increments: DataFrame,
     keys: Sequence[str],
@@ -57,7 +57,11 @@ def _add_to_totals(
     latest: Sequence[str] = (),
 ) -> None:
     """Add one batch's sums to the stored ones. Columns in ``latest`` keep the greater value."""
-    stored = narrowed_to(table.read_or_empty(increments.schema, before=batch_id), increments, keys)
+    if not batch_id:
+        table.upsert(increments, keys, batch_id)
+        return
+    increments = materialize(increments, "increments")
+    stored = table.read(batch_id - 1, where=may_occur_in(increments, *keys))
     combined = [
         (F.max(name) if name in latest else F.sum(name)).cast(data_type).alias(name)
         for name, data_type in increments.dtypes
