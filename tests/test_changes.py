@@ -2,11 +2,11 @@
 
 import pytest
 
-from tests.helpers import NAN, assert_same_rows, at, make_frame, rows
+from tests.helpers import NAN, assert_same_rows, at, make_frame, make_table, physical_plan, rows
 from tickhouse.operators import changes
 from tickhouse.operators.changes import EVENT_VALUES
 from tickhouse.operators.events import first_deliveries
-from tickhouse.plans import event_corrections
+from tickhouse.plans import event_corrections, event_feed
 from tickhouse.sources.tables import read_table
 
 
@@ -66,3 +66,39 @@ def test_replaying_the_stored_log_reaches_the_final_table(
     since = at("2026-02-23T01:00")
     newer = event_corrections.read_change_log(warehouse, since)
     assert rows(newer, *order) == [row[:4] for row in log if row[0] >= since]
+
+
+def test_daily_totals_shuffle_the_events_once(as_if_large, snapshot, corrections):
+    plan = physical_plan(changes._daily_differences(snapshot, corrections))
+    above_events = plan.partition("SortMergeJoin")[2].partition("FileScan")[0]
+    assert above_events.count("Exchange") == 1
+
+
+@pytest.mark.parametrize(
+    "crashing", ["corrected_events", "corrected_event_feed", "instrument_totals"]
+)
+def test_the_consumer_counts_net_changes_once_across_a_crash(
+    spark, warehouse, crash_after, crashing
+):
+    def deliver(version: int, *records: tuple) -> list[tuple]:
+        names = "change_id", "event_id", "change_op", "filled_quantity"
+        delivery = [dict(zip(names, record)) for record in records]
+        table = make_table(
+            spark, "event_changes", delivery, changed_at=at("2026-02-01"), fill_price=NAN
+        )
+        event_feed.merge_delivery(warehouse, table, version)
+        return rows(event_feed.consume_feed(warehouse))
+
+    events = [{"event_id": name, "instrument_isin": isin} for name, isin in zip("abc", "XXY")]
+    start = make_table(spark, "trading_events", events, filled_quantity=5, fill_price=NAN)
+    event_corrections.start_corrected_events(warehouse, start)
+    first = (1, "a", "UPSERT", 9), (2, "a", "UPSERT", 7), (3, "b", "DELETE"), (4, "c", "UPSERT", 5)
+    crash_after(crashing)
+    with pytest.raises(ConnectionError):
+        deliver(1, *first)
+    assert deliver(1, *first) == [("X", 2, 1, 1, 1, 7, 1), ("Y", 1, 0, 0, 1, 5, 0)]
+    assert deliver(2, (5, "b", "UPSERT", 1), (6, "new", "UPSERT"), (7, "unknown", "DELETE")) == [
+        (None, 1, 0, 0, 1, 0, 2),
+        ("X", 3, 1, 1, 2, 8, 2),
+        ("Y", 1, 0, 0, 1, 5, 0),
+    ]

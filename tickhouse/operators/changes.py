@@ -117,23 +117,26 @@ def daily_status_totals(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
 def _daily_differences(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """What each status gains on each ``day``. The snapshot is the gain of a null day before all."""
     closing = newest_changes(changes.withColumn("day", utc_date("changed_at")), "day")
-    states = closing.select("event_id", "day", _state_after().alias("state")).unionByName(
-        _states(snapshot, "state"), allowMissingColumns=True
+    by_day = Window.partitionBy("event_id").orderBy("day")
+    changed = closing.select(
+        _state_after().alias("state"), "day", F.lead("day").over(by_day).alias("until")
     )
-    previous = F.lag("state").over(Window.partitionBy("event_id").orderBy("day"))
-    moves = F.array(
-        F.struct(F.col("previous").alias("image"), F.lit(-1).cast("bigint").alias("sign")),
-        F.struct(F.col("state").alias("image"), F.lit(1).cast("bigint").alias("sign")),
+    # The snapshot meets its changes in the partitions that it has, and is summed where it lies.
+    first_changes = valid_changes(changes).groupBy("event_id").agg(F.min("changed_at").alias("at"))
+    stored = _states(snapshot, "state").join(first_changes, "event_id", "left")
+    periods = changed.unionByName(
+        stored.select("state", utc_date("at").alias("until")), allowMissingColumns=True
     )
-    sign = F.when(F.col("image").isNotNull(), F.col("sign")).otherwise(0)
+
+    totals = periods.groupBy("day", "until", "state.order_status").agg(
+        F.count("state").alias("events"), F.sum("state.filled_quantity").alias("filled")
+    )
+    moves = F.stack(F.lit(2), "day", F.lit(1), "until", F.lit(-1)).alias("day", "sign")
     return (
-        states.withColumn("previous", previous)
-        .select("day", F.inline(moves))
-        .groupBy("day", F.col("image.order_status").alias("order_status"))
-        .agg(
-            F.sum(sign).alias("events"),
-            F.sum(sign * F.zeroifnull("image.filled_quantity")).alias("filled"),
-        )
+        totals.select("order_status", "events", "filled", moves)
+        .where((F.col("sign") > 0) | F.isnotnull("day"))
+        .groupBy("day", "order_status")
+        .agg(*(F.sum(F.col("sign") * F.zeroifnull(c)).alias(c) for c in ("events", "filled")))
     )
 
 

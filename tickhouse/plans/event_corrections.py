@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickhouse.operators.changes import DELETE, EVENT_VALUES, change_log, newest_changes
-from tickhouse.operators.skew import narrowed_to
+from tickhouse.operators.skew import may_occur_in
 from tickhouse.sources.warehouse import Warehouse
 
 CORRECTED_EVENTS = "corrected_events"
@@ -14,23 +14,26 @@ CHANGE_LOG = "event_change_log"
 
 
 def start_corrected_events(warehouse: Warehouse, snapshot: DataFrame) -> None:
-    """Store the events, each once, that corrections will be merged into."""
+    """Store the events, each once, that corrections will be merged into, unless that was done."""
+    table = warehouse.stored(CORRECTED_EVENTS)
     untouched = {
         "last_change_id": F.lit(None).cast("bigint"),
         "last_changed_at": F.lit(None).cast("timestamp"),
         "deleted": F.lit(False),
     }
-    warehouse.stored(CORRECTED_EVENTS).replace(snapshot.withColumns(untouched))
+    if not table.next_version():
+        table.replace(snapshot.withColumns(untouched))
 
 
-def merge_changes(warehouse: Warehouse, changes: DataFrame) -> None:
+def merge_changes(warehouse: Warehouse, changes: DataFrame, version: int | None = None) -> None:
     """Insert, update and delete by one batch of changes, writing only the events that change.
 
     An event remembers its winning change even when that deleted it. An older change that comes
-    late therefore loses, and batches can be merged in any order and any number of times.
+    late therefore loses, and batches can be merged in any order and any number of times. Each merge
+    is a ``version`` of the table, and giving the last one again does nothing at all.
     """
     table = warehouse.stored(CORRECTED_EVENTS)
-    stored = narrowed_to(table.read(), changes, ["event_id"])
+    stored = table.read(where=may_occur_in(changes, "event_id"))
     changed_at, last_changed_at = F.col("changed_at"), F.col("last_changed_at")
     wins = (
         last_changed_at.isNull()
@@ -44,7 +47,7 @@ def merge_changes(warehouse: Warehouse, changes: DataFrame) -> None:
     }
     candidates = newest_changes(changes).join(stored.drop(*EVENT_VALUES), "event_id", "left")
     winners = candidates.where(wins)
-    table.upsert(winners.withColumns(outcome).select(stored.columns), ["event_id"])
+    table.upsert(winners.withColumns(outcome).select(stored.columns), ["event_id"], version)
 
 
 def corrected_events(warehouse: Warehouse) -> DataFrame:
