@@ -3,6 +3,7 @@
 import csv
 import io
 import os
+from random import Random
 
 import pytest
 from pyspark.sql.types import StructType
@@ -54,6 +55,37 @@ def test_whole_and_split_files_parse_like_the_standard_reader(
     assert_same_rows(rows(content.headers), [row[:2] for row in expected if row[2] is None])
 
 
+def test_whole_and_split_files_agree_on_arbitrary_text(spark, settings, land):
+    random, pieces = Random(1), ["a", "é", ",", '"', '""', "\r", "\n", "\r\n", " ", chr(0xFEFF)]
+    # Deliberately malformed files, made up for the test.
+    texts = ["a,b\r\n1,2\r", 'a,b\n1,x"y\n2,z\n', '"\n\n', "a\r\r\n"]
+    texts += ["".join(random.choices(pieces, k=random.randrange(30))) for _ in range(200)]
+    folder = land(**{f"f{n}": text for n, text in enumerate(texts)})
+    settings({"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"})
+    whole, split = (
+        rows(
+            split_csv_files(scan_csv_files(spark, folder, whole_file_bytes=size), "quoted").records
+        )
+        for size in (1 << 20, 0)
+    )
+    assert whole == split and ("f0.csv", ["a", "b"], ["1", "2"]) in whole
+
+
+def test_a_flat_folder_and_deep_ones_are_listed_alike(spark, land, tmp_path):
+    folder = land(**{f"f{n}": "x" * n for n in range(50)})
+    (tmp_path / "landing/a/b/empty").mkdir(parents=True)
+    (tmp_path / "landing/a/b/deep.txt").write_text("abc")
+    expected = [("deep.txt", 3, False), *((f"f{n}.csv", n, True) for n in range(50))]
+    assert rows(list_files(spark, folder)) == sorted(expected)
+
+
+def test_too_many_headings_name_their_file_and_the_limit_can_be_raised(warehouse, land):
+    folder = land(good=SECOND_DAY, headless="1,2,3,4\n")
+    with pytest.raises(ValueError, match=r"headless.csv \(4\)"):
+        file_ingest.drift_add_columns(warehouse, folder, "t", SCHEMA, max_columns=3)
+    assert file_ingest.drift_add_columns(warehouse, folder, "t", SCHEMA, max_columns=5).count() == 2
+
+
 def test_landing_stays_inside_its_folder_and_never_overwrites(spark, tmp_path):
     names = ["../up.csv", "/root.csv", "..", ".hidden", "a.gz"]
     for text in ("é", "a second, longer text"):

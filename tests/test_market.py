@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import INF, NAN, assert_same_rows, at, day, make_table, rows
+from tests.helpers import INF, NAN, assert_same_rows, at, day, make_table, physical_plan, rows
 from tickhouse import cli
 from tickhouse.operators import market, quality, reconciliation
 from tickhouse.plans import checked_tables, market_refresh, market_update, report_refresh
@@ -117,7 +117,8 @@ def test_extreme_values_survive_landing(warehouse, stats, tmp_path):
     ).drop("landed_at")
     land_csv_rows(raw, str(tmp_path / "landing"))
     loaded = market_refresh.ingest_statistics(warehouse, str(tmp_path / "landing"))
-    assert_same_rows(rows(loaded), rows(raw))
+    assert_same_rows(rows(loaded, *raw.columns), rows(raw))
+    assert set(rows(loaded, "_rescued_data")) == {(None,)}
 
 
 def test_a_very_large_source_lands_in_parts(spark, warehouse, settings, tmp_path):
@@ -129,24 +130,42 @@ def test_a_very_large_source_lands_in_parts(spark, warehouse, settings, tmp_path
     raw = spark.range(0, 20_000, 1, 8).select(*columns, F.lit("big.csv").alias("source_file"))
     land_csv_rows(raw, str(tmp_path / "landing"))
     assert len(list(tmp_path.glob("landing/*/big.csv"))) > 1
-    assert rows(market_refresh.ingest_statistics(warehouse, str(tmp_path / "landing"))) == rows(raw)
+    loaded = market_refresh.ingest_statistics(warehouse, str(tmp_path / "landing"))
+    assert rows(loaded, *raw.columns) == rows(raw)
 
 
 def test_nan_is_recognised_in_any_case(warehouse, tmp_path):
     lines = [",".join(STATISTICS_RECORD.names), "2026-01-05,P,,,Futures,," + ",".join(["nan"] * 14)]
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing/quiet.csv").write_text("\r\n".join(lines))
-    raw = market_refresh.ingest_statistics(warehouse, str(tmp_path / "landing"), False)
+    raw = market_refresh.ingest_statistics(warehouse, str(tmp_path / "landing"))
     assert (raw.count(), market.daily_trading(raw).count()) == (1, 0)
 
 
-def test_a_file_with_reordered_columns_stops_the_raw_load(warehouse, tmp_path):
-    (tmp_path / "landing").mkdir()
-    (tmp_path / "landing/other.csv").write_text(
-        ",".join(reversed(STATISTICS_RECORD.names)) + "\n1\n"
-    )
-    with pytest.raises(Exception, match="other.csv"):
-        market_refresh.ingest_statistics(warehouse, str(tmp_path / "landing"))
+def test_files_may_reorder_drop_and_add_columns_and_no_value_is_lost(
+    warehouse, tmp_path, crash_after
+):
+    def load(**texts: str):
+        (tmp_path / "landing").mkdir(exist_ok=True)
+        for name, text in texts.items():
+            (tmp_path / f"landing/{name}.csv").write_text(text)
+        return market_refresh.ingest_statistics(warehouse, str(tmp_path / "landing"))
+
+    header = "report_date,product_code,volume_eur,sub_category"
+    load(a=f'{header}\n2026-01-05,A,"1,234",F\nsoon,"",2,Sum,x,y\n')
+    header = "sub_category,volume_eur,Source_File,a.b c,product_code,report_date"
+    crash_after(market_refresh.RAW_STATISTICS)
+    with pytest.raises(ConnectionError):
+        load(b=f"{header}\nF,3,own,new,B,2026-01-06")
+    shown = "report_date", "product_code", "volume_eur", "Source_File_", "`a.b c`", "_rescued_data"
+    assert rows(load(), *shown) == [
+        (None, "", 2.0, None, None, '{"report_date":"soon","_beyond_header":"x,y"}'),
+        (MONDAY, "A", None, None, None, '{"volume_eur":"1,234"}'),
+        (TUESDAY, "B", 3.0, "own", "new", None),
+    ]
+    assert "PartitionFilters: [isnotnull(report_date" in physical_plan(market.dated(load()))
+    ranking = market_update.update_market(warehouse, str(tmp_path / "landing"))
+    assert rows(ranking, "product_code", "daily_volume_eur") == [("A", None), ("B", 3.0)]
 
 
 def test_the_refresh_resumes_and_fails_safely(spark, stats, tmp_path):
@@ -195,6 +214,12 @@ def test_an_update_restates_only_touched_dates_and_equals_a_rebuild(warehouse, s
         (MONDAY, 1, "Q"),
         (MONDAY, 2, "P"),
     ]
+    for name in ("daily_trading", "category_summary", "product_performance", "top_movers"):
+        table = warehouse.stored(f"current_{name}")
+        assert table.partitions_of(1) == {"report_date=2026-01-05"}
+        assert "PartitionFilters: [isnotnull(" in physical_plan(market.dated(table.read()))
+        touched = table.read(partitions=table.partitions_of(1))
+        assert all("2026-01-05" in file for file in touched.inputFiles())
     log = checked_tables.rule_log(warehouse, market_update.TRADING)
     assert ("valid_volume_eur", 1, 1, 0) in rows(log, *COUNTS)
 
@@ -246,6 +271,20 @@ def test_late_files_rewrite_only_the_groups_they_affect(warehouse, stats):
     assert set(rows(idle, "last_action")) == {("kept",)}
 
 
+@pytest.mark.parametrize("landed_at", ["2026-01-07", "2026-01-01"], ids=["same time", "earlier"])
+def test_a_file_that_shows_up_late_counts_whatever_its_landing_time(
+    warehouse, stats, crash_after, landed_at
+):
+    first = {"traded_contracts": 1.0}
+    second = {"traded_contracts": 100.0, "source_file": "second.csv", "landed_at": at(landed_at)}
+    refresh_daily_summary(warehouse, stats(first))
+    crash_after("gold_daily_summary_deliveries")
+    with pytest.raises(ConnectionError):
+        refresh_daily_summary(warehouse, stats(first, second))
+    summary = refresh_daily_summary(warehouse, stats(first, second))
+    assert rows(summary, "total_contracts", "last_action") == [(101.0, "updated")]
+
+
 def test_the_workbook_refresh_logs_its_rules_and_replaces_its_tables(spark, warehouse):
     measures = [("1,000", "-2"), ("-1", "5"), ("n/a", "5")]
     records = [

@@ -24,11 +24,18 @@ def first_record(text: ColumnOrName) -> Column:
     return F.regexp_substr(text, F.lit(_RECORD))
 
 
-def split_fields(record: ColumnOrName) -> Column:
-    """The fields of one record, unquoted but otherwise untouched."""
+def split_fields(record: ColumnOrName, quoted_empty: str = "") -> Column:
+    """The fields of one record, unquoted but otherwise untouched.
+
+    A field of just two quotes reads as ``quoted_empty``, which can tell it from a missing value.
+    """
+
+    def value(field: Column) -> Column:
+        return F.when(field == '""', quoted_empty).otherwise(_unquote(field))
+
     record = as_column(record)
     raw_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
-    return F.when(record.contains('"'), F.transform(raw_fields, _unquote)).otherwise(
+    return F.when(record.contains('"'), F.transform(raw_fields, value)).otherwise(
         F.split(record, ",")
     )
 

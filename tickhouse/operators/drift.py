@@ -18,7 +18,7 @@ from tickhouse.schemas import DOUBLE, LONG, TEXT
 from tickhouse.session import materialize
 
 RESCUED_DATA = "_rescued_data"
-# More distinct headings than this mean that files lack their header, not that a table is so wide.
+# By default, more new headings than this mean that files lack their header.
 MAX_COLUMNS = 10_000
 
 # The inferred types from narrowest to widest, each with the values that it can hold.
@@ -62,22 +62,25 @@ def describe_columns(records: DataFrame, arrivals: DataFrame) -> DataFrame:
     )
 
 
-def schema_of(described: DataFrame) -> StructType:
-    """The schema that :func:`describe_columns` found."""
+def schema_of(described: DataFrame, max_columns: int = MAX_COLUMNS) -> StructType:
+    """The schema that :func:`describe_columns` found, unless it is wider than ``max_columns``."""
     types = {kind.simpleString(): kind for kind, _ in _INFERRED_TYPES}
-    columns = _collect_columns(described.orderBy("column_no"))
+    columns = _collect_columns(described.orderBy("column_no"), max_columns)
     return StructType([StructField(row.column_name, types[row.inferred_type]) for row in columns])
 
 
-def new_columns(headers: DataFrame, known: Sequence[str]) -> list[str]:
-    """The headings that are not ``known``, roughly in the order in which files have them."""
+def new_columns(
+    headers: DataFrame, known: Sequence[str], max_columns: int = MAX_COLUMNS
+) -> list[StructField]:
+    """Text columns for the headings that are not ``known``, roughly in the order of the files."""
     added = (
-        headers.select(F.posexplode("header").alias("place", "column_name"))
+        headers.select("file_name", F.posexplode("header").alias("place", "column_name"))
         .where(~F.col("column_name").isin(list(known)))
         .groupBy("column_name")
-        .agg(F.max("place").alias("place"))
+        .agg(F.max("place").alias("place"), F.min("file_name").alias("first_file"))
     )
-    return [row.column_name for row in _collect_columns(added.orderBy("place", "column_name"))]
+    in_order = _collect_columns(added.orderBy("place", "column_name"), max_columns)
+    return [StructField(row.column_name, TEXT) for row in in_order]
 
 
 def drift_report(headers: DataFrame, known: Sequence[str]) -> DataFrame:
@@ -95,14 +98,16 @@ def drift_report(headers: DataFrame, known: Sequence[str]) -> DataFrame:
     )
 
 
-def bound_schema(schema: StructType, rescued_column: str | None = None) -> StructType:
+def bound_schema(
+    schema: StructType, rescued_column: str | None = None, file_column: str = "file_name"
+) -> StructType:
     """The columns that :func:`bind_columns` returns.
 
     Spark ignores case in names, so a heading that would clash with another column gets underscores.
     :func:`column_under` finds it all the same.
     """
-    bound = StructType().add("file_name", TEXT)
-    used = {"", "file_name", (rescued_column or "").lower()}
+    bound = StructType().add(file_column, TEXT)
+    used = {"", file_column, (rescued_column or "").lower()}
     for field in schema:
         name = field.name
         while name.lower() in used:
@@ -163,10 +168,15 @@ def promote_rescued(
     )
 
 
-def _collect_columns(columns: DataFrame) -> list:
-    rows = columns.take(MAX_COLUMNS + 1)
-    if len(rows) > MAX_COLUMNS:
-        raise ValueError(f"the files have over {MAX_COLUMNS} headings; do they all have a header?")
+def _collect_columns(columns: DataFrame, max_columns: int) -> list:
+    rows = columns.take(max_columns + 1)
+    if len(rows) > max_columns:
+        worst = columns.groupBy("first_file").count().orderBy(F.desc("count"), "first_file")
+        named = ", ".join(f"{name} ({count})" for name, count in worst.take(10))
+        raise ValueError(
+            f"the files bring over {max_columns} new headings, most of them {named}; "
+            "give those files a header, or raise max_columns"
+        )
     return rows
 
 

@@ -15,7 +15,11 @@ SEED_DIGITS = 15
 
 
 def csv_infer_schema(
-    warehouse: Warehouse, landing: str, name: str, arrivals: DataFrame | None = None
+    warehouse: Warehouse,
+    landing: str,
+    name: str,
+    arrivals: DataFrame | None = None,
+    max_columns: int = drift.MAX_COLUMNS,
 ) -> DataFrame:
     """Infer one schema from every value of every file, save it for ``name`` and describe it.
 
@@ -27,7 +31,7 @@ def csv_infer_schema(
         records = split_csv_files(scan_csv_files(spark, landing)).records
         described = drift.describe_columns(records, arrivals)
         stored = warehouse.materialize_view(described, f"{name}_columns", comment)
-    warehouse.saved_schema(name).save(drift.schema_of(stored))
+    warehouse.saved_schema(name).save(drift.schema_of(stored, max_columns))
     return stored
 
 

@@ -5,12 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickhouse.functions.dates import epoch_micros, from_epoch_micros
 from tickhouse.operators import market
 from tickhouse.operators.cleaning import BAD_CODES
-from tickhouse.operators.skew import may_occur_in
+from tickhouse.operators.skew import salted_join
+from tickhouse.plans.market_refresh import DAY
 from tickhouse.sources.warehouse import Warehouse
 
+SUMMARY = "gold_daily_summary"
+# What one file brought for one date at one time.
+_DELIVERY = ["source_file", "landed_at", DAY]
+
 
 def refresh_daily_summary(
     warehouse: Warehouse,
@@ -18,37 +22,36 @@ def refresh_daily_summary(
     run_no: int | None = None,
     bad_codes: Sequence[str] = BAD_CODES,
 ) -> DataFrame:
-    """Upsert the groups that rows landed since the last run belong to, and return the summary.
+    """Upsert the groups that deliveries not seen before belong to, and return the summary.
 
-    ``raw`` holds all rows so far and grows in order of ``landed_at``. An affected group is worked
-    out again from all of its rows, so distinct counts stay exact and no rerun can double a figure.
+    ``raw`` holds all rows so far. Deliveries are remembered by ``source_file`` and ``landed_at``,
+    so they may show up in any order. Their dates are worked out again from all rows and replace
+    those partitions alone, so distinct counts stay exact and no rerun can double a figure.
     ``last_action`` tells whether this run ``inserted``, ``updated`` or ``kept`` a group. Runs count
     from 1, and giving the last ``run_no`` again changes nothing at all.
     """
-    table = warehouse.stored("gold_daily_summary")
+    table, seen = warehouse.stored(SUMMARY), warehouse.stored(f"{SUMMARY}_deliveries")
     version = table.next_version() if run_no is None else run_no - 1
-    trading = market.dated(market.daily_trading(raw, bad_codes))
-
-    is_new = F.lit(True)
-    if version and (mark := _landed_through(table.read(version - 1))) is not None:
-        is_new = F.col("landed_at") > from_epoch_micros(F.lit(mark))
-        trading = trading.where(may_occur_in(trading.where(is_new), "report_date"))
 
+    unseen = market.dated(raw).select(_DELIVERY).distinct()
+    if version:
+        unseen = unseen.join(seen.read(version - 1), _DELIVERY, "left_anti")
+    seen.append(unseen, version)
+    new = seen.appended_by(version).withColumn("is_new", F.lit(True))
+
+    # At most one value per calendar day. As constants, they prune the partitions of ``raw``.
+    days = new.select(F.unix_date(DAY)).distinct().collect()
+    touched = raw.where(F.col(DAY).isin([F.date_from_unix_date(F.lit(day)) for (day,) in days]))
+    trading = salted_join(market.daily_trading(touched, bad_codes), new, _DELIVERY, "left")
+    is_new = F.isnotnull("is_new")
     groups = trading.groupBy(*market.CATEGORY_KEYS).agg(
         F.sum("traded_contracts").alias("total_contracts"),
         F.sum("volume_eur").alias("total_volume_eur"),
         F.count_distinct("product_code").alias("product_count"),
         F.when(F.bool_and(is_new), "inserted").when(F.bool_or(is_new), "updated").alias("action"),
-        F.max("landed_at").alias("landed_through"),
         F.lit(version).alias("version"),
     )
-    table.upsert(groups.where(F.col("action").isNotNull()), market.CATEGORY_KEYS, version)
-
-    last_action = F.when(F.col("version") == version, F.col("action")).otherwise("kept")
-    summary = table.read(version).withColumn("last_action", last_action)
-    return summary.drop("action", "landed_through", "version")
-
+    table.replace_partitions(groups, DAY, version)
 
-def _landed_through(summary: DataFrame) -> int | None:
-    """How far the summary has got. The mark is part of its rows, so both change together."""
-    return summary.agg(F.max(epoch_micros("landed_through"))).first()[0]
+    last_action = F.coalesce(F.when(F.col("version") == version, F.col("action")), F.lit("kept"))
+    return table.read(version).withColumn("last_action", last_action).drop("action", "version")

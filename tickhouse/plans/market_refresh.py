@@ -14,6 +14,8 @@ from tickhouse.sources.warehouse import Warehouse
 from tickhouse.streaming.file_ingest import csv_stream_ingest
 
 RAW_STATISTICS = "bronze_daily_stats"
+# The column by which the market tables are partitioned.
+DAY = "report_date"
 
 
 def refresh_market(
@@ -23,7 +25,6 @@ def refresh_market(
     prefix: str = "",
     bad_codes: Sequence[str] = BAD_CODES,
     schema: str | None = None,
-    quoted_line_breaks: bool = True,
     rules: Sequence[Rule] = market.TRADING_RULES,
 ) -> DataFrame:
     """Load new files from ``landing``, rebuild every table in ``location`` and return the ranking.
@@ -32,8 +33,8 @@ def refresh_market(
     run that stopped anywhere is resumed by running it again.
     """
     warehouse = Warehouse(spark, location, prefix, schema)
-    raw = ingest_statistics(warehouse, landing, quoted_line_breaks)
-    trading = refresh_daily_trading(warehouse, raw, bad_codes, rules)
+    raw = ingest_statistics(warehouse, landing)
+    trading = refresh_daily_trading(warehouse, raw, bad_codes, rules, partition_by=[DAY])
     performance, *_ = run_together(
         spark,
         lambda: refresh_product_performance(warehouse, trading),
@@ -43,17 +44,10 @@ def refresh_market(
     return market.order_by_rank(publish_top_movers(warehouse, performance))
 
 
-def ingest_statistics(
-    warehouse: Warehouse, landing: str, quoted_line_breaks: bool = True
-) -> DataFrame:
-    """Append the statistics files that were not seen before to the raw table.
-
-    If no field spans lines, turn off ``quoted_line_breaks`` to let many tasks share a large file.
-    """
+def ingest_statistics(warehouse: Warehouse, landing: str) -> DataFrame:
+    """Append the statistics files not seen before to the raw table, whatever their layout."""
     comment = "Daily exchange statistics exactly as the files delivered them."
-    return csv_stream_ingest(
-        warehouse, landing, RAW_STATISTICS, STATISTICS_RECORD, comment, quoted_line_breaks
-    )
+    return csv_stream_ingest(warehouse, landing, RAW_STATISTICS, STATISTICS_RECORD, comment, DAY)
 
 
 def refresh_daily_trading(
@@ -61,11 +55,12 @@ def refresh_daily_trading(
     raw: DataFrame,
     bad_codes: Sequence[str] = BAD_CODES,
     rules: Sequence[Rule] = market.TRADING_RULES,
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Replace the clean daily table. By default negative measures warn and an undated row fails."""
-    trading = market.reported_columns(market.daily_trading(raw, bad_codes))
+    trading = enforce(market.reported_columns(market.daily_trading(raw, bad_codes)), rules)
     comment = "Product rows with activity, without headings and subtotals."
-    return store_checked(warehouse, enforce(trading, rules), "silver_daily_trading", comment)
+    return store_checked(warehouse, trading, "silver_daily_trading", comment, partition_by)
 
 
 def refresh_products(

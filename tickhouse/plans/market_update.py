@@ -1,8 +1,9 @@
 """The incremental form of the statistics refresh, for histories too long to rebuild every day.
 
-New rows are cleaned once and appended. Summaries and the ranking are worked out again only for the
-report dates that those rows carry, so a run costs what those days hold. Rows that were cleaned
-earlier stay as they are; after a change of rules or bad codes, start over in a new location.
+All tables are partitioned by report date. New rows are cleaned once and appended. Summaries and the
+ranking are rewritten only for the dates that those rows carry, and no file of another date is even
+listed. Rows that were cleaned earlier stay as they are; after a change of rules or bad codes, start
+over in a new location.
 """
 
 from collections.abc import Sequence
@@ -12,12 +13,10 @@ from pyspark.sql import DataFrame
 from tickhouse.operators import market
 from tickhouse.operators.cleaning import BAD_CODES
 from tickhouse.operators.quality import Rule, enforce
-from tickhouse.operators.skew import may_occur_in
 from tickhouse.plans.checked_tables import append_checked
-from tickhouse.plans.market_refresh import RAW_STATISTICS, ingest_statistics
+from tickhouse.plans.market_refresh import DAY, RAW_STATISTICS, ingest_statistics
 from tickhouse.session import run_together
 from tickhouse.sources.warehouse import Warehouse
-from tickhouse.streaming.runner import for_each_batch
 
 TRADING = "current_daily_trading"
 CATEGORY_SUMMARY = "current_category_summary"
@@ -29,7 +28,6 @@ def update_market(
     warehouse: Warehouse,
     landing: str,
     bad_codes: Sequence[str] = BAD_CODES,
-    quoted_line_breaks: bool = True,
     rules: Sequence[Rule] = market.TRADING_RULES,
 ) -> DataFrame:
     """Load new files from ``landing``, restate the dates that they touch and return the ranking.
@@ -37,29 +35,23 @@ def update_market(
     The figures equal those of a full refresh. A row that breaks a failing rule stops the run before
     any of these tables changes, and a run that stopped anywhere is resumed by running it again.
     """
-    spark = warehouse.spark
-    trading, categories, performance, movers = map(
-        warehouse.stored, (TRADING, CATEGORY_SUMMARY, PRODUCT_PERFORMANCE, TOP_MOVERS)
-    )
+    names = RAW_STATISTICS, TRADING, CATEGORY_SUMMARY, PRODUCT_PERFORMANCE, TOP_MOVERS
+    raw, trading, categories, performance, movers = map(warehouse.stored, names)
 
-    def restate(batch: DataFrame, version: int) -> None:
-        append_checked(warehouse, enforce(batch, rules), TRADING, version)
-        touched = may_occur_in(trading.appended_by(version), "report_date")
-        days = trading.read(version).where(touched)
-        by_category, by_product = market.category_summary(days), market.product_performance(days)
-        # Rows are only ever added, so no group and no rank can vanish, and upserts are enough.
+    def restate(version: int) -> None:
+        clean = market.reported_columns(market.daily_trading(raw.appended_by(version), bad_codes))
+        append_checked(warehouse, enforce(clean, rules), TRADING, version, DAY)
+        days = trading.read(version, partitions=trading.partitions_of(version))
         run_together(
-            spark,
-            lambda: categories.upsert(by_category, market.CATEGORY_KEYS, version),
-            lambda: performance.upsert(by_product, market.PERFORMANCE_KEYS, version),
+            warehouse.spark,
+            lambda: categories.replace_partitions(market.category_summary(days), DAY, version),
+            lambda: performance.replace_partitions(market.product_performance(days), DAY, version),
         )
-        ranking = market.top_movers(performance.read(version).where(touched))
-        movers.upsert(ranking, ["report_date", "volume_rank"], version)
-
-    ingest_statistics(warehouse, landing, quoted_line_breaks)
-    raw = spark.readStream.table(warehouse.identifier(RAW_STATISTICS))
-    clean = market.reported_columns(market.daily_trading(raw, bad_codes))
-    for_each_batch(clean, warehouse.checkpoint(TRADING), restate)
-    if not movers.next_version():
-        return market.top_movers(market.product_performance(trading.read_or_empty(clean.schema)))
-    return market.order_by_rank(movers.read())
+        movers.replace_partitions(market.top_movers(performance.appended_by(version)), DAY, version)
+
+    statistics = ingest_statistics(warehouse, landing)
+    # Every table follows the raw one version by version. The ranking, written last, says how far.
+    for version in range(movers.next_version(), raw.next_version()):
+        restate(version)
+    columns = market.top_movers(market.product_performance(statistics)).schema
+    return market.order_by_rank(movers.read_or_empty(columns))

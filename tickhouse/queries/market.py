@@ -33,7 +33,7 @@ def stats_bronze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     for delivery in deliveries(_statistics(spark, data_dir), "landed_at"):
         land_csv_rows(delivery.drop("landed_at"), landing)
         raw = market_refresh.ingest_statistics(warehouse, landing)
-    return raw
+    return raw.select(*STATISTICS_RECORD.names, "source_file")
 
 
 STATS_BRONZE_STREAM_SQL = "SELECT * EXCLUDE (landed_at) FROM daily_stats"
@@ -89,7 +89,10 @@ def gold_product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 GOLD_PRODUCT_PERFORMANCE_SQL = f"""
 SELECT report_date, product_code, product_name, category, sub_category, product_group,
        sum(traded_contracts) AS daily_contracts, sum(volume_eur) AS daily_volume_eur,
-       {", ".join(f"max({of}) AS {level}" for level, of in market.REPORTED_LEVELS.items())}
+       max(traded_contracts_month) AS mtd_contracts, max(traded_contracts_year) AS ytd_contracts,
+       max(volume_eur_month) AS mtd_volume_eur, max(volume_eur_year) AS ytd_volume_eur,
+       max(open_interest_prev_day) AS open_interest,
+       max(open_interest_eur_prev_day) AS open_interest_eur, max(pc_ratio) AS pc_ratio
 FROM {DATED_TRADING} GROUP BY ALL
 """
 

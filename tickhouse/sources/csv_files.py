@@ -1,7 +1,8 @@
 """CSV files whose headers may differ, read as records that each carry their file's header.
 
 A file of ordinary size is read whole and split in the task that read it, with no shuffle. A larger
-one is read as lines by many tasks, and records that span lines are put together again.
+one is read as lines by many tasks, and records that span lines are put together again. Both ways
+give the same records for any text, however malformed.
 """
 
 import re
@@ -14,11 +15,13 @@ from tickhouse.functions.columns import computed_once
 from tickhouse.functions.csv_text import first_record, split_fields, split_records
 from tickhouse.operators.skew import salted_join
 from tickhouse.session import materialize
-from tickhouse.sources.landing import LANDED_CSV, NEW_FILES, landed_name, percent_decoded
+from tickhouse.sources.landing import LANDED_CSV, landed_name, percent_decoded
+from tickhouse.sources.tables import new_files
 
 WHOLE_FILE_BYTES = 32 << 20
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+_OUTSIDE_TEXT = r"\A\uFEFF|(?:\r\n?|\n)\z"
 
 
 def scan_csv_files(
@@ -28,13 +31,13 @@ def scan_csv_files(
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """The ``*.csv`` files in and below ``folder``: ``path``, ``is_large`` and, if not, ``text``."""
-    reader = spark.readStream.options(**NEW_FILES) if streaming else spark.read
+    reader = new_files(spark) if streaming else spark.read
     files = reader.load(folder, "binaryFile", _BINARY_FILE, **LANDED_CSV)
     files = files.withColumn("is_large", F.col("length") > whole_file_bytes)
-    # Spreadsheet programs start a file with a byte order mark, which is no part of its header.
-    text = F.ltrim(F.col("content").cast("string"), F.lit("\ufeff"))
+    # As in Spark's line reader, a byte order mark and the last line's end are no part of the text.
+    text = F.regexp_replace(F.col("content").cast("string"), _OUTSIDE_TEXT, "")
     # The scan applies the size filter itself, so a large file is never loaded whole.
-    small = files.where("NOT is_large").select("path", "is_large", text.alias("text"))
+    small = files.where("NOT is_large").select("path", "is_large", computed_once(text=text))
     large = files.where("is_large").select("path", "is_large")
     return small.unionByName(large, allowMissingColumns=True)
 
@@ -57,7 +60,7 @@ class CsvContent(NamedTuple):
     records: DataFrame
 
 
-def split_csv_files(files: DataFrame) -> CsvContent:
+def split_csv_files(files: DataFrame, quoted_empty: str = "") -> CsvContent:
     """Split the files of :func:`scan_csv_files`, or one micro-batch of them, into their content."""
     whole = files.where("NOT is_large").select(
         landed_name(F.col("path")).alias("file_name"),
@@ -66,17 +69,17 @@ def split_csv_files(files: DataFrame) -> CsvContent:
     )
     headers = whole.where(F.col("header").isNotNull()).drop("text")
     lines = whole.select("file_name", "header", F.posexplode(split_records("text")))
-    fields = F.when(F.col("pos") > 0, split_fields("col"))
+    fields = F.when(F.col("pos") > 0, split_fields("col", quoted_empty))
     records = lines.select("file_name", "header", computed_once(fields=fields))
 
-    large = _large_file_records(files)
+    large = _large_file_records(files, quoted_empty)
     if large is None:
         return CsvContent(headers, records)
     large_headers = large.where(F.col("fields").isNull()).drop("fields")
     return CsvContent(headers.unionByName(large_headers), records.unionByName(large))
 
 
-def _large_file_records(files: DataFrame) -> DataFrame | None:
+def _large_file_records(files: DataFrame, quoted_empty: str) -> DataFrame | None:
     """The records of the large files; None if there are none.
 
     Only paths are collected, and Spark's file index holds those already.
@@ -89,10 +92,11 @@ def _large_file_records(files: DataFrame) -> DataFrame | None:
         F.min("place").alias("header_place"),
         split_fields(F.min_by("record", "place")).alias("header"),
     )
+    fields = split_fields("record", quoted_empty)
     return salted_join(records, materialize(headers, "csv-headers"), ["path"]).select(
         landed_name(percent_decoded(F.col("path"))).alias("file_name"),
         "header",
-        F.when(F.col("place") != F.col("header_place"), split_fields("record")).alias("fields"),
+        F.when(F.col("place") != F.col("header_place"), fields).alias("fields"),
     )
 
 

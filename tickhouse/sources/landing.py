@@ -6,10 +6,11 @@ are stored percent-encoded, and every reader of a landing folder decodes them ag
 """
 
 import itertools
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager
-from functools import partial
+from functools import partial, reduce
 from operator import itemgetter
 from urllib.parse import quote
 
@@ -19,15 +20,14 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickhouse.session import default_settings
+from tickhouse.session import default_settings, materialize
 from tickhouse.sizing import use_all_cores
 from tickhouse.sources.files import make_folder, qualified
 
 LANDED_CSV = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
-# By default a stream would ignore files dated more than a week before the newest it has seen.
-NEW_FILES = {"maxFileAge": "36500d", "maxFilesPerTrigger": 100_000}
 
 _DRAFT_PREFIX = ".landing-"
+_PATHS_AT_A_TIME = 10_000
 
 
 def many_small_files(spark: SparkSession) -> AbstractContextManager:
@@ -86,21 +86,21 @@ def write_pieces(
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The name and size of every file in and below ``folder``.
 
-    Spark's file sources pass over empty files, so the folder is listed directly, with its
-    sub-folders shared out among the executors.
+    Spark's file sources pass over empty files, so folders are listed directly, once each and level
+    by level. Listing yields only names, which a task hands on as it reads them. They are then
+    shared out for their sizes to be looked up, so even one flat folder keeps all executors busy.
     """
-    location = qualified(spark, folder)
-
-    def entries(folders: DataFrame, recursive: bool) -> DataFrame:
-        lister = partial(_list_entries, location, recursive)
-        return folders.mapInArrow(lister, "path string, size_bytes long")
-
-    top = entries(spark.range(0, 1, 1, 1).select(F.lit("").alias("path")), recursive=False)
-    is_folder = F.col("size_bytes").isNull()
-    sub_folders = top.where(is_folder).repartition(spark.sparkContext.defaultParallelism, "path")
-    name = landed_name(F.col("path"))
+    location, schema = qualified(spark, folder), "path string, size_bytes long"
+    is_folder, name = F.col("size_bytes").isNull(), landed_name(F.col("path"))
+    folders, levels = spark.range(0, 1, 1, 1).select(F.lit("").alias("path")), []
+    while not levels or not folders.isEmpty():
+        paths = folders.mapInArrow(partial(_list_folders, location), "path string")
+        shared_out = paths.repartition(spark.sparkContext.defaultParallelism, "path")
+        sized = shared_out.mapInArrow(partial(_sized, location), schema)
+        levels.append(materialize(sized, "files"))
+        folders = levels[-1].where(is_folder)
     return (
-        top.unionByName(entries(sub_folders, recursive=True))
+        reduce(DataFrame.union, levels)
         .where(~is_folder)
         .select(name.alias("file_name"), "size_bytes", name.endswith(".csv").alias("is_csv"))
     )
@@ -150,15 +150,33 @@ def _joined_pieces(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
     return zip(runs.values.to_pylist(), contents.to_pylist())
 
 
-def _list_entries(
-    location: str, recursive: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """List folders given relative to ``location``. Entries that are folders have no size."""
+def _list_folders(location: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The paths of what lies directly in some folders. All are relative to ``location``."""
+    file_system, root = _open_folder(location)
+    paths = (
+        f"{folder}/{name}"
+        for batch in batches
+        for folder in batch["path"].to_pylist()
+        for name in _names(file_system, root + folder)
+        if not name.startswith(_DRAFT_PREFIX)
+    )
+    while some := list(itertools.islice(paths, _PATHS_AT_A_TIME)):
+        yield pa.record_batch({"path": some})
+
+
+def _names(file_system: fs.FileSystem, folder: str) -> Iterator[str]:
+    if isinstance(file_system, fs.LocalFileSystem):
+        with os.scandir(folder) as entries:
+            yield from (entry.name for entry in entries)
+    else:
+        # Arrow gives a remote folder's entries only all at once.
+        yield from (entry.base_name for entry in file_system.get_file_info(fs.FileSelector(folder)))
+
+
+def _sized(location: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the size of each path, null for a folder. What has vanished meanwhile is left out."""
     file_system, root = _open_folder(location)
     for batch in batches:
-        for folder in batch["path"].to_pylist():
-            found = file_system.get_file_info(fs.FileSelector(root + folder, recursive=recursive))
-            found = [entry for entry in found if not entry.base_name.startswith(_DRAFT_PREFIX)]
-            paths = pa.array([entry.path.removeprefix(root) for entry in found], pa.string())
-            sizes = pa.array([entry.size for entry in found], pa.int64())
-            yield pa.record_batch({"path": paths, "size_bytes": sizes})
+        found = file_system.get_file_info([root + path for path in batch["path"].to_pylist()])
+        sized = batch.append_column("size_bytes", pa.array([e.size for e in found], pa.int64()))
+        yield sized.filter([entry.type != fs.FileType.NotFound for entry in found])

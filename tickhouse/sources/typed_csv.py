@@ -1,26 +1,26 @@
-"""CSV files that all share one declared schema, through Spark's own CSV support."""
+"""Typed rows as CSV files and back, without changing or losing a value."""
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickhouse.functions.columns import computed_once
+from tickhouse.functions.csv_text import field_named
+from tickhouse.operators.drift import RESCUED_DATA, bound_schema
 from tickhouse.operators.skew import spread_by
-from tickhouse.schemas import as_text
-from tickhouse.sources.landing import (
-    LANDED_CSV,
-    NEW_FILES,
-    landed_name,
-    percent_decoded,
-    write_pieces,
-)
+from tickhouse.schemas import TEXT
+from tickhouse.sources.landing import write_pieces
+
+# Stands for a quoted empty field, which is an empty text rather than null. It is made of Unicode
+# noncharacters.
+EMPTY_TEXT = "\ufdd0\ufdd1"
+# The key under which fields beyond the last heading are rescued.
+BEYOND_HEADER = "_beyond_header"
 
 # RFC 4180, with every space kept.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-# The reader nulls an unquoted empty field whatever its null marker is. A marker made of Unicode
-# noncharacters keeps it from doing the same to a quoted empty text.
-_NULL_MARKER = "﷐﷑"
 # Given to a source whose own name would not be picked up as CSV, and taken off again on reading.
 _BORROWED_SUFFIX = "~.csv"
 
@@ -44,23 +44,46 @@ def land_csv_rows(rows: DataFrame, folder: str) -> None:
     )
 
 
-def stream_csv_rows(
-    spark: SparkSession, folder: str, schema: StructType, quoted_line_breaks: bool = True
-) -> DataFrame:
-    """Stream the rows of the ``*.csv`` files in and below ``folder``, with their ``source_file``.
+def typed_schema(schema: StructType) -> StructType:
+    """The columns that :func:`typed_rows` returns."""
+    source_file, *others = bound_schema(schema, RESCUED_DATA, "source_file")
+    return StructType([*others, source_file])
+
 
-    A header that differs from ``schema`` stops the stream rather than shifting values between
-    columns. Without ``quoted_line_breaks``, Spark can split a large file among several tasks.
+def typed_rows(records: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema``, matched by heading, with ``_rescued_data`` and ``source_file``.
+
+    ``records`` were split with ``EMPTY_TEXT`` for quoted empty fields. An absent column reads null.
+    So does a value that does not fit its type; its text is kept in the JSON object
+    ``_rescued_data``, which is null if there is nothing to keep.
     """
-    name = landed_name(percent_decoded(F.col("_metadata.file_name")))
+
+    def text_under(heading: Column) -> Column:
+        return F.replace(field_named(heading), F.lit(EMPTY_TEXT))
+
+    # A cast knows every spelling of NaN and infinity.
+    casts = [f"try_cast(texts[{n}] AS {f.dataType.simpleString()})" for n, f in enumerate(schema)]
+    misfits = [
+        f"if({cast} IS NULL, texts[{n}], NULL)" if field.dataType != TEXT else "NULL"
+        for n, (field, cast) in enumerate(zip(schema, casts))
+    ]
+    beyond = "nullif(array_join(slice(fields, size(header) + 1, size(fields)), ','), '')"
+    kept = F.map_filter(
+        F.map_from_arrays(F.lit([*schema.names, BEYOND_HEADER]), "misfits"),
+        lambda _, text: text.isNotNull(),
+    )
+
+    name = F.col("file_name")
     own_name = F.left(name, F.length(name) - len(_BORROWED_SUFFIX))
-    source_file = F.when(name.endswith(_BORROWED_SUFFIX), own_name).otherwise(name)
-    # Unlike the reader, a cast knows every spelling of NaN and infinity.
-    typed = [F.col(field.name).try_cast(field.dataType) for field in schema]
+    values = [
+        *map(F.expr, casts),
+        F.when(F.array_max("misfits").isNotNull(), F.to_json(kept)),
+        F.when(name.endswith(_BORROWED_SUFFIX), own_name).otherwise(name),
+    ]
+    named = [v.alias(f.name, metadata=f.metadata) for v, f in zip(values, typed_schema(schema))]
     return (
-        spark.readStream.schema(as_text(schema))
-        .options(**_DIALECT, **LANDED_CSV, **NEW_FILES)
-        .options(header=True, enforceSchema=False, nullValue=_NULL_MARKER)
-        .csv(folder, multiLine=quoted_line_breaks)
-        .select(*typed, source_file.alias("source_file"))
+        records.where(F.col("fields").isNotNull())
+        .select("*", computed_once(texts=F.transform(F.lit(schema.names), text_under)))
+        .withColumn("misfits", F.expr(f"array({', '.join([*misfits, beyond])})"))
+        .select(named)
     )

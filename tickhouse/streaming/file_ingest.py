@@ -7,16 +7,22 @@ only where that starts, and can be left out once :func:`csv_infer_schema` has sa
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField, StructType
-
-from tickhouse.operators.drift import RESCUED_DATA, bind_columns, bound_schema, new_columns
+from pyspark.sql.types import StructType
+
+from tickhouse.operators.drift import (
+    MAX_COLUMNS,
+    RESCUED_DATA,
+    bind_columns,
+    bound_schema,
+    new_columns,
+)
 from tickhouse.schemas import TEXT
 from tickhouse.session import cached
 from tickhouse.sources.csv_files import scan_csv_files, split_csv_files
 from tickhouse.sources.landing import many_small_files
-from tickhouse.sources.typed_csv import stream_csv_rows
+from tickhouse.sources.typed_csv import EMPTY_TEXT, typed_rows, typed_schema
 from tickhouse.sources.warehouse import Warehouse
-from tickhouse.streaming.runner import for_each_batch, stream_to_table
+from tickhouse.streaming.runner import BatchHandler, for_each_batch
 
 
 class NewColumnsFound(Exception):
@@ -33,12 +39,26 @@ def csv_stream_ingest(
     name: str,
     schema: StructType,
     comment: str,
-    quoted_line_breaks: bool = True,
+    partition_by: str | None = None,
+    max_columns: int = MAX_COLUMNS,
 ) -> DataFrame:
-    """Append the rows of new files, which all have ``schema``, unchanged to the table ``name``."""
-    with many_small_files(warehouse.spark):
-        rows = stream_csv_rows(warehouse.spark, landing, schema, quoted_line_breaks)
-        return stream_to_table(rows, warehouse, name, comment)
+    """Append the rows of new files to the described table ``name``, losing nothing, and return it.
+
+    Columns are matched by heading, so files may reorder or omit them. The saved schema starts as
+    ``schema``. A new heading widens it as text without stopping the load, and older rows read null
+    there. Types never change; a value that does not fit is kept in ``_rescued_data``.
+    """
+    table, saved = warehouse.stored(name), warehouse.saved_schema(name)
+    saved.save(saved.load() or schema)
+
+    def load_batch(files: DataFrame, batch_id: int) -> None:
+        (headers, records), known = split_csv_files(files, EMPTY_TEXT), saved.load()
+        wider = StructType([*known, *new_columns(headers, known.names, max_columns)])
+        saved.save(wider)
+        table.append(typed_rows(records, wider), batch_id, partition_by)
+
+    _for_new_files(warehouse, landing, name, load_batch)
+    return warehouse.publish_appended(name, typed_schema(saved.load()), comment, partition_by)
 
 
 def drift_add_columns(
@@ -47,16 +67,18 @@ def drift_add_columns(
     name: str,
     schema: StructType | None = None,
     restart: bool = True,
+    max_columns: int = MAX_COLUMNS,
 ) -> DataFrame:
     """Load new files, adding each new column to the table as text. Older rows read null there.
 
     A new column stops the load before its batch is written. With ``restart`` the load then goes on
     by itself; otherwise :class:`NewColumnsFound` gives someone the chance to look first. Types
     never change, so a table with typed columns keeps values that do not fit in ``_rescued_data``.
+    A batch with over ``max_columns`` new headings is refused, and the error names its worst files.
     """
     while True:
         try:
-            return _load(warehouse, landing, name, schema, widen=True)
+            return _load(warehouse, landing, name, schema, max_new_columns=max_columns)
         except NewColumnsFound:
             if not restart:
                 raise
@@ -85,7 +107,7 @@ def _load(
     landing: str,
     name: str,
     initial: StructType | None,
-    widen: bool = False,
+    max_new_columns: int | None = None,
     rescued_column: str | None = None,
 ) -> DataFrame:
     table, saved = warehouse.stored(name), warehouse.saved_schema(name)
@@ -93,18 +115,26 @@ def _load(
     if schema is None:
         raise ValueError(f"{name} has no saved schema yet; pass one or infer it first")
     saved.save(schema)
+    widen = max_new_columns is not None
     if widen and any(field.dataType != TEXT for field in schema):
         rescued_column = RESCUED_DATA
 
     def load_batch(files: DataFrame, batch_id: int) -> None:
+        headers, records = split_csv_files(files)
+        if widen and (added := new_columns(headers, schema.names, max_new_columns)):
+            saved.save(StructType([*schema, *added]))
+            raise NewColumnsFound([column.name for column in added])
+        table.append(bind_columns(records, schema, rescued_column), batch_id)
+
+    _for_new_files(warehouse, landing, name, load_batch)
+    return table.read_or_empty(bound_schema(schema, rescued_column))
+
+
+def _for_new_files(warehouse: Warehouse, landing: str, name: str, load: BatchHandler) -> None:
+    def read_once(files: DataFrame, batch_id: int) -> None:
         with cached(files):
-            headers, records = split_csv_files(files)
-            if widen and (added := new_columns(headers, schema.names)):
-                saved.save(StructType([*schema, *(StructField(column, TEXT) for column in added)]))
-                raise NewColumnsFound(added)
-            table.append(bind_columns(records, schema, rescued_column), batch_id)
+            load(files, batch_id)
 
     with many_small_files(warehouse.spark):
         files = scan_csv_files(warehouse.spark, landing, streaming=True)
-        for_each_batch(files, warehouse.checkpoint(name), load_batch)
-    return table.read_or_empty(bound_schema(schema, rescued_column))
+        for_each_batch(files, warehouse.checkpoint(name), read_once)
