@@ -299,6 +299,11 @@ def _tool_calls(random: Random) -> list[dict]:
     return _numbered(records, "call_id")
 
 
+def _search_log(random: Random) -> list[dict]:
+    moments = _instants("2026-02-01", 0)
+    return [call | {"called_at": random.choice(moments)} for call in _tool_calls(random)]
+
+
 _MAKERS = {
     "daily_stats": _daily_stats,
     "report_rows": _report_rows,
@@ -312,4 +317,5 @@ _MAKERS = {
     "ticker_prices": _ticker_prices,
     "compliance_docs": _compliance_docs,
     "tool_calls": _tool_calls,
+    "search_log": _search_log,
 }

@@ -2,22 +2,32 @@
 
 import re
 from collections import defaultdict
+from operator import mul
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_matches_sql, assert_same_rows, make_frame, make_table, rows
-from tickhouse.operators import retrieval, skew
-from tickhouse.operators.search import search_documents
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    finished_stages,
+    make_frame,
+    make_table,
+    rows,
+)
+from tickhouse.operators import retrieval, search
 from tickhouse.operators.semantic_search import semantic_search
+from tickhouse.plans import knowledge_base
 from tickhouse.plans.search_index import refresh_search_index
 from tickhouse.queries import compliance
 from tickhouse.sources.tables import read_table
 
 
-@pytest.mark.parametrize("max_fan_out", [0, 1e9], ids=["pruned", "plain"])
-def test_top_matches_equal_scoring_every_pair(spark, max_fan_out):
+@pytest.mark.parametrize("rows_at_a_time", [100, 10**6], ids=["shards and passes", "all at once"])
+def test_top_matches_equal_scoring_every_pair(spark, monkeypatch, rows_at_a_time):
+    monkeypatch.setattr(retrieval, "SHARD_ROWS", rows_at_a_time)
+    monkeypatch.setattr(retrieval, "QUESTION_ROWS", rows_at_a_time)
     random, k = Random(5), 3
     shares = {"the": 0.95, "a": 0.5, "b": 0.4, "c": 0.2, "d": 0.05, "rare": 0.003}
     documents = {
@@ -29,7 +39,7 @@ def test_top_matches_equal_scoring_every_pair(spark, max_fan_out):
     documents |= {doc_id: {"a": 0.9, "b": 0.9} for doc_id in range(0, 1500, 3)}
     scopes = {"all": list(documents), "few": list(documents)[:5]}
     questions = {
-        f"q{n}": (random.choice(["all", "all", "few"]), random.sample(list(shares), n % 5 + 1))
+        n: (random.choice(["all", "all", "few"]), random.sample(list(shares), n % 5 + 1))
         for n in range(60)
     }
     weight = {term: 1 - share for term, share in shares.items()}
@@ -40,20 +50,35 @@ def test_top_matches_equal_scoring_every_pair(spark, max_fan_out):
         best = sorted((d for d in scores if scores[d]), key=lambda d: (-round(scores[d], 9), d))[:k]
         expected += [(question, d, scores[d], rank) for rank, d in enumerate(best, start=1)]
 
-    asked = [(scope, q, t, 1, weight[t]) for q, (scope, terms) in questions.items() for t in terms]
+    asked = [(scope, q, t, weight[t]) for q, (scope, terms) in questions.items() for t in terms]
     held = [
         (s, d, *entry) for s, ids in scopes.items() for d in ids for entry in documents[d].items()
     ]
     found = retrieval.top_matches(
-        make_frame(
-            spark,
-            "scope string, question string, term string, doc_frequency long, weight double",
-            asked,
-        ),
+        make_frame(spark, "scope string, question long, term string, weight double", asked),
         make_frame(spark, "scope string, doc_id long, term string, strength double", held),
-        F.col("strength"),
+        len(held),
         k,
-        max_fan_out,
+    )
+    assert_same_rows(rows(found), expected)
+
+
+def test_top_similar_equals_comparing_every_pair(spark, monkeypatch):
+    monkeypatch.setattr(retrieval, "SHARD_ROWS", 300)
+    random = Random(6)
+    asked, held = (
+        [(random.choice("ab"), n, random.choices([-1.0, 0.0, 2.0], k=3)) for n in range(count)]
+        for count in (20, 300)
+    )
+    expected = []
+    for scope, question, wanted in asked:
+        products = [(-sum(map(mul, wanted, v)), d) for s, d, v in held if s == scope]
+        expected += [(question, d, -less, n) for n, (less, d) in enumerate(sorted(products)[:4], 1)]
+    found = retrieval.top_similar(
+        make_frame(spark, "scope string, question long, vector array<double>", asked),
+        make_frame(spark, "scope string, doc_id long, vector array<double>", held),
+        len(held),
+        k=4,
     )
     assert_same_rows(rows(found), expected)
 
@@ -61,32 +86,95 @@ def test_top_matches_equal_scoring_every_pair(spark, max_fan_out):
 def test_searching_the_stored_index_gives_the_same_answers(spark, warehouse, awkward_dir):
     docs = read_table(spark, awkward_dir, "compliance_docs")
     requests = read_table(spark, awkward_dir, "tool_calls").where("tool_name = 'search'")
-    answers = search_documents(docs, requests, index=refresh_search_index(warehouse, docs))
+    postings = refresh_search_index(warehouse, docs)
+    index = search.SearchIndex(postings, search.corpus_sizes(postings), docs)
+    answers = search.search_index(index, requests)
     assert_matches_sql(answers, compliance.COMPLIANCE_SEARCH_REQUESTS_SQL, awkward_dir)
 
 
-def test_a_search_for_too_many_terms_to_list_gives_the_same_answers(
-    spark, awkward_dir, monkeypatch
+def test_thousands_of_questions_with_one_common_word_overload_no_task(
+    spark, as_if_large, monkeypatch
 ):
-    monkeypatch.setattr(skew, "MAX_LISTED_VALUES", 1)
-    answers = compliance.compliance_search_requests(spark, awkward_dir)
-    assert_matches_sql(answers, compliance.COMPLIANCE_SEARCH_REQUESTS_SQL, awkward_dir)
+    monkeypatch.setattr(retrieval, "SHARD_ROWS", 1_000)
+    text, nothing = F.format_string("the w%d", "id"), F.lit(None).cast("string")
+    docs = spark.range(30_000).select("id", nothing, text).toDF("doc_id", "regulation", "doc_text")
+    calls = spark.range(5_000).select("id", nothing, text).toDF(
+        "call_id", "regulation", "query_text"
+    )
+    stages = finished_stages(spark, lambda: search.search_documents(docs, calls).toArrow())
 
+    store = spark.sparkContext._jsc.sc().statusStore()
+    large = [stage for stage in stages if stage.shuffleReadRecords() >= 5_000]
+    assert large
+    for stage in large:
+        tasks = store.taskList(stage.stageId(), 0, 100)
+        metrics = (tasks.apply(n).taskMetrics().get() for n in range(tasks.size()))
+        most = max(task.shuffleReadMetrics().recordsRead() for task in metrics)
+        assert 3 * most < stage.shuffleReadRecords()
 
-def test_a_passage_is_found_without_sharing_a_word(spark):
-    texts = ["laundering smurfing cash"] * 6 + ["consent erasure privacy"] * 30
-    texts += ["filler " * 150 + "Smurfing, cash.", None, "?!"]
-    records = [{"doc_id": doc_id, "doc_text": text} for doc_id, text in enumerate(texts)]
-    docs = make_table(spark, "compliance_docs", records, regulation="AML")
+
+def test_the_knowledge_base_doubles_nothing_and_keeps_earlier_answers(
+    spark, warehouse, crash_after
+):
+    def add(*ids: int):
+        records = [{"doc_id": doc_id, "doc_text": "Cash " * doc_id} for doc_id in ids]
+        return knowledge_base.add_documents(make_table(spark, "compliance_docs", records), location)
+
+    def ask(*ids: int):
+        calls = make_table(spark, "search_log", [{"call_id": n} for n in ids], query_text="cash")
+        return knowledge_base.answer_searches(calls, location)
+
+    location = warehouse.location
+    with pytest.raises(FileNotFoundError, match="no index"):
+        ask(1)
+    add(1)
+    crash_after(knowledge_base.POSTINGS)
+    with pytest.raises(ConnectionError):
+        add(1, 2)
+    crash_after(knowledge_base.ANSWERS)
+    with pytest.raises(ConnectionError):
+        ask(1)
+    assert rows(add(2)) == [(None, 2, 3)]
+    assert rows(ask(1, 2), "call_id", "hit_rank", "doc_id") == [(1, 1, 1), (2, 1, 2), (2, 2, 1)]
+    assert warehouse.stored(knowledge_base.POSTINGS).read().count() == 2
+
+
+def test_meaning_beats_keywords_where_the_words_were_taken_out(spark, sample_dir):
+    """Every other document loses the words asked for, and only those documents are searched."""
+    asked = ["laundering", "execution", "consent", "identity", "erasure", "venue", "passport"]
+    docs = read_table(spark, sample_dir, "compliance_docs")
+    originals = dict(rows(docs, "doc_id", "doc_text"))
+    is_target = F.col("doc_id") % 2 == 0
+    without = F.regexp_replace("doc_text", f"(?i){'|'.join(asked)}", "")
+    docs = docs.withColumns(
+        {
+            "doc_text": F.when(is_target, without).otherwise(F.col("doc_text")),
+            "regulation": F.when(is_target, "targets"),
+        }
+    )
     calls = [
-        {"call_id": 1, "query_text": "LAUNDERING?"},
-        {"call_id": 2, "query_text": "laundering", "regulation": "SOX"},
-        {"call_id": 3, "query_text": "xylophone"},
-        {"call_id": 4},
+        {"call_id": n, "query_text": f"Who must review {word}?"} for n, word in enumerate(asked)
     ]
-    answers = semantic_search(docs, make_table(spark, "tool_calls", calls))
-    found = rows(answers, "call_id", "hit_rank", "doc_id", "passage_no", "shared_words")
-    assert found == [(1, n + 1, n, 1, 1) for n in range(6)] + [(1, 7, 36, 2, 0)]
+    requests = make_table(spark, "tool_calls", calls, regulation="targets")
+
+    def precision(answers) -> float:
+        hits = rows(answers, "call_id", "doc_id")
+        assert len(hits) == 10 * len(asked)
+        return sum(asked[call] in originals[doc].lower() for call, doc in hits) / len(hits)
+
+    by_meaning = precision(semantic_search(docs, requests))
+    assert by_meaning > max(0.6, precision(search.search_documents(docs, requests)) + 0.25)
+
+
+def test_accents_do_not_matter_and_unknown_words_borrow_their_meaning(spark):
+    texts = ["laundering smurfing cash"] * 3 + ["consent données privacy"] * 30 + [None, "?!"]
+    records = [{"doc_id": doc_id, "doc_text": text} for doc_id, text in enumerate(texts)]
+    docs = make_table(spark, "compliance_docs", records, regulation="AML")
+    questions = ["DONNEES?", "blanchiment", "blanchiment or laundering", "xylophone", None]
+    calls = [{"call_id": n, "query_text": text} for n, text in enumerate(questions)]
+    calls.append({"call_id": 9, "query_text": "laundering", "regulation": "SOX"})
+    answers = semantic_search(docs, make_table(spark, "tool_calls", calls), k=1)
+    assert rows(answers, "call_id", "doc_id", "shared_words") == [(0, 3, 1), (1, 0, 0), (2, 0, 1)]
 
 
 def test_passages_belong_to_the_regulation_that_a_question_is_about(spark, sample_dir):

@@ -1,5 +1,7 @@
 """Words in text. A token is a maximal run of Unicode letters and numbers, lower-cased."""
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,18 +9,32 @@ from tickhouse.functions.columns import ColumnOrName
 
 _WORD = r"[\p{L}\p{N}]++"
 _GAP = r"[^\p{L}\p{N}]*+"
+_PLAIN_LETTERS = {
+    letter: plain
+    for letter in map(chr, range(0xC0, 0x250))
+    if letter.islower() and (plain := unicodedata.normalize("NFD", letter)[0]).isascii()
+}
+
+
+def words(text: ColumnOrName) -> Column:
+    """All tokens of a text, in order and in their original case."""
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+
+
+def gaps(text: ColumnOrName) -> Column:
+    """What stands before each of the :func:`words`, and after the last."""
+    return F.split(text, _WORD)
 
 
 def tokens(text: ColumnOrName) -> Column:
     """All tokens of a text, in order. Nothing is stemmed or left out, and accents matter."""
-    return F.transform(F.regexp_extract_all(text, F.lit(_WORD), 0), lambda word: F.lower(word))
+    return F.transform(words(text), lambda word: F.lower(word))
 
 
-def token_offset(text: ColumnOrName, place: Column) -> Column:
-    """How many code points of a text precede the token at ``place``, counted from 0."""
-    count = place.cast("string")
-    before = F.concat(F.lit(rf"\A{_GAP}(?:{_WORD}{_GAP}){{"), count, F.lit("}+"))
-    return F.length(F.coalesce(F.regexp_substr(text, before), F.lit("")))
+def folded_tokens(text: ColumnOrName) -> Column:
+    """The tokens without accents on Latin letters, and with "straße" the same as "STRASSE"."""
+    unmarked = F.regexp_replace(F.lower(F.upper(F.lower(text))), r"[\x{300}-\x{36F}]+", "")
+    return words(F.translate(unmarked, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values())))
 
 
 def passages(text: ColumnOrName, words: int) -> Column:

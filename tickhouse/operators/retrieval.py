@@ -1,150 +1,136 @@
-"""Exact top-k retrieval that does not score every question against every matching document.
-
-A document's score is the sum, over a question's terms, of the term's ``weight`` times its
-``strength`` in the document. While few questions share a term, a plain join on it is cheapest.
-With many, it would pair each question with most of the corpus. Two steps then avoid that without
-changing the result, after the threshold algorithm (Fagin, Lotem and Naor, 2003) and MaxScore
-(Turtle and Flood, 1995):
-
-1. Score the documents in which each term is strongest. The k-th best of those scores is a floor
-   that every true hit reaches.
-2. Work out how strong some term must be for a document to reach the floor, and fetch only postings
-   at least that strong. Strengths are banded, so this stays an equi-join.
+"""Exact top-k retrieval for many questions at once, over documents that are dealt into shards.
+
+Joining questions to documents on a term would make a common word a hot key, and pair each question
+that has it with most of the corpus. Instead each shard of bounded size gets the questions, scores
+its own documents, and passes on only its best ``k`` for each. Shards go by a hash of the document,
+so no word, question or scope can overload a task.
+
+Both searches return ``question``, ``doc_id``, ``score`` and ``hit_rank``. A question only meets the
+documents of its ``scope``.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Callable, Iterator
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickhouse.operators.ranking import top_per_group
-from tickhouse.operators.skew import salted_join
-from tickhouse.session import materialize
-from tickhouse.sizing import use_all_cores
 
 # Scores that agree to this many decimals are tied, and the smaller document id wins.
 SCORE_DECIMALS = 9
-# These affect only how much is scored in vain, never the result.
-MAX_FAN_OUT = 20
-SEEDS_PER_HIT = 30
-STRENGTH_BANDS = 128
-
-_TERM = ["scope", "term"]
-_DOCUMENT = ["scope", "doc_id"]
-_QUESTION = ["scope", "question"]
-
-
-def top_matches(
-    question_terms: DataFrame,
-    postings: DataFrame,
-    strength: Column,
-    k: int,
-    max_fan_out: float = MAX_FAN_OUT,
-) -> DataFrame:
-    """Each question's ``k`` best documents within its ``scope``.
-
-    ``question_terms`` has ``scope``, ``question``, ``term``, a positive ``weight`` and statistics
-    of the term, such as its ``doc_frequency``. ``postings`` has ``scope``, ``term`` and ``doc_id``.
-    ``strength`` lies between 0 and 1, and may use any column of a posting and those statistics. The
-    result has ``question``, ``doc_id``, ``score`` and ``hit_rank``.
-    """
-    if _fan_out(question_terms) <= max_fan_out:
-        scores = (
-            salted_join(postings, question_terms, _TERM)
-            .groupBy("question", "doc_id")
-            .agg(F.sum(F.col("weight") * strength).alias("score"))
-        )
-    else:
-        asked = salted_join(postings, question_terms.drop("question", "weight").distinct(), _TERM)
-        scores = _contenders(question_terms, asked.withColumn("strength", strength), k)
-    order = [F.round("score", SCORE_DECIMALS).desc(), "doc_id"]
-    return top_per_group(scores, ["question"], order, k, "hit_rank")
-
-
-def _fan_out(question_terms: DataFrame) -> float:
-    """How many questions an average posting would meet in a plain join."""
-    terms = question_terms.groupBy(*_TERM, "doc_frequency").count()
-    pairs = F.sum(F.col("doc_frequency").cast("double") * F.col("count"))
-    return terms.agg(F.zeroifnull(pairs / F.sum("doc_frequency"))).first()[0]
-
-
-def _contenders(question_terms: DataFrame, doc_terms: DataFrame, k: int) -> DataFrame:
-    """The scores of all documents that can be among a question's first ``k``."""
-    documents = materialize(_document_vectors(doc_terms, k), "document-vectors")
-    postings = documents.select(*_DOCUMENT, F.inline("entries"))
-    questions = materialize(_question_vectors(question_terms, postings, k), "question-vectors")
-    seeds = use_all_cores(questions, *_QUESTION).withColumn("doc_id", F.explode("seeds"))
-    floors = _scored(seeds, documents).groupBy(*_QUESTION).agg(_floor(k).alias("floor"))
+# About so many rows of documents make a shard, and so many rows of questions are sent to the tasks
+# at a time. Further questions take further passes, so neither affects the result.
+SHARD_ROWS = 500_000
+QUESTION_ROWS = 200_000
 
-    banded = postings.withColumn("band", _band(F.col("strength")))
-    wanted = materialize(_bands_to_fetch(questions.join(floors, _QUESTION)), "wanted-bands")
-    candidates = salted_join(banded, wanted, [*_TERM, "band"]).select(*_QUESTION, "doc_id")
-    return _scored(candidates.distinct().join(questions, _QUESTION), documents).drop("scope")
+# Given questions and a shard, yields each question with some documents and their scores.
+Scorer = Callable[[pa.Table, pa.Table], Iterator[tuple[int, np.ndarray, np.ndarray]]]
 
 
-def _document_vectors(doc_terms: DataFrame, k: int) -> DataFrame:
-    """One row per document. Copies tie on every question, so only the first ``k`` can be hits."""
-    entries = F.sort_array(F.collect_list(F.struct("term", "strength")))
-    vectors = doc_terms.groupBy(*_DOCUMENT).agg(entries.alias("entries"))
-    alike = [F.xxhash64("entries"), "scope", "entries"]
-    return top_per_group(vectors, alike, ["doc_id"], k, "copy_no").drop("copy_no")
+def top_matches(question_terms: DataFrame, postings: DataFrame, count: int, k: int) -> DataFrame:
+    """The ``k`` best of the documents that share a term with each question.
 
-
-def _question_vectors(question_terms: DataFrame, postings: DataFrame, k: int) -> DataFrame:
-    """One row per question: its ``terms``, each with its ``best`` strength, and its ``seeds``."""
-    strongest = (
-        top_per_group(postings, _TERM, [F.desc("strength"), "doc_id"], SEEDS_PER_HIT * k, "place")
-        .groupBy(*_TERM)
-        .agg(F.max("strength").alias("best"), F.collect_list("doc_id").alias("seeds"))
-    )
-    return salted_join(question_terms, strongest, _TERM).groupBy(*_QUESTION).agg(
-        F.sort_array(F.collect_list(F.struct("term", "weight", "best"))).alias("terms"),
-        F.array_distinct(F.flatten(F.collect_list("seeds"))).alias("seeds"),
+    ``question_terms`` has ``scope``, ``question``, ``term`` and a positive ``weight``. The about
+    ``count`` ``postings`` have ``scope``, ``doc_id``, ``term`` and a positive ``strength``. A score
+    is the sum of weight times strength over the shared terms.
+    """
+    return _best_of_shards(
+        question_terms.select("scope", "question", "term", "weight"),
+        postings.select("scope", "doc_id", "term", "strength"),
+        _sum_over_terms,
+        count,
+        k,
     )
 
 
-def _floor(k: int) -> Column:
-    """Just under the k-th best score of a question's seeds, so that ties with it still reach it."""
-    kth_best = F.get(F.sort_array(F.collect_list("score"), asc=False), k - 1)
-    return F.zeroifnull(kth_best) - 10.0 ** (1 - SCORE_DECIMALS)
-
-
-def _bands_to_fetch(questions: DataFrame) -> DataFrame:
-    """The bands of each term in which a document that reaches the floor may be found.
-
-    Such a document can fall short of the best possible score only by a known margin. The margin is
-    shared out among the terms, and at least one of them must stay within its share. Any sharing is
-    exact. Favouring the weightiest terms fetches least, and minor terms need no fetching at all.
-    """
-
-    def most(term: Column) -> Column:
-        return term["weight"] * term["best"]
-
-    def total(terms: str, power: int) -> Column:
-        return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + most(term) ** power)
-
-    major = F.filter("terms", lambda term: most(term) >= F.col("floor") / (2 * F.size("terms")))
-    leeway = (total("terms", 1) - F.col("floor")) / total("major", 2)
-    best = F.col("best")
-    weakest = F.greatest(best * (1 - F.col("leeway") * F.col("weight") * best), F.lit(0.0))
-    bands = F.sequence(_band(weakest), _band(best))
-    return (
-        questions.withColumn("major", major)
-        .withColumn("leeway", leeway)
-        .select(*_QUESTION, "leeway", F.inline("major"))
-        .select(*_QUESTION, "term", F.explode(bands).alias("band"))
+def top_similar(questions: DataFrame, documents: DataFrame, count: int, k: int) -> DataFrame:
+    """Of about ``count`` documents, the ``k`` whose ``vector`` has the greatest dot product."""
+    return _best_of_shards(
+        questions.select("scope", "question", "vector"),
+        documents.select("scope", "doc_id", "vector"),
+        _dot_products,
+        # A vector takes several times the memory of a posting.
+        8 * count,
+        k,
     )
 
 
-def _scored(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """The whole score of each pair of a question, with its ``terms``, and a ``doc_id``."""
-    vectors = documents.select(*_DOCUMENT, F.map_from_entries("entries").alias("strengths"))
-    strength = F.try_element_at("strengths", "term")
-    return (
-        pairs.join(vectors, _DOCUMENT)
-        .select(*_QUESTION, "doc_id", "strengths", F.inline("terms"))
-        .groupBy(*_QUESTION, "doc_id")
-        .agg(F.sum(F.col("weight") * strength).alias("score"))
-    )
+def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Some lists of equal length, as the rows of a matrix."""
+    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
 
 
-def _band(strength: Column) -> Column:
-    return F.floor(strength * STRENGTH_BANDS)
+def _best_of_shards(
+    questions: DataFrame, documents: DataFrame, score: Scorer, count: int, k: int
+) -> DataFrame:
+    context = documents.sparkSession.sparkContext
+    shards = max(math.ceil(count / SHARD_ROWS), 1)
+    passes = max(math.ceil(questions.count() / QUESTION_ROWS), 1)
+    dealt = documents.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
+
+    def one_pass(number: int) -> DataFrame:
+        block = questions.where(F.pmod(F.xxhash64("question"), F.lit(passes)) == number)
+        asked = context.broadcast(block.toArrow())
+
+        def best_in_shard(shard: pa.Table) -> pa.Table:
+            hits = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+            for question, doc_ids, scores in score(asked.value, shard):
+                best = _best_places(scores, k)
+                hits.append((np.full(len(best), question), doc_ids[best], scores[best]))
+            return pa.table(list(map(np.concatenate, zip(*hits))), ["question", "doc_id", "score"])
+
+        schema = "question long, doc_id long, score double"
+        return dealt.groupBy("shard").applyInArrow(best_in_shard, schema)
+
+    contenders = reduce(DataFrame.union, map(one_pass, range(passes)))
+    order = [F.round("score", SCORE_DECIMALS).desc(), "doc_id"]
+    return top_per_group(contenders, ["question"], order, k, "hit_rank")
+
+
+def _best_places(scores: np.ndarray, k: int) -> np.ndarray:
+    """Where the ``k`` best scores are. Of tied ones the first count, which have the smaller ids."""
+    if len(scores) <= k:
+        return np.arange(len(scores))
+    rounded = scores.round(SCORE_DECIMALS)
+    kth = np.partition(rounded, -k)[-k]
+    return np.concatenate([np.flatnonzero(rounded > kth), np.flatnonzero(rounded == kth)])[:k]
+
+
+def _sum_over_terms(questions: pa.Table, postings: pa.Table) -> Iterator[tuple]:
+    doc_ids, doc_no = np.unique(postings["doc_id"].to_numpy(), return_inverse=True)
+    strengths = postings["strength"].to_numpy()
+    by_term = _groups(postings, "scope", "term")
+    lists = {key: (doc_no[rows], strengths[rows]) for key, rows in by_term}
+    terms = list(zip(*(questions[name].to_pylist() for name in ("scope", "term", "weight"))))
+    for (question,), rows in _groups(questions, "question"):
+        scores = np.zeros(len(doc_ids))
+        # A fixed order of terms gives copies of a document exactly the same sum.
+        for scope, term, weight in sorted(terms[row] for row in rows):
+            if (scope, term) in lists:
+                holders, strength = lists[scope, term]
+                scores[holders] += weight * strength
+        found = np.flatnonzero(scores)
+        yield question, doc_ids[found], scores[found]
+
+
+def _dot_products(questions: pa.Table, documents: pa.Table) -> Iterator[tuple]:
+    documents, asked_in = documents.sort_by("doc_id"), dict(_groups(questions, "scope"))
+    for scope, rows in _groups(documents, "scope"):
+        if scope in asked_in:
+            held, asked = documents.take(rows), questions.take(asked_in[scope])
+            doc_ids, vectors = held["doc_id"].to_numpy(), as_matrix(held["vector"])
+            for question, vector in zip(asked["question"].to_pylist(), as_matrix(asked["vector"])):
+                yield question, doc_ids, vectors @ vector
+
+
+def _groups(table: pa.Table, *keys: str) -> Iterator[tuple[tuple, np.ndarray]]:
+    """Each combination of ``keys``, with the ascending numbers of its rows."""
+    numbered = table.select(keys).append_column("row", pa.array(np.arange(len(table))))
+    groups = numbered.group_by(keys, use_threads=False).aggregate([("row", "list")])
+    values = zip(*(groups[key].to_pylist() for key in keys))
+    return zip(values, (rows.values.to_numpy() for rows in groups["row_list"]))

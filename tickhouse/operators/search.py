@@ -1,80 +1,95 @@
 """Keyword search over compliance documents, ranked by BM25 (Robertson and Zaragoza, 2009)."""
 
-from pyspark.sql import Column, DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickhouse.functions.columns import computed_once
-from tickhouse.functions.text import token_offset, tokens
+from tickhouse.functions.text import gaps, tokens, words
 from tickhouse.operators.retrieval import top_matches
-from tickhouse.operators.skew import may_occur_in, narrowed_to, salted_join
+from tickhouse.operators.skew import may_occur_in, salted_join
 from tickhouse.session import materialize
-from tickhouse.sizing import shuffle_partitions, use_all_cores
+from tickhouse.sizing import shuffle_partitions
 
 K1, B = 1.2, 0.75
 EXCERPT_LENGTH, EXCERPT_LEAD = 200, 100
 
 
+class SearchIndex(NamedTuple):
+    """What searches are answered from: :func:`term_postings`, :func:`corpus_sizes` and texts."""
+
+    postings: DataFrame
+    sizes: DataFrame
+    texts: DataFrame
+
+
 def term_postings(docs: DataFrame, only: Column | None = None) -> DataFrame:
-    """How often each term occurs in each document, and at which token, from 0, it first does.
+    """How often each term occurs in each document, and after how many code points it first does.
 
-    ``only`` is a condition on ``term`` that limits what is counted. The first token of a document
-    is listed even so, for :func:`corpus_sizes`.
+    ``only`` is a condition on ``term`` that limits what is counted. The term that ``opens`` a
+    document is listed even so, for :func:`corpus_sizes`.
     """
+    # Texts are far smaller than their tokens, which this spares a shuffle of their own.
+    by_id = docs.repartition(shuffle_partitions(docs), "doc_id")
+    split = by_id.select(
+        "doc_id", "regulation", computed_once(word=words("doc_text"), gap=gaps("doc_text"))
+    )
+    pieces = F.posexplode(F.arrays_zip("gap", "word")).alias("place", "piece")
+    so_far = Window.partitionBy("doc_id").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    word = F.col("piece.word")
     occurrences = (
-        use_all_cores(docs, "doc_id")
-        .select("doc_id", "regulation", computed_once(tokens=tokens("doc_text")))
-        .withColumn("doc_length", F.size("tokens").cast("bigint"))
-        .select("doc_id", "regulation", "doc_length", F.posexplode("tokens").alias("place", "term"))
+        split.withColumn("doc_length", F.size("word").cast("bigint"))
+        .select("doc_id", "regulation", "doc_length", pieces)
+        .where(word.isNotNull())
+        .withColumn("end", F.sum(F.length("piece.gap") + F.length(word)).over(so_far))
+        .withColumn("term", F.lower(word))
     )
     if only is not None:
         occurrences = occurrences.where(only | (F.col("place") == 0))
-    return (
-        occurrences.groupBy("term", "doc_id", "regulation", "doc_length")
-        .agg(F.count("*").alias("term_count"), F.min("place").alias("first_place"))
-        .select("term", "doc_id", "regulation", "term_count", "doc_length", "first_place")
+    return occurrences.groupBy("term", "doc_id", "regulation").agg(
+        F.count("*").alias("term_count"),
+        F.max("doc_length").alias("doc_length"),
+        F.min(F.col("end") - F.length(word)).alias("first_offset"),
+        (F.min("place") == 0).alias("opens"),
     )
 
 
 def term_index(docs: DataFrame) -> DataFrame:
     """The :func:`term_postings`, with the number of documents that hold each term."""
-    # Texts are far smaller than their postings, which this spares a shuffle of their own.
-    by_id = docs.repartition(shuffle_partitions(docs), "doc_id")
-    postings = materialize(term_postings(by_id), "postings")
+    postings = materialize(term_postings(docs), "postings")
     frequencies = postings.groupBy("term").agg(F.count("*").alias("doc_frequency"))
     return salted_join(postings, materialize(frequencies, "vocabulary"), ["term"])
 
 
-def search_documents(
-    docs: DataFrame, requests: DataFrame, k: int = 10, index: DataFrame | None = None
-) -> DataFrame:
+def corpus_sizes(postings: DataFrame) -> DataFrame:
+    """The documents and tokens per regulation. Those of several sets of documents add up."""
+    return (
+        postings.where("opens")
+        .groupBy("regulation")
+        .agg(F.count("*").alias("documents"), F.sum("doc_length").alias("tokens"))
+    )
+
+
+def search_documents(docs: DataFrame, requests: DataFrame, k: int = 10) -> DataFrame:
+    """:func:`search_index` for documents without an index. Only the terms asked for are indexed."""
+    questions = distinct_questions(requests)
+    is_asked = may_occur_in(_terms_of(questions), "term")
+    postings = materialize(term_postings(docs, only=is_asked), "postings")
+    index = SearchIndex(postings, corpus_sizes(postings), docs)
+    return answer_calls(requests, _answers(index, questions, k))
+
+
+def search_index(index: SearchIndex, requests: DataFrame, k: int = 10) -> DataFrame:
     """Answer each request with its ``k`` best documents and an excerpt around their first match.
 
     A request has a ``call_id``, a ``query_text`` and a ``regulation`` to search within, or null for
-    all. Statistics cover the documents searched. Requests that ask the same are answered once. Pass
-    a stored :func:`term_index` of ``docs`` as ``index`` to spare tokenizing them again.
+    all. Statistics cover the documents searched. Requests that ask the same are answered once, and
+    texts serve only for the excerpts of hits.
     """
     questions = distinct_questions(requests)
-    question_terms = questions.select(
-        "scope", "question", F.explode("terms").alias("term"), F.lit(1.0).alias("emphasis")
-    )
-    is_asked = may_occur_in(question_terms, "term")
-    if index is None:
-        index = materialize(term_postings(docs, only=is_asked), "postings")
-    postings = index.where(is_asked)
-    ranked = rank_by_bm25(postings, corpus_sizes(index), question_terms, k)
-    hits = materialize(ranked.join(questions, "question"), "hits")
-
-    first_matches = (
-        hits.withColumn("term", F.explode("terms"))
-        .join(postings, ["doc_id", "term"])
-        .groupBy(*hits.columns)
-        .agg(F.min("first_place").alias("first_place"))
-    )
-    start = F.greatest(token_offset("doc_text", F.col("first_place")) - EXCERPT_LEAD, F.lit(0))
-    excerpt = F.substring("doc_text", start + 1, EXCERPT_LENGTH).alias("excerpt")
-    with_text = first_matches.join(narrowed_to(docs, hits, ["doc_id"]), "doc_id")
-    answers = with_text.select("scope", "terms", "hit_rank", "doc_id", "score", excerpt)
-    return answer_calls(requests, answers)
+    postings = index.postings.where(may_occur_in(_terms_of(questions), "term"))
+    return answer_calls(requests, _answers(index._replace(postings=postings), questions, k))
 
 
 def distinct_questions(requests: DataFrame) -> DataFrame:
@@ -86,42 +101,54 @@ def distinct_questions(requests: DataFrame) -> DataFrame:
 def answer_calls(requests: DataFrame, answers: DataFrame) -> DataFrame:
     """Give each request the ``answers`` that have the ``scope`` and ``terms`` of its question."""
     keys = ["scope", "terms"]
-    return salted_join(_as_questions(requests), materialize(answers, "answers"), keys).drop(*keys)
+    return salted_join(_as_questions(requests), answers, keys).drop(*keys)
 
 
-def corpus_sizes(postings: DataFrame) -> DataFrame:
-    """The documents and tokens per regulation, from the posting of each document's first token."""
-    return (
-        postings.where(F.col("first_place") == 0)
-        .groupBy("regulation")
-        .agg(F.count("*").alias("documents"), F.sum("doc_length").alias("tokens"))
-    )
-
+def scoped(rows: DataFrame) -> DataFrame:
+    """Repeat rows for each scope that searches them: the whole corpus, and their own regulation."""
+    both = F.array(_whole_corpus(), _regulation_scope())
+    return rows.withColumn("scope", F.explode(both)).where(F.col("scope").isNotNull())
 
-def rank_by_bm25(
-    postings: DataFrame, sizes: DataFrame, question_terms: DataFrame, k: int
-) -> DataFrame:
-    """The ``k`` best documents per question. A term's ``emphasis`` scales its part of the score.
 
-    ``postings`` covers at least the terms asked for, and ``sizes`` is the :func:`corpus_sizes`.
-    """
-    holders = postings.groupBy("regulation", "term").agg(F.count("*").alias("doc_frequency"))
-    vocabulary = _summed_by_scope(holders, "term").join(_summed_by_scope(sizes), "scope")
-
-    documents, frequency = F.col("documents"), F.col("doc_frequency")
-    idf = F.log(1 + (documents - frequency + 0.5) / (frequency + 0.5))
-    weighted = salted_join(question_terms, vocabulary, ["scope", "term"]).select(
-        "scope",
-        "question",
-        "term",
-        "doc_frequency",
-        (F.col("emphasis") * (K1 + 1) * idf).alias("weight"),
-        (F.col("tokens") / documents).alias("mean_length"),
+def _answers(index: SearchIndex, questions: DataFrame, k: int) -> DataFrame:
+    holders = index.postings.groupBy("regulation", "term").agg(F.count("*").alias("holders"))
+    documents, frequency = F.col("documents"), F.col("holders")
+    vocabulary = _summed_by_scope(holders, "term").join(_summed_by_scope(index.sizes), "scope")
+    weighted = materialize(
+        salted_join(_terms_of(questions), vocabulary, ["scope", "term"]).withColumns(
+            {
+                "weight": (K1 + 1) * F.log(1 + (documents - frequency + 0.5) / (frequency + 0.5)),
+                "mean_length": F.col("tokens") / documents,
+            }
+        ),
+        "question-terms",
     )
+
+    asked = weighted.select("scope", "term", "holders", "mean_length").distinct()
     count, relative_length = F.col("term_count"), F.col("doc_length") / F.col("mean_length")
-    strength = count / (count + K1 * (1 - B + B * relative_length))
-    searched = _scoped(postings).select("scope", "term", "doc_id", "term_count", "doc_length")
-    return top_matches(materialize(weighted, "question-terms"), searched, strength, k)
+    searched = salted_join(scoped(index.postings), asked, ["scope", "term"]).withColumn(
+        "strength", count / (count + K1 * (1 - B + B * relative_length))
+    )
+    ranked = top_matches(weighted, searched, asked.agg(F.sum(frequency)).first()[0] or 0, k)
+    hits = materialize(ranked.join(questions, "question"), "hits")
+
+    # A document that suits many questions is a hot key among the hits.
+    is_hit = may_occur_in(hits, "doc_id")
+    offsets = index.postings.where(is_hit).select("doc_id", "term", "first_offset")
+    first_matches = (
+        salted_join(hits.withColumn("term", F.explode("terms")), offsets, ["doc_id", "term"])
+        .groupBy(*hits.columns)
+        .agg(F.min("first_offset").alias("first_offset"))
+    )
+    start = F.greatest(F.col("first_offset") - EXCERPT_LEAD, F.lit(0)).cast("int")
+    excerpt = F.substring("doc_text", start + 1, EXCERPT_LENGTH).alias("excerpt")
+    texts = index.texts.where(is_hit).select("doc_id", "doc_text")
+    with_text = salted_join(first_matches, texts, ["doc_id"])
+    return with_text.select("scope", "terms", "hit_rank", "doc_id", "score", excerpt)
+
+
+def _terms_of(questions: DataFrame) -> DataFrame:
+    return questions.select("scope", "question", F.explode("terms").alias("term"))
 
 
 def _as_questions(requests: DataFrame) -> DataFrame:
@@ -130,16 +157,10 @@ def _as_questions(requests: DataFrame) -> DataFrame:
     return requests.select("call_id", computed_once(scope=scope, terms=terms))
 
 
-def _scoped(rows: DataFrame) -> DataFrame:
-    """Repeat rows for each scope that searches them: the whole corpus, and their own regulation."""
-    both = F.array(_whole_corpus(), _regulation_scope())
-    return rows.withColumn("scope", F.explode(both)).where(F.col("scope").isNotNull())
-
-
 def _summed_by_scope(counts: DataFrame, *keys: str) -> DataFrame:
     """Turn counts per regulation and ``keys`` into counts per scope and ``keys``."""
     sums = [F.sum(name).alias(name) for name in counts.columns if name not in ("regulation", *keys)]
-    return _scoped(counts).groupBy("scope", *keys).agg(*sums)
+    return scoped(counts).groupBy("scope", *keys).agg(*sums)
 
 
 def _whole_corpus() -> Column:

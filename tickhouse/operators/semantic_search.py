@@ -1,60 +1,56 @@
-"""Passage search by meaning, learned from the corpus itself.
-
-Words that keep turning up in the passages about a word are taken to be about the same thing (local
-context analysis; Xu and Croft, 1996). A question is widened by those words and then ranked like any
-other, so a passage can be found without sharing a word with it. No outside model is needed, and the
-ranking stays exact.
-"""
+"""Passage search by meaning, with vectors learned from the corpus itself."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickhouse.functions.text import passages, tokens
+from tickhouse.functions.text import folded_tokens, passages
 from tickhouse.operators import search
-from tickhouse.operators.ranking import top_per_group
+from tickhouse.operators.retrieval import top_similar
 from tickhouse.operators.skew import may_occur_in, salted_join
+from tickhouse.operators.word_vectors import learn_word_vectors, text_vectors, with_borrowed_vectors
 from tickhouse.session import materialize
 from tickhouse.sizing import shuffle_partitions
 
 PASSAGE_WORDS = 100
-# A word is related if it exceeds chance in another's passages by this many standard deviations.
-MIN_EVIDENCE = 2.5
 
 
-def semantic_search(
-    docs: DataFrame, requests: DataFrame, k: int = 10, related_words: int = 8
-) -> DataFrame:
+def semantic_search(docs: DataFrame, requests: DataFrame, k: int = 10) -> DataFrame:
     """Answer each request with its ``k`` closest passages, within its regulation if it has one.
 
-    Each word of a question brings up to ``related_words`` others. ``shared_words`` counts the
-    question's own words in a passage. A question with no word of the corpus gets no answer.
+    ``score`` is the cosine of the two vectors, so a passage needs no word of the question;
+    ``shared_words`` counts those that it has. Case and accents do not matter. A word that no
+    document holds takes its meaning from the words that it is asked with in any of the requests,
+    and a question with no word of either kind gets no answer.
     """
     texts, questions = split_into_passages(docs), search.distinct_questions(requests)
-    own_words = questions.select("scope", "question", F.explode("terms").alias("word"))
-    related = related_terms(texts, own_words.select("word"), related_words)
-    widened = materialize(
-        salted_join(own_words, related, ["word"])
-        .groupBy("scope", "question", "term")
-        .agg(F.sum("closeness").alias("emphasis")),
-        "widened-questions",
+    passage_words = texts.select("passage_id", "words")
+    asked = F.array_distinct(folded_tokens(F.array_join("terms", " ")))
+    question_words = questions.select("question", asked.alias("words"))
+
+    vectors = learn_word_vectors(passage_words, "passage_id")
+    known = with_borrowed_vectors(vectors, question_words, "question")
+    wanted = text_vectors(question_words, "question", known).join(questions, "question")
+    regulations = texts.select("passage_id", "regulation")
+    held = text_vectors(passage_words, "passage_id", vectors).join(regulations, "passage_id")
+    ranked = top_similar(
+        materialize(wanted, "question-vectors"),
+        search.scoped(held.withColumnRenamed("passage_id", "doc_id")),
+        2 * texts.count(),
+        k,
     )
 
-    is_asked = may_occur_in(widened, "term")
-    as_docs = texts.select("passage_id", "regulation", "passage")
-    as_docs = as_docs.toDF("doc_id", "regulation", "doc_text")
-    postings = materialize(search.term_postings(as_docs, only=is_asked), "passage-postings")
-    hits = search.rank_by_bm25(postings.where(is_asked), search.corpus_sizes(postings), widened, k)
-    hits = hits.withColumnRenamed("doc_id", "passage_id").join(questions, "question")
-
-    shared_words = F.size(F.array_intersect("terms", "words")).alias("shared_words")
-    answers = salted_join(materialize(hits, "hits"), texts, ["passage_id"]).select(
+    hits = ranked.withColumnRenamed("doc_id", "passage_id").join(questions, "question")
+    hits = materialize(hits, "hits")
+    shared_words = F.size(F.array_intersect(asked, "words")).alias("shared_words")
+    found = salted_join(hits, texts.where(may_occur_in(hits, "passage_id")), ["passage_id"])
+    answers = found.select(
         "scope", "terms", "hit_rank", "doc_id", "passage_no", "score", shared_words, "passage"
     )
     return search.answer_calls(requests, answers)
 
 
 def split_into_passages(docs: DataFrame) -> DataFrame:
-    """Every ``passage`` of whole texts, with its distinct ``words``.
+    """Every ``passage`` of whole texts, with its ``words``.
 
     ``passage_id`` grows with ``doc_id`` and ``passage_no``, so it settles ties alike in every run.
     """
@@ -64,39 +60,6 @@ def split_into_passages(docs: DataFrame) -> DataFrame:
     details = {
         "passage_id": F.monotonically_increasing_id(),
         "passage_no": F.col("place") + 1,
-        "words": F.array_distinct(tokens("passage")),
+        "words": folded_tokens("passage"),
     }
     return materialize(split.withColumns(details).drop("place"), "passages")
-
-
-def related_terms(texts: DataFrame, asked: DataFrame, n: int) -> DataFrame:
-    """Each ``word`` in ``asked`` with itself and up to ``n`` related terms, by ``closeness``.
-
-    Every passage that uses a word counts. A passage has at most ``PASSAGE_WORDS`` terms, and they
-    are counted where it is read, so the work is linear in the corpus however common the word is.
-    """
-    terms = F.explode("words").alias("term")
-    uses = texts.select("words", F.explode("words").alias("word"))
-    together = (
-        uses.where(may_occur_in(asked, "word"))
-        .select("word", terms)
-        .groupBy("word", "term")
-        .agg(F.count("*").alias("together"))
-    )
-    frequencies = materialize(texts.select(terms).groupBy("term").count(), "passage-vocabulary")
-
-    chance = F.col("count") / texts.count()
-    excess = F.col("together") / F.col("contexts") - chance
-    evidence = F.try_divide(excess, F.sqrt(chance * (1 - chance) / F.col("contexts")))
-    is_itself = F.col("term") == F.col("word")
-    # Meeting once or twice is no evidence, however rare the other word is.
-    is_related = (F.col("together") > 2) & (evidence >= MIN_EVIDENCE)
-    closeness = F.when(is_itself, 1.0).when(is_related, F.sqrt(F.try_divide(excess, 1 - chance)))
-    pairs = (
-        together.join(frequencies.toDF("word", "contexts"), "word")
-        .join(frequencies, "term")
-        .select("word", "term", closeness.alias("closeness"))
-        .where(F.col("closeness").isNotNull())
-    )
-    order = [is_itself.desc(), F.desc("closeness"), "term"]
-    return top_per_group(pairs, ["word"], order, n + 1, "place").drop("place")

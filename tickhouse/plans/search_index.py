@@ -7,7 +7,7 @@ from tickhouse.sources.warehouse import Warehouse
 
 
 def refresh_search_index(warehouse: Warehouse, docs: DataFrame) -> DataFrame:
-    """Replace the index, and return it for :func:`tickhouse.operators.search.search_documents`.
+    """Replace the index, and return it. It can serve as the postings of a ``SearchIndex``.
 
     It is sorted by term, so a lookup reads few files. Sorting by document as well lets the postings
     of a common word span many of them.

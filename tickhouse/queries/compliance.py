@@ -1,13 +1,19 @@
 """Searching the compliance knowledge base."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickhouse.functions.dates import utc_midnight
 from tickhouse.operators.search import search_documents
 from tickhouse.operators.semantic_search import semantic_search
+from tickhouse.plans import knowledge_base
 from tickhouse.plans.search_index import refresh_search_index
+from tickhouse.session import scratch_folder
 from tickhouse.sources.tables import read_table
 from tickhouse.sources.warehouse import Warehouse
+from tickhouse.streaming.replay import deliveries
 
 # Every token of every document, with the number of code points before it.
 _TOKENS = r"""(
@@ -31,7 +37,7 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def compliance_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the term index of all documents."""
     index = refresh_search_index(Warehouse.in_scratch(spark), _documents(spark, data_dir))
-    return index.drop("first_place")
+    return index.drop("first_offset", "opens")
 
 
 COMPLIANCE_SEARCH_INDEX_SQL = f"""
@@ -76,6 +82,29 @@ FROM hits JOIN compliance_docs USING (doc_id)
 """
 
 
+def knowledge_base_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer all logged searches from a standing index, which gains the GDPR rules in February."""
+    location, docs = scratch_folder(spark, "knowledge-base"), _documents(spark, data_dir)
+    calls, february = read_table(spark, data_dir, "search_log"), utc_midnight(dt.date(2026, 2, 1))
+    comes_later = F.col("regulation").eqNullSafe("GDPR")
+    for is_new, asked in zip((~comes_later, comes_later), deliveries(calls, "called_at", february)):
+        knowledge_base.add_documents(docs.where(is_new), location)
+        answers = knowledge_base.answer_searches(asked, location)
+    return answers
+
+
+KNOWLEDGE_BASE_SEARCH_JOB_SQL = f"""
+WITH all_docs AS (FROM compliance_docs), log AS (
+    SELECT *, 'search' AS tool_name, called_at < TIMESTAMPTZ '2026-02-01 00:00:00+00' AS is_early
+    FROM search_log)
+FROM (WITH compliance_docs AS (FROM all_docs WHERE regulation IS DISTINCT FROM 'GDPR'),
+           tool_calls AS (FROM log WHERE is_early)
+      FROM ({COMPLIANCE_SEARCH_REQUESTS_SQL}))
+UNION ALL
+FROM (WITH tool_calls AS (FROM log WHERE NOT is_early) FROM ({COMPLIANCE_SEARCH_REQUESTS_SQL}))
+"""
+
+
 def compliance_semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every search request with the ten passages closest to it in meaning."""
     return semantic_search(_documents(spark, data_dir), _requests(spark, data_dir))

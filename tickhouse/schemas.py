@@ -123,4 +123,5 @@ TABLES = {
         query_text=TEXT,
         regulation=TEXT,
     ),
+    "search_log": _schema(call_id=LONG, called_at=TIMESTAMP, query_text=TEXT, regulation=TEXT),
 }
