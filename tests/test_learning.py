@@ -8,7 +8,16 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, at, day, make_table, rows, run_sql, sql_rows
+from tests.helpers import (
+    assert_same_rows,
+    at,
+    data_folder,
+    day,
+    make_table,
+    rows,
+    run_sql,
+    sql_rows,
+)
 from tickhouse.operators.classifiers import classify_regulations, score_suspicious_events
 from tickhouse.operators.events import first_deliveries
 from tickhouse.operators.forecast import product_sales_forecast
@@ -105,7 +114,46 @@ def test_without_telling_words_the_commonest_label_is_predicted(spark, labels, e
     assert [row[2:] for row in rows(predictions)] == [(role, expected) for role in roles]
 
 
-def test_forecasts_cover_every_known_product_and_keep_up_with_its_mean(spark, sample_dir):
+def test_every_telling_word_and_every_label_counts(spark):
+    texts = {label: " ".join(f"{label}{n}" for n in range(6_000)) for label in ("aml", "sox")}
+    training = [(label, f"{text} " * 9) for label, text in texts.items()] + [("aml", "")]
+    training += [("sox", "faintest " * 6)]
+    rare_labels = [(f"rule{n}", f"word{n} " * 5) for n in range(1_200)]
+    for examples, text, expected in (
+        (training, "faintest", "sox"), (rare_labels, "word1199", "rule1199")
+    ):
+        records = [
+            {"doc_id": 5 * n + 1, "regulation": label, "doc_text": words}
+            for n, (label, words) in enumerate([*examples, (None, text)])
+        ]
+        predicted = classify_regulations(make_table(spark, "compliance_docs", records))
+        assert rows(predicted)[-1][2:] == ("unlabelled", expected)
+
+
+def test_a_rare_venue_is_told_from_other_rare_ones(spark):
+    labels = [(f"common{n}", k < 5) for n in range(20) for k in range(50)]
+    labels += [("shady", True), ("quiet", False)] * 20
+    training = [{"venue": venue, "flag_suspicious": flag} for venue, flag in labels]
+    scored = [
+        {"event_id": v, "venue": v, "timestamp_utc": SCORED_FROM} for v in ("quiet", "new", "shady")
+    ]
+    events = make_table(spark, "trading_events", training + scored, timestamp_utc=at("2026-02-01"))
+    suspicion = dict(rows(score_suspicious_events(events, SCORED_FROM), "event_id", "suspicion"))
+    assert suspicion["quiet"] < suspicion["new"] < 0.3 < 0.7 < suspicion["shady"]
+
+
+def test_segments_that_do_not_settle_are_an_error(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("tickhouse.operators.segments.MAX_PASSES", 1)
+    monkeypatch.setattr("tickhouse.operators.segments.SETTLED_SHARE", -1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        learning.customer_segments(spark, awkward_dir)
+
+
+@pytest.mark.parametrize("size, most_error", [("sf0.01", 1.3), ("sf0.1", 0.8)])
+def test_forecasts_cover_every_known_product_and_beat_its_mean_given_enough_sales(
+    spark, size, most_error
+):
+    sample_dir = data_folder(size)
     daily = """
         SELECT product, date_time::DATE AS sale_day, coalesce(sum(quantity), 0)::BIGINT AS sold
         FROM sales_transactions WHERE product IS NOT NULL AND date_time IS NOT NULL GROUP BY ALL"""
@@ -119,7 +167,7 @@ def test_forecasts_cover_every_known_product_and_keep_up_with_its_mean(spark, sa
     assert (forecast.actual_quantity == forecast.sold.fillna(0)).all()
     error = ((forecast.actual_quantity - forecast.forecast_quantity) ** 2).sum()
     baseline_error = ((forecast.actual_quantity - forecast["product"].map(baseline)) ** 2).sum()
-    assert error <= 1.3 * baseline_error
+    assert error <= most_error * baseline_error
 
 
 def test_the_forecast_learns_the_week_and_ignores_the_future(spark):

@@ -2,27 +2,22 @@
 
 import datetime as dt
 
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickhouse.functions.columns import computed_once
-from tickhouse.functions.text import tokens
-from tickhouse.operators.profiling import column_value_dictionary
+from tickhouse.functions.text import folded_tokens
+from tickhouse.operators.skew import salted_join
 from tickhouse.session import materialize
 from tickhouse.sizing import use_all_cores
 
 # An event is scored by what was done, not by who did it.
 EVENT_CATEGORIES = ("venue", "order_type", "side", "order_status")
 EVENT_AMOUNTS = ("quantity", "latency_ms")
-# This many values of each category get a weight of their own; rarer and unseen ones share one.
-CATEGORY_VALUES = 16
+# A value's share of flagged events starts from so many imaginary events with the overall share.
+PRIOR_EVENTS = 20
 
-# The size of the document model: how many labels it may have, and how many words it keeps.
-MAX_LABELS = 1_000
-MAX_MODEL_WORDS = 10_000
 # A word is telling if its chi-squared statistic is this many times what chance would give it.
 MIN_CHI_SQUARED_RATIO = 4
 
@@ -30,9 +25,11 @@ MIN_CHI_SQUARED_RATIO = 4
 def score_suspicious_events(events: DataFrame, trained_before: dt.datetime) -> DataFrame:
     """Give each event from ``trained_before`` on the probability that it would be flagged.
 
-    A logistic regression learns from all earlier labelled events. Amounts enter as logarithms in
-    steps of a quarter and alike events are counted first, so fitting iterates over a small weighted
-    table rather than over the events. ``events`` holds each event once.
+    A logistic regression learns from all earlier labelled events. Every value of a category,
+    however rare, enters by how much it shifts the odds of a flag, and an unseen one shifts nothing.
+    Amounts enter as logarithms in steps of a quarter and alike events are counted first, so fitting
+    iterates over a small weighted table rather than over the events. ``events`` holds each event
+    once.
     """
     amounts = [(F.round(4 * F.log(name)) / 4).alias(name) for name in EVENT_AMOUNTS]
     is_scored = F.col("timestamp_utc") >= trained_before
@@ -44,23 +41,40 @@ def score_suspicious_events(events: DataFrame, trained_before: dt.datetime) -> D
         .count(),
         "event-kinds",
     )
-    label = F.col("flag_suspicious").cast("double")
-    suspicion = _fit_suspicion(kinds.where("NOT is_scored").withColumn("label", label))
+    kinds = kinds.withColumn("label", F.col("flag_suspicious").cast("double"))
+    share = kinds.where("NOT is_scored").agg(_flagged() / F.sum("count")).first()[0]
+    if share in (None, 0.0, 1.0):
+        suspicion = F.lit(share or 0.0)
+    else:
+        kinds = materialize(_with_shifts_in_odds(kinds, share), "event-features")
+        suspicion = _fit_suspicion(kinds.where("NOT is_scored"))
     scored = kinds.where("is_scored")
     return scored.select("event_id", "flag_suspicious", suspicion.alias("suspicion"))
 
 
-def _fit_suspicion(training: DataFrame) -> Column:
-    """The fitted model as a plain expression; a constant unless both labels occur."""
-    flagged_share = training.agg(F.sum(F.col("label") * F.col("count")) / F.sum("count")).first()[0]
-    if flagged_share in (None, 0.0, 1.0):
-        return F.lit(flagged_share or 0.0)
+def _flagged() -> Column:
+    return F.sum(F.col("label") * F.col("count"))
+
+
+def _with_shifts_in_odds(kinds: DataFrame, share: float) -> DataFrame:
+    """Replace each category's value by its log odds in training, less the overall ones."""
+    flagged = _flagged() + PRIOR_EVENTS * share
+    others = F.sum("count") + PRIOR_EVENTS - flagged
+    shift = F.log(flagged / others * (1 - share) / share).alias("shift")
+    training = kinds.where("NOT is_scored")
+    for name in EVENT_CATEGORIES:
+        # Null is a value too, so it needs a key that joins.
+        key = F.concat_ws("=", F.lit(name), name).alias("key")
+        shifts = training.groupBy(key).agg(shift)
+        joined = salted_join(kinds.select("*", key), shifts, ["key"], "left")
+        kinds = joined.withColumn(name, F.zeroifnull("shift")).drop("key", "shift")
+    return kinds
 
-    categories = training.select(*EVENT_CATEGORIES)
-    common = column_value_dictionary({"training": categories}, CATEGORY_VALUES).collect()
-    indicators = [F.col(row.column_name).eqNullSafe(row.column_value) for row in sorted(common)]
-    features = [*indicators, *map(F.isnull, EVENT_AMOUNTS), *map(F.zeroifnull, EVENT_AMOUNTS)]
-    features = [feature.cast("double") for feature in features]
+
+def _fit_suspicion(training: DataFrame) -> Column:
+    """The fitted model as a plain expression."""
+    amounts = [*map(F.isnull, EVENT_AMOUNTS), *map(F.zeroifnull, EVENT_AMOUNTS)]
+    features = [feature.cast("double") for feature in (*map(F.col, EVENT_CATEGORIES), *amounts)]
 
     learner = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-3)
     model = learner.fit(training.withColumn("features", array_to_vector(F.array(*features))))
@@ -73,65 +87,67 @@ def classify_regulations(docs: DataFrame, test_every: int = 5) -> DataFrame:
     """Predict each document's regulation from its whole text, with naive Bayes.
 
     Labelled documents whose id is divisible by ``test_every`` are held out of training, so that the
-    predictions can be checked; ``doc_role`` tells which. Every document gets a prediction.
+    predictions can be checked; ``doc_role`` tells which. The model is a table of all telling words
+    and their labels, of any size. A document gets the likeliest of the labels that were seen with
+    any of its telling words, or the commonest label if it has none.
     """
     role = (
         F.when(F.col("regulation").isNull(), "unlabelled")
         .when(F.col("doc_id") % test_every == 0, "test")
         .otherwise("train")
     )
-    # Folding the case both ways gives "straße" and "STRASSE" the same tokens.
-    words = tokens(F.upper(F.lower(F.coalesce("doc_text", F.lit("")))))
-    texts = use_all_cores(docs, "doc_id").select(
-        "doc_id", "regulation", role.alias("doc_role"), computed_once(words=words)
-    )
-    training = texts.where(F.col("doc_role") == "train")
-
-    label_words = _words_per_label(training)
-    labels = F.lit(list(label_words)).cast("array<string>")
-    vocabulary = _telling_words(training, label_words)
-    if vocabulary:
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-        label = F.array_position(labels, F.col("regulation")) - 1
-        model = NaiveBayes().fit(counter.transform(training.withColumn("label", label)))
-        texts = model.transform(counter.transform(texts))
-    else:
-        texts = texts.withColumn("prediction", F.lit(0))
-    predicted = F.get(labels, F.col("prediction").cast("int"))
-    return texts.select("doc_id", "regulation", "doc_role", predicted.alias("predicted_regulation"))
-
-
-def _words_per_label(training: DataFrame) -> dict[str, int]:
-    """The number of training words of each label, the label with most documents first."""
-    rows = (
-        training.groupBy("regulation")
-        .agg(F.count("*").alias("documents"), F.sum(F.size("words")).alias("words"))
-        .orderBy(F.desc("documents"), "regulation")
-        .take(MAX_LABELS + 1)
-    )
-    if len(rows) > MAX_LABELS:
-        raise ValueError(f"regulation has over {MAX_LABELS} values, too many for a set of labels")
-    return {row.regulation: row.words for row in rows}
-
-
-def _telling_words(training: DataFrame, label_words: dict[str, int]) -> list[str]:
-    """The words that are spread over the labels least like the text as a whole."""
-    all_words = sum(label_words.values())
-    if len(label_words) < 2 or not all_words:
-        return []
-    shares = F.map_from_arrays(
-        F.lit(list(label_words)), F.lit([words / all_words for words in label_words.values()])
+    docs = docs.select("doc_id", "regulation", role.alias("doc_role"), "doc_text")
+    uses = use_all_cores(docs, "doc_id").withColumn("word", F.explode(folded_tokens("doc_text")))
+    is_training = F.col("doc_role") == "train"
+    counts = uses.where(is_training).groupBy("word", "regulation").count()
+    counts = materialize(counts, "label-words")
+    documents = docs.where(is_training).groupBy("regulation").agg(F.count("*").alias("documents"))
+    words = counts.groupBy("regulation").agg(F.sum("count").alias("words"))
+    labels = materialize(documents.join(words, "regulation", "left"), "labels")
+    label_count, all_words, commonest = labels.agg(
+        F.count("words"), F.sum("words"), _best("regulation", by=F.col("documents"))
+    ).first()
+
+    evidence = materialize(_telling_words(counts, labels, label_count, all_words or 1), "evidence")
+    predictions = docs.join(_likeliest_labels(uses, evidence, labels), "doc_id", "left")
+    predicted = F.coalesce("likeliest", F.lit(commonest)).alias("predicted_regulation")
+    return predictions.select("doc_id", "regulation", "doc_role", predicted)
+
+
+def _likeliest_labels(uses: DataFrame, evidence: DataFrame, labels: DataFrame) -> DataFrame:
+    """A word adds the same to all labels that were never seen with it, so only seen pairs join."""
+    per_label = (
+        salted_join(uses.select("doc_id", "word"), evidence, ["word"])
+        .groupBy("doc_id", "regulation")
+        .agg(F.sum("gain").alias("gain"), F.sum("part").alias("parts"))
+        .withColumn("length", F.round(F.sum("parts").over(Window.partitionBy("doc_id"))))
     )
+    smoothed_words = F.col("words") + evidence.select("word").distinct().count()
+    likelihood = F.log("documents") + F.col("gain") - F.col("length") * F.log(smoothed_words)
+    candidates = salted_join(per_label, labels, ["regulation"])
+    return candidates.groupBy("doc_id").agg(_best("regulation", by=likelihood).alias("likeliest"))
+
+
+def _best(column: str, by: Column) -> Column:
+    """The value in the row with the greatest ``by``; the smallest value if several tie."""
+    return F.min(F.struct((-by).alias("less"), column))[column]
+
+
+def _telling_words(
+    counts: DataFrame, labels: DataFrame, label_count: int, all_words: int
+) -> DataFrame:
+    """Every word that is spread over the labels unlike the text as a whole, once per label it has.
+
+    ``gain`` is what it adds to that label's log likelihood, as a decimal so that sums are exact.
+    The ``part`` of a word's rows adds up to 1.
+    """
     count, total = F.col("count").cast("double"), F.sum("count")
-    chi_squared = F.sum(count * count / shares[F.col("regulation")]) / total - total
-    rows = (
-        training.select("regulation", F.explode("words").alias("word"))
-        .groupBy("word", "regulation")
-        .count()
+    chi_squared = F.sum(count * count * all_words / F.col("words")) / total - total
+    telling = (
+        salted_join(counts, labels, ["regulation"])
         .groupBy("word")
-        .agg(chi_squared.alias("chi_squared"))
-        .where(F.col("chi_squared") > MIN_CHI_SQUARED_RATIO * (len(label_words) - 1))
-        .orderBy(F.round("chi_squared", 6).desc(), "word")
-        .take(MAX_MODEL_WORDS)
+        .agg(F.round(chi_squared, 6).alias("chi_squared"), (1 / F.count("*")).alias("part"))
+        .where(F.col("chi_squared") > MIN_CHI_SQUARED_RATIO * (label_count - 1))
     )
-    return [row.word for row in rows]
+    gain = F.log1p("count").cast("decimal(8,6)").alias("gain")
+    return counts.join(telling, "word").select("word", "regulation", gain, "part")

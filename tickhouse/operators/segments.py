@@ -95,7 +95,7 @@ def _refine(points: DataFrame, centres: np.ndarray, k: int) -> np.ndarray:
             .collect()
         )
         if not clusters:
-            break
+            return centres
         clusters.sort(key=lambda cluster: cluster.centre)
         means = np.array([cluster.mean for cluster in clusters])
         mixed = next((n for n, cluster in enumerate(clusters) if cluster.low != cluster.high), None)
@@ -107,6 +107,6 @@ def _refine(points: DataFrame, centres: np.ndarray, k: int) -> np.ndarray:
         centres = centres[[cluster.centre for cluster in clusters]]
         moves = (_nearest(centres) != _nearest(means)).cast("int")
         if points.agg(F.avg(moves)).first()[0] <= SETTLED_SHARE:
-            break
+            return centres
         centres = means
-    return centres
+    raise RuntimeError(f"the segments have not settled after {MAX_PASSES} passes")
