@@ -1,12 +1,13 @@
 """Reading spreadsheet reports."""
 
+import io
 import sys
 import zipfile
 from types import SimpleNamespace
 
 import pytest
 
-from tests.helpers import day, rows
+from tests.helpers import day, rows, sql_rows
 from tickhouse.plans.report_refresh import refresh_reports
 from tickhouse.sources import workbooks
 
@@ -29,27 +30,37 @@ PARTS = {
         <c r="A3" t="s"><v>0</v></c><c r="C3" t="s"><v>1</v></c><c r="D3"/>
         <c r="E3"><f>6*2</f><v>12</v></c></row></sheetData></worksheet>""",
     "xl/worksheets/b.xml": f"""<worksheet {MAIN}><sheetData><row/>
-        <row><c t="inlineStr"><is><t xml:space="preserve"> é </t></is></c></row>
+        <row><c t="inlineStr"><is><t xml:space="preserve"> é_x0001_ </t></is></c></row>
         </sheetData></worksheet>""",
 }
 
 
-def test_cells_keep_their_places_and_feed_the_refresh(spark, warehouse, tmp_path):
+@pytest.mark.parametrize("name", ["report_20260203.xlsx", "R_20260203.XLS", "r_2026-02-03_7.Xlsx"])
+def test_cells_keep_their_places_and_feed_the_refresh(spark, warehouse, tmp_path, name):
     (tmp_path / "in").mkdir()
-    with zipfile.ZipFile(tmp_path / "in/report_20260203.xlsx", "w") as book:
+    with zipfile.ZipFile(tmp_path / "in" / name, "w") as book:
         for part, xml in PARTS.items():
             book.writestr(part, xml)
 
     sheet_rows = workbooks.read_workbooks(spark, str(tmp_path / "in"))
     assert rows(sheet_rows, "sheet_name", "row_no", "cells") == [
         ("Notes", 1, []),
-        ("Notes", 2, [" é "]),
+        ("Notes", 2, [" é\x01 "]),
         ("Rates & Bonds", 3, ["Futures", None, "QXTN", None, "12"]),
     ]
     summary = refresh_reports(warehouse, sheet_rows)
     assert rows(summary, "report_date", "total_contracts") == [(day("2026-02-03"), 12.0)]
 
 
+def test_open_xml_files_of_other_software_are_read(sample_dir):
+    landed = sql_rows(f"SELECT workbook, content FROM '{sample_dir}/report_workbooks.parquet'", "")
+    books = [book for book in landed if zipfile.is_zipfile(io.BytesIO(book[1]))]
+    assert books
+    for name, content in books:
+        first_cells = {cells[0] for _, _, cells in workbooks.sheet_rows(name, content) if cells}
+        assert "Sum" in first_cells, name
+
+
 def test_an_unreadable_workbook_is_named_in_the_error(spark, tmp_path):
     # Deliberately corrupt content, made up for the test.
     (tmp_path / "broken.xlsx").write_bytes(b"PK but no archive")

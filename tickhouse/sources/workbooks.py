@@ -7,6 +7,7 @@ only the standard library. Legacy binary files need the optional ``xlrd`` packag
 import io
 import itertools
 import posixpath
+import re
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree
@@ -35,18 +36,18 @@ def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of every sheet of the ``.xls`` and ``.xlsx`` files in and below ``folder``.
 
     ``row_no`` counts from 1 in its sheet, and a blank cell is null. ``report_date`` is the first
-    ``YYYYMMDD`` in the file's name. The format is told from the content, not from the suffix.
+    ``YYYYMMDD`` or ``YYYY-MM-DD`` in the file's name. The suffix may be in any case, and the format
+    is told from the content.
     """
-    files = spark.read.load(
-        folder, "binaryFile", pathGlobFilter="*.{xls,xlsx}", recursiveFileLookup=True
-    )
+    suffixes = "*.[xX][lL][sS]{,[xX]}"
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter=suffixes, recursiveFileLookup=True)
     named = files.select(landed_name(F.col("path")).alias("workbook"), "content")
-    digits = F.regexp_substr("workbook", F.lit(r"(?<![0-9])[0-9]{8}(?![0-9])"))
+    date = F.regexp_substr("workbook", F.lit(r"(?<!\d)\d{4}(-?)\d\d\1\d\d(?!\d)"))
     return named.mapInArrow(_decode, from_arrow_schema(_SHEET_ROW)).select(
         "workbook",
         "sheet_name",
         "row_no",
-        F.try_to_date(digits, "yyyyMMdd").alias("report_date"),
+        F.try_to_date(F.replace(date, F.lit("-")), "yyyyMMdd").alias("report_date"),
         "cells",
     )
 
@@ -114,7 +115,9 @@ def _cells(row: ElementTree.Element, shared: list[str]) -> list[str | None]:
 
 
 def _rich_text(item: ElementTree.Element) -> str:
-    return "".join(run.text or "" for run in (*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")))
+    text = "".join(run.text or "" for run in (*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")))
+    # Characters that XML cannot hold are stored by their number.
+    return re.sub(r"_x([0-9A-Fa-f]{4})_", lambda escape: chr(int(escape[1], 16)), text)
 
 
 def _legacy_rows(content: bytes) -> Iterator[SheetRow]:
