@@ -20,8 +20,15 @@ def _queries_with_sql():
 
 
 @pytest.mark.parametrize("query, sql", list(_queries_with_sql()))
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+def test_query_matches_its_sql(spark, sample_dir, query, sql):
+    assert_matches_sql(query(spark, sample_dir), sql, sample_dir)
+
+
+@pytest.mark.parametrize("query, sql", list(_queries_with_sql()))
+def test_query_planned_as_for_large_tables_matches_its_sql_on_odd_rows(
+    spark, awkward_dir, as_if_large, query, sql
+):
+    assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
 
 
 @pytest.mark.parametrize(

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickhouse.functions.dates import utc_date, utc_midnight
+from tickhouse.functions.dates import SECONDS_PER_DAY, utc_date
 from tickhouse.functions.numbers import round_money
 from tickhouse.operators.customers import counted_listings, left_join_customers, weighted_sum
 from tickhouse.operators.ranking import largest_first, rank_all, top_ranked
@@ -32,9 +32,12 @@ def latest_sales_days(transactions: DataFrame, n: int = 100) -> DataFrame:
     A look at the dates alone comes first, so that older history stays out of the distinct counts.
     """
     newest_first = F.desc_nulls_last("sale_day")
-    days = transactions.select(_sale_day()).dropna().distinct().orderBy(newest_first).take(n)
-    if days and len(days) == n:
-        transactions = transactions.where(F.col("date_time") >= utc_midnight(days[-1].sale_day))
+    # Days travel as numbers, because Python's dates end long before Spark's do.
+    numbered = transactions.select(F.unix_date(_sale_day()).alias("sale_day"))
+    days = numbered.dropna().distinct().orderBy(newest_first).take(n + 1)
+    if 0 < n < len(days):
+        since = F.timestamp_seconds(F.lit(days[n - 1].sale_day * SECONDS_PER_DAY))
+        transactions = transactions.where(F.col("date_time") >= since)
     return daily_sales_summary(transactions).orderBy(newest_first).limit(n)
 
 
