@@ -44,3 +44,15 @@ def test_a_stream_job_reads_a_parquet_folder(spark, warehouse, tmp_path):
     make_table(spark, "trading_events", [{"event_id": "a"}] * 2).write.parquet(source)
     cli.main(["watch-events", "dedup", "--source", source, "--location", warehouse.location])
     assert rows(warehouse.stored("unique_events").read(), "event_id") == [("a",)]
+
+
+def test_corrections_are_merged_and_consumed_by_separate_commands(spark, warehouse, awkward_dir):
+    events, changes = (
+        f"{awkward_dir}/{name}.parquet" for name in ("trading_events", "event_changes")
+    )
+    location = ["--location", warehouse.location]
+    cli.main(["merge-corrections", "--events", events, "--delivery", changes, *location])
+    cli.main(["consume-feed", *location])
+    remaining = warehouse.stored("corrected_events").read().where("NOT deleted").count()
+    totals = rows(warehouse.stored("instrument_totals").read(), "event_count")
+    assert sum(count for (count,) in totals) == remaining > 0

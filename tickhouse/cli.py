@@ -12,13 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 import tickhouse.queries
 from tickhouse.operators.cleaning import BAD_CODES
+from tickhouse.operators.drift import MAX_COLUMNS
+from tickhouse.operators.events import first_deliveries
 from tickhouse.operators.market import TRADING_RULES
 from tickhouse.operators.quality import dropping_instead_of_failing
-from tickhouse.plans import csv_loads, market_refresh, message_ingest, report_refresh, sales_reports
+from tickhouse.plans import (
+    csv_loads,
+    event_corrections,
+    event_feed,
+    knowledge_base,
+    market_refresh,
+    message_ingest,
+    report_refresh,
+    sales_reports,
+)
 from tickhouse.plans.market_update import update_market
 from tickhouse.schemas import TABLES
 from tickhouse.session import build_session
-from tickhouse.sources.tables import read_table
+from tickhouse.sources.tables import new_files, read_table
 from tickhouse.sources.warehouse import Warehouse
 from tickhouse.sources.workbooks import read_workbooks
 from tickhouse.streaming import event_tables, file_ingest, monitors, totals
@@ -40,6 +51,7 @@ EVENT_JOBS = {
 }
 _INPUTS = {
     "data": "folder of the input tables",
+    "delivery": "Parquet file or folder of the rows to take in",
     "landing": "folder in which files arrive",
     "source": "append-only folder of Parquet files, read as a stream",
 }
@@ -90,7 +102,6 @@ def _update_market(spark: SparkSession, args: Namespace) -> DataFrame:
 def _market_options(args: Namespace) -> dict:
     return {
         "bad_codes": args.bad_code or BAD_CODES,
-        "quoted_line_breaks": not args.split_files,
         "rules": dropping_instead_of_failing(TRADING_RULES) if args.drop_undated else TRADING_RULES,
     }
 
@@ -112,25 +123,56 @@ def _refresh_sales(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _load_csv(spark: SparkSession, args: Namespace) -> DataFrame:
     """append new CSV files to a table, inferring its schema on the first run"""
-    warehouse = _warehouse(spark, args)
+    warehouse, limit = _warehouse(spark, args), {"max_columns": args.max_columns}
     if not warehouse.saved_schema(args.table).load():
-        csv_loads.csv_infer_schema(warehouse, args.landing, args.table)
-    return DRIFT_MODES[args.on_drift](warehouse, args.landing, args.table)
+        csv_loads.csv_infer_schema(warehouse, args.landing, args.table, **limit)
+    options = limit if args.on_drift == "add-columns" else {}
+    return DRIFT_MODES[args.on_drift](warehouse, args.landing, args.table, **options)
 
 
 def _ingest_messages(spark: SparkSession, args: Namespace) -> DataFrame:
     """turn new JSON messages into events and device readings"""
-    messages = spark.readStream.schema(TABLES["ingest_messages"]).parquet(args.source)
+    messages = new_files(spark).schema(TABLES["ingest_messages"]).parquet(args.source)
     message_ingest.ingest_device_readings(messages, _warehouse(spark, args))
     return message_ingest.ingest_events(messages, args.location, args.prefix, args.schema)
 
 
 def _watch_events(spark: SparkSession, args: Namespace) -> DataFrame:
     """bring a table that follows the trading events up to date"""
-    events = spark.readStream.schema(TABLES["trading_events"]).parquet(args.source)
+    events = new_files(spark).schema(TABLES["trading_events"]).parquet(args.source)
     return EVENT_JOBS[args.job](events, _warehouse(spark, args))
 
 
+def _read_feed(spark: SparkSession, args: Namespace) -> DataFrame:
+    """show what ingested messages added to the processed table, from a version on"""
+    return message_ingest.processed_event_feed(_warehouse(spark, args), args.since_version)
+
+
+def _merge_corrections(spark: SparkSession, args: Namespace) -> DataFrame:
+    """merge a delivery of corrections into the event table, and store its change feed"""
+    warehouse = _warehouse(spark, args)
+    if args.events:
+        events = first_deliveries(spark.read.parquet(args.events))
+        event_corrections.start_corrected_events(warehouse, events)
+    event_feed.merge_delivery(warehouse, spark.read.parquet(args.delivery))
+    return event_corrections.corrected_events(warehouse)
+
+
+def _consume_feed(spark: SparkSession, args: Namespace) -> DataFrame:
+    """bring the totals per instrument up to date from the unread change feed"""
+    return event_feed.consume_feed(_warehouse(spark, args))
+
+
+def _index_documents(spark: SparkSession, args: Namespace) -> DataFrame:
+    """add new compliance documents to a standing search index"""
+    return knowledge_base.add_documents(spark.read.parquet(args.delivery), args.index)
+
+
+def _answer_searches(spark: SparkSession, args: Namespace) -> DataFrame:
+    """answer new search calls from a standing index"""
+    return knowledge_base.answer_searches(spark.read.parquet(args.delivery), args.index)
+
+
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.location, args.prefix, args.schema)
 
@@ -148,10 +190,11 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("list", help="list the ready-made queries")
 
-    def command(name: str, run: Callable, reads: str, stores: bool = True):
+    def command(name: str, run: Callable, reads: str | None = None, stores: bool = True):
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
-        sub.add_argument(f"--{reads}", required=True, help=_INPUTS[reads])
+        if reads:
+            sub.add_argument(f"--{reads}", required=True, help=_INPUTS[reads])
         sub.add_argument("--output", help="save the result as Parquet in this new folder")
         if stores:
             sub.add_argument("--location", required=True, help="folder for tables and progress")
@@ -165,9 +208,6 @@ def _parser() -> argparse.ArgumentParser:
         market.add_argument(
             "--bad-code", action="append", help="a code that marks headings; repeatable"
         )
-        market.add_argument(
-            "--split-files", action="store_true", help="no field spans lines, so tasks share files"
-        )
         market.add_argument(
             "--drop-undated", action="store_true", help="leave out undated rows instead of failing"
         )
@@ -176,6 +216,17 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load-csv", _load_csv, "landing")
     load.add_argument("table")
     load.add_argument("--on-drift", choices=DRIFT_MODES, default="add-columns")
+    load.add_argument(
+        "--max-columns", type=int, default=MAX_COLUMNS, help="refuse more new headings than this"
+    )
     command("ingest-messages", _ingest_messages, "source")
+    command("read-feed", _read_feed).add_argument("--since-version", type=int, default=0)
+    command("merge-corrections", _merge_corrections, "delivery").add_argument(
+        "--events", help="the trading events to start from, on the first run"
+    )
+    command("consume-feed", _consume_feed)
+    for name, run in (("index-documents", _index_documents), ("answer-searches", _answer_searches)):
+        searching = command(name, run, "delivery", stores=False)
+        searching.add_argument("--index", required=True, help="folder of the index and its answers")
     command("watch-events", _watch_events, "source").add_argument("job", choices=EVENT_JOBS)
     return parser
