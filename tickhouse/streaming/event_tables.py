@@ -73,12 +73,13 @@ def append_unseen(
     """
     so_far = events.groupBy("event_id").agg(F.count("*").alias("deliveries"))
     rows = events.select("event_id", F.struct(*events.columns).alias("row"))
+    arrival = F.when(F.isnotnull("row"), F.struct("row.committed_at"))
 
     def append(batch: DataFrame, batch_id: BatchId) -> None:
         if table.is_replay(batch_id):
             advance_state(batch)
         per_event = batch.groupBy("event_id").agg(
-            F.min_by("row", F.struct("row.committed_at")).alias("first"),
+            F.min_by("row", arrival).alias("first"),
             (F.count("row") == F.max("deliveries")).alias("is_new"),
         )
         table.append(per_event.where("is_new").select("first.*"), batch_id)
