@@ -75,7 +75,7 @@ def test_a_filter_passes_all_wanted_keys_and_hardly_any_other(spark, as_if_large
     terms = spark.range(100_000).withColumn(
         "term", F.nullif(F.col("id").cast("string"), F.lit("0"))
     )
-    passed = terms.where(skew.may_occur_in(terms.where(F.col("id") < wanted), "term"))
+    passed = skew.narrowed_to(terms, terms.where(F.col("id") < wanted), "term")
     assert "Exchange" not in physical_plan(passed)
     found = [number for (number,) in rows(passed, "id")]
     assert found[:wanted] == list(range(wanted)) and len(found) <= wanted + 50

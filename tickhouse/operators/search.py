@@ -1,5 +1,6 @@
 """Keyword search over compliance documents, ranked by BM25 (Robertson and Zaragoza, 2009)."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,13 +9,16 @@ from pyspark.sql import functions as F
 from tickhouse.functions.columns import computed_once
 from tickhouse.functions.text import gaps, tokens, words
 from tickhouse.operators.retrieval import top_matches
-from tickhouse.operators.skew import may_occur_in, salted_join
+from tickhouse.operators.skew import narrowed_to, salted_join
 from tickhouse.session import materialize
 from tickhouse.sizing import shuffle_partitions
 
 K1, B = 1.2, 0.75
 EXCERPT_LENGTH, EXCERPT_LEAD = 200, 100
 
+# Common words, popular questions and documents that suit many of them are all hot keys.
+_join = partial(salted_join, min_hot_rows=1_000)
+
 
 class SearchIndex(NamedTuple):
     """What searches are answered from: :func:`term_postings`, :func:`corpus_sizes` and texts."""
@@ -24,11 +28,11 @@ class SearchIndex(NamedTuple):
     texts: DataFrame
 
 
-def term_postings(docs: DataFrame, only: Column | None = None) -> DataFrame:
+def term_postings(docs: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """How often each term occurs in each document, and after how many code points it first does.
 
-    ``only`` is a condition on ``term`` that limits what is counted. The term that ``opens`` a
-    document is listed even so, for :func:`corpus_sizes`.
+    Given a table ``only``, terms that it lacks need not be listed. Each document then also gets
+    an empty term, so that exactly one of its rows ``opens`` it for :func:`corpus_sizes`.
     """
     # Texts are far smaller than their tokens, which this spares a shuffle of their own.
     by_id = docs.repartition(shuffle_partitions(docs), "doc_id")
@@ -37,21 +41,25 @@ def term_postings(docs: DataFrame, only: Column | None = None) -> DataFrame:
     )
     pieces = F.posexplode(F.arrays_zip("gap", "word")).alias("place", "piece")
     so_far = Window.partitionBy("doc_id").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    word = F.col("piece.word")
     occurrences = (
         split.withColumn("doc_length", F.size("word").cast("bigint"))
         .select("doc_id", "regulation", "doc_length", pieces)
-        .where(word.isNotNull())
-        .withColumn("end", F.sum(F.length("piece.gap") + F.length(word)).over(so_far))
-        .withColumn("term", F.lower(word))
+        .where(F.col("place") < F.col("doc_length"))
+        .withColumns({"term": F.lower("piece.word"), "width": F.length("piece.word")})
+        .withColumn("step", F.length("piece.gap") + F.col("width"))
+        .withColumn("offset", F.sum("step").over(so_far) - F.col("width"))
     )
+    opens = F.min("place") == 0
     if only is not None:
-        occurrences = occurrences.where(only | (F.col("place") == 0))
+        terms = F.when(F.col("place") == 0, F.array("term", F.lit(""))).otherwise(F.array("term"))
+        wanted = only.select("term").union(docs.sparkSession.range(1).select(F.lit("")))
+        occurrences = narrowed_to(occurrences.withColumn("term", F.explode(terms)), wanted, "term")
+        opens = F.col("term") == ""
     return occurrences.groupBy("term", "doc_id", "regulation").agg(
         F.count("*").alias("term_count"),
         F.max("doc_length").alias("doc_length"),
-        F.min(F.col("end") - F.length(word)).alias("first_offset"),
-        (F.min("place") == 0).alias("opens"),
+        F.min("offset").alias("first_offset"),
+        opens.alias("opens"),
     )
 
 
@@ -59,7 +67,7 @@ def term_index(docs: DataFrame) -> DataFrame:
     """The :func:`term_postings`, with the number of documents that hold each term."""
     postings = materialize(term_postings(docs), "postings")
     frequencies = postings.groupBy("term").agg(F.count("*").alias("doc_frequency"))
-    return salted_join(postings, materialize(frequencies, "vocabulary"), ["term"])
+    return _join(postings, materialize(frequencies, "vocabulary"), ["term"])
 
 
 def corpus_sizes(postings: DataFrame) -> DataFrame:
@@ -74,8 +82,7 @@ def corpus_sizes(postings: DataFrame) -> DataFrame:
 def search_documents(docs: DataFrame, requests: DataFrame, k: int = 10) -> DataFrame:
     """:func:`search_index` for documents without an index. Only the terms asked for are indexed."""
     questions = distinct_questions(requests)
-    is_asked = may_occur_in(_terms_of(questions), "term")
-    postings = materialize(term_postings(docs, only=is_asked), "postings")
+    postings = materialize(term_postings(docs, only=_terms_of(questions)), "postings")
     index = SearchIndex(postings, corpus_sizes(postings), docs)
     return answer_calls(requests, _answers(index, questions, k))
 
@@ -88,7 +95,7 @@ def search_index(index: SearchIndex, requests: DataFrame, k: int = 10) -> DataFr
     texts serve only for the excerpts of hits.
     """
     questions = distinct_questions(requests)
-    postings = index.postings.where(may_occur_in(_terms_of(questions), "term"))
+    postings = narrowed_to(index.postings, _terms_of(questions), "term")
     return answer_calls(requests, _answers(index._replace(postings=postings), questions, k))
 
 
@@ -101,7 +108,7 @@ def distinct_questions(requests: DataFrame) -> DataFrame:
 def answer_calls(requests: DataFrame, answers: DataFrame) -> DataFrame:
     """Give each request the ``answers`` that have the ``scope`` and ``terms`` of its question."""
     keys = ["scope", "terms"]
-    return salted_join(_as_questions(requests), answers, keys).drop(*keys)
+    return _join(_as_questions(requests), answers, keys).drop(*keys)
 
 
 def scoped(rows: DataFrame) -> DataFrame:
@@ -115,7 +122,7 @@ def _answers(index: SearchIndex, questions: DataFrame, k: int) -> DataFrame:
     documents, frequency = F.col("documents"), F.col("holders")
     vocabulary = _summed_by_scope(holders, "term").join(_summed_by_scope(index.sizes), "scope")
     weighted = materialize(
-        salted_join(_terms_of(questions), vocabulary, ["scope", "term"]).withColumns(
+        _join(_terms_of(questions), vocabulary, ["scope", "term"]).withColumns(
             {
                 "weight": (K1 + 1) * F.log(1 + (documents - frequency + 0.5) / (frequency + 0.5)),
                 "mean_length": F.col("tokens") / documents,
@@ -126,24 +133,22 @@ def _answers(index: SearchIndex, questions: DataFrame, k: int) -> DataFrame:
 
     asked = weighted.select("scope", "term", "holders", "mean_length").distinct()
     count, relative_length = F.col("term_count"), F.col("doc_length") / F.col("mean_length")
-    searched = salted_join(scoped(index.postings), asked, ["scope", "term"]).withColumn(
+    searched = _join(scoped(index.postings), asked, ["scope", "term"]).withColumn(
         "strength", count / (count + K1 * (1 - B + B * relative_length))
     )
     ranked = top_matches(weighted, searched, asked.agg(F.sum(frequency)).first()[0] or 0, k)
     hits = materialize(ranked.join(questions, "question"), "hits")
 
-    # A document that suits many questions is a hot key among the hits.
-    is_hit = may_occur_in(hits, "doc_id")
-    offsets = index.postings.where(is_hit).select("doc_id", "term", "first_offset")
+    offsets = narrowed_to(index.postings.select("doc_id", "term", "first_offset"), hits, "doc_id")
     first_matches = (
-        salted_join(hits.withColumn("term", F.explode("terms")), offsets, ["doc_id", "term"])
+        _join(hits.withColumn("term", F.explode("terms")), offsets, ["doc_id", "term"])
         .groupBy(*hits.columns)
         .agg(F.min("first_offset").alias("first_offset"))
     )
     start = F.greatest(F.col("first_offset") - EXCERPT_LEAD, F.lit(0)).cast("int")
     excerpt = F.substring("doc_text", start + 1, EXCERPT_LENGTH).alias("excerpt")
-    texts = index.texts.where(is_hit).select("doc_id", "doc_text")
-    with_text = salted_join(first_matches, texts, ["doc_id"])
+    texts = narrowed_to(index.texts.select("doc_id", "doc_text"), hits, "doc_id")
+    with_text = _join(first_matches, texts, ["doc_id"])
     return with_text.select("scope", "terms", "hit_rank", "doc_id", "score", excerpt)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickhouse.functions.text import folded_tokens, passages
 from tickhouse.operators import search
 from tickhouse.operators.retrieval import top_similar
-from tickhouse.operators.skew import may_occur_in, salted_join
+from tickhouse.operators.skew import narrowed_to, salted_join
 from tickhouse.operators.word_vectors import learn_word_vectors, text_vectors, with_borrowed_vectors
 from tickhouse.session import materialize
 from tickhouse.sizing import shuffle_partitions
@@ -42,7 +42,7 @@ def semantic_search(docs: DataFrame, requests: DataFrame, k: int = 10) -> DataFr
     hits = ranked.withColumnRenamed("doc_id", "passage_id").join(questions, "question")
     hits = materialize(hits, "hits")
     shared_words = F.size(F.array_intersect(asked, "words")).alias("shared_words")
-    found = salted_join(hits, texts.where(may_occur_in(hits, "passage_id")), ["passage_id"])
+    found = salted_join(hits, narrowed_to(texts, hits, "passage_id"), ["passage_id"])
     answers = found.select(
         "scope", "terms", "hit_rank", "doc_id", "passage_no", "score", shared_words, "passage"
     )

@@ -13,7 +13,7 @@ from tickhouse.functions.columns import quoted
 from tickhouse.sizing import fits_broadcast, in_few_tasks, shuffle_partitions
 
 # A key with fewer rows than this is harmless in one task, whatever its share.
-MIN_HOT_ROWS = 1_000
+MIN_HOT_ROWS = 10_000
 # Beyond that, a key is hot if it has more than this share of the rows of an average task.
 HOT_SHARE_OF_TASK = 0.25
 # Keys are counted in hash buckets. With enough of them, few others share that of a hot key.
@@ -22,6 +22,17 @@ BUCKETS_PER_TASK, MIN_BUCKETS = 16, 1_024
 MAX_FILTER_WORDS = 1 << 22
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose non-null ``key`` occurs in ``wanted``, and hardly any others.
+
+    The rows are filtered where they are, at any size: by the keys themselves if Spark can
+    broadcast them, and otherwise by :func:`may_occur_in`.
+    """
+    if fits_broadcast(wanted.select(key)):
+        return rows.join(wanted.select(key), key, "left_semi").select(*map(quoted, rows.columns))
+    return rows.where(may_occur_in(wanted, key))
+
+
 def may_occur_in(wanted: DataFrame, *keys: str) -> Column:
     """A filter that passes all rows whose ``keys`` occur in ``wanted``, and few others.
 

@@ -30,11 +30,12 @@ def refresh_market(
     """Load new files from ``landing``, rebuild every table in ``location`` and return the ranking.
 
     The daily trading table goes first: if it breaks a failing rule, no later table is touched. A
-    run that stopped anywhere is resumed by running it again.
+    run that stopped anywhere is resumed by running it again. The raw table is partitioned by date.
+    The others are written and read whole here; ``update_market`` keeps partitioned ones.
     """
     warehouse = Warehouse(spark, location, prefix, schema)
     raw = ingest_statistics(warehouse, landing)
-    trading = refresh_daily_trading(warehouse, raw, bad_codes, rules, partition_by=[DAY])
+    trading = refresh_daily_trading(warehouse, raw, bad_codes, rules)
     performance, *_ = run_together(
         spark,
         lambda: refresh_product_performance(warehouse, trading),
@@ -55,12 +56,11 @@ def refresh_daily_trading(
     raw: DataFrame,
     bad_codes: Sequence[str] = BAD_CODES,
     rules: Sequence[Rule] = market.TRADING_RULES,
-    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Replace the clean daily table. By default negative measures warn and an undated row fails."""
     trading = enforce(market.reported_columns(market.daily_trading(raw, bad_codes)), rules)
     comment = "Product rows with activity, without headings and subtotals."
-    return store_checked(warehouse, trading, "silver_daily_trading", comment, partition_by)
+    return store_checked(warehouse, trading, "silver_daily_trading", comment)
 
 
 def refresh_products(

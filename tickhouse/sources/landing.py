@@ -34,11 +34,13 @@ def many_small_files(spark: SparkSession) -> AbstractContextManager:
     """Settings for a block that reads a landing folder, unless the session has its own.
 
     Spark would otherwise give a task 32 files at most, however small, look up each file of a
-    micro-batch in a task of its own, and ask the file system where the blocks of each one lie.
+    micro-batch in a task of its own, ask the file system where the blocks of each one lie, and
+    leave all partitions of a small batch to one writer.
     """
     cores = spark.sparkContext.defaultParallelism
     settings = {
         "spark.sql.files.openCostInBytes": "128k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         "spark.sql.sources.ignoreDataLocality": "true",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
     }

@@ -55,7 +55,10 @@ def csv_stream_ingest(
         (headers, records), known = split_csv_files(files, EMPTY_TEXT), saved.load()
         wider = StructType([*known, *new_columns(headers, known.names, max_columns)])
         saved.save(wider)
-        table.append(typed_rows(records, wider), batch_id, partition_by)
+        rows = typed_rows(records, wider)
+        # Late rows would otherwise leave a small file from every task in every partition.
+        gathered = rows.hint("rebalance", partition_by) if partition_by else rows
+        table.append(gathered, batch_id, partition_by)
 
     _for_new_files(warehouse, landing, name, load_batch)
     return warehouse.publish_appended(name, typed_schema(saved.load()), comment, partition_by)
