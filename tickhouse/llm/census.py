@@ -19,16 +19,17 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickhouse.llm.arrays import bounds_of, runs
 from tickhouse.llm.documents import ROW_BYTES
+from tickhouse.sizing import shuffle_partitions
 
 SHARD_BYTES = 4 << 20
-PARCELS = "shard long, bucket long, hashes binary, counts binary, indexed binary"
-_ANSWERS = "shard long, bucket long, hashes binary, counts binary"
+PARCELS = "shard int, bucket int, hashes binary, counts binary, indexed binary"
+_ANSWERS = "shard int, bucket int, hashes binary, counts binary"
 _COUNT = np.dtype(np.uint32)
 
 
@@ -49,13 +50,13 @@ class Shards:
         rows = (
             texts.sortWithinPartitions(F.xxhash64(*texts.columns))
             .withColumn("row_no", F.monotonically_increasing_id())
-            .withColumn("shard", F.pmod(F.xxhash64("row_no"), F.lit(count)))
+            .withColumn("shard", F.pmod(F.xxhash64("row_no"), F.lit(count)).cast("int"))
         )
         return cls(rows, count)
 
     def ask(self, parcels_of: Callable[[pa.Table], pa.Table]) -> DataFrame:
         """The parcels that a function makes of each shard's rows."""
-        return self.rows.groupBy("shard").applyInArrow(parcels_of, PARCELS)
+        return _evenly_by(self.rows, "shard").applyInArrow(parcels_of, PARCELS)
 
     def meet(
         self,
@@ -64,7 +65,7 @@ class Shards:
         schema: StructType | str,
     ) -> DataFrame:
         """What a function makes of each shard's rows and the answers to it."""
-        together = self.rows.groupBy("shard").cogroup(answers.groupBy("shard"))
+        together = _evenly_by(self.rows, "shard").cogroup(_evenly_by(answers, "shard"))
         return together.applyInArrow(step, schema)
 
 
@@ -107,7 +108,7 @@ class Census:
         return pa.table(
             {
                 "shard": pa.repeat(rows["shard"][0], len(sizes)),
-                "bucket": bucket[order[firsts]].astype(np.int64),
+                "bucket": bucket[order[firsts]].astype(np.int32),
                 "hashes": pack(own[order].astype(self._sent), sizes),
                 "counts": pack(counts[order].astype(_COUNT), sizes),
                 "indexed": pack(marks[order], sizes),
@@ -131,14 +132,14 @@ class Census:
             addresses = {"shard": bucket["shard"], "bucket": bucket["bucket"]}
             return pa.table(addresses | found).filter(sizes > 0)
 
-        return parcels.groupBy("bucket").applyInArrow(answer, _ANSWERS)
+        return _evenly_by(parcels, "bucket").applyInArrow(answer, _ANSWERS)
 
     def counts(self, answers: pa.Table, hashes: np.ndarray) -> np.ndarray:
         """How often the corpus holds each of a shard's ``hashes``; 0 where it has no answer."""
         keys = unpack(answers["hashes"], self._sent).astype(np.uint64)
         if not self.exact:
             sizes = pc.binary_length(answers["counts"]).to_numpy() // _COUNT.itemsize
-            keys |= np.repeat(answers["bucket"].to_numpy() << 32, sizes).astype(np.uint64)
+            keys |= np.repeat(answers["bucket"].to_numpy(), sizes).astype(np.uint64) << 32
         counts = np.append(unpack(answers["counts"], _COUNT), 0)
         return counts[pd.Index(keys).get_indexer(self._keys(hashes))]
 
@@ -150,6 +151,11 @@ class Census:
         return hashes if self.exact else hashes % np.uint64(self.buckets << 32)
 
 
+def _evenly_by(rows: DataFrame, number: str) -> GroupedData:
+    """Deal numbered groups to the tasks in turn. By hash, some would get thrice their share."""
+    return rows.repartitionById(shuffle_partitions(rows), F.col(number)).groupBy(number)
+
+
 def pack(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     """Consecutive lists of numbers as binary values, which Spark moves without looking inside."""
     offsets = (bounds_of(sizes) * values.itemsize).astype(np.int32)
