@@ -17,7 +17,7 @@ K1, B = 1.2, 0.75
 EXCERPT_LENGTH, EXCERPT_LEAD = 200, 100
 
 # Common words, popular questions and documents that suit many of them are all hot keys.
-_join = partial(salted_join, min_hot_rows=1_000)
+_join = partial(salted_join, min_hot_rows=100)
 
 
 class SearchIndex(NamedTuple):
@@ -120,7 +120,7 @@ def scoped(rows: DataFrame) -> DataFrame:
 def _answers(index: SearchIndex, questions: DataFrame, k: int) -> DataFrame:
     holders = index.postings.groupBy("regulation", "term").agg(F.count("*").alias("holders"))
     documents, frequency = F.col("documents"), F.col("holders")
-    vocabulary = _summed_by_scope(holders, "term").join(_summed_by_scope(index.sizes), "scope")
+    vocabulary = _join(_summed_by_scope(holders, "term"), _summed_by_scope(index.sizes), ["scope"])
     weighted = materialize(
         _join(_terms_of(questions), vocabulary, ["scope", "term"]).withColumns(
             {
