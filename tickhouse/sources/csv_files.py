@@ -8,7 +8,7 @@ give the same records for any text, however malformed.
 import re
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickhouse.functions.columns import computed_once
@@ -21,7 +21,6 @@ from tickhouse.sources.tables import new_files
 WHOLE_FILE_BYTES = 32 << 20
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
-_OUTSIDE_TEXT = r"\A\uFEFF|(?:\r\n?|\n)\z"
 
 
 def scan_csv_files(
@@ -34,10 +33,8 @@ def scan_csv_files(
     reader = new_files(spark) if streaming else spark.read
     files = reader.load(folder, "binaryFile", _BINARY_FILE, **LANDED_CSV)
     files = files.withColumn("is_large", F.col("length") > whole_file_bytes)
-    # As in Spark's line reader, a byte order mark and the last line's end are no part of the text.
-    text = F.regexp_replace(F.col("content").cast("string"), _OUTSIDE_TEXT, "")
     # The scan applies the size filter itself, so a large file is never loaded whole.
-    small = files.where("NOT is_large").select("path", "is_large", computed_once(text=text))
+    small = files.where("NOT is_large").select("path", "is_large", computed_once(text=_file_text()))
     large = files.where("is_large").select("path", "is_large")
     return small.unionByName(large, allowMissingColumns=True)
 
@@ -79,6 +76,15 @@ def split_csv_files(files: DataFrame, quoted_empty: str = "") -> CsvContent:
     return CsvContent(headers.unionByName(large_headers), records.unionByName(large))
 
 
+def _file_text() -> Column:
+    """A file's text without byte order mark and last line end, as Spark's line reader has it."""
+    text = F.col("content").cast("string")
+    lead = F.when(text.startswith("\N{BYTE ORDER MARK}"), 3).otherwise(0)
+    ends_line = text.endswith("\n") | text.endswith("\r")
+    tail = F.when(text.endswith("\r\n"), 2).when(ends_line, 1).otherwise(0)
+    return F.substring("content", lead + 1, F.length("content") - lead - tail).cast("string")
+
+
 def _large_file_records(files: DataFrame, quoted_empty: str) -> DataFrame | None:
     """The records of the large files; None if there are none.
 
