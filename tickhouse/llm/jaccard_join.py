@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickhouse.llm.arrays import bounds_of, distinct, mix, ranges
@@ -146,7 +146,8 @@ class JaccardJoin:
 
         return self._cells(attendance).applyInArrow(merge_cell, "node long, root long")
 
-    def _cells(self, attendance: DataFrame):
+    def _cells(self, attendance: DataFrame) -> GroupedData:
+        """The sets that attend each cell: a slice, and the ``visitors`` that search it."""
         cell = ["neighbourhood", "slice", "visitors"]
         filled = attendance.join(self.sets.select("set_id", "n_shingles", "shared"), "set_id")
         # Searching costs more than its bytes suggest, so these partitions are not coalesced.

@@ -18,7 +18,7 @@ from tickhouse.llm.documents import (
     text_of,
     whole_row,
 )
-from tickhouse.llm.spans import let, matches, replace_spans, with_slices
+from tickhouse.llm.spans import Slicer, let, matches, replace_spans, with_slices
 
 # The look-behinds and possessive repeats change no match. They keep a very long word from taking
 # quadratic time, and a very long number from overflowing the stack.
@@ -43,7 +43,7 @@ def disclosure_scores(docs: DataFrame, context_chars: int = 60, min_contexts: in
     """
     scanned = _scanned(docs.select("text"))
 
-    def mention(found: Column, part) -> Column:
+    def mention(found: Column, part: Slicer) -> Column:
         # In the padded text this reaches one character further than the context on either side,
         # so the first and last pieces are empty or parts of words beyond it.
         around = _split(part(found["start"], found["end"] + 2 * (context_chars + 1)))
