@@ -39,7 +39,8 @@ def may_occur_in(wanted: DataFrame, *keys: str) -> Column:
     When a batch meets a large table, this thins the table as it is scanned, so the join or
     aggregation that follows shuffles about as much as the batch holds. It is a Bloom filter, in
     which a key sets four bits of one word. About one other row in 10,000 passes, and gradually more
-    once the filter has reached its largest size. Null equals null.
+    once the filter has reached its largest size. Null equals null, and the keys must have the same
+    types in both tables.
     """
     code = f"xxhash64({', '.join(map(quoted, keys))})"
     place = F.expr(f"shiftrightunsigned({code}, 24)")

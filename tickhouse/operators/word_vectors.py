@@ -5,6 +5,8 @@ leading directions of the passage-by-word matrix are found by subspace iteration
 product with the matrix is a join and a sum. No pairs of words or of passages are ever formed.
 """
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -70,7 +72,7 @@ def _orthogonal(sums: DataFrame, evenness: float) -> DataFrame:
     def weighted(vectors: pa.Array, rarity: pa.Array) -> np.ndarray:
         return as_matrix(vectors) * rarity.to_numpy()[:, None]
 
-    def products(batches):
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((DIMENSIONS, DIMENSIONS))
         for batch in batches:
             matrix = weighted(batch["vector"], batch["rarity"])
@@ -102,6 +104,6 @@ def _sum() -> Column:
     return _vector(lambda n: f"sum(vector[{n}])").alias("vector")
 
 
-def _vector(component) -> Column:
+def _vector(component: Callable[[int], str]) -> Column:
     """An array spelled out as one SQL expression per dimension, which Spark can compile."""
     return F.expr(f"array({', '.join(map(component, range(DIMENSIONS)))})")
