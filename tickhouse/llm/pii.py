@@ -19,6 +19,7 @@ from tickhouse.llm.documents import (
     whole_row,
 )
 from tickhouse.llm.spans import Slicer, let, matches, replace_spans, with_slices
+from tickhouse.llm.sparse_joins import likely_matches, sparse_join
 
 # The look-behinds and possessive repeats change no match. They keep a very long word from taking
 # quadratic time, and a very long number from overflowing the stack.
@@ -41,7 +42,7 @@ def disclosure_scores(docs: DataFrame, context_chars: int = 60, min_contexts: in
     stands within ``context_chars`` of it. That must happen in ``min_contexts`` different wordings,
     since any rare word that stands beside an identifier once would seem to give it away.
     """
-    scanned = _scanned(docs.select("text"))
+    scanned = _scanned(on_all_cores(docs.select("text")))
 
     def mention(found: Column, part: Slicer) -> Column:
         # In the padded text this reaches one character further than the context on either side,
@@ -73,7 +74,8 @@ def disclosure_scores(docs: DataFrame, context_chars: int = 60, min_contexts: in
         "identifier-terms",
     )
     entities = mentions.groupBy("entity").agg(documents.alias("with_entity"))
-    terms = scanned.select(_each_term()).groupBy("term").agg(F.count("*").alias("with_term"))
+    occurrences = likely_matches(scanned.select(_each_term()), pairs, "term")
+    terms = stored(occurrences.groupBy("term").agg(F.count("*").alias("with_term")), "term-counts")
 
     prior = F.col("with_entity") / max(docs.count(), 1)
     mutual_information = F.log(F.col("with_both") / F.col("with_term") / prior)
@@ -95,16 +97,18 @@ def find_personal_data(
     Returns a row per input row: ``row`` (all its columns), ``spans`` and ``sanitised``, the text
     with each span's ``substitute``. Spans have a ``kind``, a ``start`` and an exclusive ``end`` in
     code points, and are ordered by start and then kind. Those of different kinds may overlap. A
-    null text has no spans and an empty sanitised text.
+    null text has no spans and an empty sanitised text. Documents without a disclosing term, and
+    the harmless terms of the others, are filtered out ahead of the joins.
     """
     lowest = min(generalise_at, remove_at)
     risky = stored(scores.where(F.col("disclosure") >= lowest), "risky-terms")
-    scanned = _scanned(docs.select(whole_row(docs), document_key().alias("key"), "text"))
+    keyed = on_all_cores(docs).select(whole_row(docs), computed_once(key=document_key()))
     is_removed = F.col("disclosure") >= remove_at
     is_personal = (F.size("identifiers") > 0).alias("is_personal")
-    occurrences = scanned.select("key", is_personal, _each_term())
+    occurrences = _scanned(keyed.select("key", "row.text")).select("key", is_personal, _each_term())
+    suspects = stored(likely_matches(occurrences, risky, "term"), "risky-occurrences")
     verdicts = stored(
-        spread_join(occurrences, risky, "term")
+        spread_join(suspects, risky, "term")
         .where(is_removed | F.col("is_personal"))
         .groupBy("key")
         .agg(F.map_from_entries(F.collect_set(F.struct("term", is_removed))).alias("is_removed")),
@@ -123,8 +127,9 @@ def find_personal_data(
         F.sort_array(F.concat("identifiers", terms))
     )
     sanitised = replace_spans(F.col("text"), F.col("spans"), lambda span, _: span["substitute"])
+    judged = sparse_join(keyed, verdicts, "key", "left")
     return (
-        spread_join(scanned, verdicts, "key", "left")
+        _scanned(judged.select("row", "is_removed", "row.text"))
         .select("row", "text", computed_once(spans=spans))
         .select("row", "spans", sanitised.alias("sanitised"))
     )
@@ -154,7 +159,7 @@ def _scanned(rows: DataFrame) -> DataFrame:
     found = F.sort_array(F.concat(*map(of_kind, KINDS)))
     identifiers = F.when(text.rlike("[0-9@]"), found).otherwise(F.array())
     others = [name for name in rows.columns if name != "text"]
-    readable = on_all_cores(rows).select(*others, computed_once(text=text_of()))
+    readable = rows.select(*others, computed_once(text=text_of()))
     return readable.select("*", computed_once(identifiers=identifiers))
 
 
