@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickhouse.functions.columns import computed_once
 from tickhouse.llm.arrays import GOLDEN, covered, distinct
 from tickhouse.llm.block_max_wand import BlockMaxIndex
 from tickhouse.llm.documents import (
@@ -24,6 +25,7 @@ from tickhouse.llm.documents import (
     text_of,
     whole_row,
 )
+from tickhouse.llm.sparse_joins import sparse_join
 from tickhouse.llm.words import Words, alphanumeric
 
 K1, B = 1.2, 0.75
@@ -156,10 +158,10 @@ def flag_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 
 
 def remove_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that leak nothing."""
-    keyed = docs.select(whole_row(docs), document_key().alias("key"))
+    """The rows of ``docs`` that leak nothing. Hardly any of them is shuffled."""
+    keyed = docs.select(whole_row(docs), computed_once(key=document_key()))
     leaking = stored(leaks.select("key").distinct(), "leaks")
-    return spread_join(keyed, leaking, "key", "left_anti").select("row.*")
+    return sparse_join(keyed, leaking, "key", "left_anti").select("row.*")
 
 
 class _VolumeSearch:
