@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import physical_plan, rows
+from tests.helpers import finished_stages, physical_plan, rows
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, words_of
 from tickhouse.llm.census import Shards
 from tickhouse.llm.substring_dedup import remove_repeated_passages
@@ -84,3 +84,22 @@ def test_identical_rows_are_dealt_evenly(spark):
     shards = Shards.deal(same, shard_bytes=100_000)
     sizes = [size for _, size in rows(shards.rows.groupBy("shard").count())]
     assert len(sizes) == shards.count > 20 and max(sizes) < 2 * min(sizes)
+
+
+def test_lost_shuffle_outputs_are_made_again_to_the_same_result(spark, as_if_large):
+    random = Random(9)
+    texts = [edited(random, original, 1) for original in [prose(random, 40) for _ in range(50)] * 3]
+    cut = remove_repeated_passages(documents(spark, texts), 9, shard_bytes=3_000)
+    context = spark.sparkContext._jsc.sc()
+    tracker, first_shuffle = context.env().mapOutputTracker(), context.newShuffleId()
+    undisturbed = sorted(cut.collect())
+
+    # This is how Spark forgets what a lost executor held: part of every shuffle, but not all.
+    for shuffle in filter(tracker.containsShuffle, range(first_shuffle, context.newShuffleId())):
+        outputs = list(tracker.shuffleStatuses().apply(shuffle).mapStatuses())
+        for place in range(0, len(outputs), 2):
+            tracker.unregisterMapOutput(shuffle, place, outputs[place].location())
+    recovered = []
+    stages = finished_stages(spark, lambda: recovered.extend(cut.collect()))
+    assert sum(stage.shuffleWriteRecords() > 0 for stage in stages) >= 5
+    assert sorted(recovered) == undisturbed and any(row.n_removed for row in recovered)

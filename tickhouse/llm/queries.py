@@ -52,6 +52,33 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join(docs, shingle_words=4, percent=85).components()
 
 
+JACCARD_COMPONENTS_SQL = r"""
+WITH RECURSIVE spelled AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), sets AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id, shingles, len(shingles) AS size
+    FROM (SELECT doc_id, list_distinct([array_to_string(words[n + 1:n + 4], ' ')
+              FOR n IN range(greatest(len(words) - 3, least(len(words), 1)))]) AS shingles
+          FROM spelled)
+), postings AS (
+    SELECT row_no, size, unnest(shingles) AS shingle FROM sets
+), links AS MATERIALIZED (
+    SELECT one.row_no, other.row_no AS other_no
+    FROM postings one JOIN postings other USING (shingle)
+    GROUP BY one.row_no, other.row_no, one.size, other.size
+    HAVING 100 * count(*) >= 85 * (one.size + other.size - count(*))
+), reached AS (
+    SELECT row_no, doc_id AS reached_id FROM sets
+    UNION
+    SELECT other_no, reached_id FROM reached JOIN links USING (row_no))
+SELECT doc_id, size AS n_shingles, min(reached_id) AS component_id
+FROM sets JOIN reached USING (row_no) GROUP BY row_no, doc_id, size
+"""
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document holds identifiers, and terms that disclose one."""
 
@@ -99,6 +126,25 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+SUBSTRING_DEDUP_SQL = r"""
+WITH spelled AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id,
+           regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), windows AS (
+    SELECT *, if(count(*) OVER ahead = 35, string_agg(word, ' ') OVER ahead, NULL) AS passage
+    FROM (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM spelled)
+    WINDOW ahead AS (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
+), marked AS (
+    SELECT *, bool_or(recurs) OVER (PARTITION BY row_no ORDER BY place ROWS 34 PRECEDING) AS removed
+    FROM (SELECT *, count(passage) OVER (PARTITION BY passage) > 1 AS recurs FROM windows))
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
+FROM (SELECT row_no, doc_id FROM spelled) LEFT JOIN marked USING (row_no) GROUP BY row_no, doc_id
+"""
+
+
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that every document names, and where its commonest notices stand."""
     base = F.filter("detections", lambda detection: detection["base"])
