@@ -57,7 +57,7 @@ def test_identifiers_equal_direct_matching(spark, tmp_path):
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
     for text, row in zip(texts, by_id(queries.personal_data(spark, str(tmp_path))), strict=True):
         expected = _matched_directly(text)
-        assert [s for s in row["spans"].split(",") if s and "term" not in s] == expected, text
+        assert [s for s in row["spans"].split(",") if s.startswith(pii.KINDS)] == expected, text
         assert row["base_sha256"] == hashlib.sha256(",".join(expected).encode()).hexdigest()
         for kind in PLAIN_PATTERNS:
             assert row[f"n_{kind}"] == sum(span.startswith(kind) for span in expected)
@@ -73,11 +73,20 @@ def test_very_long_words_numbers_and_lists_of_addresses(spark, no_scores):
 def test_overlapping_identifiers_leave_nothing_behind(spark, no_scores):
     texts = ["😀 1.2.3.4@b.c\ufeff!", "+30569309025904 x", f"9.9.9.9 {CARD} {CARD}@x.y", None]
     clean = by_id(pii.sanitise(pii.find_personal_data(documents(spark, texts), no_scores)))
-    expected = ["😀 [EMAIL]\ufeff!", "[PHONE] x", f"[IP] {CARD} 4111 1111-1111 [EMAIL]"]
+    expected = ["😀 [EMAIL]\ufeff!", "[PHONE] x", "[IP][NUMBER][EMAIL]"]
     assert [row["text"] for row in clean] == [*expected, None]
     assert [row["n_chars"] for row in clean] == [*map(len, expected), None]
 
 
+def test_numbers_that_run_into_each_other_are_hidden_and_others_left(spark, no_scores):
+    hidden = [f"+1 (555) 010-9999 {rest}" for rest in (CARD, "4111111111111111", "10.20.30.40")]
+    hidden += [f"{CARD} {CARD}", f"5555 {CARD} 12", "1 3056 930902 5904 77777"]
+    harmless = ["1990 1991 1992 1993 1994 1995", "4111 1111 1111 1112 12", "+1 23", "+" + "4" * 30]
+    docs = documents(spark, [f"see {text} now" for text in hidden + harmless])
+    clean = [row["text"] for row in by_id(pii.sanitise(pii.find_personal_data(docs, no_scores)))]
+    assert clean == [f"see {text} now" for text in ["[NUMBER]"] * len(hidden) + harmless]
+
+
 def test_terms_are_removed_or_generalised_by_what_they_disclose(spark, as_if_large):
     mail = "ana@example.org"
     texts = [f"the Quillfeather of Marwick wrote {n} to {mail}" for n in ("once", "twice", "often")]

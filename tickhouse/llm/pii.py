@@ -30,8 +30,10 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 KINDS = tuple(PATTERNS)
-TERM = "term"
+DIGITS, TERM = "digits", "term"
 
+# How payment cards are printed: in one piece, in fours, or as four, six and the rest.
+_PRINTED_CARD = r"[3-6][0-9]{3}(?:[0-9]{10,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{4,5})"
 _TERM_CHARACTERS = r"\p{L}\p{M}\p{N}"
 
 
@@ -91,14 +93,17 @@ def find_personal_data(
 
     Identifiers are the leftmost matches of ``PATTERNS``, kind by kind, that pass their kind's test:
     address parts up to 255, cards of 14 to 19 digits with a Luhn check digit, phone numbers of 10
-    to 15 digits. A term from ``remove_at`` up names an entity by itself and is removed from every
-    document. One from ``generalise_at`` up is generalised in the documents that hold an identifier.
+    to 15 digits. A match that fails because a card or phone number runs into the numbers beside it
+    is hidden whole, as the kind ``digits``.
+
+    A term from ``remove_at`` up names an entity by itself and is removed from every document. One
+    from ``generalise_at`` up is generalised in the documents that hold an identifier.
 
     Returns a row per input row: ``row`` (all its columns), ``spans`` and ``sanitised``, the text
     with each span's ``substitute``. Spans have a ``kind``, a ``start`` and an exclusive ``end`` in
-    code points, and are ordered by start and then kind. Those of different kinds may overlap. A
-    null text has no spans and an empty sanitised text. Documents without a disclosing term, and
-    the harmless terms of the others, are filtered out ahead of the joins.
+    code points, and are ordered by start and then kind. They may overlap. A null text has no spans
+    and an empty sanitised text. Documents without a disclosing term, and the harmless terms of the
+    others, are filtered out ahead of the joins.
     """
     lowest = min(generalise_at, remove_at)
     risky = stored(scores.where(F.col("disclosure") >= lowest), "risky-terms")
@@ -153,8 +158,7 @@ def _scanned(rows: DataFrame) -> DataFrame:
 
     def of_kind(kind: str) -> Column:
         candidates = matches(text, F.lit(PATTERNS[kind]))
-        valid = F.filter(candidates, lambda match: _is_valid(kind, match["value"]))
-        return F.transform(valid, lambda match: _span(match, kind, F.lit(f"[{kind.upper()}]")))
+        return F.array_compact(F.transform(candidates, lambda match: _identifier(match, kind)))
 
     found = F.sort_array(F.concat(*map(of_kind, KINDS)))
     identifiers = F.when(text.rlike("[0-9@]"), found).otherwise(F.array())
@@ -163,10 +167,17 @@ def _scanned(rows: DataFrame) -> DataFrame:
     return readable.select("*", computed_once(identifiers=identifiers))
 
 
+def _identifier(match: Column, kind: str) -> Column:
+    """The span that a match of a kind's pattern gives; null if it holds no identifier."""
+    value = match["value"]
+    span = F.when(_is_valid(kind, value), _span(match, kind, F.lit(f"[{kind.upper()}]")))
+    return span.when(_holds_valid(kind, value), _span(match, DIGITS, F.lit("[NUMBER]")))
+
+
 def _span(found: Column, kind: str, substitute: Column) -> Column:
     return F.struct(
         found["start"].alias("start"),
-        F.lit([*KINDS, TERM].index(kind)).alias("kind_no"),
+        F.lit([*KINDS, DIGITS, TERM].index(kind)).alias("kind_no"),
         found["end"].alias("end"),
         F.lit(kind).alias("kind"),
         found["value"].alias("value"),
@@ -186,6 +197,16 @@ def _is_valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _holds_valid(kind: str, value: Column) -> Column:
+    """Whether some whole groups of a match's digits would be a valid identifier by themselves."""
+    if kind == "card":
+        cards = F.regexp_extract_all(value, F.lit(f"(?<![0-9])(?=({_PRINTED_CARD})(?![0-9]))"), 1)
+        return F.exists(cards, lambda card: _passes_luhn(_digits(card)))
+    if kind == "phone":
+        return value.rlike(r"^\+(?:[ ().-]*+[0-9]){10,15}(?![0-9])")
+    return F.lit(False)
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
