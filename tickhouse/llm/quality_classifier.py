@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tickhouse.llm import repetition
 from tickhouse.llm.arrays import runs, share
 from tickhouse.llm.documents import from_texts, on_all_cores
+from tickhouse.llm.sparse_joins import likely_matches
 from tickhouse.llm.words import Words
 from tickhouse.session import materialize
 from tickhouse.sizing import in_few_tasks
@@ -114,8 +115,9 @@ def fit_quality_model(
     statistics = from_texts(lambda texts: _as_lists(text_statistics(texts)), "array<double>")
     # Copies have the same statistics, so they never stand on both sides of the split.
     calibrates = F.pmod(F.xxhash64("statistics"), F.lit(_CALIBRATION_FOLDS)) == 0
+    # Unlabelled texts are not measured, and the join shuffles statistics rather than texts.
     examples = materialize(
-        on_all_cores(docs.select("doc_id", "text"))
+        likely_matches(on_all_cores(docs.select("doc_id", "text")), verdicts, "doc_id")
         .select("doc_id", statistics.alias("statistics"))
         .join(verdicts, "doc_id")
         .select("statistics", "label", calibrates.alias("calibrates")),
