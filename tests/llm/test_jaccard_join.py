@@ -59,14 +59,16 @@ def test_divide_skip_equals_counting(entries, threshold, unwanted):
 
 
 @pytest.mark.parametrize(
-    "size, percent, slice_shingles",
-    [(4, 85, 8_000), (5, 80, 10**6), (1, 50, 20_000)],
-    ids=["sliced crowds", "whole crowds", "single words"],
+    "size, percent, slice_shingles, fan_out",
+    [(4, 85, 8_000, 100), (5, 80, 10**6, 100), (1, 50, 20_000, 100), (4, 85, 10**6, 4)],
+    ids=["sliced crowds", "whole crowds", "single words", "counted over hops"],
 )
-def test_components_and_links_equal_comparing_every_pair(spark, size, percent, slice_shingles):
+def test_components_and_links_equal_comparing_every_pair(
+    spark, size, percent, slice_shingles, fan_out
+):
     texts = _crowded_texts(Random(size))
     sets, links, component = _compared_directly(texts, size, percent)
-    joined = jaccard_join(documents(spark, texts), size, percent, 20_000, slice_shingles)
+    joined = jaccard_join(documents(spark, texts), size, percent, 20_000, slice_shingles, fan_out)
     assert rows(joined.components()) == [(n, len(s), component[n]) for n, s in enumerate(sets)]
 
     first = [sets.index(own) if own else n for n, own in enumerate(sets)]

@@ -7,18 +7,25 @@ shuffle many times larger than the text. Instead, documents are dealt into shard
 2. Each bucket adds the counts up and answers every shard with those of its hashes that recur.
 3. Each shard meets its answers.
 
-A shard reports a hash once however often it holds it, so even a hash that every document holds
-makes no hot key. All steps read the one shuffle of the texts, and none depends on row order.
+Nobody sends more than ``FAN_OUT`` parcels, or they would hold next to nothing. With more buckets
+than that, parcels travel in hops, as in a butterfly network: each stop adds up what it receives,
+sends the sums on towards their buckets, and later hands the answers back. One hop serves 128 GiB of
+text and two serve 4 PiB.
+
+Every sender reports a hash once, so a stop receives about one shard's worth of hashes, and even one
+that every document holds comes at most ``FAN_OUT`` times. All steps read the one shuffle of the
+texts, and none depends on row order.
 """
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,9 +35,10 @@ from tickhouse.llm.documents import ROW_BYTES
 from tickhouse.sizing import shuffle_partitions
 
 SHARD_BYTES = 4 << 20
-PARCELS = "shard int, bucket int, hashes binary, counts binary, indexed binary"
-_ANSWERS = "shard int, bucket int, hashes binary, counts binary"
-_COUNT = np.dtype(np.uint32)
+FAN_OUT = 1 << 15
+_ANSWERS = "sender int, stop int, hashes binary, offsets binary, counts binary"
+PARCELS = f"{_ANSWERS}, indexed binary"
+_COUNT = _OFFSET = np.dtype(np.uint32)
 
 
 @dataclass(frozen=True)
@@ -65,7 +73,7 @@ class Shards:
         schema: StructType | str,
     ) -> DataFrame:
         """What a function makes of each shard's rows and the answers to it."""
-        together = _evenly_by(self.rows, "shard").cogroup(_evenly_by(answers, "shard"))
+        together = _evenly_by(self.rows, "shard").cogroup(_evenly_by(answers, "sender"))
         return together.applyInArrow(step, schema)
 
 
@@ -75,10 +83,16 @@ class Census:
 
     Unless it is ``exact``, only 32 bits travel beside the bucket's number. About one hash in 5,000
     is then taken for another, at any scale, so a count may be too high but never too low.
+    ``fan_out`` decides the number of hops and changes no count.
     """
 
     buckets: int
     exact: bool = False
+    fan_out: int = FAN_OUT
+
+    def __post_init__(self) -> None:
+        if self.fan_out < 2:
+            raise ValueError("fan_out must be at least 2")
 
     def parcels(
         self,
@@ -95,60 +109,144 @@ class Census:
         keys = self._keys(hashes)
         if self.exact:
             own, first, counts = np.unique(keys, return_index=True, return_counts=True)
-            bucket = routes[first] % np.uint64(self.buckets)
+            buckets = routes[first] % np.uint64(self.buckets)
         else:
             own, counts = np.unique(keys, return_counts=True)
-            bucket = own >> np.uint64(32)
+            buckets = own >> np.uint64(32)
         marks = np.full(len(own), indexed is None)
         if indexed is not None:
             marks[np.searchsorted(own, np.sort(keys[indexed]))] = True
-
-        order = np.argsort(bucket, kind="stable")
-        firsts, sizes = runs(bucket[order])
-        return pa.table(
-            {
-                "shard": pa.repeat(rows["shard"][0], len(sizes)),
-                "bucket": bucket[order[firsts]].astype(np.int32),
-                "hashes": pack(own[order].astype(self._sent), sizes),
-                "counts": pack(counts[order].astype(_COUNT), sizes),
-                "indexed": pack(marks[order], sizes),
-            }
-        )
+        return self._hops[0].send(rows["shard"][0].as_py(), _Tally(own, buckets, counts), marks)
 
     def answers(self, parcels: DataFrame) -> DataFrame:
         """For each shard, those of its hashes that occur twice or more in the corpus."""
+        return _answered(parcels, *self._hops)
 
-        def answer(bucket: pa.Table) -> pa.Table:
-            hashes = unpack(bucket["hashes"], self._sent)
-            hash_no = np.unique(hashes, return_inverse=True)[1]
-            totals = np.bincount(hash_no, unpack(bucket["counts"], _COUNT))
-            indexed = np.bincount(hash_no, unpack(bucket["indexed"], bool)) > 0
-            wanted = np.flatnonzero(((totals > 1) & indexed)[hash_no])
+    def counts(self, answers: pa.Table, hashes: np.ndarray) -> np.ndarray:
+        """How often the corpus holds each of a shard's ``hashes``; 0 where it has no answer."""
+        return self._hops[0].unpacked(answers).counts_of(self._keys(hashes))
 
-            parcel_bounds = bounds_of(pc.binary_length(bucket["indexed"]).to_numpy())
-            sizes = np.diff(np.searchsorted(wanted, parcel_bounds))
-            counts = np.minimum(totals[hash_no[wanted]], np.iinfo(_COUNT).max).astype(_COUNT)
-            found = {"hashes": pack(hashes[wanted], sizes), "counts": pack(counts, sizes)}
-            addresses = {"shard": bucket["shard"], "bucket": bucket["bucket"]}
-            return pa.table(addresses | found).filter(sizes > 0)
+    @property
+    def _hops(self) -> list["_Hop"]:
+        """The fewest hops that reach every bucket, all with about the same fan-out."""
+        hops = 1
+        while self.fan_out**hops < self.buckets:
+            hops += 1
+        ways = min(math.ceil(self.buckets ** (1 / hops)), self.fan_out)
+        return [_Hop(ways**left, self.exact) for left in reversed(range(hops))]
 
-        return _evenly_by(parcels, "bucket").applyInArrow(answer, _ANSWERS)
+    def _keys(self, hashes: np.ndarray) -> np.ndarray:
+        return hashes if self.exact else hashes % np.uint64(self.buckets << 32)
+
+
+@dataclass(frozen=True)
+class _Tally:
+    """Hashes as the ``keys`` that tell them apart, each with its bucket and a count."""
+
+    keys: np.ndarray
+    buckets: np.ndarray
+    counts: np.ndarray
+
+    def take(self, places: np.ndarray) -> "_Tally":
+        return _Tally(self.keys[places], self.buckets[places], self.counts[places])
+
+    def counts_of(self, keys: np.ndarray) -> np.ndarray:
+        """Look ``keys`` up among distinct ones; 0 for those that are absent."""
+        return np.append(self.counts, 0)[pd.Index(self.keys).get_indexer(keys)]
 
-    def counts(self, answers: pa.Table, hashes: np.ndarray) -> np.ndarray:
-        """How often the corpus holds each of a shard's ``hashes``; 0 where it has no answer."""
-        keys = unpack(answers["hashes"], self._sent).astype(np.uint64)
-        if not self.exact:
-            sizes = pc.binary_length(answers["counts"]).to_numpy() // _COUNT.itemsize
-            keys |= np.repeat(answers["bucket"].to_numpy(), sizes).astype(np.uint64) << 32
-        counts = np.append(unpack(answers["counts"], _COUNT), 0)
-        return counts[pd.Index(keys).get_indexer(self._keys(hashes))]
+
+@dataclass(frozen=True)
+class _Hop:
+    """A shuffle that brings each hash to the block of ``stride`` buckets in which its own lies.
+
+    A block has as many stops as buckets, and the senders share them out. A hash carries the offset
+    of its bucket in the block, except on the last hop, where the stop is the bucket.
+    """
+
+    stride: int
+    exact: bool
+
+    def send(self, sender: int, tally: _Tally, marks: np.ndarray) -> pa.Table:
+        """One parcel for each block."""
+        blocks = tally.buckets // np.uint64(self.stride)
+        order = np.argsort(blocks, kind="stable")
+        firsts, sizes = runs(blocks[order])
+        stops = blocks[order[firsts]].astype(np.int32) * self.stride + sender % self.stride
+        parcels = self._packed(np.full_like(stops, sender), stops, tally.take(order), sizes)
+        return parcels.append_column("indexed", pack(marks[order], sizes))
+
+    def add_up(self, parcels: pa.Table) -> tuple[_Tally, np.ndarray, np.ndarray]:
+        """The distinct hashes with their sums, which are marked, and which of them each one is."""
+        received = self.unpacked(parcels)
+        keys, key_no = np.unique(received.keys, return_inverse=True)
+        buckets = np.zeros(len(keys), np.uint64)
+        np.maximum.at(buckets, key_no, received.buckets)
+        marks = np.bincount(key_no, unpack(parcels["indexed"], bool)) > 0
+        return _Tally(keys, buckets, np.bincount(key_no, received.counts)), marks, key_no
+
+    def reply(self, parcels: pa.Table, totals: np.ndarray) -> pa.Table:
+        """Answer each parcel with those of its hashes whose ``totals`` are not 0."""
+        wanted = np.flatnonzero(totals)
+        sizes = np.diff(np.searchsorted(wanted, bounds_of(_sizes(parcels))))
+        found = replace(self.unpacked(parcels), counts=totals).take(wanted)
+        return self._packed(parcels["sender"], parcels["stop"], found, sizes).filter(sizes > 0)
+
+    def unpacked(self, parcels: pa.Table) -> _Tally:
+        """The hashes of some parcels or answers, end to end."""
+        origins = parcels["stop"].to_numpy() // self.stride * self.stride
+        buckets = np.repeat(origins.astype(np.uint64), _sizes(parcels))
+        if self.stride > 1:
+            buckets += unpack(parcels["offsets"], _OFFSET)
+        sent = unpack(parcels["hashes"], self._sent)
+        keys = sent if self.exact else buckets << np.uint64(32) | sent
+        return _Tally(keys, buckets, unpack(parcels["counts"], _COUNT))
+
+    def _packed(
+        self, senders: ArrayLike, stops: ArrayLike, tally: _Tally, sizes: np.ndarray
+    ) -> pa.Table:
+        offsets = pa.nulls(len(sizes), pa.binary())
+        if self.stride > 1:
+            offsets = pack((tally.buckets % np.uint64(self.stride)).astype(_OFFSET), sizes)
+        counts = np.minimum(tally.counts, np.iinfo(_COUNT).max).astype(_COUNT)
+        return pa.table(
+            {
+                "sender": senders,
+                "stop": stops,
+                "hashes": pack(tally.keys.astype(self._sent), sizes),
+                "offsets": offsets,
+                "counts": pack(counts, sizes),
+            }
+        )
 
     @property
     def _sent(self) -> type:
         return np.uint64 if self.exact else np.uint32
 
-    def _keys(self, hashes: np.ndarray) -> np.ndarray:
-        return hashes if self.exact else hashes % np.uint64(self.buckets << 32)
+
+def _answered(parcels: DataFrame, hop: _Hop, *later: _Hop) -> DataFrame:
+    """The answers to the ``parcels`` of one hop, fetched over the ``later`` ones."""
+
+    def answer(received: pa.Table) -> pa.Table:
+        sums, marks, key_no = hop.add_up(received)
+        return hop.reply(received, np.where(marks & (sums.counts > 1), sums.counts, 0)[key_no])
+
+    def send_on(received: pa.Table) -> pa.Table:
+        sums, marks, _ = hop.add_up(received)
+        return later[0].send(received["stop"][0].as_py(), sums, marks)
+
+    def hand_back(received: pa.Table, answers: pa.Table) -> pa.Table:
+        totals = later[0].unpacked(answers).counts_of(hop.unpacked(received).keys)
+        return hop.reply(received, totals)
+
+    at_stops = _evenly_by(parcels, "stop")
+    if not later:
+        return at_stops.applyInArrow(answer, _ANSWERS)
+    fetched = _answered(at_stops.applyInArrow(send_on, PARCELS), *later)
+    return at_stops.cogroup(_evenly_by(fetched, "sender")).applyInArrow(hand_back, _ANSWERS)
+
+
+def _sizes(parcels: pa.Table) -> np.ndarray:
+    return pc.binary_length(parcels["counts"]).to_numpy() // _COUNT.itemsize
 
 
 def _evenly_by(rows: DataFrame, number: str) -> GroupedData:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickhouse.llm.arrays import bounds_of, distinct, mix, ranges
-from tickhouse.llm.census import SHARD_BYTES, Census, Shards, pack, unpack
+from tickhouse.llm.census import FAN_OUT, SHARD_BYTES, Census, Shards, pack, unpack
 from tickhouse.llm.components import connected_components
 from tickhouse.llm.divide_skip import divide_skip, inverted_lists
 from tickhouse.llm.documents import document_key, spread_join, stored, text_of, whole_row
@@ -160,18 +160,19 @@ def jaccard_join(
     percent: int = 80,
     shard_bytes: int = SHARD_BYTES,
     slice_shingles: int = SLICE_SHINGLES,
+    fan_out: int = FAN_OUT,
 ) -> JaccardJoin:
     """Prepare the join in which documents link if 100 x intersection >= ``percent`` x union.
 
     Words are runs of anything but ASCII white space, with A-Z in lower case. A document's set is
     its distinct shingles of ``shingle_words`` words, compared by 64-bit hashes. With fewer words
     the whole sequence is the one shingle, and a null or wordless text has none. The two sizes
-    bound a task's memory and do not change the result.
+    bound a task's memory and ``fan_out`` the parcels that it sends; none changes the result.
     """
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("shingle_words must be at least 1, and percent from 1 to 100")
     shards = Shards.deal(docs.select("doc_id", document_key().alias("key"), text_of()), shard_bytes)
-    census = Census(shards.count)
+    census = Census(shards.count, fan_out=fan_out)
     parcels = shards.ask(
         lambda rows: census.parcels(rows, np.concatenate(_shingle_sets(rows, shingle_words)))
     )

@@ -1,6 +1,6 @@
 """Removing passages that occur more than once in a corpus, found from fixed-block anchors."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -8,13 +8,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tickhouse.llm.arrays import bounds_of, covered, mix
-from tickhouse.llm.census import PARCELS, SHARD_BYTES, Census, Shards
+from tickhouse.llm.census import FAN_OUT, PARCELS, SHARD_BYTES, Census, Shards
 from tickhouse.llm.documents import text_of
 from tickhouse.llm.words import Words, not_space
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_words: int = 50, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame, min_words: int = 50, shard_bytes: int = SHARD_BYTES, fan_out: int = FAN_OUT
 ) -> DataFrame:
     """Cut out every passage of ``min_words`` or more words that also starts anywhere else.
 
@@ -32,12 +32,14 @@ def remove_repeated_passages(
     Returns a row for each input row: ``doc_id``, ``n_words``, ``n_removed``, ``text`` (the kept
     words, joined by single spaces) and ``removed`` (the ``start`` and exclusive ``end`` of each
     stretch that was cut, in words from 0). A null or wordless text gives zeros and an empty text.
-    A repeated row is a copy like any other.
+    A repeated row is a copy like any other. ``shard_bytes`` bounds a task's memory and ``fan_out``
+    the parcels that it sends; neither changes the result.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
     shards = Shards.deal(docs.select("doc_id", text_of()), shard_bytes)
-    search = _AnchorSearch(min_words, Census(shards.count), Census(shards.count, exact=True))
+    probes = Census(shards.count, fan_out=fan_out)
+    search = _AnchorSearch(min_words, probes, replace(probes, exact=True))
 
     hits = search.probes.answers(shards.ask(lambda rows: search.probe(rows)))
     extended = shards.meet(hits, lambda rows, answers: search.extend(rows, answers), PARCELS)
