@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.helpers import assert_same_rows, make_frame, rows
+from tests.helpers import assert_same_rows, finished_stages, make_frame, rows
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, edited, prose, words_of
 from tickhouse.llm.components import connected_components
 from tickhouse.llm.divide_skip import divide_skip
@@ -100,6 +100,17 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     assert kept == [(None, "d"), (7, "a b"), (7, "c"), (8, ""), (9, None)]
 
 
+def test_documents_that_stay_are_not_shuffled(spark, as_if_large):
+    random = Random(9)
+    texts = [prose(random, 20) for _ in range(100)]
+    docs = documents(spark, [*texts, texts[0], texts[1]], [*range(101), 1])
+    bulk = "transform(sequence(1, 1000), n -> xxhash64(doc_id, n)) AS attachment"
+    kept = jaccard_join(docs).keep_first(docs.selectExpr("*", bulk))
+    stages = finished_stages(spark, lambda: kept.write.save(format="noop", mode="append"))
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 10 * 8_000
+    assert rows(kept, "doc_id") == [(n,) for n in range(100)]
+
+
 def test_a_long_shuffled_chain_and_a_star_are_each_one_component(spark):
     nodes = Random(6).sample(range(300), 300)
     edges = [(max(pair), min(pair)) for pair in zip(nodes, nodes[1:])]

@@ -21,11 +21,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tickhouse.functions.columns import computed_once
 from tickhouse.llm.arrays import bounds_of, distinct, mix, ranges
 from tickhouse.llm.census import FAN_OUT, SHARD_BYTES, Census, Shards, pack, unpack
 from tickhouse.llm.components import connected_components
 from tickhouse.llm.divide_skip import divide_skip, inverted_lists
 from tickhouse.llm.documents import document_key, spread_join, stored, text_of, whole_row
+from tickhouse.llm.sparse_joins import likely_matches, sparse_join
 from tickhouse.llm.words import Words
 from tickhouse.sizing import shuffle_partitions
 
@@ -56,11 +58,25 @@ class JaccardJoin:
     def keep_first(self, docs: DataFrame) -> DataFrame:
         """Of the ``docs`` that were joined, the one with the smallest ``doc_id`` in each component.
 
-        A row that is repeated with the same ``doc_id`` and text stays once.
+        A row that is repeated with the same ``doc_id`` and text stays once. Hardly any other row
+        that stays is shuffled.
         """
-        firsts = self._grouped().where(F.col("group_first.row_no") == F.col("row_no"))
-        keyed = docs.select(whole_row(docs), document_key().alias("key")).dropDuplicates(["key"])
-        return keyed.join(firsts.select("key"), "key", "left_semi").select("row.*")
+        is_first = F.col("group_first.row_no") == F.col("row_no")
+        surplus = stored(
+            self._grouped()
+            .groupBy("key")
+            .agg(F.bool_and(is_first).alias("all_stay"), F.bool_or(is_first).alias("one_stays"))
+            .where("NOT all_stay")
+            .select("key", "one_stays"),
+            "surplus-documents",
+        )
+        keyed = docs.select(whole_row(docs), computed_once(key=document_key()))
+        kept = sparse_join(keyed, surplus.select("key"), "key", "left_anti")
+        repeated = surplus.where("one_stays").select("key")
+        if not repeated.isEmpty():
+            once = likely_matches(keyed, repeated, "key").dropDuplicates(["key"])
+            kept = kept.unionByName(once.join(repeated, "key", "left_semi"))
+        return kept.select("row.*")
 
     def links(self) -> DataFrame:
         """Every link between different sets: ``doc_id``, ``other_id`` and ``similarity``.
