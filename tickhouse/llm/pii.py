@@ -76,7 +76,9 @@ def disclosure_scores(docs: DataFrame, context_chars: int = 60, min_contexts: in
         "identifier-terms",
     )
     entities = mentions.groupBy("entity").agg(documents.alias("with_entity"))
-    occurrences = likely_matches(scanned.select(_each_term()), pairs, "term")
+    # All terms are counted. In a large corpus every common one accompanies some identifier, so a
+    # filter would pass ever more of the occurrences, which tasks sum before the shuffle anyway.
+    occurrences = scanned.select(_each_term())
     terms = stored(occurrences.groupBy("term").agg(F.count("*").alias("with_term")), "term-counts")
 
     prior = F.col("with_entity") / max(docs.count(), 1)
