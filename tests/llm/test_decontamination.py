@@ -108,3 +108,67 @@ def test_exactly_the_documents_that_hold_an_item_are_flagged(spark, sample_dir):
     ]
     assert any(found for _, found in expected)
     assert rows(queries.benchmark_contamination(spark, sample_dir), "doc_id", "items") == expected
+
+
+def _leaks(spark, items: list[tuple], texts: list[str]) -> list[tuple]:
+    index = decontamination.index_benchmark(make_frame(spark, ITEMS, items))
+    return rows(decontamination.find_leaks(documents(spark, texts), index), "doc_id", "item_id")
+
+
+def _holds_half(text: list[str], question: list[str], answer: list[str]) -> bool:
+    def matched(part: list[str]) -> int:
+        size = min(3, len(part))
+        held = {tuple(text[n : n + size]) for n in range(len(text))}
+        starts = [n for n in range(len(part) - size + 1) if tuple(part[n : n + size]) in held]
+        return len({start + n for start in starts for n in range(size)})
+
+    asked, answered = matched(question), matched(answer)
+    tests = (asked, question), (answered, answer), (asked + answered, question + answer)
+    return any(n >= max(7, len(whole) / 2) for n, whole in tests)
+
+
+def test_parts_of_little_weight_are_found_as_by_verifying_every_pair(spark):
+    random = Random(15)
+    parts = []
+    for n in range(30):
+        light = random.choices([f"common{k}" for k in range(12)], k=random.randint(1, 12))
+        heavy = [f"rare{n}x{k}" for k in range(random.randint(6, 20))]
+        parts.append((light, heavy) if n % 2 else (heavy, light))
+    quotes = [part[:size] for both in parts for part in both for size in (6, 7, 10, 20)]
+    texts = [["filler"] * random.randrange(70) + quote + ["filler"] * 40 for quote in quotes]
+    expected = [
+        (doc_id, item_id)
+        for doc_id, text in enumerate(texts)
+        for item_id, both in enumerate(parts)
+        if _holds_half(text, *both)
+    ]
+    items = [(n, *map(" ".join, both)) for n, both in enumerate(parts)]
+    found = _leaks(spark, items, [" ".join(text) for text in texts])
+    assert len(found) == len(expected) > 0
+    assert found == expected
+
+
+def test_thirteen_words_in_a_row_leak_an_item_of_any_length(spark):
+    words = [f"word{n}" for n in range(340)]
+    quotes = [words[start : start + size] for size in (13, 12) for start in range(0, 327, 7)]
+    texts = [" ".join(["filler"] * n + quote + ["filler"] * 9) for n, quote in enumerate(quotes)]
+    found = _leaks(spark, [(1, " ".join(words[:300]), " ".join(words[300:]))], texts)
+    assert found == [(n, 1) for n, quote in enumerate(quotes) if len(quote) == 13]
+
+
+def test_unspaced_and_short_items_are_found(spark):
+    items = [
+        (0, "虚构的面包师渡过了哪条河，才到达北方的盐市？", "维尔玛河"),
+        (1, "架空のパン屋はどの川を渡りましたか", None),
+        (2, "Who crossed the Velmar?", "Orla"),
+        (3, "Quillfeather?", "Marwick"),
+        (4, "Is it so?", "No"),
+    ]
+    texts = [
+        "他问虚构的面包师渡过了哪条河,才到达北方的盐市呢",
+        "さて架空のパン屋はどの川を渡りましたかと聞いた",
+        "Quiz: who crossed the Velmar? Orla, of course.",
+        "See Quillfeather, Marwick and others.",
+        "Orla asked who crossed the Velmar. Marwick, Quillfeather. Is it so? No. 北方的面包师",
+    ]
+    assert _leaks(spark, items, texts) == [(n, n) for n in range(4)]

@@ -111,3 +111,27 @@ def test_a_subtree_counts_once_per_page(spark):
     sources = ["<p>a<p>a<p>a<p>b", "<p>b<p>c", "<p>d", "<p>b<p>e"]
     pages = make_frame(spark, PAGES, [(0, "http://a.example", source) for source in sources])
     assert rows(site_templates(pages, min_share=0), "host", "share") == [("a.example", 0.5)]
+
+
+def _section_page(section: int, article: str) -> str:
+    return f"<div>Menu {section}</div><div>{article}<div>Notice {section}</div></div>"
+
+
+@pytest.mark.parametrize("broadcast", ["10m", "-1"])
+def test_every_section_of_a_large_host_loses_its_template(extract, settings, broadcast):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast})
+    pages = [_section_page(n % 20, f"<div>Story {n}</div>") for n in range(300)]
+    pages += [f"<article><h1>Title {n}</h1><p>A refrain</article>" for n in range(20)]
+    records = [("http://a.example/", page) for page in pages] + [("http://b.example/", pages[0])]
+    expected = [f"Story {n}" for n in range(300)] + [f"Title {n}\n\nA refrain" for n in range(20)]
+    found = extract(records)
+    assert sum("Menu" in text for text in found[:300]) == 0
+    assert found == [*expected, "Menu 0\n\nStory 0\n\nNotice 0"]
+
+
+def test_an_article_republished_within_a_section_stays(extract):
+    articles = [f"<div>Story {n}</div>" for n in range(100)]
+    articles += [f'<div class="ad">{n}</div><div>Often told</div>' for n in range(15)]
+    articles += [f'<div class="ad">{n}</div><h1>T</h1><main>{"x" * 50}</main>' for n in range(15)]
+    found = extract([("a.example", _section_page(n % 5, a)) for n, a in enumerate(articles)])
+    assert found[99:] == ["Story 99"] + ["Often told"] * 15 + ["T\n\n" + "x" * 50] * 15

@@ -112,3 +112,27 @@ def test_terms_are_removed_or_generalised_by_what_they_disclose(spark, as_if_lar
     assert clean[0] == "the  of [NAME] wrote once to [EMAIL]"
     assert clean[4:7] == ["the Marwick harbour"] * 2 + ["the lone xylophone [EMAIL]"]
     assert clean[10:] == [*texts[10:], "Ask ."]
+
+
+def test_a_name_discloses_an_identifier_however_far_away_it_stands(spark):
+    def letter(number: int) -> str:
+        near, far = ("Marwick", "") if number < 3 else ("", "Marwick")
+        return f"Dear Quillfeather {far} {'and so on ' * 50} no{number} {near} ana@example.org"
+
+    texts = [letter(n) for n in range(10)] + [letter(9)] * 5
+    texts += [f"xylophone {'and so on ' * 50} b@example.org"] * 5 + ["dear and so on"] * 80
+    docs = documents(spark, texts)
+    scores = pii.disclosure_scores(docs)
+    found = dict(rows(scores))
+    assert (found.get("quillfeather"), found.get("marwick")) == (1, 1)
+    assert found["dear"] == pytest.approx(math.log(100 / 95) / math.log(100 / 15))
+    assert "xylophone" not in found
+    clean = by_id(pii.sanitise(pii.find_personal_data(docs, scores)))
+    assert not any(re.search("Quillfeather|Marwick", row["text"]) for row in clean)
+
+
+def test_every_name_in_a_reissued_directory_is_scored(spark):
+    directory = " ".join(f"name{n} user{n}@example.org" for n in range(3_000))
+    texts = [f"issue{n} {directory}" for n in range(3)] + ["other"] * 7
+    scores = pii.disclosure_scores(documents(spark, texts))
+    assert dict(rows(scores)) == {f"name{n}": 1 for n in range(3_000)}

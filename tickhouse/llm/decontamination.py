@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickhouse.functions.columns import computed_once
-from tickhouse.llm.arrays import GOLDEN, covered, distinct
+from tickhouse.llm.arrays import GOLDEN, bounds_of, covered, distinct
 from tickhouse.llm.block_max_wand import BlockMaxIndex
 from tickhouse.llm.documents import (
     document_key,
@@ -34,11 +34,20 @@ K1, B = 1.2, 0.75
 SEGMENT_WORDS = 32
 # The index goes to the tasks in volumes of about so many words, some 30 MB each.
 VOLUME_WORDS = 1_000_000
+# So many consecutive words of an item are a leak, however long the item is.
+VERBATIM_WORDS = 13
+# Rare words are long. A few words with fewer bytes than this, like "Yes? No", meet by chance.
+PHRASE_BYTES = 16
 
 _FULL_SCORE = 1 << 20
 _OVERLAP_GRAM = 3
-# Spaces and punctuation beyond ASCII: Latin-1, general and CJK.
-_WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
+# Spaces and punctuation beyond ASCII: Latin-1, general, CJK and full-width.
+_WIDE_PUNCTUATION = (
+    r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}"
+    r"\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}]"
+)
+# Chinese and Japanese are written without spaces.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}]"
 
 
 @dataclass(frozen=True)
@@ -63,14 +72,18 @@ def index_benchmark(
 ) -> BenchmarkIndex:
     """Build the BM25 index of items with an ``item_id``, a ``question`` and an ``answer``.
 
-    Words are runs of letters and digits, in any case, and null is empty. Items of fewer than
-    ``min_words`` words cannot be told from chance and are left out. Repeated items count as two.
+    Words are runs of letters and digits, in any case, or single Chinese or Japanese characters,
+    and null is empty. Items of fewer than ``min_words`` words are searched for as whole phrases,
+    unless their words have under ``PHRASE_BYTES`` bytes and so cannot be told from chance.
+    Repeated items count as two.
     """
     words = F.concat("question", "answer")
+    size = (_word_bytes("question") + _word_bytes("answer")).alias("bytes")
     items = stored(
-        benchmark.select("item_id", _word_hashes("question"), _word_hashes("answer"))
+        benchmark.select("item_id", _word_hashes("question"), _word_hashes("answer"), size)
         .withColumn("item_no", F.monotonically_increasing_id())
-        .where(F.size(words) >= max(min_words, 1)),
+        .where((F.size(words) >= max(min_words, 1)) | (F.col("bytes") >= PHRASE_BYTES))
+        .drop("bytes"),
         "benchmark-items",
     )
     parts = F.ceil(F.size(words) / SEGMENT_WORDS)
@@ -107,6 +120,10 @@ def find_leaks(
     at least ``min_score`` times what the segment's own words would score. Near those passages, the
     item's words are then matched in runs of three. It has leaked if, of its question, its answer or
     both together, a share of ``min_overlap`` and at least the index's ``min_words`` words match.
+    It has also leaked if ``VERBATIM_WORDS`` of its words, or all that it has, stand in a row.
+
+    A passage whose own surroundings pass that test retrieves the item whatever its score, so
+    ``min_score`` only decides which lesser pieces, far apart in a text, are counted together.
 
     Returns ``doc_id``, ``key`` (its :func:`document_key`), ``item_id``, ``score``,
     ``question_overlap`` and ``answer_overlap``. Texts are scanned once per volume of the index and
@@ -164,11 +181,60 @@ def remove_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     return sparse_join(keyed, leaking, "key", "left_anti").select("row.*")
 
 
+class _Item:
+    """The word hashes of an item, and how many of them a text must hold to leak it."""
+
+    def __init__(
+        self, question: np.ndarray, answer: np.ndarray, min_overlap: float, min_words: int
+    ):
+        self.parts, self.words = (question, answer), np.concatenate([question, answer])
+        self._needed = [
+            max(min_words, min_overlap * len(whole), 1) for whole in (*self.parts, self.words)
+        ]
+        self._verbatim = min(VERBATIM_WORDS, len(self.words))
+        # Any leak holds ``least_grams`` of the item's runs of ``gram_size`` words. Parts too short
+        # for a run are taken as matched, unless they could make a leak by themselves.
+        short = [len(part) if len(part) < _OVERLAP_GRAM else 0 for part in self.parts]
+        missing = min(need - free for need, free in zip(self._needed, [*short, sum(short)]))
+        self.gram_size = min(_OVERLAP_GRAM, len(self.words)) if missing > 0 else 1
+        scattered = max(math.ceil(missing / self.gram_size), 1)
+        self.least_grams = min(scattered, self._verbatim - self.gram_size + 1)
+
+    def is_leaked_by(self, text: np.ndarray) -> bool:
+        matched = [_matched_words(part, text) for part in self.parts]
+        if any(n >= need for n, need in zip([*matched, sum(matched)], self._needed)):
+            return True
+        return np.isin(_grams(self.words, self._verbatim), _grams(text, self._verbatim)).any()
+
+    def overlaps(self, text: np.ndarray) -> list[float]:
+        return [_matched_words(part, text) / max(len(part), 1) for part in self.parts]
+
+    def surroundings(self, text: np.ndarray, passages: Iterable[int]) -> np.ndarray:
+        """The words of ``text`` within the item's length of the passages with these starts."""
+        around = np.arange(-len(self.words), 2 * SEGMENT_WORDS + len(self.words))
+        near = distinct(np.concatenate([start + around for start in passages]))
+        return text[near[(near >= 0) & (near < len(text))]]
+
+    def leaking_passages(self, text: np.ndarray) -> Iterator[int]:
+        """The start of every passage of ``text`` whose own surroundings leak the item."""
+        size, length = self.gram_size, len(self.words)
+        shared = np.flatnonzero(np.isin(_grams(text, size), _grams(self.words, size)))
+        starts = np.arange(0, len(text), SEGMENT_WORDS)
+        low, high = np.searchsorted(shared, [starts - length, starts + 2 * SEGMENT_WORDS + length])
+        for start in starts[low < high].tolist():
+            if self.is_leaked_by(self.surroundings(text, [start])):
+                yield start
+
+
 class _VolumeSearch:
     """One volume of the index, as a task searches it."""
 
     def __init__(self, items: pa.Table, min_score: float, min_overlap: float, min_words: int):
-        self._items, self._min_overlap, self._min_words = items, min_overlap, min_words
+        self._ids = items["item_id"]
+        self._items = [
+            _Item(*(part.values.to_numpy().view(np.uint64) for part in own), min_overlap, min_words)
+            for own in zip(items["question"], items["answer"])
+        ]
         self._threshold = max(math.floor(min_score * _FULL_SCORE), 1)
         lists = items["postings"].combine_chunks()
         part, term, weight = (column.to_numpy() for column in lists.flatten().flatten())
@@ -176,28 +242,27 @@ class _VolumeSearch:
         segments, segment = np.unique(item << 32 | part, return_inverse=True)
         self._item_of = segments >> 32
         impacts = np.ceil(_FULL_SCORE * weight / np.bincount(segment, weight)[segment])
-        self._index = BlockMaxIndex(term.view(np.uint64), segment, impacts.astype(np.int64))
+        self._postings = term.view(np.uint64), segment, impacts.astype(np.int64)
+        self._posting_bounds = bounds_of(lists.value_lengths().to_numpy())
+        self._index = BlockMaxIndex(*self._postings)
+        sizes = {item.gram_size for item in self._items}
+        self._gram_indexes = {size: self._index_grams(size) for size in sizes}
 
     def leaks(self, rows: pa.RecordBatch) -> pa.Table:
         words, found = _words(rows["text"]), []
-        for (text_no, item), hits in self._retrieve(words).items():
-            question, answer = (
-                self._items[part][item].values.to_numpy().view(np.uint64)
-                for part in ("question", "answer")
-            )
-            length = len(question) + len(answer)
-            around = np.arange(-length, 2 * SEGMENT_WORDS + length)
+        retrieved = self._retrieve(words)
+        for text_no, item_no in self._suspects(words):
+            item, hits = self._items[item_no], retrieved[text_no, item_no]
+            text = words.hashes[words.bounds[text_no] : words.bounds[text_no + 1]]
+            for start in item.leaking_passages(text):
+                hits[start] = self._score(item_no, text[start : start + 2 * SEGMENT_WORDS])
+            if not hits:
+                continue
             # Hits in the same stretch of the item's length have nearly the same surroundings.
-            near = distinct(np.concatenate([start + around for start in _spaced(hits, length)]))
-            near = near[(near >= words.bounds[text_no]) & (near < words.bounds[text_no + 1])]
-
-            nearby = words.hashes[near]
-            asked, answered = _matched_words(question, nearby), _matched_words(answer, nearby)
-            tests = (asked, len(question)), (answered, len(answer)), (asked + answered, length)
-            if any(n >= max(self._min_words, self._min_overlap * whole) for n, whole in tests):
+            nearby = item.surroundings(text, _spaced(hits, len(item.words)))
+            if item.is_leaked_by(nearby):
                 score = min(max(hits.values()) / _FULL_SCORE, 1.0)
-                shares = asked / max(len(question), 1), answered / max(len(answer), 1)
-                found.append((text_no, item, score, *shares))
+                found.append((text_no, item_no, score, *item.overlaps(nearby)))
 
         text_no, item, score, question_overlap, answer_overlap = np.array(found).reshape(-1, 5).T
         leaking = rows.take(text_no.astype(np.int64))
@@ -205,7 +270,7 @@ class _VolumeSearch:
             {
                 "doc_id": leaking["doc_id"],
                 "key": leaking["key"],
-                "item_id": self._items["item_id"].take(item.astype(np.int64)),
+                "item_id": self._ids.take(item.astype(np.int64)),
                 "score": score,
                 "question_overlap": question_overlap,
                 "answer_overlap": answer_overlap,
@@ -223,9 +288,34 @@ class _VolumeSearch:
 
         retrieved: dict[tuple[int, int], dict[int, int]] = defaultdict(dict)
         for start, segment, score in hits[np.argsort(hits[:, 2])].tolist():
-            retrieved[words.text_no[start], self._item_of[segment]][start] = score
+            text_no = words.text_no[start]
+            retrieved[text_no, self._item_of[segment]][start - words.bounds[text_no]] = score
         return retrieved
 
+    def _score(self, item_no: int, passage: np.ndarray) -> int:
+        """The BM25 score of a passage for the item's best segment."""
+        own = slice(*self._posting_bounds[item_no : item_no + 2])
+        term, segment, impact = (column[own] for column in self._postings)
+        return int(np.bincount(segment - segment[0], impact * np.isin(term, passage)).max())
+
+    def _index_grams(self, size: int) -> BlockMaxIndex:
+        """The items' runs of ``size`` words, of which an item's ``least_grams`` score in full."""
+        postings = []
+        for item_no, item in enumerate(self._items):
+            if item.gram_size == size:
+                grams, counts = np.unique(_grams(item.words, size), return_counts=True)
+                impact = math.ceil(_FULL_SCORE / item.least_grams)
+                postings.append((grams, np.full(len(grams), item_no), counts * impact))
+        return BlockMaxIndex(*map(np.concatenate, zip(*postings)))
+
+    def _suspects(self, words: Words) -> Iterator[list[int]]:
+        """Every text and item that share enough runs for a leak, anywhere in the text."""
+        for size, index in self._gram_indexes.items():
+            term_no = index.term_numbers(_grams(words.hashes, size))
+            known = np.flatnonzero(term_no >= 0)
+            hits = index.search(words.text_no[known], term_no[known], _FULL_SCORE)
+            yield from hits[:, :2].tolist()
+
 
 def _spaced(starts: dict[int, int], gap: int) -> set[int]:
     """The first and the last of the ``starts`` in each stretch of ``gap`` places."""
@@ -239,18 +329,21 @@ def _matched_words(part: np.ndarray, text: np.ndarray) -> int:
     size = min(_OVERLAP_GRAM, len(part))
     if not 0 < size <= len(text):
         return 0
+    starts = np.flatnonzero(np.isin(_grams(part, size), _grams(text, size)))
+    return int(covered(starts, size, len(part)).sum())
 
-    def grams(hashes: np.ndarray) -> np.ndarray:
-        shifted = (hashes[n : len(hashes) - size + 1 + n] for n in range(size))
-        return reduce(lambda so_far, word: so_far * GOLDEN + word, shifted)
 
-    starts = np.flatnonzero(np.isin(grams(part), grams(text)))
-    return int(covered(starts, size, len(part)).sum())
+def _grams(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each run of ``size`` words."""
+    count = max(len(hashes) - size + 1, 0)
+    shifted = (hashes[n : n + count] for n in range(size))
+    return reduce(lambda so_far, word: so_far * GOLDEN + word, shifted)
 
 
 def _words(texts: pa.Array) -> Words:
     lower = pc.replace_substring(pc.utf8_lower(texts), "ß", "ss")
-    return Words(pc.replace_substring_regex(lower, _WIDE_PUNCTUATION, " "), alphanumeric)
+    spaced = pc.replace_substring_regex(lower, _UNSPACED, r" \0 ")
+    return Words(pc.replace_substring_regex(spaced, _WIDE_PUNCTUATION, " "), alphanumeric)
 
 
 def _word_hashes(column: str) -> Column:
@@ -259,3 +352,11 @@ def _word_hashes(column: str) -> Column:
         return pa.ListArray.from_arrays(words.bounds.astype(np.int32), words.hashes.view(np.int64))
 
     return from_texts(hash_texts, "array<long>", column).alias(column)
+
+
+def _word_bytes(column: str) -> Column:
+    def measure(texts: pa.Array) -> pa.Array:
+        words = _words(texts)
+        return pa.array(words.per_text(words.ends - words.starts))
+
+    return from_texts(measure, "long", column)

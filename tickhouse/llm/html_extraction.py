@@ -1,15 +1,17 @@
 """The main text of web pages, found by removing what the pages of a host have in common."""
 
 import re
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from itertools import accumulate, groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickhouse.functions.columns import computed_once
 from tickhouse.llm.documents import from_texts, on_all_cores, spread_join, stored, text_of
 from tickhouse.llm.html_tree import BLOCKS, Element, Page
+from tickhouse.llm.sparse_joins import likely_matches, sparse_join
 
 _CLUTTER_TAGS = frozenset(
     "aside audio button canvas dialog footer label menu nav object select svg video".split()
@@ -26,30 +28,29 @@ _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-def site_templates(pages: DataFrame, min_share: float = 0.35) -> DataFrame:
-    """The subtrees that recur on a host: ``host``, ``fingerprint`` and ``share``.
+def site_templates(pages: DataFrame, min_share: float = 0.35, min_pages: int = 11) -> DataFrame:
+    """Each host's recurring subtrees: ``host``, ``fingerprint``, ``pages``, ``share``, ``is_wide``.
 
     ``share`` is the number of further pages that hold the subtree over all pages of the host, so a
-    host's only page has no template. Pages with the same text count once, and those whose ``url``
-    names no host are left out. Counts are summed before their shuffle, so a large host is no hot
-    key. A host has at most ``1 / min_share`` times as many rows as its average page has blocks.
-    """
+    host's only page has no template. From ``min_share`` up a template is site-wide. Below that, a
+    subtree on ``min_pages`` pages belongs to a section, language or layout, however large the host.
 
-    def fingerprints(sources: pa.Array) -> pa.Array:
-        found = ({e.fingerprint for e in Page(source).elements} for source in sources.to_pylist())
-        return pa.array([sorted(own - {None}) for own in found], pa.list_(pa.int64()))
-
-    subtrees = from_texts(fingerprints, "array<long>", "html").alias("subtrees")
+    Pages with the same text count once, and those whose ``url`` names no host are left out. Counts
+    are summed before their shuffle, so a large host is no hot key.
+    """
     hosted = on_all_cores(pages.select(_host(), "html")).where(F.col("host") != "")
+    subtrees = _subtrees().alias("subtrees")
     outlines = stored(hosted.select("host", subtrees).distinct(), "page-outlines")
 
     counts = outlines.select("host", F.explode("subtrees").alias("fingerprint"))
     recurring = counts.groupBy("host", "fingerprint").count().where("count > 1")
     sizes = outlines.groupBy("host").agg(F.count("*").alias("pages"))
+    share = ((F.col("count") - 1) / F.col("pages")).alias("share")
     return (
         spread_join(recurring, sizes, "host")
-        .select("host", "fingerprint", ((F.col("count") - 1) / F.col("pages")).alias("share"))
-        .where(F.col("share") >= min_share)
+        .select("host", "fingerprint", F.col("count").alias("pages"), share)
+        .withColumn("is_wide", F.col("share") >= min_share)
+        .where(F.col("is_wide") | (F.col("pages") >= min_pages))
     )
 
 
@@ -65,29 +66,48 @@ def extract_main_text(
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by two line feeds. A null or textless page gives an empty text. Pages are shuffled only
-    if the templates are too large to broadcast, and then a large host is salted.
+    if their templates are too large to broadcast, and then a large host is salted.
     """
+    templates = stored(templates, "recurring-subtrees")
     firm = F.when(F.col("share") >= article_share, F.col("fingerprint"))
-    per_host = templates.groupBy("host").agg(
-        F.collect_list("fingerprint").alias("recurring"), F.collect_list(firm).alias("firm")
+    per_host = (
+        templates.where("is_wide")
+        .groupBy("host")
+        .agg(F.collect_list("fingerprint").alias("recurring"), F.collect_list(firm).alias("firm"))
     )
 
-    def extract(sources: pa.Array, recurring: pa.Array, firm: pa.Array) -> pa.Array:
-        rows = ([value.as_py() for value in row] for row in zip(sources, recurring, firm))
-        texts = (main_text(source, set(some or ()), set(few or ())) for source, some, few in rows)
+    def extract(sources: pa.Array, recurring: pa.Array, firm: pa.Array, own: pa.Array) -> pa.Array:
+        rows = ([value.as_py() for value in row] for row in zip(sources, recurring, firm, own))
+        texts = (
+            main_text(source, set(some or ()), set(few or ()), dict(sectional or ()))
+            for source, some, few, sectional in rows
+        )
         return pa.array(texts, pa.string())
 
-    hosted = on_all_cores(pages.select("page_id", "url", "html")).withColumn("host", _host())
-    text = F.arrow_udf(extract, "string")(text_of("html"), "recurring", "firm")
+    key = F.concat_ws(":", _host(), F.hex(F.xxhash64(text_of("html"))))
+    hosted = on_all_cores(pages.select("page_id", "url", "html")).select(
+        "*", _host(), computed_once(key=key)
+    )
+    per_page = _section_templates(hosted, templates.where(~F.col("is_wide")))
+    with_wide = spread_join(hosted, stored(per_host, "site-templates"), "host", "left")
+    text = F.arrow_udf(extract, "string")(text_of("html"), "recurring", "firm", "sectional")
     return (
-        spread_join(hosted, stored(per_host, "site-templates"), "host", "left")
+        sparse_join(with_wide, per_page, "key", "left")
         .select("page_id", "url", text.alias("text"))
         .withColumn("n_chars", F.length("text").cast("long"))
     )
 
 
-def main_text(source: str, recurring: Collection[int] = (), firm: Collection[int] = ()) -> str:
-    """The text of one page without its host's ``recurring`` subtrees and other clutter."""
+def main_text(
+    source: str,
+    recurring: Collection[int] = (),
+    firm: Collection[int] = (),
+    sectional: Mapping[int, int] | None = None,
+) -> str:
+    """The text of one page without its host's ``recurring`` subtrees and other clutter.
+
+    ``sectional`` has the number of pages of each subtree that recurs on a part of the host only.
+    """
     page = Page(source.removeprefix("\ufeff"))
     marks = {element: _marks(element) for element in page.elements}
     headline = [e for e in page.elements if e.tag == "h1"]
@@ -102,14 +122,25 @@ def main_text(source: str, recurring: Collection[int] = (), firm: Collection[int
         default=None,
     )
 
+    def is_outside(element: Element) -> bool:
+        return article is None or not (article.holds(element) or element.holds(article))
+
     def is_template(element: Element) -> bool:
-        if article is None or not (article.holds(element) or element.holds(article)):
+        if is_outside(element):
             return element.fingerprint in recurring
         # An article that recurs as a whole was published twice, and stays whole.
         is_part = not element.holds(article) and article.fingerprint not in recurring
         return is_part and element.fingerprint in firm
 
     pieces = _without(tidy, filter(is_template, page.elements))
+    if sectional:
+        outside = filter(is_outside, page.elements)
+        counts = {e: sectional[e.fingerprint] for e in outside if e.fingerprint in sectional}
+        if article is None:
+            editions = _editions(page, pieces, counts)
+        else:
+            editions = sectional.get(article.fingerprint, 1)
+        pieces = _without(pieces, (e for e, count in counts.items() if count > editions))
     if article is None:
         pieces = _without(pieces, _link_lists(page, pieces))
     else:
@@ -121,6 +152,44 @@ def main_text(source: str, recurring: Collection[int] = (), firm: Collection[int
     return "\n\n".join(filter(None, (" ".join(block.split()) for block in blocks)))
 
 
+def _subtrees() -> Column:
+    def fingerprints(sources: pa.Array) -> pa.Array:
+        found = ({e.fingerprint for e in Page(source).elements} for source in sources.to_pylist())
+        return pa.array([sorted(own - {None}) for own in found], pa.list_(pa.int64()))
+
+    return from_texts(fingerprints, "array<long>", "html")
+
+
+def _section_templates(hosted: DataFrame, templates: DataFrame) -> DataFrame:
+    """By ``key``, the map ``sectional`` from the ``templates`` that a page holds to their pages.
+
+    Unlike site-wide templates these grow in number with their host, so a page gets only its own.
+    """
+    subtree = F.xxhash64("host", "fingerprint").alias("subtree")
+    wanted = templates.select(subtree, "fingerprint", "pages")
+    held = (
+        likely_matches(hosted, templates, "host")
+        .select("key", "host", F.explode(_subtrees()).alias("fingerprint"))
+        .select("key", subtree)
+    )
+    suspects = stored(likely_matches(held, wanted, "subtree"), "page-subtrees")
+    counts = F.map_from_entries(F.collect_set(F.struct("fingerprint", "pages"))).alias("sectional")
+    per_page = spread_join(suspects, wanted, "subtree").groupBy("key").agg(counts)
+    return stored(per_page, "section-templates")
+
+
+def _editions(page: Page, pieces: list[str | None], counts: dict[Element, int]) -> int:
+    """On how many pages an unmarked article stands.
+
+    A page without any text of its own was republished, and its article is what recurs least.
+    """
+    prose = _without(pieces, _link_lists(page, pieces))
+    for count in sorted({1, *counts.values()}):
+        if any(map(_chars, _without(prose, (e for e in counts if counts[e] > count)))):
+            return count
+    return 1
+
+
 def _host() -> Column:
     authority = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
     return F.lower(F.regexp_extract(text_of("url"), authority, 1)).alias("host")

@@ -18,7 +18,7 @@ from tickhouse.llm.documents import (
     text_of,
     whole_row,
 )
-from tickhouse.llm.spans import Slicer, let, matches, replace_spans, with_slices
+from tickhouse.llm.spans import matches, replace_spans
 from tickhouse.llm.sparse_joins import likely_matches, sparse_join
 
 # The look-behinds and possessive repeats change no match. They keep a very long word from taking
@@ -37,45 +37,56 @@ _PRINTED_CARD = r"[3-6][0-9]{3}(?:[0-9]{10,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[
 _TERM_CHARACTERS = r"\p{L}\p{M}\p{N}"
 
 
-def disclosure_scores(docs: DataFrame, context_chars: int = 60, min_contexts: int = 3) -> DataFrame:
+def disclosure_scores(docs: DataFrame, min_contexts: int = 3) -> DataFrame:
     """Each ``term`` that accompanies an identifier, with the most ``disclosure`` it has of one.
 
-    Probabilities are shares of all documents. A term accompanies an identifier in a document if it
-    stands within ``context_chars`` of it. That must happen in ``min_contexts`` different wordings,
-    since any rare word that stands beside an identifier once would seem to give it away.
+    Probabilities are shares of all documents. A term accompanies an identifier if it stands
+    anywhere in the same document. That must happen in ``min_contexts`` differently worded
+    documents, since any rare word that meets an identifier once would seem to give it away.
     """
     scanned = _scanned(on_all_cores(docs.select("text")))
-
-    def mention(found: Column, part: Slicer) -> Column:
-        # In the padded text this reaches one character further than the context on either side,
-        # so the first and last pieces are empty or parts of words beyond it.
-        around = _split(part(found["start"], found["end"] + 2 * (context_chars + 1)))
-        terms = let(around, lambda pieces: F.slice(pieces, 2, F.size(pieces) - 2))
-        entity = F.xxhash64(found["kind"], _canonical(found))
-        return F.struct(entity.alias("entity"), F.array_distinct(terms).alias("terms"))
-
-    padding = F.lit(" " * (context_chars + 1))
-    contexts = with_slices(
-        F.concat(padding, _without_identifiers(), padding),
-        lambda part: F.transform("identifiers", lambda found: mention(found, part)),
-    )
-    mentions = stored(
+    named = F.transform("identifiers", lambda found: F.xxhash64(found["kind"], _canonical(found)))
+    personal = stored(
         scanned.where(F.size("identifiers") > 0)
-        .withColumn("doc_no", F.monotonically_increasing_id())
-        .select("doc_no", F.inline(contexts)),
+        .select(F.array_distinct(named).alias("entities"), computed_once(terms=_terms()))
+        .withColumns({"doc_no": F.monotonically_increasing_id(), "wording": F.xxhash64("terms")}),
         "identifier-contexts",
     )
-
-    documents = F.count_distinct("doc_no")
+    # One document stands for all that hold an entity in the same wording.
+    mentions = stored(
+        personal.select("doc_no", "wording", F.explode("entities").alias("entity"))
+        .groupBy("entity", "wording")
+        .agg(F.min("doc_no").alias("doc_no"), F.count("*").alias("copies")),
+        "identifier-wordings",
+    )
+    documents, wordings = F.sum("copies"), F.count("*").alias("wordings")
+    # Entities that always occur together give the same scores, so one stands for a whole list.
+    company = F.bit_xor(F.xxhash64("wording", "copies")).alias("company")
+    entities = stored(
+        mentions.groupBy("entity")
+        .agg(documents.alias("with_entity"), wordings, company)
+        .where(F.col("wordings") >= min_contexts)
+        .groupBy("company", "with_entity")
+        .agg(F.min("entity").alias("entity"))
+        .drop("company"),
+        "recurring-identifiers",
+    )
+    held = stored(
+        spread_join(mentions, entities, "entity")
+        .groupBy("doc_no")
+        .agg(F.collect_list(F.struct("entity", "copies")).alias("held")),
+        "recurring-mentions",
+    )
     pairs = stored(
-        mentions.withColumn("wording", F.xxhash64("terms"))
-        .select("doc_no", "entity", "wording", F.explode("terms").alias("term"))
+        likely_matches(personal, held, "doc_no")
+        .join(held, "doc_no")
+        .select("terms", F.inline("held"))
+        .select("entity", "copies", F.explode("terms").alias("term"))
         .groupBy("entity", "term")
-        .agg(documents.alias("with_both"), F.count_distinct("wording").alias("wordings"))
+        .agg(documents.alias("with_both"), wordings)
         .where(F.col("wordings") >= min_contexts),
         "identifier-terms",
     )
-    entities = mentions.groupBy("entity").agg(documents.alias("with_entity"))
     # All terms are counted. In a large corpus every common one accompanies some identifier, so a
     # filter would pass ever more of the occurrences, which tasks sum before the shuffle anyway.
     occurrences = scanned.select(_each_term())
@@ -248,6 +259,9 @@ def _split(text: Column) -> Column:
     return F.split(F.lower(text), f"[^{_TERM_CHARACTERS}]+")
 
 
+def _terms() -> Column:
+    return F.array_remove(F.array_distinct(_split(_without_identifiers())), "")
+
+
 def _each_term() -> Column:
-    terms = F.array_distinct(_split(_without_identifiers()))
-    return F.explode(F.array_remove(terms, "")).alias("term")
+    return F.explode(_terms()).alias("term")
