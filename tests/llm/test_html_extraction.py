@@ -135,3 +135,31 @@ def test_an_article_republished_within_a_section_stays(extract):
     articles += [f'<div class="ad">{n}</div><h1>T</h1><main>{"x" * 50}</main>' for n in range(15)]
     found = extract([("a.example", _section_page(n % 5, a)) for n, a in enumerate(articles)])
     assert found[99:] == ["Story 99"] + ["Often told"] * 15 + ["T\n\n" + "x" * 50] * 15
+
+
+def test_sections_of_few_pages_lose_their_template(extract):
+    sections = [size for size in range(2, 11) for _ in range(size)]
+    pages = [_section_page(size, f"<p>Story {n}</p>") for n, size in enumerate(sections)]
+    found = extract([("a.example", page) for page in pages])
+    assert found == [f"Story {n}" for n in range(len(pages))]
+
+
+def test_unmarked_articles_keep_shared_lines_and_lose_the_notice_of_their_section(extract):
+    articles = [[f"Opening {n}", f"Ending {n}"] for n in range(200)]
+    for n, blocks in enumerate(articles[:15]):
+        blocks.insert(n % 3, "A much quoted line")
+    pages = [
+        f"<div>Menu {n % 4}</div><div><p>{'<p>'.join(blocks)}<p>Notice {n % 4}</div>"
+        for n, blocks in enumerate(articles)
+    ]
+    found = extract([("a.example", page) for page in pages])
+    assert found == ["\n\n".join(blocks) for blocks in articles]
+
+
+def test_revisions_of_an_article_keep_their_headline_and_common_text(extract):
+    story = "A story that was corrected twice"
+    pages = [f"<div>Seen {n}</div><div><h1>T</h1><p>{story}<p>Note {n}</div>" for n in range(3)]
+    pages += [f"<h1>T</h1><main><p>{story}<p>Note {n}</main>" for n in range(3, 6)]
+    pages += [f"<p>Other {n}" for n in range(30)]
+    found = extract([("a.example", page) for page in pages])
+    assert all(found[n].endswith(f"T\n\n{story}\n\nNote {n}") for n in range(6))

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Collection, Iterable, Iterator, Mapping
 from itertools import accumulate, groupby
+from math import isclose
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,13 @@ from tickhouse.llm.documents import from_texts, on_all_cores, spread_join, store
 from tickhouse.llm.html_tree import BLOCKS, Element, Page
 from tickhouse.llm.sparse_joins import likely_matches, sparse_join
 
+# A block that looks like the unmarked article around it is the author's on up to so many pages.
+REFRAIN_PAGES = 10
+
+_PROSE_TAGS = frozenset(
+    "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre table tbody td "
+    "tfoot th thead tr ul".split()
+)
 _CLUTTER_TAGS = frozenset(
     "aside audio button canvas dialog footer label menu nav object select svg video".split()
 )
@@ -28,7 +36,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-def site_templates(pages: DataFrame, min_share: float = 0.35, min_pages: int = 11) -> DataFrame:
+def site_templates(pages: DataFrame, min_share: float = 0.35, min_pages: int = 2) -> DataFrame:
     """Each host's recurring subtrees: ``host``, ``fingerprint``, ``pages``, ``share``, ``is_wide``.
 
     ``share`` is the number of further pages that hold the subtree over all pages of the host, so a
@@ -137,10 +145,11 @@ def main_text(
         outside = filter(is_outside, page.elements)
         counts = {e: sectional[e.fingerprint] for e in outside if e.fingerprint in sectional}
         if article is None:
-            editions = _editions(page, pieces, counts)
+            pieces = _without(pieces, _section_parts(page, pieces, counts, titled))
         else:
             editions = sectional.get(article.fingerprint, 1)
-        pieces = _without(pieces, (e for e, count in counts.items() if count > editions))
+            untitled = (e for e in counts if not titled.within(e))
+            pieces = _without(pieces, (e for e in untitled if counts[e] > editions))
     if article is None:
         pieces = _without(pieces, _link_lists(page, pieces))
     else:
@@ -178,12 +187,51 @@ def _section_templates(hosted: DataFrame, templates: DataFrame) -> DataFrame:
     return stored(per_page, "section-templates")
 
 
-def _editions(page: Page, pieces: list[str | None], counts: dict[Element, int]) -> int:
+def _section_parts(
+    page: Page, pieces: list[str | None], counts: dict[Element, int], titled: "_Tally"
+) -> Iterator[Element]:
+    """Which of the recurring subtrees in ``counts`` are template, on a page that marks no article.
+
+    The article is taken to be the innermost group of blocks with most of the page's own text, or
+    with the headline and most of all text. Whatever recurs outside it is template. Within it, what
+    looks like its text needs more than ``REFRAIN_PAGES`` pages. Prose goes only from its ends, and
+    only if the article has nothing around it, or a template that is on about as many pages.
+    """
+    prose = _without(pieces, _link_lists(page, pieces))
+    editions = _editions(prose, counts)
+    repeated = [e for e in counts if counts[e] > editions]
+    chars, own = _Tally(map(_chars, prose)), _Tally(map(_chars, _without(prose, repeated)))
+    edges = _Tally(piece is None for piece in pieces)
+
+    def is_body(element: Element) -> bool:
+        is_led = titled.within(element) > 0 and 2 * chars.within(element) > chars.total
+        return edges.within(element) > 2 and (is_led or 2 * own.within(element) > own.total)
+
+    body = next(filter(is_body, page.elements), page.elements[-1])
+    leaves = (e for e in page.elements if body.holds(e) and edges.within(e) == 2)
+    own_tags = {e.tag for e in leaves if own.within(e)}
+    sections = {counts[e] for e in repeated if not body.holds(e) and counts[e] > REFRAIN_PAGES}
+    is_bare = chars.within(body) == chars.total
+    for element in repeated:
+        if not body.holds(element):
+            is_template = not element.holds(body)
+        elif counts[element] <= counts.get(body, 1):
+            is_template = False
+        elif element.tag in _PROSE_TAGS:
+            is_amid = 0 < own.before(element) - own.before(body) < own.within(body)
+            is_usual = is_bare or any(isclose(n, counts[element], rel_tol=0.2) for n in sections)
+            is_template = counts[element] > REFRAIN_PAGES and is_usual and not is_amid
+        else:
+            is_template = counts[element] > REFRAIN_PAGES or element.tag not in own_tags
+        if is_template:
+            yield element
+
+
+def _editions(prose: list[str | None], counts: dict[Element, int]) -> int:
     """On how many pages an unmarked article stands.
 
     A page without any text of its own was republished, and its article is what recurs least.
     """
-    prose = _without(pieces, _link_lists(page, pieces))
     for count in sorted({1, *counts.values()}):
         if any(map(_chars, _without(prose, (e for e in counts if counts[e] > count)))):
             return count
@@ -256,6 +304,9 @@ class _Tally:
         depths = _depths(elements, len(pieces))
         return cls(_chars(piece) if depth else 0 for piece, depth in zip(pieces, depths))
 
+    def before(self, element: Element) -> int:
+        return self._before[element.start]
+
     def within(self, element: Element) -> int:
         return self._before[element.end] - self._before[element.start]
 
