@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import make_frame, physical_plan, rows
-from tests.llm.corpus import documents
+from tests.helpers import finished_stages, make_frame, physical_plan, rows
+from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tickhouse.llm import queries
 from tickhouse.llm.curriculum import cycling_schedules, plan_curriculum, training_order
 
@@ -85,6 +85,28 @@ def test_reruns_agree_whatever_the_partitioning(corpus, schedules, settings):
     assert max(Counter(doc_id for _, doc_id in first).values()) == 3
 
 
+def test_the_mix_is_planned_without_shuffling_the_texts(spark, tmp_path, monkeypatch):
+    # Only an input too small for all cores is dealt out before it is read.
+    monkeypatch.setattr("tickhouse.llm.curriculum.on_all_cores", lambda docs: docs)
+    texts = [prose(Random(seed), 2_000) for seed in range(100)]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    stages = finished_stages(spark, lambda: rows(queries.source_mix(spark, str(tmp_path))))
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < sum(map(len, texts)) / 20
+
+
+def test_odd_rows_get_the_same_plan_whichever_columns_are_kept(spark, schedules):
+    sources = [None, "", "a"] * (len(ODD_TEXTS) // 3)
+    docs = documents(spark, ODD_TEXTS, ids=[None, 1, 1, 2] * (len(ODD_TEXTS) // 4), sources=sources)
+    mixed = schedules((None, [1.0, 1.0]), ("", [1.0, 3.0]), ("a", [2.0, 0.0]))
+    figures = "row.doc_id", "size", "source_size", "target", "positions"
+    for given in (docs.union(docs), docs.limit(0)):
+        whole, ids = (plan_curriculum(given, mixed, columns=kept) for kept in (None, ["doc_id"]))
+        assert whole.select("row.*").columns == docs.columns
+        assert ids.select("row.*").columns == ["doc_id"]
+        planned = rows(ids, *figures)
+        assert planned == rows(whole, *figures) and len(planned) == given.count()
+
+
 @pytest.mark.parametrize(
     "records",
     [[("a", [1.0])], [("a", [1.0, -1.0])], [("a", None)], [("a", [1.0, 1.0])] * 2],

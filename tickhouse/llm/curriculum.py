source_mix: keep document texts out of the shuffle

Symptom: source_mix shuffled more than its whole input, although it returns only ids and numbers.
Evidence: Over 0.51 GB, 576 of the 583 MB written fed the running word total, and the final sort read them twice. The text rode along in the struct `row`, which Spark does not prune there.
Fix: plan_curriculum takes the `columns` to carry, all by default, and source_mix asks for doc_id alone.
Effect: at 0.6 GB of input CPU 272 -> 250 s, shuffle 0.71 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 136 -> 70 MB; at 6 GB of input CPU 841 -> 717 s, shuffle 7.10 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 12.14 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 136 -> 77 MB; with hot keys, at 0.6 GB of input CPU 219 -> 218 s, shuffle 0.22 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 69 -> 70 MB.

@@ -34,6 +34,7 @@ def plan_curriculum(
     budget_share: float = 1.0,
     max_epochs: int = 3,
     seed: int = 0,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Decide how often and when training reads each document.
 
@@ -47,8 +48,9 @@ def plan_curriculum(
     at most. Inverting the source's cumulative demand gives the moment of each reading, and the
     demand of all sources up to that moment is its position, in words from the start of training.
 
-    Returns a row per input row: ``row`` (all its columns), ``size`` (runs of anything but ASCII
-    white space), ``source_size``, ``target`` and ``positions``. A wordless text is never read.
+    Returns a row per input row: ``row`` (its ``columns``, all by default), ``size`` (runs of
+    anything but ASCII white space), ``source_size``, ``target`` and ``positions``. A wordless text
+    is never read. All of ``row`` is shuffled, even if it goes unused, so name only what is needed.
     """
     if budget_share < 0 or max_epochs < 1:
         raise ValueError("budget_share must not be negative, and max_epochs at least 1")
@@ -56,7 +58,8 @@ def plan_curriculum(
     # Running totals are taken within slices of the order, so a hot source spans many tasks.
     slice_bits = (4 * shuffle_partitions(docs)).bit_length()
     rows = on_all_cores(docs).select(
-        whole_row(docs),
+        whole_row(docs if columns is None else docs.select(*map(quoted, columns))),
+        "doc_id",
         _source_key(),
         from_texts(lambda texts: pa.array(count_words(texts)), "long").alias("size"),
         lot.alias("lot"),
@@ -81,7 +84,7 @@ def plan_curriculum(
     target = _target(sources, budget_share, max_epochs)
     demand = _total_demand(sources, target)
 
-    in_slice = Window.partitionBy("source_key", "slice").orderBy("lot", "row.doc_id")
+    in_slice = Window.partitionBy("source_key", "slice").orderBy("lot", "doc_id")
     middle = F.col("before_slice") + F.col("before") + F.col("size") / 2
     epochs = F.sequence(F.lit(0), F.lit(max_epochs - 1))
     middles = F.transform(epochs, lambda epoch: epoch * F.col("source_size") + middle)

@@ -109,7 +109,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the curriculum takes of every document, in the order of first reading."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    plan = curriculum.plan_curriculum(docs, curriculum.cycling_schedules(docs, SCHEDULES))
+    schedules = curriculum.cycling_schedules(docs, SCHEDULES)
+    plan = curriculum.plan_curriculum(docs, schedules, columns=["doc_id"])
     return plan.select(
         "row.doc_id",
         "size",
