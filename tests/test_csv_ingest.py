@@ -8,16 +8,18 @@ from random import Random
 import pytest
 from pyspark.sql.types import StructType
 
-from tests.helpers import assert_same_rows, make_table, rows
+from tests.helpers import NAN, assert_same_rows, day, make_table, physical_plan, rows
 from tickhouse.plans import csv_loads
 from tickhouse.sources.csv_files import scan_csv_files, split_csv_files
 from tickhouse.sources.landing import land_files, list_files
 from tickhouse.sources.tables import read_table
+from tickhouse.sources.typed_csv import EMPTY_TEXT, typed_rows
 from tickhouse.streaming import file_ingest
 
 FIRST_DAY = "id,amount\nA,1\n"
 SECOND_DAY = "kind,id,amount\r\nbond,B,2\r\n,C,x\r\n"
 SCHEMA = StructType().add("id", "string").add("amount", "string")
+TYPED_SCHEMA = StructType().add("id", "string").add("day", "date").add("amount", "double")
 
 
 @pytest.fixture
@@ -71,6 +73,35 @@ def test_whole_and_split_files_agree_on_arbitrary_text(spark, settings, land):
     assert whole == split and ("f0.csv", ["a", "b"], ["1", "2"]) in whole
 
 
+def test_each_field_is_found_once_and_cast_once(spark, land):
+    records = split_csv_files(scan_csv_files(spark, land(first=FIRST_DAY)), EMPTY_TEXT).records
+    plan = physical_plan(typed_rows(records, TYPED_SCHEMA))
+    assert (plan.count("array_position("), plan.count("try_cast(")) == (3, 2)
+
+
+def test_odd_records_are_typed_without_losing_a_row(spark, land):
+    # Deliberately malformed files, made up for the test.
+    folder = land(
+        gaps='id,day,amount\n,,\n"","",""\n\nA\nA\n',
+        moved="amount,id,id,day\nNaN,B,other,2026-01-05\nmany,C,,soon,x,y\n",
+        clashing="text_0,value_0,ID\nt,v,D\n",
+        header_only="id,day,amount\n",
+        empty="",
+    )
+    schema = StructType([*TYPED_SCHEMA]).add("value_0", "string").add("text_0", "string")
+    records = split_csv_files(scan_csv_files(spark, folder), EMPTY_TEXT).records
+    misfits = '{"day":"soon","amount":"many","_beyond_header":"x,y"}'
+    expected = [
+        (None, None, None, None, None, None, "gaps.csv"),
+        ("", None, None, None, None, '{"day":"","amount":""}', "gaps.csv"),
+        *[("A", None, None, None, None, None, "gaps.csv")] * 2,
+        ("B", day("2026-01-05"), NAN, None, None, None, "moved.csv"),
+        ("C", None, None, None, None, misfits, "moved.csv"),
+        (None, None, None, "v", "t", None, "clashing.csv"),
+    ]
+    assert_same_rows(rows(typed_rows(records, schema)), expected)
+
+
 def test_a_flat_folder_and_deep_ones_are_listed_alike(spark, land, tmp_path):
     folder = land(**{f"f{n}": "x" * n for n in range(50)})
     (tmp_path / "landing/a/b/empty").mkdir(parents=True)

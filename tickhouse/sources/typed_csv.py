@@ -2,11 +2,10 @@
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickhouse.functions.columns import computed_once
 from tickhouse.functions.csv_text import field_named
 from tickhouse.operators.drift import RESCUED_DATA, bound_schema
 from tickhouse.operators.skew import spread_by
@@ -57,15 +56,16 @@ def typed_rows(records: DataFrame, schema: StructType) -> DataFrame:
     So does a value that does not fit its type; its text is kept in the JSON object
     ``_rescued_data``, which is null if there is nothing to keep.
     """
-
-    def text_under(heading: Column) -> Column:
-        return F.replace(field_named(heading), F.lit(EMPTY_TEXT))
-
+    # Texts and values get columns of their own, so that each field is found once and cast once.
+    texts = {
+        f"text_{n}": F.replace(field_named(heading), F.lit(EMPTY_TEXT))
+        for n, heading in enumerate(schema.names)
+    }
     # A cast knows every spelling of NaN and infinity.
-    casts = [f"try_cast(texts[{n}] AS {f.dataType.simpleString()})" for n, f in enumerate(schema)]
+    casts = {f"value_{n}": F.col(f"text_{n}").try_cast(f.dataType) for n, f in enumerate(schema)}
     misfits = [
-        f"if({cast} IS NULL, texts[{n}], NULL)" if field.dataType != TEXT else "NULL"
-        for n, (field, cast) in enumerate(zip(schema, casts))
+        f"if(value_{n} IS NULL, text_{n}, NULL)" if field.dataType != TEXT else "NULL"
+        for n, field in enumerate(schema)
     ]
     beyond = "nullif(array_join(slice(fields, size(header) + 1, size(fields)), ','), '')"
     kept = F.map_filter(
@@ -76,14 +76,15 @@ def typed_rows(records: DataFrame, schema: StructType) -> DataFrame:
     name = F.col("file_name")
     own_name = F.left(name, F.length(name) - len(_BORROWED_SUFFIX))
     values = [
-        *map(F.expr, casts),
+        *map(F.col, casts),
         F.when(F.array_max("misfits").isNotNull(), F.to_json(kept)),
         F.when(name.endswith(_BORROWED_SUFFIX), own_name).otherwise(name),
     ]
     named = [v.alias(f.name, metadata=f.metadata) for v, f in zip(values, typed_schema(schema))]
     return (
         records.where(F.col("fields").isNotNull())
-        .select("*", computed_once(texts=F.transform(F.lit(schema.names), text_under)))
+        .withColumns(texts)
+        .withColumns(casts)
         .withColumn("misfits", F.expr(f"array({', '.join([*misfits, beyond])})"))
         .select(named)
     )
